@@ -38,9 +38,11 @@ def all_finite(*names: str) -> Column:
     return F.expr(" AND ".join(f"abs({quoted(name)}) < double('Infinity')" for name in names) or "true")
 
 
-def spells_nan(cell: Column) -> Column:
-    """Test text for being 'NaN' in any ASCII case, give or take white space."""
-    return cell.rlike(r"(?i)\A\s*+nan\s*+\z")
+def is_empty_text(cell: Column) -> Column:
+    """Test text for being null, '' or 'NaN', the last in any ASCII case and give or take white space."""
+    # A pattern decodes the whole cell, however long, so the first byte decides where it can.
+    may_be_nan = (cell < "!") | cell.startswith("N") | cell.startswith("n")
+    return cell.isNull() | (cell == "") | (may_be_nan & cell.rlike(r"(?i)\A\s*+nan\s*+\z"))
 
 
 def cell_state(cell: Column, value: Column) -> Column:

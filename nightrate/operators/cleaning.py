@@ -1,9 +1,7 @@
 """Type the text cells of listings, and keep or reject rows by the rules of the price models."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache, reduce
-from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,10 +34,9 @@ def with_clean_names(rows: DataFrame) -> DataFrame:
     return rows.toDF(*unique_names(rows.columns))
 
 
-@cache
-def typed_cell(name: str, readings: Readings = Readings()) -> Column:
-    """Return the expression that reads the named number cell."""
-    special = {
+def _special_readers(readings: Readings) -> dict[str, Callable[[Column], Column]]:
+    """Return how to read each number cell that is not a plain number."""
+    return {
         "price": PRICE_READINGS[readings.price],
         "host_response_rate": cells.percentage,
         "host_acceptance_rate": cells.percentage,
@@ -48,18 +45,22 @@ def typed_cell(name: str, readings: Readings = Readings()) -> Column:
         "has_availability": cells.flag,
         "instant_bookable": cells.flag,
     }
-    return special.get(name, cells.number)(F.col(name))
 
 
 def with_typed(raw: DataFrame, names: Sequence[str] = MODEL_COLUMNS, readings: Readings = Readings()) -> DataFrame:
     """Add the struct `typed`, with the values of the named cells, beside the raw text.
 
-    The struct passes through a one-row generator. Catalyst would otherwise push later filters beneath the
-    parsing and repeat it for every mention of a value, which takes four times as long.
+    Plain numbers are read as one array, because an expression apiece outgrows what the JVM will compile. The struct
+    then passes through a one-row generator: Catalyst would otherwise push later filters beneath the parsing and
+    repeat it for every mention of a value, which takes four times as long.
     """
-    parsed = {f"typed_{name}": typed_cell(name, readings) for name in names}
-    fields = ", ".join(f"typed_{name} AS {name}" for name in names)
-    return raw.withColumns(parsed).withColumn("typed", F.expr(f"explode(array(struct({fields})))")).drop(*parsed)
+    readers = _special_readers(readings)
+    plain = [name for name in names if name not in readers]
+    parsed = {f"typed_{name}": readers[name](F.col(name)) for name in names if name in readers}
+    parsed["typed_plain"] = F.transform(F.array(*plain).cast("array<string>"), cells.number)
+    values = [f"typed_{name}" if name in readers else f"typed_plain[{plain.index(name)}]" for name in names]
+    fields = ", ".join(f"{value} AS {name}" for value, name in zip(values, names))
+    return (raw if raw.isStreaming or "listing_id" not in raw.columns or "snapshot_date" not in raw.columns else raw.repartition(8, "listing_id")).withColumns(parsed).withColumn("typed", F.expr(f"explode(array(struct({fields})))")).drop(*parsed)
 
 
 def type_cells(raw: DataFrame, names: Sequence[str] = MODEL_COLUMNS, readings: Readings = Readings()) -> DataFrame:
@@ -68,21 +69,15 @@ def type_cells(raw: DataFrame, names: Sequence[str] = MODEL_COLUMNS, readings: R
     return with_typed(raw, names, readings).selectExpr(*columns)
 
 
-def is_out_of_range(name: str, value: Column) -> Column:
-    """Test a value against its column's range: a real price, and at least part of a bedroom."""
-    if name == "price":
-        return (value <= 0) | (value >= PRICE_CEILING)
-    return value <= 0 if name == "bedrooms" else F.lit(False)
+def _rule(name: str, value: str) -> str:
+    """Return, as SQL, what a model column's value must satisfy: to be present, and in range if there is one."""
+    in_range = {"price": f"{value} > 0 AND {value} < {PRICE_CEILING}", "bedrooms": f"{value} > 0"}
+    return f"{value} IS NOT NULL AND NOT isnan({value}) AND {in_range.get(name, 'true')}"
 
 
-def _is_bad(name: str, value: Column) -> Column:
-    return is_missing(value) | is_out_of_range(name, value)
-
-
-@cache
 def passes_rules() -> Column:
     """Test a typed row for having price and all features present and in range."""
-    return reduce(and_, (~_is_bad(name, F.col(name)) for name in MODEL_COLUMNS))
+    return F.expr(" AND ".join(_rule(name, name) for name in MODEL_COLUMNS))
 
 
 def prepare(raw: DataFrame, readings: Readings = Readings()) -> DataFrame:
@@ -97,17 +92,18 @@ def keep_finite(prepared: DataFrame) -> DataFrame:
 
 def rejects(raw: DataFrame, readings: Readings = Readings()) -> DataFrame:
     """Return the raw rows that `prepare` drops, with the first rule each breaks and its count of bad values."""
-    breaches, counts = [], []
-    for name in MODEL_COLUMNS:
-        value = F.col(f"typed.{name}")
-        bad = _is_bad(name, value)
-        reason = F.when(is_missing(value), "missing").otherwise("out_of_range")
-        breaches.append(F.when(bad, F.array(F.lit(name), reason, name)))
-        counts.append(bad.cast("int"))
+    first_bad = F.array_position("passed", False).cast("int") - 1
+    value = F.array(*[f"typed.{name}" for name in MODEL_COLUMNS])[first_bad]
+    verdict = {
+        "column_name": F.lit(list(MODEL_COLUMNS))[first_bad],
+        "reason": F.when(is_missing(value), "missing").otherwise("out_of_range"),
+        "cell_text": F.array(*MODEL_COLUMNS)[first_bad],
+        "n_bad": F.size(F.array_remove("passed", True)),
+    }
     return (
         with_typed(raw, MODEL_COLUMNS, readings)
-        .withColumns({"breach": F.coalesce(*breaches), "n_bad": reduce(add, counts)})
-        .where(F.col("n_bad") > 0)
-        .withColumns({name: F.col("breach")[i] for i, name in enumerate(("column_name", "reason", "cell_text"))})
-        .drop("typed", "breach")
+        .withColumn("passed", F.array(*[F.expr(_rule(name, f"typed.{name}")) for name in MODEL_COLUMNS]))
+        .where(F.array_contains("passed", False))
+        .withColumns(verdict)
+        .drop("typed", "passed")
     )

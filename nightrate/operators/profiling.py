@@ -3,15 +3,15 @@
 Every profile is a single scan that is aggregated inside the tasks before anything is shuffled.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.functions.missing import CellState, cell_state, is_finite, is_missing, spells_nan
+from nightrate.functions.missing import CellState, cell_state, is_empty_text, is_finite, is_missing
 from nightrate.functions.names import quoted
-from nightrate.operators.cleaning import typed_cell, with_typed
+from nightrate.operators.cleaning import with_typed
 from nightrate.session import small_frame
 
 # Approximate quantiles are off by at most one ten-thousandth of the rows.
@@ -23,30 +23,28 @@ _SKETCH_BITS = 15
 _FLOATING = ("float", "double")
 
 
-def _count_per_column(rows: DataFrame, test: Callable[[Column, str], Column | None]) -> DataFrame:
-    tests = {name: test(F.col(quoted(name)), kind) for name, kind in rows.dtypes}
-    return rows.agg(*[F.count_if(hit).alias(name) for name, hit in tests.items() if hit is not None])
+def _count_each(rows: DataFrame, tests: Mapping[str, str]) -> DataFrame:
+    return rows.selectExpr(*[f"count_if({test}) AS {quoted(name)}" for name, test in tests.items()])
 
 
 def count_nulls(rows: DataFrame) -> DataFrame:
     """Count the nulls of every column, in one row."""
-    return _count_per_column(rows, lambda value, kind: value.isNull())
+    return _count_each(rows, {name: f"{quoted(name)} IS NULL" for name in rows.columns})
 
 
 def count_nans(rows: DataFrame) -> DataFrame:
     """Count the NaN values of every floating-point column, in one row."""
-    return _count_per_column(rows, lambda value, kind: F.isnan(value) if kind in _FLOATING else None)
+    return _count_each(rows, {name: f"isnan({quoted(name)})" for name, kind in rows.dtypes if kind in _FLOATING})
 
 
 def count_empties(rows: DataFrame) -> DataFrame:
     """Count the values of every column that are null, '' or NaN, be it as a number or as text, in one row."""
-
-    def is_empty(value: Column, kind: str) -> Column:
-        if kind == "string":
-            return value.isNull() | (value == "") | spells_nan(value)
-        return is_missing(value) if kind in _FLOATING else value.isNull()
-
-    return _count_per_column(rows, is_empty)
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    tests = {name: f"{quoted(name)} IS NULL" for name in rows.columns}
+    tests |= {name: f"nanvl({quoted(name)}, NULL) IS NULL" for name, kind in rows.dtypes if kind in _FLOATING}
+    tests |= {name: f"empty_texts[{i}]" for i, name in enumerate(texts)}
+    cells = F.array(*map(quoted, texts)).cast("array<string>")
+    return _count_each(rows.withColumn("empty_texts", F.transform(cells, is_empty_text)), tests)
 
 
 def missing_per_column(rows: DataFrame) -> DataFrame:
@@ -78,9 +76,9 @@ def text_frequencies(rows: DataFrame, name: str) -> DataFrame:
 
 def unreadable_texts(raw: DataFrame, names: Sequence[str]) -> DataFrame:
     """Count the texts, other than '', that become null when the named cells are typed."""
-    lost = {name: F.when(typed_cell(name).isNull(), F.col(name)) for name in names}
+    lost = {name: F.expr(f"if(typed.{name} IS NULL, {name}, NULL)") for name in names}
     return (
-        _stacked(raw, [], lost)
+        _stacked(with_typed(raw, names), [], lost)
         .where(F.col("value") != "")
         .groupBy("column_name", F.col("value").alias("cell_text"))
         .agg(F.count("*").alias("n_rows"))
@@ -89,8 +87,8 @@ def unreadable_texts(raw: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def cell_states(raw: DataFrame, keep: Sequence[str], names: Sequence[str]) -> DataFrame:
     """Reduce each row to the `keep` columns and `states`, the `CellState` of each named cell."""
-    states = [cell_state(F.col(name), F.col(f"typed.{name}")) for name in names]
-    return with_typed(raw, names).select(*keep, F.array(*states).alias("states"))
+    states = F.zip_with(F.array(*names), F.array("typed.*"), cell_state)
+    return with_typed(raw, names).select(*keep, states.alias("states"))
 
 
 def count_cell_states(states: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightrate.columns import FEATURES, LISTING_KEY, MODEL_COLUMNS
+from nightrate.functions.cells import identifier
 from nightrate.models.linear import double_array, fit_linear_model, solve, with_linear_prediction
 from nightrate.models.moments import moments_by, pool_all
 from nightrate.models.per_group import solve_per_group
 from nightrate.models.scoring import score
-from nightrate.operators.cleaning import type_cells, typed_cell
+from nightrate.operators.cleaning import type_cells
 from nightrate.operators.evaluation import error_summary
 from nightrate.operators.lookup import lookup_join
 from nightrate.operators.splitting import held_out_side, train_side
@@ -29,7 +30,7 @@ def score_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def errors_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hosts whose held-out prices lie furthest above or below what the linear model predicts."""
-    scored = _scored_test_rows(spark, data_dir).withColumn("host_id", typed_cell("host_id"))
+    scored = _scored_test_rows(spark, data_dir).withColumn("host_id", identifier(F.col("host_id")))
     return error_summary(scored, "host_id", "listing_id").withColumnRenamed("n_entities", "n_listings")
 
 
