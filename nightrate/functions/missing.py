@@ -30,12 +30,12 @@ def is_finite(value: Column) -> Column:
 
 
 def all_finite(*names: str) -> Column:
-    """Test that every named column is finite.
+    """Test that every named column, of numbers or flags, is finite.
 
     Filter by this as it is. Wrapped in anything, it can no longer be split into one test per column, and the time
     that Catalyst takes to propagate it through renamed columns doubles with each of them.
     """
-    return F.expr(" AND ".join(f"abs({quoted(name)}) < double('Infinity')" for name in names) or "true")
+    return F.expr(" AND ".join(f"abs(double({quoted(name)})) < double('Infinity')" for name in names) or "true")
 
 
 def is_empty_text(cell: Column) -> Column:

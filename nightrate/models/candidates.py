@@ -47,10 +47,11 @@ FAMILIES = {family.name: family for family in (LINEAR, GLM, TREE, FOREST, BOOSTE
 
 @dataclass(frozen=True)
 class Candidate:
-    """A family with one value for each tuned parameter."""
+    """A family with one value for each tuned parameter. Without a formula it uses the plain features."""
 
     family: Family
     params: Mapping[str, Any] = field(default_factory=dict)
+    formula: str | None = None
 
     @property
     def name(self) -> str:
@@ -67,7 +68,9 @@ class Candidate:
         return self.family.regressor(**self.settings | overrides)
 
 
-def grid(family: Family | type[Estimator], lists: ParameterLists | None = None) -> list[Candidate]:
+def grid(
+    family: Family | type[Estimator], lists: ParameterLists | None = None, formula: str | None = None
+) -> list[Candidate]:
     """Return a candidate for each combination of values, the last parameter varying fastest.
 
     A parameter that the family lacks is skipped with a warning, so that one list can be offered to many families.
@@ -81,14 +84,14 @@ def grid(family: Family | type[Estimator], lists: ParameterLists | None = None)
             known[name] = values
         else:
             log.warning("The %s family has no parameter %r, so it is skipped there.", family.name, name)
-    return [Candidate(family, dict(zip(known, values))) for values in product(*known.values())]
+    return [Candidate(family, dict(zip(known, values)), formula) for values in product(*known.values())]
 
 
-def standard_candidates(shared: ParameterLists | None = None) -> list[Candidate]:
+def standard_candidates(shared: ParameterLists | None = None, formula: str | None = None) -> list[Candidate]:
     """Return the candidates of the price comparison: two per family, or those of one list shared by all three."""
     usual = (
         (LINEAR, {"l1_share": [0.5, 1.0]}),
         (GLM, {"penalty": [0.5, 1.0]}),
         (TREE, {"min_gain": [0.01, 0.3]}),
     )
-    return [candidate for family, lists in usual for candidate in grid(family, shared or lists)]
+    return [candidate for family, lists in usual for candidate in grid(family, shared or lists, formula)]

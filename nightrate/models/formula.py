@@ -1,4 +1,4 @@
-"""Labels and feature vectors from R-style formulas, which MLlib's `RFormula` interprets.
+"""Labels, feature vectors and models from R-style formulas, which MLlib's `RFormula` interprets.
 
 Text columns are coded by the rank of their level first. That makes null and '' an ordinary level, orders equally
 common levels by code point, and treats a level unseen in training as the baseline instead of failing on it.
@@ -9,11 +9,14 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import Estimator, Transformer
 from pyspark.ml.feature import RFormula, RFormulaModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.columns import FEATURES, LABEL
+from nightrate.functions.missing import all_finite
+from nightrate.models.mllib import coefficients_of
 from nightrate.session import cached, small_frame
 
 log = logging.getLogger(__name__)
@@ -22,9 +25,10 @@ log = logging.getLogger(__name__)
 MOST_LEVELS = 500_000
 MOST_LEVEL_BYTES = 64 << 20
 
-_LONE_DOT = re.compile(r"(?<![\w.`])\.(?![\w.`])")
+_LONE_DOT = re.compile(r"(?<![\w.])\.(?![\w.])")
 _NAME = re.compile(r"(?<!\w)[^\W\d]\w*")
-_CODED_LEVEL = re.compile(r"(\w+)_#(\d+)")
+_INPUT_TERM = re.compile(r"formula_input_(\d+)(?:_#(\d+))?")
+_OUTPUT = "formula_output"
 
 
 def default_formula(columns: Iterable[str], label: str = LABEL) -> str:
@@ -32,14 +36,19 @@ def default_formula(columns: Iterable[str], label: str = LABEL) -> str:
     return f"{label} ~ " + " + ".join(name for name in columns if name != label)
 
 
-def spell_out(formula: str, dot: Sequence[str] = FEATURES) -> str:
+def _spell_out(formula: str, dot: Sequence[str]) -> str:
     """Replace '.' with the columns it stands for, so that ids and split columns never become features."""
     return _LONE_DOT.sub(f"({' + '.join(dot)})", formula)
 
 
-def mentioned_columns(formula: str) -> list[str]:
-    """List the names that occur in a formula, each once, the label first."""
-    return list(dict.fromkeys(_NAME.findall(formula)))
+def mentioned_columns(formula: str, dot: Sequence[str] = FEATURES) -> list[str]:
+    """List the columns that a formula needs, each once, the label first."""
+    return list(dict.fromkeys(_NAME.findall(_spell_out(formula, dot))))
+
+
+def _input(position: int) -> str:
+    """Name the copy of a column that `RFormula` reads, which leaves the column itself as it is."""
+    return f"formula_input_{position}"
 
 
 def _level_code(rank: Column) -> Column:
@@ -48,47 +57,105 @@ def _level_code(rank: Column) -> Column:
 
 @dataclass(frozen=True)
 class FittedFormula:
-    """A formula with the levels of its text columns, most common first, and the names of its features."""
+    """A formula's columns, the levels of those that are text, most common first, and the names of its features."""
 
+    columns: Sequence[str]
     levels: Mapping[str, Sequence[str]]
     terms: Sequence[str]
     encoder: RFormulaModel
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add `label` and the vector `features`. Number columns must not be null or NaN."""
-        coded = rows.withColumn("original", F.struct(*rows.columns))
-        for name, levels in self.levels.items():
-            if len(levels) < 2:
-                coded = coded.withColumn(name, F.lit(1.0))
-                continue
-            ranks = small_frame(rows.sparkSession, enumerate(levels), "level_rank int, level_text string")
-            coded = (
-                coded.join(F.broadcast(ranks), F.coalesce(name, F.lit("")) == F.col("level_text"), "left")
-                .withColumn(name, _level_code(F.coalesce("level_rank", F.lit(len(levels) - 1))))
-                .drop("level_rank", "level_text")
-            )
-        return self.encoder.transform(coded).select("original.*", "label", "features")
+    @property
+    def numbers(self) -> list[str]:
+        """The number columns on the right-hand side."""
+        return [name for name in self.columns[1:] if name not in self.levels]
+
+    def transform(self, rows: DataFrame, missing_as_zero: bool = False) -> DataFrame:
+        """Add the vector `features`, and `label` if the rows have one. By default a missing number is an error."""
+        inputs = {name: _input(position) for position, name in enumerate(self.columns)}
+        if self.columns[0] not in rows.columns:
+            del inputs[self.columns[0]]
+        numbers = {copy: F.col(name).cast("double") for name, copy in inputs.items() if name not in self.levels}
+        rows = rows.withColumns(numbers)
+        if missing_as_zero:
+            rows = rows.fillna(0.0, list(numbers))
+        for name in self.levels:
+            rows = self._with_level_code(rows, name, inputs[name])
+        return self.encoder.transform(rows).drop(*inputs.values())
+
+    def _with_level_code(self, rows: DataFrame, name: str, output: str) -> DataFrame:
+        levels = self.levels[name]
+        if len(levels) < 2:
+            return rows.withColumn(output, F.lit(1.0))
+        ranks = small_frame(rows.sparkSession, enumerate(levels), "level_rank int, level_text string")
+        return (
+            rows.join(F.broadcast(ranks), F.coalesce(name, F.lit("")) == F.col("level_text"), "left")
+            .withColumn(output, _level_code(F.coalesce("level_rank", F.lit(len(levels) - 1))))
+            .drop("level_rank", "level_text")
+        )
+
+
+@dataclass(frozen=True)
+class FormulaModel:
+    """An MLlib regressor that was fitted to the features of a formula."""
+
+    formula: FittedFormula
+    regressor: Transformer
+
+    @property
+    def features(self) -> Sequence[str]:
+        """The names of the formula's features, such as 'beds:bedrooms' or 'room_type[Private room]'."""
+        return self.formula.terms
+
+    def coefficients(self) -> dict[str, float] | None:
+        """Return the coefficient of each feature and of 'intercept', if this kind of model has any."""
+        return coefficients_of(self.regressor, self.features)
+
+    def transform(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
+        """Add the prediction, which is null where a number of the formula is not finite."""
+        scored = self.regressor.transform(self.formula.transform(rows, missing_as_zero=True))
+        scored = scored.withColumn(output, F.when(all_finite(*self.formula.numbers), F.col(_OUTPUT)))
+        return scored.drop(*{"label", "features", _OUTPUT}.difference(rows.columns))
 
 
 def fit_formula(train: DataFrame, formula: str, dot: Sequence[str] = FEATURES) -> FittedFormula:
     """Resolve a formula against typed train rows. They are scanned once if it has text columns, else not at all."""
     log.info("Using the formula %s", formula)
-    formula = spell_out(formula, dot)
-    kinds = dict(train.select(*mentioned_columns(formula)).dtypes)
-    levels = _learn_levels(train, [name for name, kind in kinds.items() if kind == "string"])
+    columns = mentioned_columns(formula, dot)
+    texts = _text_columns(train, columns)
+    if columns[0] in texts:
+        raise ValueError(f"The label {columns[0]!r} is text, not a number.")
+    levels = _learn_levels(train, texts)
 
     # A text column with a single level is all baseline and has no indicator.
-    formula += "".join(f" - {name}" for name, found in levels.items() if len(found) < 2)
+    formula = _spell_out(formula, dot) + "".join(f" - {name}" for name in texts if len(levels[name]) < 2)
+    on_inputs = _NAME.sub(lambda name: _input(columns.index(name[0])), formula)
+
     # RFormula needs to see only the columns' types and each level's code.
     codes = {name: _level_code(F.col("id") % len(found)) for name, found in levels.items() if len(found) > 1}
     outline = train.sparkSession.range(0, max([1, *map(len, levels.values())]), 1, 1)
-    outline = outline.select(*[codes.get(name, F.lit(0.0)).alias(name) for name in kinds])
-    encoder = RFormula(formula=formula, stringIndexerOrderType="alphabetAsc").fit(outline)
-
-    attributes = encoder.transform(outline).schema["features"].metadata["ml_attr"].get("attrs", {})
-    names = sorted((each["idx"], each["name"]) for of_kind in attributes.values() for each in of_kind)
-    terms = [_CODED_LEVEL.sub(lambda code: f"{code[1]}[{levels[code[1]][int(code[2])]}]", name) for _, name in names]
-    return FittedFormula(levels, terms, encoder)
+    outline = outline.select(*[codes.get(name, F.lit(0.0)).alias(_input(i)) for i, name in enumerate(columns)])
+    encoder = RFormula(formula=on_inputs, stringIndexerOrderType="alphabetAsc").fit(outline)
+    return FittedFormula(columns, levels, _term_names(encoder.transform(outline), columns, levels), encoder)
+
+
+def fit_formula_model(
+    train: DataFrame, formula: str, regressor: Estimator, dot: Sequence[str] = FEATURES
+) -> FormulaModel | None:
+    """Fit a regressor by a formula to the rows in which all its numbers are finite; None if there are none.
+
+    '- 1' in the formula switches off the regressor's intercept.
+    """
+    columns = mentioned_columns(formula, dot)
+    texts = _text_columns(train, columns)
+    complete = all_finite(*[name for name in columns if name not in texts])
+    with cached(train.select(*columns).where(complete)) as rows:
+        if not rows.count():
+            return None
+        fitted = fit_formula(rows, formula, dot)
+        wired = regressor.copy().setFeaturesCol("features").setLabelCol("label").setPredictionCol(_OUTPUT)
+        if wired.hasParam("fitIntercept") and "hasIntercept=false" in str(fitted.encoder):
+            wired.setFitIntercept(False)
+        return FormulaModel(fitted, wired.fit(fitted.transform(rows).select("label", "features")))
 
 
 def level_counts(rows: DataFrame, names: Sequence[str], weight: Column | None = None) -> DataFrame:
@@ -99,6 +166,13 @@ def level_counts(rows: DataFrame, names: Sequence[str], weight: Column | None =
     return stacked.groupBy("term", "level_text").agg(F.sum("n_rows").alias("n_rows"))
 
 
+def _text_columns(rows: DataFrame, names: Sequence[str]) -> list[str]:
+    kinds = dict(rows.dtypes)
+    if unknown := [name for name in names if name not in kinds]:
+        raise ValueError(f"The formula names {unknown}, which the rows do not have.")
+    return [name for name in names if kinds[name] == "string"]
+
+
 def _learn_levels(train: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
     if not names:
         return {}
@@ -108,3 +182,15 @@ def _learn_levels(train: DataFrame, names: Sequence[str]) -> dict[str, list[str]
             raise ValueError(f"{names} have {n_levels} levels in {n_bytes} bytes: free text, not categories.")
         ranked = sorted(counts.collect(), key=lambda level: (-level.n_rows, level.level_text))
     return {name: [level.level_text for level in ranked if level.term == name] for name in names}
+
+
+def _term_names(encoded: DataFrame, columns: Sequence[str], levels: Mapping[str, Sequence[str]]) -> list[str]:
+    """Read the features' names off their vector column, in terms of the formula's own columns and levels."""
+
+    def readable(match: re.Match) -> str:
+        name = columns[int(match[1])]
+        return name if match[2] is None else f"{name}[{levels[name][int(match[2])]}]"
+
+    attributes = encoded.schema["features"].metadata["ml_attr"].get("attrs", {})
+    in_order = sorted((each["idx"], each["name"]) for of_kind in attributes.values() for each in of_kind)
+    return [_INPUT_TERM.sub(readable, name) for _, name in in_order]

@@ -9,10 +9,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.columns import FEATURES, LABEL
+from nightrate.functions.literals import double_array
 from nightrate.functions.missing import all_finite
 from nightrate.functions.names import quoted
 from nightrate.models.moments import Moments, pooled, total_moments
@@ -41,12 +42,9 @@ class LinearModel:
         return with_linear_prediction(rows.withColumn("weights", double_array(self.weights)), self.features, output)
 
 
-def double_array(values: Sequence[float]) -> Column:
-    """Return an array literal, built in one call to the JVM where `lit` needs several for each element."""
-    return F.expr("array(" + ", ".join(f"double('{value}')" for value in values) + ")")
-
-
-def with_linear_prediction(rows: DataFrame, features: Sequence[str] = FEATURES, output: str = "prediction") -> DataFrame:
+def with_linear_prediction(
+    rows: DataFrame, features: Sequence[str] = FEATURES, output: str = "prediction"
+) -> DataFrame:
     """Replace the array column `weights`, which may differ from row to row, with the prediction it gives."""
     products = [f"weights[{i}] * {quoted(name)}" for i, name in enumerate(features)]
     total = F.expr(" + ".join([f"weights[{len(features)}]", *products]))
@@ -58,8 +56,8 @@ def with_keyed_predictions(
 ) -> DataFrame:
     """Score each row with every model listed for its key, in one pass; `model_no` is the position in that list.
 
-    A row whose key has no model is kept, with a null prediction. The key must have few values by construction, as
-    a fold does, because the weights are broadcast.
+    A row whose key has no model is kept, with a null prediction. The weights are broadcast, which suits keys
+    that `collect_moments` has found to be few.
     """
     entries = [(value, i, model) for value, models in weights.items() for i, model in enumerate(models)]
     schema = f"{key} {rows.schema[key].dataType.simpleString()}, model_no int, weights array<double>"
@@ -72,7 +70,7 @@ def fit_linear_model(
 ) -> LinearModel | None:
     """Fit a least-squares or ridge model in one scan. Without rows there is no model."""
     moments = total_moments(rows, [label, *features])
-    return moments and LinearModel(features, solve(moments, penalty))
+    return LinearModel(features, solve(moments, penalty)) if moments else None
 
 
 def solve(
@@ -146,7 +144,10 @@ def cross_validate_moments(
     metrics = []
     for i, held_out in enumerate(folds):
         rest = pooled([*folds[:i], *folds[i + 1 :]])
-        metrics.append(squared_error_metrics(solve(rest, penalty, l1_share, use), held_out) if held_out and rest else {})
+        if held_out and rest:
+            metrics.append(squared_error_metrics(solve(rest, penalty, l1_share, use), held_out))
+        else:
+            metrics.append({})
     return metrics
 
 

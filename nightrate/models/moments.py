@@ -15,9 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
+from nightrate.session import in_bounded_tasks
+
 # A task hands its partial summaries over to the shuffle whenever it holds this many.
 _GROUPS_PER_TASK = 10_000
 
+# A summary of the model columns takes 2 kB, and this many are one for each day of a century.
+MOST_COLLECTED_GROUPS = 40_000
+
 
 @dataclass(frozen=True, eq=False)
 class Moments:
@@ -86,13 +91,17 @@ def moments_by(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
     group is.
     """
     schema = StructType([rows.schema[key] for key in keys]).add("moments", ArrayType(DoubleType()))
-    partials = rows.select(*keys, *columns).mapInArrow(partial(_summarise_task, list(keys)), schema)
+    values = in_bounded_tasks(rows.select(*keys, *columns))
+    partials = values.mapInArrow(partial(_summarise_task, list(keys)), schema)
     return partials.groupBy(*keys).applyInArrow(_pool_group, schema)
 
 
 def collect_moments(rows: DataFrame, key: str, columns: Sequence[str]) -> dict:
-    """Return the `Moments` of each value of a key that has few values by construction, such as a fold."""
-    return {row[key]: Moments.unpack(row.moments) for row in moments_by(rows, [key], columns).collect()}
+    """Return the `Moments` of each value of a key that has few values, such as a fold or a date."""
+    groups = moments_by(rows, [key], columns).take(MOST_COLLECTED_GROUPS + 1)
+    if len(groups) > MOST_COLLECTED_GROUPS:
+        raise ValueError(f"{key!r} has too many values to collect; keep them on the cluster with `moments_by`.")
+    return {group[key]: Moments.unpack(group.moments) for group in groups}
 
 
 def total_moments(rows: DataFrame, columns: Sequence[str]) -> Moments | None:
@@ -101,10 +110,9 @@ def total_moments(rows: DataFrame, columns: Sequence[str]) -> Moments | None:
 
 
 def pool_all(groups: DataFrame) -> Moments | None:
-    """Pool the groups of `moments_by` into the `Moments` of all their rows."""
-    parts = groups.select(F.lit(True).alias("everything"), "moments")
-    total = parts.groupBy("everything").applyInArrow(_pool_group, parts.schema).first()
-    return total and Moments.unpack(total.moments)
+    """Pool the groups of `moments_by` into the `Moments` of all their rows: within each task first, then overall."""
+    parts = in_bounded_tasks(groups.select("moments"))
+    return pooled(Moments.unpack(task.moments) for task in parts.mapInArrow(_pool_group, parts.schema).collect())
 
 
 def _summarise_task(keys: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,8 +138,10 @@ def _as_batch(groups: dict[tuple, Moments], key_schema: pa.Schema) -> pa.RecordB
 
 
 def _pool_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce rows that differ only in their `moments` to one row."""
     total = None
     for batch in batches:
         partials = batch["moments"].flatten().to_numpy().reshape(len(batch), -1)
         total = pooled([total, *map(Moments.unpack, partials)])
-    yield batch.slice(0, 1).drop_columns("moments").append_column("moments", pa.array([total.pack()]))
+    if total:
+        yield batch.slice(0, 1).set_column(batch.num_columns - 1, "moments", pa.array([total.pack()]))

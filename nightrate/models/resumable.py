@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from nightrate.models.candidates import FAMILIES, Candidate
 from nightrate.models.scoring import mean_score
-from nightrate.models.search import CrossValidation, folded_train_rows
+from nightrate.models.validation import CrossValidation, folded_train_rows
 from nightrate.operators.grids import GRID_FAMILIES, GRID_PARAMETERS
 from nightrate.session import cached, small_frame
 from nightrate.sources.outputs import OutputTable

@@ -3,23 +3,32 @@
 import math
 from collections.abc import Sequence
 from statistics import fmean
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.columns import LABEL
-from nightrate.models.linear import LinearModel
-from nightrate.models.mllib import MllibModel
-from nightrate.models.tree import TreeModel
 from nightrate.operators.evaluation import metrics_by
 
 METRICS = ("rmse", "mse", "mae", "r2", "explained_var")
 _GREATER_IS_BETTER = ("r2", "explained_var")
 
-Model = LinearModel | TreeModel | MllibModel
 Metrics = dict[str, float | None]
 
 
+class Model(Protocol):
+    """What every fitted model offers, be it linear, a tree, an MLlib pipeline or a formula."""
+
+    features: Sequence[str]
+
+    def coefficients(self) -> dict[str, float] | None:
+        """Return the coefficient of each feature and of 'intercept', if this kind of model has any."""
+
+    def transform(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
+        """Add the prediction to typed rows. It is null where a feature is not finite."""
+
+
 def metric_name(metric: str) -> str:
     """Check the name of a metric. MLlib's 'var' is accepted for 'explained_var'."""
     name = "explained_var" if metric == "var" else metric
@@ -56,7 +65,7 @@ def best_position(scores: Sequence[float | None], metric: str, precision: str |
 def score(model: Model | None, rows: DataFrame, label: str = LABEL) -> DataFrame:
     """Add `label` and `prediction` to typed rows. Without a model every prediction is null."""
     scored = model.transform(rows) if model else rows.withColumn("prediction", F.lit(None).cast("double"))
-    return scored.withColumn("label", F.col(label))
+    return scored.withColumn("label", F.col(label).cast("double"))
 
 
 def evaluate(models: Sequence[Model], rows: DataFrame, label: str = LABEL) -> list[Metrics]:

@@ -1,180 +1,24 @@
-"""Cross-validate candidates of any families in one search, rank them and refit the best.
-
-The search shares work wherever the result stays the same:
-
-* least-squares candidates are fitted and scored from one scan's moments per fold, however many there are;
-* trees that differ only in their limits are pruned from a single tree per fold;
-* every other candidate is fitted by MLlib, several at a time.
-"""
+"""Cross-validate candidates of any families in one search, rank them and refit the best."""
 
 import logging
-import math
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightrate.columns import FEATURES, LABEL
-from nightrate.models.candidates import GLM, LINEAR, TREE, Candidate
-from nightrate.models.linear import INTERCEPT, LinearModel, cross_validate_moments, solve, with_keyed_predictions
-from nightrate.models.mllib import fit_regressor
-from nightrate.models.moments import Moments, collect_moments, pooled
-from nightrate.models.scoring import Metrics, Model, best_position, evaluate, mean_score, metric_name, places, score
-from nightrate.models.tree import DEEPEST_NODE_TABLE, TreeModel
-from nightrate.operators.evaluation import metrics_by
-from nightrate.operators.splitting import train_side, with_folds
+from nightrate.models.candidates import Candidate
+from nightrate.models.formula import mentioned_columns
+from nightrate.models.linear import INTERCEPT
+from nightrate.models.scoring import Model, best_position, mean_score, metric_name, places, score
+from nightrate.models.validation import CrossValidation, folded_train_rows
 from nightrate.session import cached, small_frame
 
 log = logging.getLogger(__name__)
 
 
-def _penalties(candidate: Candidate) -> tuple[float, float] | None:
-    """Return penalty and lasso share, if the candidate is a plain least-squares model."""
-    settings = candidate.settings
-    penalty, l1_share = settings.pop("regParam", 0.0), settings.pop("elasticNetParam", 0.0)
-    if settings or candidate.family.regressor not in (LINEAR.regressor, GLM.regressor):
-        return None
-    if not (0 <= penalty < math.inf and 0 <= l1_share <= 1):
-        raise ValueError(f"{candidate.name} needs a finite penalty of at least 0 and an l1_share from 0 to 1.")
-    return penalty, l1_share
-
-
-def _tree_limits(candidate: Candidate) -> tuple[float, int] | None:
-    """Return least gain and greatest depth, if the candidate is a single tree small enough to be pruned."""
-    min_gain, max_depth = candidate.settings.get("minInfoGain", 0.0), candidate.settings.get("maxDepth", 5)
-    prunable = candidate.family.regressor is TREE.regressor and max_depth in range(DEEPEST_NODE_TABLE + 1)
-    return (min_gain, int(max_depth)) if prunable else None
-
-
-def _sharing_a_fit(candidates: dict[int, Candidate]) -> list[list[int]]:
-    """Group the numbers of candidates that one MLlib fit serves."""
-    groups = defaultdict(list)
-    for i, candidate in candidates.items():
-        apart_from_limits = repr(sorted((candidate.settings | {"minInfoGain": 0, "maxDepth": 0}).items()))
-        groups[apart_from_limits if _tree_limits(candidate) else i].append(i)
-    return list(groups.values())
-
-
-class CrossValidation:
-    """Train rows with finite values and a `fold` column, on which candidates are fitted and scored.
-
-    Creating it scans the rows once. Cache them beforehand if `reads_rows_again` says that more passes follow.
-    """
-
-    def __init__(
-        self, train: DataFrame, folds: int, features: Sequence[str] = FEATURES, label: str = LABEL, parallelism: int = 4
-    ):
-        self.train = train
-        self.folds = range(folds)
-        self.features = features
-        self.label = label
-        self.parallelism = parallelism
-        self.moments: dict[int, Moments] = collect_moments(train, "fold", [label, *features])
-
-    @staticmethod
-    def reads_rows_again(candidates: Sequence[Candidate], metrics: Sequence[str]) -> bool:
-        """Tell whether scoring needs more than the folds' moments."""
-        return "mae" in metrics or not all(map(_penalties, candidates))
-
-    @property
-    def fold_sizes(self) -> list[int]:
-        """The number of rows in each fold."""
-        return [self.moments[fold].n if fold in self.moments else 0 for fold in self.folds]
-
-    @property
-    def n_rows(self) -> int:
-        """The number of train rows."""
-        return sum(self.fold_sizes)
-
-    def outside(self, fold: int | None) -> Moments | None:
-        """Summarise the rows of all other folds."""
-        return pooled(self.moments.get(other) for other in self.folds if other != fold)
-
-    def linear_metrics(
-        self, penalty: float = 0.0, l1_share: float = 0.0, features: Sequence[str] | None = None
-    ) -> list[Metrics]:
-        """Return a least-squares model's metrics, all but mae, on each fold. This starts no Spark job."""
-        use = None if features is None else [self.features.index(name) for name in features]
-        return cross_validate_moments([self.moments.get(fold) for fold in self.folds], penalty, l1_share, use)
-
-    def forward_selection(self, min_rise: float) -> Iterator[tuple[str | None, float]]:
-        """Yield the mean r2 without features, and then each feature that raises it most, with the new mean."""
-        chosen, unused = [], list(self.features)
-        current = mean_score(self.linear_metrics(features=chosen), "r2")
-        if current is None:
-            return
-        yield None, current
-        while unused:
-            scores = [mean_score(self.linear_metrics(features=[*chosen, name]), "r2") for name in unused]
-            best = best_position(scores, "r2")
-            if scores[best] - current <= min_rise:
-                return
-            current = scores[best]
-            chosen.append(unused.pop(best))
-            yield chosen[-1], current
-
-    def fold_metrics(self, candidates: Sequence[Candidate], metrics: Sequence[str]) -> list[list[Metrics]]:
-        """Return at least these metrics by candidate and fold; none for a fold that is empty or has every row."""
-        linear = {i: penalties for i, candidate in enumerate(candidates) if (penalties := _penalties(candidate))}
-        others = {i: candidate for i, candidate in enumerate(candidates) if i not in linear}
-        found = {}
-        if len(self.moments) > 1:
-            found = self._score_linear(linear, "mae" in metrics) | self._score_others(others)
-        return [[found.get((i, fold), {}) for fold in self.folds] for i in range(len(candidates))]
-
-    def refit(self, candidate: Candidate) -> Model:
-        """Fit a candidate to all train rows."""
-        if penalties := _penalties(candidate):
-            return LinearModel(self.features, solve(self.outside(None), *penalties))
-        return self._fit([candidate], self.train)[0]
-
-    def _score_linear(self, penalties: dict[int, tuple], with_mae: bool) -> dict[tuple[int, int], Metrics]:
-        if not (penalties and with_mae):
-            per_fold = {i: self.linear_metrics(*setting) for i, setting in penalties.items()}
-            return {(i, fold): per_fold[i][fold] for i in penalties for fold in self.moments}
-        weights = {fold: [solve(self.outside(fold), *each) for each in penalties.values()] for fold in self.moments}
-        scored = with_keyed_predictions(self.train, "fold", weights, self.features)
-        rows = metrics_by(scored.withColumn("label", F.col(self.label)), ["model_no", "fold"]).collect()
-        numbers = list(penalties)
-        return {(numbers[row.model_no], row.fold): row.asDict() for row in rows}
-
-    def _score_others(self, candidates: dict[int, Candidate]) -> dict[tuple[int, int], Metrics]:
-        def fit_and_score(group: list[int], fold: int) -> dict[tuple[int, int], Metrics]:
-            models = self._fit([candidates[i] for i in group], self.train.where(f"fold <> {fold}"))
-            metrics = evaluate(models, self.train.where(f"fold = {fold}"), self.label)
-            return {(i, fold): values for i, values in zip(group, metrics)}
-
-        spark = self.train.sparkSession
-        with ThreadPoolExecutor(self.parallelism) as pool:
-            jobs = [
-                pool.submit(inheritable_thread_target(spark)(fit_and_score), group, fold)
-                for group in _sharing_a_fit(candidates)
-                for fold in self.moments
-            ]
-        return {key: metrics for job in jobs for key, metrics in job.result().items()}
-
-    def _fit(self, group: Sequence[Candidate], rows: DataFrame) -> list[Model]:
-        limits = [_tree_limits(candidate) for candidate in group]
-        if not limits[0]:
-            return [fit_regressor(rows, group[0].estimator(), self.features, self.label)]
-        gains, depths = zip(*limits)
-        loosest = group[0].estimator(minInfoGain=min(gains), maxDepth=max(depths))
-        tree = TreeModel.from_mllib(fit_regressor(rows, loosest, self.features, self.label))
-        return [tree.pruned(*each) for each in limits]
-
-
-def folded_train_rows(
-    split: DataFrame, folds: int, features: Sequence[str] = FEATURES, label: str = LABEL
-) -> DataFrame:
-    """Reduce the rows of a hash split to what a `CrossValidation` needs."""
-    return with_folds(train_side(split), folds).select("fold", label, *features)
-
-
 @dataclass(frozen=True)
 class SearchResult:
     """Mean scores and places in candidate order, and the winner refitted on all train rows, if there is one."""
@@ -223,12 +67,26 @@ def search(
 ) -> SearchResult:
     """Cross-validate candidates on the train side of a hash split. Test rows are never read."""
     metric = metric_name(metric)
-    train = folded_train_rows(split, folds, features, label)
+    train = folded_train_rows(split, folds, _needed_columns(candidates, features, label))
     with cached(train) if CrossValidation.reads_rows_again(candidates, [metric]) else nullcontext():
         validation = CrossValidation(train, folds, features, label, parallelism)
         scores = [mean_score(per_fold, metric) for per_fold in validation.fold_metrics(candidates, [metric])]
         best = best_position(scores, metric, precision)
-        winner = None if best is None else candidates[best]
-        model = winner and validation.refit(winner)
+        if best is None:
+            winner, model = None, None
+            log.warning("No candidate has a %s on every fold of the %d train rows.", metric, validation.n_rows)
+        else:
+            winner, model = candidates[best], validation.refit(candidates[best])
+            log.info("%s wins with a mean %s of %g.", winner.name, metric, scores[best])
     ranking = places(scores, metric, precision)
     return SearchResult(metric, candidates, scores, ranking, validation.n_rows, winner, model)
+
+
+def _needed_columns(candidates: Sequence[Candidate], features: Sequence[str], label: str) -> list[str]:
+    columns = [label, *features]
+    for formula in filter(None, (candidate.formula for candidate in candidates)):
+        explained, *terms = mentioned_columns(formula, features)
+        if explained != label:
+            raise ValueError(f"All candidates of a search must explain {label!r}, but {formula!r} does not.")
+        columns += terms
+    return list(dict.fromkeys(columns))

@@ -1,4 +1,8 @@
-"""Save fitted models to a folder and load them back."""
+"""Save fitted models to a folder and load them back.
+
+The folder is an output table with a single row, a JSON description of the model. Stages that MLlib has fitted lie
+in a subfolder that the description names, so a model changes all at once, when its row is committed.
+"""
 
 import json
 import uuid
@@ -6,6 +10,7 @@ import uuid
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
+from nightrate.models.formula import FittedFormula, FormulaModel
 from nightrate.models.linear import LinearModel
 from nightrate.models.mllib import MllibModel
 from nightrate.models.scoring import Model
@@ -14,22 +19,26 @@ from nightrate.models.tree import Node, TreeModel
 from nightrate.session import small_frame
 from nightrate.sources.outputs import OutputTable
 
-_SCHEMA = "features array<string>, kind string, body string"
+_SCHEMA = "description string"
 
 
 def save_model(spark: SparkSession, model: Model | None, folder: str) -> None:
     """Make this the folder's current model. None records that no model could be fitted."""
-    rows = []
     match model:
+        case None:
+            description = None
         case LinearModel():
-            rows = [(model.features, "linear", json.dumps(model.weights))]
+            description = {"features": model.features, "weights": model.weights}
         case TreeModel():
-            rows = [(model.features, "tree", json.dumps(model.nodes))]
+            description = {"features": model.features, "nodes": model.nodes}
         case MllibModel():
-            subfolder = f"pipeline-{uuid.uuid4().hex[:12]}"
-            model.pipeline.save(f"{folder}/{subfolder}")
-            rows = [(model.features, "pipeline", subfolder)]
-    OutputTable(spark, folder).replace(small_frame(spark, rows, _SCHEMA))
+            description = {"features": model.features, "stages": _save_stages(model.pipeline, folder)}
+        case FormulaModel(FittedFormula(columns, levels, terms, encoder), regressor):
+            stages = _save_stages(PipelineModel([encoder, regressor]), folder)
+            description = {"columns": columns, "levels": levels, "terms": terms, "stages": stages}
+        case _:
+            raise TypeError(f"A {type(model).__name__} cannot be saved.")
+    OutputTable(spark, folder).replace(small_frame(spark, [(json.dumps(description),)], _SCHEMA))
 
 
 def has_model(spark: SparkSession, folder: str) -> bool:
@@ -41,17 +50,29 @@ def load_model(spark: SparkSession, folder: str) -> Model | None:
     """Return what was last saved to the folder."""
     if not has_model(spark, folder):
         raise FileNotFoundError(f"No model has been saved to {folder}.")
-    match OutputTable(spark, folder, _SCHEMA).read().first():
-        case (features, "linear", body):
-            return LinearModel(tuple(features), json.loads(body))
-        case (features, "tree", body):
-            return TreeModel(tuple(features), {int(i): Node(*node) for i, node in json.loads(body).items()})
-        case (features, "pipeline", subfolder):
-            return MllibModel(tuple(features), PipelineModel.load(f"{folder}/{subfolder}"))
-    return None
+    match json.loads(OutputTable(spark, folder, _SCHEMA).read().first().description):
+        case None:
+            return None
+        case {"features": features, "weights": weights}:
+            return LinearModel(tuple(features), weights)
+        case {"features": features, "nodes": nodes}:
+            return TreeModel(tuple(features), {int(node_id): Node(*node) for node_id, node in nodes.items()})
+        case {"features": features, "stages": stages}:
+            return MllibModel(tuple(features), PipelineModel.load(f"{folder}/{stages}"))
+        case {"columns": columns, "levels": levels, "terms": terms, "stages": stages}:
+            encoder, regressor = PipelineModel.load(f"{folder}/{stages}").stages
+            return FormulaModel(FittedFormula(columns, levels, terms, encoder), regressor)
+        case _:
+            raise ValueError(f"{folder} holds a model of an unknown kind.")
 
 
 def save_search(spark: SparkSession, result: SearchResult, folder: str) -> None:
     """Write a search's table `leaderboard`, and its refitted winner as `model`, into a folder."""
     OutputTable(spark, f"{folder}/leaderboard").replace(result.leaderboard(spark).coalesce(1))
     save_model(spark, result.model, f"{folder}/model")
+
+
+def _save_stages(pipeline: PipelineModel, folder: str) -> str:
+    subfolder = f"stages-{uuid.uuid4().hex[:12]}"
+    pipeline.save(f"{folder}/{subfolder}")
+    return subfolder

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.models.moments import as_matrix
+from nightrate.session import in_bounded_tasks
 
 ENTRIES = "position bigint, value double"
 
@@ -27,7 +28,7 @@ def sum_entries(entries: DataFrame) -> np.ndarray:
 
 def sum_over_rows(values: DataFrame, kernel: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """Apply `kernel` to each batch of all-double rows, given as a matrix, and add up the vectors it returns."""
-    return sum_entries(values.mapInArrow(partial(_sum_task, kernel), ENTRIES))
+    return sum_entries(in_bounded_tasks(values).mapInArrow(partial(_sum_task, kernel), ENTRIES))
 
 
 def _sum_task(kernel: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightrate.functions.literals import double_sql
 from nightrate.functions.missing import all_finite
 from nightrate.functions.names import quoted
 from nightrate.models.mllib import MllibModel
@@ -81,6 +82,6 @@ class TreeModel:
     def _expression(self, node_id: int) -> str:
         node = self.nodes[node_id]
         if not node.feature:
-            return f"double('{node.prediction}')"
+            return double_sql(node.prediction)
         left, right = self._expression(2 * node_id), self._expression(2 * node_id + 1)
-        return f"if({quoted(node.feature)} <= double('{node.threshold}'), {left}, {right})"
+        return f"if({quoted(node.feature)} <= {double_sql(node.threshold)}, {left}, {right})"

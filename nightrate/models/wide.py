@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.columns import FEATURES, LABEL
+from nightrate.functions.literals import double_array
 from nightrate.models.formula import level_counts
-from nightrate.models.linear import INTERCEPT, double_array
+from nightrate.models.linear import INTERCEPT
 from nightrate.models.moments import Moments, as_matrix, total_moments
 from nightrate.models.sums import ENTRIES, as_entries, sum_entries
 from nightrate.session import cached, checkpointed, small_frame
@@ -101,18 +102,21 @@ class _Elimination:
     def _products(self, cells: pa.Table) -> pa.Table:
         """Return what the cells of some wide levels add to the matrix of products of the dense columns."""
         k, counts = len(self.numbers), cells["n"].to_numpy()
-        indicators = np.zeros((len(cells), k + len(self.levels) + 1))
-        indicators[:, -1] = 1
-        for name in self.narrow:
-            indicators[np.arange(len(cells)), cells[name].to_numpy()] = 1
-        sums = indicators * counts[:, None]
-        sums[:, :k] = as_matrix([cells[name] for name in self.numbers])
-        products = indicators.T @ sums
+        width = k + len(self.levels) + 1
+        sums = as_matrix([cells[name] for name in self.numbers])
+        level_of_cell = cells[self.wide].combine_chunks().dictionary_encode().indices.to_numpy()
+        # For each narrow column and for the constant, the dense position at which a cell's rows have a one.
+        ones = [*(cells[name].to_numpy() for name in self.narrow), np.full(len(cells), width - 1)]
+
+        products, level_sums = np.zeros((width, width)), np.zeros((level_of_cell.max() + 1, width))
+        np.add.at(level_sums[:, :k], level_of_cell, sums)
+        for positions in ones:
+            np.add.at(level_sums, (level_of_cell, positions), counts)
+            np.add.at(products[:, :k], positions, sums)
+            for other_positions in ones:
+                np.add.at(products, (positions, other_positions), counts)
         products[:k] = products[:, :k].T
 
-        level_of_cell = cells[self.wide].combine_chunks().dictionary_encode().indices.to_numpy()
-        level_sums = np.zeros((level_of_cell.max() + 1, sums.shape[1]))
-        np.add.at(level_sums, level_of_cell, sums)
         level_sums = level_sums[level_sums[:, -1] < self.moments.n]
         products -= (level_sums.T / self._penalised_count(level_sums[:, -1])) @ level_sums
         return pa.table(as_entries(products.ravel()))

@@ -2,12 +2,14 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.columns import MODEL_COLUMNS
 from nightrate.functions import cells
+from nightrate.functions.literals import text_array
 from nightrate.functions.missing import all_finite, is_missing
 from nightrate.functions.names import quoted, unique_names
 
@@ -16,10 +18,13 @@ PRICE_READINGS = {"amount": cells.amount, "first_number": cells.first_number}
 # Prices from here on are placeholders, not offers.
 PRICE_CEILING = 900_000_000
 
+# The code that parses this many cells stays below the 8000 bytes up to which the JVM compiles a method.
+_CELLS_PER_STEP = 8
+
 
 @dataclass(frozen=True)
 class Readings:
-    """How to read the two cells that can be read in more than one way."""
+    """How number cells are read. Two of them can be read in more than one way."""
 
     price: str = "amount"
     count_half_baths: bool = False
@@ -28,45 +33,45 @@ class Readings:
         if self.price not in PRICE_READINGS:
             raise ValueError(f"Unknown price reading {self.price!r}; choose from {list(PRICE_READINGS)}.")
 
+    def reader(self, name: str) -> Callable[[Column], Column]:
+        """Return the function that turns the cells of this column into values."""
+        special = {
+            "price": PRICE_READINGS[self.price],
+            "host_response_rate": cells.percentage,
+            "host_acceptance_rate": cells.percentage,
+            "bathrooms_text": cells.baths_with_half if self.count_half_baths else cells.baths,
+            "host_id": cells.identifier,
+            "has_availability": cells.flag,
+            "instant_bookable": cells.flag,
+        }
+        return special.get(name, cells.number)
+
 
 def with_clean_names(rows: DataFrame) -> DataFrame:
     """Give all columns safe, distinct names."""
     return rows.toDF(*unique_names(rows.columns))
 
 
-def _special_readers(readings: Readings) -> dict[str, Callable[[Column], Column]]:
-    """Return how to read each number cell that is not a plain number."""
-    return {
-        "price": PRICE_READINGS[readings.price],
-        "host_response_rate": cells.percentage,
-        "host_acceptance_rate": cells.percentage,
-        "bathrooms_text": cells.baths_with_half if readings.count_half_baths else cells.baths,
-        "host_id": cells.identifier,
-        "has_availability": cells.flag,
-        "instant_bookable": cells.flag,
-    }
+def _value(name: str) -> str:
+    return f"{name}_value"
 
 
-def with_typed(raw: DataFrame, names: Sequence[str] = MODEL_COLUMNS, readings: Readings = Readings()) -> DataFrame:
-    """Add the struct `typed`, with the values of the named cells, beside the raw text.
+def _with_values(raw: DataFrame, names: Sequence[str], readings: Readings) -> DataFrame:
+    """Add the value of each named cell beside its raw text.
 
-    Plain numbers are read as one array, because an expression apiece outgrows what the JVM will compile. The struct
-    then passes through a one-row generator: Catalyst would otherwise push later filters beneath the parsing and
+    Values pass through one-row generators. Catalyst would otherwise push later filters beneath the parsing and
     repeat it for every mention of a value, which takes four times as long.
     """
-    readers = _special_readers(readings)
-    plain = [name for name in names if name not in readers]
-    parsed = {f"typed_{name}": readers[name](F.col(name)) for name in names if name in readers}
-    parsed["typed_plain"] = F.transform(F.array(*plain).cast("array<string>"), cells.number)
-    values = [f"typed_{name}" if name in readers else f"typed_plain[{plain.index(name)}]" for name in names]
-    fields = ", ".join(f"{value} AS {name}" for value, name in zip(values, names))
-    return (raw if raw.isStreaming or "listing_id" not in raw.columns or "snapshot_date" not in raw.columns else raw.repartition(8, "listing_id")).withColumns(parsed).withColumn("typed", F.expr(f"explode(array(struct({fields})))")).drop(*parsed)
+    for step in batched(names, _CELLS_PER_STEP):
+        values = [readings.reader(name)(F.col(name)).alias(_value(name)) for name in step]
+        raw = raw.select("*", F.inline(F.array(F.struct(*values))))
+    return raw
 
 
 def type_cells(raw: DataFrame, names: Sequence[str] = MODEL_COLUMNS, readings: Readings = Readings()) -> DataFrame:
     """Replace the named text cells with their values, and leave the other columns as they are."""
-    columns = [f"typed.{name}" if name in names else quoted(name) for name in raw.columns]
-    return with_typed(raw, names, readings).selectExpr(*columns)
+    columns = [f"{_value(name)} AS {name}" if name in names else quoted(name) for name in raw.columns]
+    return _with_values(raw, names, readings).selectExpr(*columns)
 
 
 def _rule(name: str, value: str) -> str:
@@ -92,18 +97,19 @@ def keep_finite(prepared: DataFrame) -> DataFrame:
 
 def rejects(raw: DataFrame, readings: Readings = Readings()) -> DataFrame:
     """Return the raw rows that `prepare` drops, with the first rule each breaks and its count of bad values."""
+    passed = F.expr(f"array({', '.join(_rule(name, _value(name)) for name in MODEL_COLUMNS)})")
     first_bad = F.array_position("passed", False).cast("int") - 1
-    value = F.array(*[f"typed.{name}" for name in MODEL_COLUMNS])[first_bad]
+    first_bad_value = F.array(*map(_value, MODEL_COLUMNS))[first_bad]
     verdict = {
-        "column_name": F.lit(list(MODEL_COLUMNS))[first_bad],
-        "reason": F.when(is_missing(value), "missing").otherwise("out_of_range"),
+        "column_name": text_array(MODEL_COLUMNS)[first_bad],
+        "reason": F.when(is_missing(first_bad_value), "missing").otherwise("out_of_range"),
         "cell_text": F.array(*MODEL_COLUMNS)[first_bad],
         "n_bad": F.size(F.array_remove("passed", True)),
     }
     return (
-        with_typed(raw, MODEL_COLUMNS, readings)
-        .withColumn("passed", F.array(*[F.expr(_rule(name, f"typed.{name}")) for name in MODEL_COLUMNS]))
+        _with_values(raw, MODEL_COLUMNS, readings)
+        .withColumn("passed", passed)
         .where(F.array_contains("passed", False))
         .withColumns(verdict)
-        .drop("typed", "passed")
+        .selectExpr(*map(quoted, raw.columns), *verdict)
     )

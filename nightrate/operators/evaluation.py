@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.functions.missing import all_finite
+from nightrate.operators.lookup import lookup_join
 from nightrate.operators.profiling import percent_points
-from nightrate.operators.ranking import running_totals, top_per_group, with_quantile_blocks
+from nightrate.operators.ranking import sum_before, top_per_group, with_quantile_blocks
 from nightrate.operators.splitting import SEED
+from nightrate.session import checkpointed, in_bounded_tasks
 
 
 def _error() -> Column:
@@ -43,7 +45,7 @@ def metrics_by(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def error_summary(scored: DataFrame, key: str, entity: str) -> DataFrame:
     """Report each group's rows, distinct entities, mean error and rmse.
 
-    Rows are reduced per entity first, which spreads a group that owns much of the table over all tasks.
+    The distinct count reduces rows per entity first, which spreads a group that owns much of the table over all tasks.
     """
     error = _error()
     return scored.groupBy(key).agg(
@@ -75,7 +77,7 @@ def sample_pairs(scored: DataFrame, keys: Sequence[str], row_id: str, size: int,
 def error_quantiles(scored: DataFrame, keys: Sequence[str], points: Sequence[int]) -> DataFrame:
     """Approximate quantiles of each group's absolute errors."""
     return (
-        usable_pairs(scored)
+        in_bounded_tasks(usable_pairs(scored))
         .groupBy(*keys)
         .agg(F.count("*").alias("n_pairs"), percent_points(F.abs(_error()), points).alias("quantiles"))
         .select(*keys, "n_pairs", F.explode("quantiles").alias("percent_point", "abs_error"))
@@ -89,19 +91,39 @@ def largest_errors(scored: DataFrame, keys: Sequence[str], row_id: str, k: int)
     return top_per_group(pairs, keys, [F.desc("abs_error"), row_id], k)
 
 
+def _decile(n_smaller: str) -> Column:
+    return F.expr(f"int(1 + 10 * ({n_smaller}) div n_overall)")
+
+
 def calibration_deciles(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Compare mean prediction and mean label in each exact tenth of a group's predictions.
+    """Compare mean prediction and mean label in each exact tenth of a group's predictions; ties share a tenth.
 
-    Equal predictions share a decile, so they are merged before they are ranked.
+    Pairs are summed in blocks of neighbouring predictions, most of which lie within one decile. Only the blocks
+    that a boundary cuts, nine per group at most, are read again and ranked value by value.
     """
     pairs = with_quantile_blocks(usable_pairs(scored).select(*keys, "label", "prediction"), "prediction")
-    values = pairs.groupBy(*keys, "block", "prediction").agg(F.count("*").alias("n"), F.sum("label").alias("labels"))
+    sums = [F.count("*").alias("n"), F.sum("prediction").alias("predictions"), F.sum("label").alias("labels")]
+    block_key = F.struct(*keys, "block").alias("block_key")
+    blocks = checkpointed(
+        pairs.groupBy(*keys, "block")
+        .agg(*sums)
+        .withColumn("n_before", sum_before("n", keys, "block"))
+        .withColumn("n_overall", F.sum("n").over(Window.partitionBy(*keys)))
+        .withColumn("is_cut", _decile("n_before") < _decile("n_before + n - 1"))
+    )
+    cut_blocks = blocks.where("is_cut").select(block_key, "n_before", "n_overall")
+    cut_values = (
+        lookup_join(pairs.select("*", block_key), cut_blocks, "block_key", "inner")
+        .groupBy(*keys, "block", "prediction", "n_before", "n_overall")
+        .agg(*sums)
+        .withColumn("n_before", F.col("n_before") + sum_before("n", [*keys, "block"], "prediction"))
+    )
     return (
-        running_totals(values, keys, "prediction", ["n"])
-        .groupBy(*keys, F.expr("int(1 + 10 * (n_so_far - n) div n_overall)").alias("decile"))
+        cut_values.unionByName(blocks.where("NOT is_cut"), allowMissingColumns=True)
+        .groupBy(*keys, _decile("n_before").alias("decile"))
         .agg(
             F.sum("n").alias("n_pairs"),
-            (F.sum(F.col("prediction") * F.col("n")) / F.sum("n")).alias("mean_prediction"),
+            (F.sum("predictions") / F.sum("n")).alias("mean_prediction"),
             (F.sum("labels") / F.sum("n")).alias("mean_label"),
         )
     )

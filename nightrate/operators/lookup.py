@@ -5,17 +5,22 @@ from pyspark.sql import functions as F
 
 from nightrate.session import checkpointed
 
+BROADCAST_BYTES = 64 << 20
+_SALTS = 64
+
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, broadcast_rows: int = 100_000, salts: int = 64
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """Left-join `lookup` on `key`; a null key matches nothing.
+    """Join `lookup` on `key`, as a left or an inner join; a null key matches nothing.
 
-    The lookup table is computed once and counted. Up to `broadcast_rows` it is broadcast. Beyond that it is
-    repeated `salts` times, and the rows of each key are spread over the repeats by a hash of `spread_by`.
+    The lookup table is computed once and measured, by its length as JSON. Up to `broadcast_bytes` it is broadcast.
+    Beyond that it is repeated under several salts, and each input partition of `rows` meets one of the repeats.
     """
     lookup = checkpointed(lookup)
-    if lookup.count() <= broadcast_rows:
-        return rows.join(F.broadcast(lookup), key, "left")
-    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return rows.withColumn("salt", F.pmod(F.hash(spread_by), salts)).join(repeated, [key, "salt"], "left").drop("salt")
+    n_bytes = lookup.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").first()[0]
+    if n_bytes <= broadcast_bytes:
+        return rows.join(F.broadcast(lookup), key, how)
+    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salted = rows.withColumn("salt", F.spark_partition_id() % _SALTS)
+    return salted.join(repeated.hint("merge"), [key, "salt"], how).drop("salt")

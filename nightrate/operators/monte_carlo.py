@@ -1,15 +1,22 @@
 """Estimate pi from the share of random points in the unit square that fall inside the unit circle."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightrate.operators.ranking import running_totals
+from nightrate.session import checkpointed, task_slots
 
 # Batch numbers have 32 bits, so neither a block nor a run's list of blocks can exceed 65,536 rows.
 _BLOCK_BITS = 16
 
+_POINTS_PER_CHUNK = 100_000
+
+# The hit share p is above three quarters, so one point's variance, 16 p (1 - p), is below this.
+_VARIANCE_BOUND = 3
+
 
 def random_points(spark: SparkSession, n: int, partitions: int | None = None, seed: int = 0) -> DataFrame:
     """Generate `n` uniform points. The same seed and number of partitions give the same points."""
@@ -18,6 +25,28 @@ def random_points(spark: SparkSession, n: int, partitions: int | None = None, se
     return spark.range(0, n, 1, partitions).select(F.rand(x_seed).alias("x"), F.rand(y_seed).alias("y"))
 
 
+def _uniform(*source: Column | str) -> Column:
+    """Turn the top 53 bits of a hash into a number in [0, 1)."""
+    return F.shiftrightunsigned(F.xxhash64(*source), 11) * 2.0**-53
+
+
+def draw_points(orders: DataFrame, keys: Sequence[str], count: str, seed: int = 0) -> DataFrame:
+    """Generate as many uniform points for each group as its `count` column asks for.
+
+    Orders are cut into chunks that any task may take. A point follows from the seed, its group and its number
+    alone, so neither the size of the cluster nor a retried task changes it.
+    """
+    first_numbers = F.sequence(F.lit(1), F.col(count), F.lit(_POINTS_PER_CHUNK))
+    numbers = F.sequence("first_number", F.least(F.col("first_number") + (_POINTS_PER_CHUNK - 1), count))
+    return (
+        orders.where(F.col(count) > 0)
+        .select(*keys, count, F.explode(first_numbers).alias("first_number"))
+        .repartition(task_slots(orders.sparkSession))
+        .select(*keys, F.explode(numbers).alias("number"))
+        .select(*keys, *[_uniform(F.lit(seed), F.lit(axis), *keys, "number").alias(axis) for axis in ("x", "y")])
+    )
+
+
 def count_hits(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Count each group's points in the unit square, its other points, and those strictly inside the circle."""
     x, y = F.col("x"), F.col("y")
@@ -44,6 +73,13 @@ def running_estimates(points: DataFrame, keys: Sequence[str], batch: str) -> Dat
     """Return each group's estimate after each batch, from that batch and all with lower numbers."""
     batches = count_hits(points, [*keys, batch]).withColumn("block", F.shiftright(batch, _BLOCK_BITS))
     totals = running_totals(batches, keys, batch, ["n_points", "hits"])
-    return _with_estimate(
-        totals.select(*keys, batch, F.col("n_points_so_far").alias("n_points"), F.col("hits_so_far").alias("hits"))
-    )
+    return _with_estimate(totals.select(*keys, batch, "n_points", "hits"))
+
+
+def topped_up_estimates(points: DataFrame, keys: Sequence[str], std_error: float, seed: int = 0) -> DataFrame:
+    """Add to each group the `n_drawn` fresh points that it lacks for this standard error, and estimate from all."""
+    n_lacking = F.greatest(math.ceil(_VARIANCE_BOUND / std_error**2) - F.col("n_points"), F.lit(0))
+    stored = checkpointed(count_hits(points, keys).withColumn("n_drawn", n_lacking))
+    drawn = count_hits(draw_points(stored, keys, "n_drawn", seed), keys)
+    both = stored.unionByName(drawn, allowMissingColumns=True).groupBy(*keys)
+    return _with_estimate(both.agg(*[F.sum(name).alias(name) for name in ("n_drawn", "n_points", "hits")]))

@@ -3,22 +3,23 @@
 Every profile is a single scan that is aggregated inside the tasks before anything is shuffled.
 """
 
-from collections.abc import Mapping, Sequence
-from itertools import starmap
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.functions.missing import CellState, cell_state, is_empty_text, is_finite, is_missing
+from nightrate.functions.literals import text_array
+from nightrate.functions.missing import CellState, cell_state, is_empty_text, is_finite
 from nightrate.functions.names import quoted
-from nightrate.operators.cleaning import with_typed
-from nightrate.session import small_frame
+from nightrate.operators.cleaning import Readings
+from nightrate.session import in_bounded_tasks, small_frame
 
-# Approximate quantiles are off by at most one ten-thousandth of the rows.
-QUANTILE_ACCURACY = 10_000
+# An approximate quantile is off by at most one in this many rows.
+QUANTILE_ACCURACY = 4_000
 
-# A sketch of 2^15 registers estimates distinct counts with a standard error of about 0.6%.
-_SKETCH_BITS = 15
+# A sketch of 2^14 registers estimates distinct counts with a standard error of about 0.8%.
+_SKETCH_BITS = 14
 
 _FLOATING = ("float", "double")
 
@@ -27,6 +28,28 @@ def _count_each(rows: DataFrame, tests: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*[f"count_if({test}) AS {quoted(name)}" for name, test in tests.items()])
 
 
+def _stacked(rows: DataFrame, keys: Sequence[str], expressions: Iterable[str]) -> DataFrame:
+    """Return one row per input row and SQL expression: `keys`, the expression's `position` and its `value`."""
+    return rows.selectExpr(*map(quoted, keys), f"posexplode(array({', '.join(expressions)})) AS (position, value)")
+
+
+def _named(stacked: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace `position` with `column_name`. Positions are cheaper to group by, so this comes last."""
+    with_names = stacked.withColumn("position", text_array(names)[F.col("position")])
+    return with_names.withColumnRenamed("position", "column_name")
+
+
+def _read_stacked(names: Sequence[str], readings: Readings) -> Column:
+    """Read each stacked cell as a double, in the way of the column that it came from."""
+    positions: dict[Callable, list[int]] = defaultdict(list)
+    for position, name in enumerate(names):
+        positions[readings.reader(name)].append(position)
+    value = F.lit(None)
+    for reader, served in positions.items():
+        value = F.when(F.col("position").isin(served), reader(F.col("value")).cast("double")).otherwise(value)
+    return value
+
+
 def count_nulls(rows: DataFrame) -> DataFrame:
     """Count the nulls of every column, in one row."""
     return _count_each(rows, {name: f"{quoted(name)} IS NULL" for name in rows.columns})
@@ -43,30 +66,23 @@ def count_empties(rows: DataFrame) -> DataFrame:
     tests = {name: f"{quoted(name)} IS NULL" for name in rows.columns}
     tests |= {name: f"nanvl({quoted(name)}, NULL) IS NULL" for name, kind in rows.dtypes if kind in _FLOATING}
     tests |= {name: f"empty_texts[{i}]" for i, name in enumerate(texts)}
-    cells = F.array(*map(quoted, texts)).cast("array<string>")
+    cells = F.expr(f"cast(array({', '.join(map(quoted, texts))}) AS array<string>)")
     return _count_each(rows.withColumn("empty_texts", F.transform(cells, is_empty_text)), tests)
 
 
 def missing_per_column(rows: DataFrame) -> DataFrame:
     """Count the rows, nulls, NaN values and empty texts of every column, in one row per column."""
 
-    def profile(name: str, kind: str) -> Column:
-        value, none = F.col(quoted(name)), F.lit(0).cast("bigint")
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            F.count_if(value.isNull()).alias("n_null"),
-            (F.count_if(F.isnan(value)) if kind in _FLOATING else none).alias("n_nan"),
-            (F.count_if(value == "") if kind == "string" else none).alias("n_empty"),
+    def counts(position: int, name: str, kind: str) -> str:
+        n_nan = f"count_if(isnan({name}))" if kind in _FLOATING else "0L"
+        n_empty = f"count_if({name} = '')" if kind == "string" else "0L"
+        return (
+            f"struct({position} AS position, count(*) AS n_rows, count(*) - count({name}) AS n_null, "
+            f"{n_nan} AS n_nan, {n_empty} AS n_empty)"
         )
 
-    return rows.agg(F.array(*starmap(profile, rows.dtypes)).alias("profiles")).select(F.inline("profiles"))
-
-
-def _stacked(rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
-    """Return one row per input row and named expression: `keys`, `column_name` and `value`."""
-    stacked = rows.select(*keys, F.posexplode(F.array(*values.values())).alias("position", "value"))
-    return stacked.select(*keys, F.lit(list(values))[F.col("position")].alias("column_name"), "value")
+    profiles = ", ".join(counts(position, quoted(name), kind) for position, (name, kind) in enumerate(rows.dtypes))
+    return _named(rows.selectExpr(f"array({profiles}) AS profiles").select(F.inline("profiles")), rows.columns)
 
 
 def text_frequencies(rows: DataFrame, name: str) -> DataFrame:
@@ -74,47 +90,57 @@ def text_frequencies(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy(name).agg(F.count("*").alias("n_rows"))
 
 
-def unreadable_texts(raw: DataFrame, names: Sequence[str]) -> DataFrame:
+def unreadable_texts(raw: DataFrame, names: Sequence[str], readings: Readings = Readings()) -> DataFrame:
     """Count the texts, other than '', that become null when the named cells are typed."""
-    lost = {name: F.expr(f"if(typed.{name} IS NULL, {name}, NULL)") for name in names}
-    return (
-        _stacked(with_typed(raw, names), [], lost)
-        .where(F.col("value") != "")
-        .groupBy("column_name", F.col("value").alias("cell_text"))
+    counts = (
+        _stacked(raw, [], map(quoted, names))
+        .where((F.col("value") != "") & _read_stacked(names, readings).isNull())
+        .groupBy("position", F.col("value").alias("cell_text"))
         .agg(F.count("*").alias("n_rows"))
     )
+    return _named(counts, names)
+
+
+def count_cell_states(
+    raw: DataFrame, keys: Sequence[str], names: Sequence[str], readings: Readings = Readings()
+) -> DataFrame:
+    """Count the text cells of each group and column, in all and by `CellState`. This also works on a stream."""
+    counts = (
+        _stacked(raw, keys, map(quoted, names))
+        .withColumn("number", _read_stacked(names, readings))
+        .withColumn("state", cell_state(F.col("value"), F.col("number")))
+        .groupBy(*keys, "position")
+        .agg(
+            F.count("*").alias("n_rows"),
+            *[F.count_if(F.col("state") == state.value).alias(f"n_{state.name.lower()}") for state in CellState],
+        )
+    )
+    return _named(counts, names)
 
 
-def cell_states(raw: DataFrame, keep: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Reduce each row to the `keep` columns and `states`, the `CellState` of each named cell."""
-    states = F.zip_with(F.array(*names), F.array("typed.*"), cell_state)
-    return with_typed(raw, names).select(*keep, states.alias("states"))
-
+def missing_together(typed: DataFrame, names: Sequence[str], entity: str) -> DataFrame:
+    """Count the rows and distinct entities of each combination of null or NaN columns, of which there may be 63.
 
-def count_cell_states(states: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Count the rows of `cell_states`, in all and by state, for each group and column."""
-    counts = [F.count_if(F.col("state") == state.value).alias(f"n_{state.name.lower()}") for state in CellState]
+    A combination travels through the shuffles as one bit per column, and is spelled out at the end.
+    """
+    bits = " | ".join(f"if(nanvl({quoted(name)}, NULL) IS NULL, {1 << i}L, 0L)" for i, name in enumerate(names))
+    missing = F.filter(text_array(names), lambda _, position: F.getbit("bits", position) == 1)
     return (
-        states.select(*keys, F.posexplode("states").alias("column_name", "state"))
-        .groupBy(*keys, "column_name")
-        .agg(F.count("*").alias("n_rows"), *counts)
-        .withColumn("column_name", F.lit(list(names))[F.col("column_name")])
+        typed.groupBy(F.expr(bits).alias("bits"))
+        .agg(F.count("*").alias("n_rows"), F.count_distinct(entity).alias("n_entities"))
+        .select(F.array_join(missing, ",").alias("missing_columns"), "n_rows", "n_entities")
     )
 
 
-def missing_together(typed: DataFrame, names: Sequence[str], entity: str) -> DataFrame:
-    """Count the rows and distinct entities of each combination of null or NaN columns."""
-    pattern = F.concat_ws(",", *[F.when(is_missing(F.col(name)), name) for name in names])
-    return typed.groupBy(pattern.alias("missing_columns")).agg(
-        F.count("*").alias("n_rows"), F.count_distinct(entity).alias("n_entities")
-    )
+def _with_every_position(stacked: DataFrame, n_positions: int) -> DataFrame:
+    """Add a null for each position, so that a column without values still gets its row in an aggregate."""
+    nulls = small_frame(stacked.sparkSession, [(position,) for position in range(n_positions)], "position int")
+    return stacked.unionByName(nulls.coalesce(1), allowMissingColumns=True)
 
 
 def _finite_values(typed: DataFrame, names: Sequence[str], flags: Sequence[str] = ()) -> DataFrame:
-    """Stack the finite values of the named columns. One null each keeps columns without any in the result."""
-    values = _stacked(typed, flags, {name: F.col(name) for name in names}).where(is_finite(F.col("value")))
-    placeholders = small_frame(typed.sparkSession, [(name,) for name in names], "column_name string")
-    return values.unionByName(placeholders, allowMissingColumns=True)
+    values = _stacked(typed, flags, map(quoted, names)).where(is_finite(F.col("value")))
+    return _with_every_position(values, len(names))
 
 
 def summarise_stages(typed: DataFrame, names: Sequence[str], stages: Mapping[str, Column]) -> DataFrame:
@@ -125,7 +151,7 @@ def summarise_stages(typed: DataFrame, names: Sequence[str], stages: Mapping[str
         value = F.when(F.col(f"in_{stage}"), F.col("value"))
         return F.struct(
             F.lit(stage).alias("stage"),
-            "column_name",
+            "position",
             F.count(value).alias("n_values"),
             F.avg(value).alias("mean_value"),
             F.stddev_pop(value).alias("std_value"),
@@ -133,40 +159,42 @@ def summarise_stages(typed: DataFrame, names: Sequence[str], stages: Mapping[str
             F.max(value).alias("max_value"),
         )
 
-    return (
+    summaries = (
         _finite_values(typed.withColumns(flags), names, list(flags))
-        .groupBy("column_name")
+        .groupBy("position")
         .agg(F.array(*map(summary, stages)).alias("summaries"))
         .select(F.inline("summaries"))
     )
+    return _named(summaries, names)
 
 
 def percent_points(value: Column, points: Sequence[int]) -> Column:
     """Aggregate to a map from percent points to approximate quantiles, all read from one mergeable sketch."""
     quantiles = F.percentile_approx(value, [point / 100 for point in points], QUANTILE_ACCURACY)
-    return F.map_from_arrays(F.lit(list(points)), F.array(*[quantiles[i] for i in range(len(points))]))
+    without_values = F.array_repeat(F.lit(None), len(points))
+    return F.map_from_arrays(F.lit(list(points)), F.coalesce(quantiles, without_values))
 
 
 def column_quantiles(typed: DataFrame, names: Sequence[str], points: Sequence[int]) -> DataFrame:
     """Approximate the quantiles of each column's finite values."""
-    return (
-        _finite_values(typed, names)
-        .groupBy("column_name")
+    quantiles = (
+        _finite_values(in_bounded_tasks(typed), names)
+        .groupBy("position")
         .agg(percent_points(F.col("value"), points).alias("quantiles"))
-        .select("column_name", F.explode("quantiles").alias("percent_point", "quantile_value"))
+        .select("position", F.explode("quantiles").alias("percent_point", "quantile_value"))
     )
+    return _named(quantiles, names)
 
 
 def distinct_estimates(rows: DataFrame) -> DataFrame:
     """Estimate the distinct values of every column, and count its non-null rows exactly."""
-    # Hashing first gives the sketch one input type, and makes '' a value like any other.
-    hashes = {name: F.when(F.isnotnull(quoted(name)), F.xxhash64(quoted(name))) for name in rows.columns}
-    profiles = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS)).alias("n_distinct"),
-            F.count(quoted(name)).alias("n_filled"),
-        )
-        for name, hashed in hashes.items()
-    ]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    # Hashing first gives all columns one type, and makes '' a value like any other.
+    hashes = [f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in map(quoted, rows.columns)]
+    stacked = _stacked(in_bounded_tasks(rows.selectExpr(*hashes)), [], map(quoted, rows.columns))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("value", _SKETCH_BITS))
+    estimates = (
+        _with_every_position(stacked, len(rows.columns))
+        .groupBy("position")
+        .agg(estimate.alias("n_distinct"), F.count("value").alias("n_filled"))
+    )
+    return _named(estimates, rows.columns)

@@ -6,8 +6,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightrate.session import task_slots
+from nightrate.session import in_bounded_tasks, task_slots
 
+_SLICES = 1_024
+_BLOCKS_PER_SLOT = 32
 _MOST_BLOCKS = 10_000
 
 
@@ -21,54 +23,56 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """Keep the first `k` rows of each group, numbered from 1 in `place`.
 
-    For small `k` Spark cuts every task's share of a group down before the shuffle. Beyond its threshold for
-    that, groups are first cut down in salted slices.
+    Groups are cut down within slices of the input first, so the final ranking sees `k` rows per slice at most.
+    For `k` up to 1000, Spark also cuts down every task's share before anything is shuffled.
     """
 
-    def first_rows(frame: DataFrame, *group: Column | str) -> DataFrame:
+    def first_rows(frame: DataFrame, *group: str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return frame.withColumn("place", place).where(F.col("place") <= k)
 
-    spark = rows.sparkSession
-    if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = first_rows(rows.withColumn("slice", F.spark_partition_id()), *keys, "slice").drop("slice")
-    return first_rows(rows, *keys)
+    sliced = rows.withColumn("slice", F.spark_partition_id() % _SLICES)
+    return first_rows(first_rows(sliced, *keys, "slice").drop("slice"), *keys)
 
 
 def with_quantile_blocks(rows: DataFrame, column: str) -> DataFrame:
     """Add `block`, a number that rises with a finite column and cuts it into ranges of about equal size."""
-    n_blocks = min(8 * task_slots(rows.sparkSession), _MOST_BLOCKS)
-    cuts = rows.approxQuantile(column, [i / n_blocks for i in range(1, n_blocks)], 0.25 / n_blocks)
+    n_blocks = min(_BLOCKS_PER_SLOT * task_slots(rows.sparkSession), _MOST_BLOCKS)
+    cuts = in_bounded_tasks(rows).approxQuantile(column, [i / n_blocks for i in range(1, n_blocks)], 0.5 / n_blocks)
     splits = [float("-inf"), *sorted({0.0, *cuts}), float("inf")]
     # Adding zero turns -0.0 into 0.0, which the search for a block would tell apart.
     rows = rows.withColumn(column, F.col(column) + 0.0)
     return Bucketizer(splits=splits, inputCol=column, outputCol="block").transform(rows)
 
 
+def sum_before(name: str, keys: Sequence[str], order: str) -> Column:
+    """Sum a column over the earlier rows of a group. One task gets the group, so its size must be bounded."""
+    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.zeroifnull(F.sum(name).over(earlier))
+
+
 def running_totals(rows: DataFrame, keys: Sequence[str], order: str, counts: Sequence[str]) -> DataFrame:
-    """Add `<count>_so_far`, summed along `order` within each group, and the group's `<count>_overall`.
+    """Replace each of the `counts` with its sum along `order` within the group, up to and including the row.
 
     Rows must be unique in `keys` and `order`, and carry a `block` that never falls as `order` rises. Each block
     is summed by itself and then offset by the blocks before it, so a huge group spreads over many tasks.
     """
     block_key = [*keys, "block"]
-    group = Window.partitionBy(*keys)
-    earlier_blocks = group.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         rows.groupBy(*block_key)
         .agg(*[F.sum(name).alias(name) for name in counts])
-        .select(
-            F.struct(*block_key).alias("block_key"),
-            *[F.zeroifnull(F.sum(name).over(earlier_blocks)).alias(f"{name}_before") for name in counts],
-            *[F.sum(name).over(group).alias(f"{name}_overall") for name in counts],
-        )
+        .withColumns({name: sum_before(name, keys, "block") for name in counts})
+    )
+    # A block's offset joins it as an extra first row, which needs no join and so no care for null keys.
+    so_far = (
+        Window.partitionBy(*block_key)
+        .orderBy(F.desc("is_offset"), order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    # Joining on a struct matches null keys, and the window reuses the join's partitioning.
-    within_block = Window.partitionBy("block_key").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    so_far = {f"{name}_so_far": F.col(f"{name}_before") + F.sum(name).over(within_block) for name in counts}
     return (
-        rows.withColumn("block_key", F.struct(*block_key))
-        .join(offsets, "block_key")
-        .withColumns(so_far)
-        .select(*rows.columns, *so_far, *[f"{name}_overall" for name in counts])
+        rows.withColumn("is_offset", F.lit(False))
+        .unionByName(offsets.withColumn("is_offset", F.lit(True)), allowMissingColumns=True)
+        .withColumns({name: F.sum(name).over(so_far) for name in counts})
+        .where("NOT is_offset")
+        .drop("is_offset")
     )

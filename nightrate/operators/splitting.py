@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.operators.ranking import top_per_group
-
 BUCKETS = 100
 TRAIN_BUCKETS = 70
 SEED = 24
@@ -53,5 +51,8 @@ def random_split(rows: DataFrame, train_share: float = 0.7, seed: int = SEED) ->
 
 
 def limit_sides(rows: DataFrame, limit: int) -> DataFrame:
-    """Keep `limit` rows of each side, chosen by a hash of their values so that every pass sees the same ones."""
-    return top_per_group(rows, ["side"], [F.xxhash64(*rows.columns)], limit).drop("place")
+    """Keep any `limit` rows of each side. Tasks stop reading as soon as they have that many.
+
+    Another pass may take other rows, so checkpoint the result before reading it twice.
+    """
+    return train_side(rows).limit(limit).unionByName(held_out_side(rows).limit(limit))

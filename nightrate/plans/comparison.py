@@ -22,7 +22,7 @@ from nightrate.models.search import SearchResult, search
 from nightrate.models.store import save_search
 from nightrate.operators.evaluation import pair_bins
 from nightrate.operators.splitting import held_out_side
-from nightrate.plans.preparation import model_rows
+from nightrate.plans.inputs import model_rows
 from nightrate.session import small_frame, work_folder
 from nightrate.sources.outputs import OutputTable
 

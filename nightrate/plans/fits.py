@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightrate.columns import FEATURES, LISTING_KEY, MODEL_COLUMNS
+from nightrate.functions.literals import text_array
 from nightrate.models.candidates import BOOSTED, FOREST, TREE, Candidate
 from nightrate.models.linear import INTERCEPT, objective, solve
 from nightrate.models.mllib import MllibModel, fit_regressor
@@ -16,7 +17,7 @@ from nightrate.models.per_group import solve_per_group
 from nightrate.models.scoring import score
 from nightrate.models.tree import TreeModel
 from nightrate.operators.splitting import train_side
-from nightrate.plans.preparation import model_rows
+from nightrate.plans.inputs import model_rows
 from nightrate.session import cached, small_frame
 
 _TERMS = (*FEATURES, INTERCEPT)
@@ -80,7 +81,7 @@ def fit_linear_huber(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_per_market(spark: SparkSession, data_dir: str, *, penalty: float = 0.5) -> DataFrame:
     """Give every market a ridge model of its own."""
     models = solve_per_group(moments_by(train_side(model_rows(spark, data_dir)), ["market"], MODEL_COLUMNS), penalty)
-    terms = F.explode(F.map_from_arrays(F.lit(list(_TERMS)), "weights")).alias("term", "coefficient")
+    terms = F.explode(F.map_from_arrays(text_array(_TERMS), "weights")).alias("term", "coefficient")
     return models.select("market", terms, "n_train")
 
 

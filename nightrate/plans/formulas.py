@@ -1,30 +1,35 @@
 """Jobs that build features, and fit models, from R-style formulas."""
 
+from collections.abc import Sequence
+
 from pyspark.ml import Estimator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from nightrate.columns import LISTING_KEY, MODEL_COLUMNS, NUMBER_CELLS
-from nightrate.functions.missing import all_finite
-from nightrate.models.formula import default_formula, fit_formula, mentioned_columns
-from nightrate.models.mllib import coefficients_of
+from nightrate.columns import LISTING_KEY, MODEL_COLUMNS
+from nightrate.models.candidates import LINEAR, Candidate
+from nightrate.models.formula import default_formula, fit_formula, fit_formula_model, mentioned_columns
+from nightrate.models.scoring import score
+from nightrate.models.search import search
+from nightrate.models.store import save_model
 from nightrate.models.wide import fit_wide_ridge
-from nightrate.operators.cleaning import prepare, type_cells
+from nightrate.operators.cleaning import prepare
 from nightrate.operators.splitting import train_side
-from nightrate.plans.preparation import model_rows
-from nightrate.session import cached, small_frame, work_folder
-from nightrate.sources.outputs import OutputTable
+from nightrate.plans.inputs import model_rows
+from nightrate.session import small_frame, work_folder
 from nightrate.sources.tables import read_table
 
 INTERACTION_FORMULA = "price ~ . - availability_60 - availability_90 + (accommodates + bedrooms + beds)^2"
 CATEGORY_FORMULA = "price ~ accommodates + room_type + property_type"
 MARKET_FORMULA = "price ~ . + accommodates:bathrooms_text + review_scores_location + room_type + market"
 
+# A light ridge penalty keeps the coefficients of rare levels solvable.
+_LIGHT_PENALTY = 0.5
+
 
 def _feature_arrays(rows: DataFrame, train: DataFrame, formula: str) -> DataFrame:
-    encoded = fit_formula(train, formula).transform(rows)
+    encoded = fit_formula(train, formula).transform(rows.select(*LISTING_KEY, *mentioned_columns(formula)))
     return encoded.select(*LISTING_KEY, "label", vector_to_array("features").alias("features"))
 
 
@@ -38,13 +43,13 @@ def formula_interaction_features(
     spark: SparkSession, data_dir: str, *, formula: str = INTERACTION_FORMULA
 ) -> DataFrame:
     """Give each model row its feature vector by a formula that removes terms and adds interactions."""
-    rows = model_rows(spark, data_dir)
+    rows = model_rows(spark, data_dir, [formula])
     return _feature_arrays(rows, train_side(rows), formula)
 
 
 def formula_category_features(spark: SparkSession, data_dir: str, *, formula: str = CATEGORY_FORMULA) -> DataFrame:
     """Give each model row its feature vector by a formula with text columns, whose levels the train rows decide."""
-    rows = model_rows(spark, data_dir)
+    rows = model_rows(spark, data_dir, [formula])
     return _feature_arrays(rows, train_side(rows), formula)
 
 
@@ -58,24 +63,36 @@ def fit_any_formula(
 ) -> DataFrame:
     """Fit a formula over any number and text columns to the train rows, and score train and test rows with it.
 
-    Rows that lack a number which the formula names take no part. The default regressor is a light ridge, which
-    keeps rare levels solvable. Coefficients, if the regressor has any, are written to the table `coefficients`.
+    Rows that lack a number which the formula names take no part. The default regressor is a light ridge. Given an
+    `output_dir`, the fitted model is saved there as `model`.
+    """
+    rows = model_rows(spark, data_dir, [formula])
+    model = fit_formula_model(train_side(rows), formula, regressor or LinearRegression(regParam=_LIGHT_PENALTY))
+    if output_dir:
+        save_model(spark, model, f"{work_folder(spark, output_dir)}/model")
+    label = mentioned_columns(formula)[0]
+    return score(model, rows, label).select(*LISTING_KEY, "side", "label", "prediction")
+
+
+def compare_formulas(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    formulas: Sequence[str] = (INTERACTION_FORMULA, CATEGORY_FORMULA, MARKET_FORMULA),
+    folds: int = 2,
+    metric: str = "r2",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Rank several price formulas by cross-validating a light ridge model with each, all on the same rows.
+
+    Given an `output_dir`, the refitted winner is saved there as `model`.
     """
-    extra = [name for name in mentioned_columns(formula) if name in NUMBER_CELLS and name not in MODEL_COLUMNS]
-    rows = type_cells(model_rows(spark, data_dir), extra)
-    rows = rows.withColumns({name: F.col(name).cast("double") for name in extra}).where(all_finite(*extra))
-    fitted = fit_formula(train_side(rows), formula)
-
-    with cached(fitted.transform(train_side(rows)).select("label", "features")) as train:
-        if train.isEmpty():
-            scored = fitted.transform(rows).withColumn("prediction", F.lit(None).cast("double"))
-        else:
-            model = (regressor or LinearRegression(regParam=0.5)).fit(train)
-            scored = model.transform(fitted.transform(rows))
-            coefficients = (coefficients_of(model, fitted.terms) or {}).items()
-            table = OutputTable(spark, f"{work_folder(spark, output_dir)}/coefficients")
-            table.replace(small_frame(spark, coefficients, "term string, coefficient double").coalesce(1))
-    return scored.select(*LISTING_KEY, "side", "label", "prediction")
+    candidates = [Candidate(LINEAR, {"penalty": _LIGHT_PENALTY}, formula) for formula in formulas]
+    result = search(model_rows(spark, data_dir, formulas), candidates, folds, metric)
+    if output_dir:
+        save_model(spark, result.model, f"{work_folder(spark, output_dir)}/model")
+    schema = f"formula string, mean_{result.metric} double, place int"
+    return small_frame(spark, zip(formulas, result.scores, result.places), schema)
 
 
 def fit_neighbourhood_formula(spark: SparkSession, data_dir: str, *, penalty: float = 1.0) -> DataFrame:

@@ -7,18 +7,14 @@ from nightrate.columns import NUMBER_CELLS, TEXT_CELLS
 from nightrate.operators.cleaning import Readings
 from nightrate.operators.listing_files import file_report, header_names, load_prepared, quarantine_files, usable_records
 from nightrate.operators.lookup import lookup_join
+from nightrate.plans.inputs import landed_downloads
 from nightrate.session import checkpointed, work_folder
 from nightrate.sources.csv_files import file_records, list_files, scan_csv
-from nightrate.sources.landing import land_files, landed_file_id
+from nightrate.sources.landing import landed_file_id
 from nightrate.sources.outputs import OutputTable
 from nightrate.sources.tables import read_table
 
 
-def landed_downloads(spark: SparkSession, data_dir: str) -> str:
-    """Land all of `listing_files` in a new folder, and return that folder."""
-    return land_files(read_table(spark, data_dir, "listing_files"), f"{work_folder(spark)}/landing")
-
-
 def read_listing_files(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Return every record of every well-formed file as text cells. Malformed files are listed in `quarantine`."""
     scan = checkpointed(scan_csv(list_files(spark, landed_downloads(spark, data_dir))))
@@ -53,5 +49,5 @@ def stage_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ("listing_id", *(name for name in TEXT_CELLS if name != "market"), *NUMBER_CELLS)
     records = usable_records(scan_csv(list_files(spark, landed_downloads(spark, data_dir)), columns), columns)
     downloads = read_table(spark, data_dir, "listing_files").select("file_id", "snapshot_date", "market")
-    staged = lookup_join(records, downloads, "file_id", spread_by="listing_id")
+    staged = lookup_join(records, downloads, "file_id")
     return staged.select("file_id", "listing_id", "snapshot_date", *TEXT_CELLS, *NUMBER_CELLS)

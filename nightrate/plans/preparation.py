@@ -5,8 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from nightrate.columns import LABEL, LISTING_KEY, MODEL_COLUMNS, NUMBER_CELLS
-from nightrate.operators.cleaning import Readings, keep_finite, prepare, rejects, type_cells
-from nightrate.operators.splitting import SEED, hash_split, limit_sides, random_split, with_folds
+from nightrate.operators.cleaning import Readings, prepare, rejects, type_cells
+from nightrate.operators.splitting import SEED, limit_sides, random_split, with_folds
+from nightrate.plans.inputs import model_rows
 from nightrate.session import work_folder
 from nightrate.sources.outputs import OutputTable
 from nightrate.sources.tables import read_table
@@ -17,14 +18,6 @@ _USUAL_FILES = 30
 _MOST_ROWS_PER_FILE = 20_000_000
 
 
-def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return the rows that models work on: prepared, all finite, and with their `bucket` and `side`.
-
-    Cells other than price and the features are still text. Those that a job does not select are never read.
-    """
-    return keep_finite(prepare(hash_split(read_table(spark, data_dir, "listings"))))
-
-
 def type_listing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type all 40 number cells of every listing: money, percentages, baths, flags, the host id and plain numbers."""
     return type_cells(read_table(spark, data_dir, "listings").select(*LISTING_KEY, *NUMBER_CELLS), NUMBER_CELLS)

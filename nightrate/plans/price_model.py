@@ -17,7 +17,7 @@ from nightrate.operators.cleaning import Readings, keep_finite
 from nightrate.operators.evaluation import metrics_by
 from nightrate.operators.listing_files import load_prepared
 from nightrate.operators.splitting import hash_split, held_out_side, limit_sides
-from nightrate.plans.ingest import landed_downloads
+from nightrate.plans.inputs import landed_downloads
 from nightrate.session import checkpointed, work_folder
 from nightrate.sources.csv_files import list_files
 from nightrate.sources.outputs import OutputTable

@@ -11,7 +11,8 @@ from nightrate.functions.missing import all_finite
 from nightrate.models.moments import total_moments
 from nightrate.operators import profiling
 from nightrate.operators.cleaning import passes_rules, type_cells
-from nightrate.plans.preparation import model_rows, type_listing_columns
+from nightrate.plans.inputs import model_rows
+from nightrate.plans.preparation import type_listing_columns
 from nightrate.session import small_frame
 from nightrate.sources.tables import read_table
 
@@ -60,9 +61,8 @@ def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the kinds of missing value per market and snapshot, to find deliveries that lost a model column."""
-    delivery = ["market", "snapshot_date"]
-    states = profiling.cell_states(read_table(spark, data_dir, "listings"), delivery, MODEL_COLUMNS)
-    return profiling.count_cell_states(states, delivery, MODEL_COLUMNS)
+    listings = read_table(spark, data_dir, "listings")
+    return profiling.count_cell_states(listings, ["market", "snapshot_date"], MODEL_COLUMNS)
 
 
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate price and the features with each other, to spot useful and redundant formula terms."""
     moments = total_moments(model_rows(spark, data_dir), MODEL_COLUMNS)
     pairs = combinations(enumerate(MODEL_COLUMNS), 2)
-    rows = [(a, b, moments and moments.correlation(i, j)) for (i, a), (j, b) in pairs]
+    rows = [(a, b, moments.correlation(i, j) if moments else None) for (i, a), (j, b) in pairs]
     return small_frame(spark, rows, "column_a string, column_b string, correlation double")
 
 

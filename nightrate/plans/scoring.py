@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from nightrate.columns import FEATURES, LISTING_KEY, MODEL_COLUMNS
 from nightrate.functions.cells import identifier
-from nightrate.models.linear import double_array, fit_linear_model, solve, with_linear_prediction
+from nightrate.functions.literals import double_array
+from nightrate.models.linear import fit_linear_model, solve, with_linear_prediction
 from nightrate.models.moments import moments_by, pool_all
 from nightrate.models.per_group import solve_per_group
 from nightrate.models.scoring import score
@@ -13,7 +14,7 @@ from nightrate.operators.cleaning import type_cells
 from nightrate.operators.evaluation import error_summary
 from nightrate.operators.lookup import lookup_join
 from nightrate.operators.splitting import held_out_side, train_side
-from nightrate.plans.preparation import model_rows
+from nightrate.plans.inputs import model_rows
 from nightrate.session import checkpointed
 from nightrate.sources.tables import read_table
 
@@ -41,7 +42,7 @@ def score_feed_by_market(spark: SparkSession, data_dir: str, *, penalty: float =
     fallback = double_array(solve(overall, penalty)) if overall else F.lit(None)
 
     events = type_cells(read_table(spark, data_dir, "listing_feed"), FEATURES)
-    events = lookup_join(events, solve_per_group(by_market, penalty), "market", spread_by="event_id")
+    events = lookup_join(events, solve_per_group(by_market, penalty), "market")
     scope = F.when(F.isnotnull("weights"), "market").otherwise("overall")
     events = events.withColumns({"model_scope": scope, "weights": F.coalesce("weights", fallback)})
     # Copies of an event score alike, so they are merged last, when only four columns are left to shuffle.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nightrate.models.linear import fit_linear_model
 from nightrate.models.store import has_model, save_model
 from nightrate.operators.splitting import train_side
-from nightrate.plans.preparation import model_rows
+from nightrate.plans.inputs import model_rows
 from nightrate.session import work_folder
 from nightrate.sources.csv_files import watch_files
 from nightrate.sources.landing import land_files

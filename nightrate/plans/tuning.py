@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightrate.models.resumable import run_stored_search
 from nightrate.operators.grids import expand_grids, ignored_entries
-from nightrate.plans.preparation import model_rows
+from nightrate.plans.inputs import model_rows
 from nightrate.session import checkpointed, work_folder
 from nightrate.sources.tables import read_table
 

@@ -14,10 +14,10 @@ from nightrate.models.linear import solve, squared_error_metrics, with_keyed_pre
 from nightrate.models.moments import collect_moments, pooled
 from nightrate.models.per_group import rank_penalties_per_group
 from nightrate.models.scoring import METRICS, best_position, evaluate, mean_score
-from nightrate.models.search import CrossValidation, folded_train_rows
+from nightrate.models.validation import CrossValidation, folded_train_rows
 from nightrate.operators.evaluation import metrics_by
 from nightrate.operators.splitting import TRAIN_BUCKETS, held_out_side, train_side, with_folds
-from nightrate.plans.preparation import model_rows
+from nightrate.plans.inputs import model_rows
 from nightrate.session import cached, small_frame
 
 

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Enough tasks for several waves on a thousand executors, and few enough for one task to merge a summary of each.
+_MOST_SUMMARY_TASKS = 32_768
+
 
 def get_session(name: str = "nightrate", log_level: str = "WARN") -> SparkSession:
     """Return the running session, or start one under this name. Cluster settings come from spark-submit."""
@@ -44,6 +47,14 @@ def task_slots(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def in_bounded_tasks(rows: DataFrame) -> DataFrame:
+    """Let the tasks of a huge scan take several input splits each, without a shuffle.
+
+    Every task ships one sketch or matrix per group, so this keeps their number from growing with the table.
+    """
+    return rows.coalesce(_MOST_SUMMARY_TASKS)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

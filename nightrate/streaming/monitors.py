@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nightrate.columns import MODEL_COLUMNS
 from nightrate.functions.times import utc_day
 from nightrate.operators.evaluation import metrics_by
-from nightrate.operators.profiling import cell_states, count_cell_states
+from nightrate.operators.profiling import count_cell_states
 from nightrate.streaming.job import StreamJob, first_deliveries
 from nightrate.streaming.keyed_table import KeyedTable
 
@@ -42,9 +42,8 @@ class MissingValueMonitor(_Monitor):
     )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        dated = stream.withColumn("scrape_day", utc_day(F.col("scraped_at")))
-        events = first_deliveries(cell_states(dated, ["event_id", "scrape_day"], MODEL_COLUMNS))
-        counts = count_cell_states(events, ["scrape_day"], MODEL_COLUMNS)
+        dated = stream.select("event_id", utc_day(F.col("scraped_at")).alias("scrape_day"), *MODEL_COLUMNS)
+        counts = count_cell_states(first_deliveries(dated), ["scrape_day"], MODEL_COLUMNS)
         return counts.withColumnRenamed("n_rows", "n_events").drop("n_infinite", "n_finite")
 
 
