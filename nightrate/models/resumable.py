@@ -47,7 +47,8 @@ def run_stored_search(
             for chunk in batched(alike, scores_per_commit):
                 validation = validation or CrossValidation(train, folds)
                 metrics = validation.fold_metrics([_candidate(setting) for setting in chunk], ["r2"])
-                scores = [(fingerprint, setting.asDict(), mean_score(each, "r2")) for setting, each in zip(chunk, metrics)]
+                means = [mean_score(per_fold, "r2") for per_fold in metrics]
+                scores = [(fingerprint, setting.asDict(), mean) for setting, mean in zip(chunk, means)]
                 results.append(small_frame(split.sparkSession, scores, _SCORES).coalesce(1))
 
     ranking = Window.partitionBy("grid_name").orderBy(F.round("mean_r2", 9).desc_nulls_last(), "candidate_no")

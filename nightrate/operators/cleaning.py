@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from nightrate.columns import MODEL_COLUMNS
 from nightrate.functions import cells
 from nightrate.functions.literals import text_array
 from nightrate.functions.missing import all_finite, is_missing
-from nightrate.functions.names import quoted, unique_names
+from nightrate.functions.names import quoted
 
 PRICE_READINGS = {"amount": cells.amount, "first_number": cells.first_number}
 
@@ -47,15 +48,16 @@ class Readings:
         return special.get(name, cells.number)
 
 
-def with_clean_names(rows: DataFrame) -> DataFrame:
-    """Give all columns safe, distinct names."""
-    return rows.toDF(*unique_names(rows.columns))
-
-
 def _value(name: str) -> str:
     return f"{name}_value"
 
 
+@cache
+def _values_row(names: tuple[str, ...], readings: Readings) -> Column:
+    """Generate one row with the values of these cells. Building this takes hundreds of calls to the JVM."""
+    return F.inline(F.array(F.struct(*[readings.reader(name)(F.col(name)).alias(_value(name)) for name in names])))
+
+
 def _with_values(raw: DataFrame, names: Sequence[str], readings: Readings) -> DataFrame:
     """Add the value of each named cell beside its raw text.
 
@@ -63,8 +65,7 @@ def _with_values(raw: DataFrame, names: Sequence[str], readings: Readings) -> Da
     repeat it for every mention of a value, which takes four times as long.
     """
     for step in batched(names, _CELLS_PER_STEP):
-        values = [readings.reader(name)(F.col(name)).alias(_value(name)) for name in step]
-        raw = raw.select("*", F.inline(F.array(F.struct(*values))))
+        raw = raw.select("*", _values_row(step, readings))
     return raw
 
 

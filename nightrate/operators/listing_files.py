@@ -1,6 +1,8 @@
 """Validate downloaded listing files and turn the usable ones into prepared rows."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,11 +52,6 @@ def usable_records(scan: DataFrame, columns: tuple[str, ...] = NEEDED_COLUMNS) -
     return records.selectExpr("file_id", *[f"cells[{i}] AS {name}" for i, name in enumerate(columns)])
 
 
-def prepared_records(scan: DataFrame, readings: Readings = Readings()) -> DataFrame:
-    """Type and filter the usable records of a scan that was made for `NEEDED_COLUMNS`."""
-    return prepare(usable_records(scan), readings)
-
-
 def header_names(scan: DataFrame) -> DataFrame:
     """Return each header cell with its clean name, and whether that clashes with another in the same file."""
     cells = file_shapes(scan).select("path", F.posexplode("header").alias("position", "name"))
@@ -75,15 +72,24 @@ def quarantine_files(report: DataFrame, folder: str) -> None:
         log.warning("Skipped %d file(s) with status %r; they are listed in %s.", n_files, status, table.path)
 
 
-def load_prepared(files: DataFrame, folder: str, readings: Readings = Readings()) -> DataFrame:
-    """Parse listed files once, write the tables `prepared` and `quarantine`, and return the prepared rows.
-
-    A gzip file cannot be split, so its rows arrive in one partition; they are evened out before they are written.
-    """
-    with cached(scan_csv(files, NEEDED_COLUMNS)) as scan:
+@contextmanager
+def checked_records(files: DataFrame, folder: str, id_column: str = "listing_id") -> Iterator[DataFrame]:
+    """Parse files once, list the unusable ones in the table `quarantine`, and lend out the others' text records."""
+    with cached(scan_csv(files, NEEDED_COLUMNS, {id_column: "listing_id"})) as scan:
         report = file_report(scan)
         n_files, n_records = report.agg(F.count("*"), F.zeroifnull(F.sum("n_records"))).first()
         log.info("Read %d raw records from %d files.", n_records, n_files)
         quarantine_files(report.where("status <> 'ok'"), folder)
-        rows = prepared_records(scan, readings).hint("rebalance")
+        yield usable_records(scan)
+
+
+def load_prepared(
+    files: DataFrame, folder: str, readings: Readings = Readings(), id_column: str = "listing_id"
+) -> DataFrame:
+    """Turn files into the tables `prepared` and `quarantine`, and return the prepared rows.
+
+    A gzip file cannot be split, so its rows arrive in one partition; they are evened out before they are written.
+    """
+    with checked_records(files, folder, id_column) as records:
+        rows = prepare(records, readings).hint("rebalance")
         return OutputTable(files.sparkSession, f"{folder}/prepared").replace(rows)

@@ -1,4 +1,8 @@
-"""Jobs on downloaded CSV files. Each first lands the downloads as gzip files, and then works from those."""
+"""Jobs on downloaded CSV files.
+
+Each lands the texts of `listing_files` as gzip files and works from those. Given `paths`, a folder, a pattern or a
+list of them, it reads the files there instead.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,38 +11,42 @@ from nightrate.columns import NUMBER_CELLS, TEXT_CELLS
 from nightrate.operators.cleaning import Readings
 from nightrate.operators.listing_files import file_report, header_names, load_prepared, quarantine_files, usable_records
 from nightrate.operators.lookup import lookup_join
-from nightrate.plans.inputs import landed_downloads
+from nightrate.plans.inputs import Paths, downloaded_files
 from nightrate.session import checkpointed, work_folder
-from nightrate.sources.csv_files import file_records, list_files, scan_csv
+from nightrate.sources.csv_files import file_records, scan_csv
 from nightrate.sources.landing import landed_file_id
-from nightrate.sources.outputs import OutputTable
 from nightrate.sources.tables import read_table
 
 
-def read_listing_files(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def read_listing_files(
+    spark: SparkSession, data_dir: str, *, paths: Paths = (), output_dir: str | None = None
+) -> DataFrame:
     """Return every record of every well-formed file as text cells. Malformed files are listed in `quarantine`."""
-    scan = checkpointed(scan_csv(list_files(spark, landed_downloads(spark, data_dir))))
+    scan = checkpointed(scan_csv(downloaded_files(spark, data_dir, paths)))
     quarantine_files(file_report(scan).where("status = 'malformed'"), work_folder(spark, output_dir))
     return file_records(scan).select(landed_file_id(F.col("path")).alias("file_id"), "cells")
 
 
-def check_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_listing_files(spark: SparkSession, data_dir: str, *, paths: Paths = ()) -> DataFrame:
     """Report each file's status and shape, and the needed columns it lacks, before any of it is used."""
-    scan = scan_csv(list_files(spark, landed_downloads(spark, data_dir)), columns=())
-    return file_report(scan).drop("path", "problem")
+    return file_report(scan_csv(downloaded_files(spark, data_dir, paths), columns=())).drop("path", "problem")
 
 
-def clean_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_header_names(spark: SparkSession, data_dir: str, *, paths: Paths = ()) -> DataFrame:
     """Show the safe column name of each header cell, and which names collide within a file."""
-    return header_names(scan_csv(list_files(spark, landed_downloads(spark, data_dir)), columns=()))
+    return header_names(scan_csv(downloaded_files(spark, data_dir, paths), columns=()))
 
 
 def prepare_listing_files(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, readings: Readings = Readings()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    paths: Paths = (),
+    output_dir: str | None = None,
+    readings: Readings = Readings(),
 ) -> DataFrame:
     """Turn the usable files into the table `prepared` of price and features; list the others in `quarantine`."""
-    files = list_files(spark, landed_downloads(spark, data_dir))
-    return load_prepared(files, work_folder(spark, output_dir), readings)
+    return load_prepared(downloaded_files(spark, data_dir, paths), work_folder(spark, output_dir), readings)
 
 
 def stage_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +55,7 @@ def stage_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     A column that a file lacks is ''. Market and snapshot come from the download, and `listing_id` stays text.
     """
     columns = ("listing_id", *(name for name in TEXT_CELLS if name != "market"), *NUMBER_CELLS)
-    records = usable_records(scan_csv(list_files(spark, landed_downloads(spark, data_dir)), columns), columns)
+    records = usable_records(scan_csv(downloaded_files(spark, data_dir), columns), columns)
     downloads = read_table(spark, data_dir, "listing_files").select("file_id", "snapshot_date", "market")
     staged = lookup_join(records, downloads, "file_id")
     return staged.select("file_id", "listing_id", "snapshot_date", *TEXT_CELLS, *NUMBER_CELLS)

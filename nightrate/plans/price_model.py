@@ -1,7 +1,6 @@
 """The whole regression job: from downloaded CSV files to a ranked comparison and a tested, saved winner."""
 
 import logging
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,18 +11,19 @@ from nightrate.models.candidates import ParameterLists, standard_candidates
 from nightrate.models.formula import default_formula
 from nightrate.models.scoring import Model, metric_name, score
 from nightrate.models.search import search
-from nightrate.models.store import save_search
-from nightrate.operators.cleaning import Readings, keep_finite
+from nightrate.models.store import load_model, save_search
+from nightrate.operators.cleaning import Readings, keep_finite, type_cells
 from nightrate.operators.evaluation import metrics_by
-from nightrate.operators.listing_files import load_prepared
+from nightrate.operators.listing_files import checked_records, load_prepared
 from nightrate.operators.splitting import hash_split, held_out_side, limit_sides
-from nightrate.plans.inputs import landed_downloads
+from nightrate.plans.inputs import downloaded_files
 from nightrate.session import checkpointed, work_folder
-from nightrate.sources.csv_files import list_files
 from nightrate.sources.outputs import OutputTable
 
 log = logging.getLogger(__name__)
 
+_SCORES = ("file_id", "listing_id", "label", "prediction")
+
 
 class PriceModelRun(NamedTuple):
     """The leaderboard with row counts and the winner's test score, and the winner, ready to score other rows."""
@@ -33,32 +33,36 @@ class PriceModelRun(NamedTuple):
 
 
 def run_price_model(
-    spark: SparkSession,
-    paths: str | Sequence[str],
+    files: DataFrame,
     output_dir: str | None = None,
     *,
     params: ParameterLists | None = None,
+    formula: str | None = None,
     folds: int = 2,
     metric: str = "r2",
     limit: int | None = None,
     readings: Readings = Readings(),
+    id_column: str = "listing_id",
 ) -> PriceModelRun:
-    """Prepare the CSV files at `paths`, compare the candidates on the train rows, and test the refitted winner.
+    """Prepare listed CSV files, compare the candidates on the train rows, and test the refitted winner.
 
-    `params` replaces the usual lists of all three families, and `limit` cuts each side down for a trial run.
-    `output_dir` receives `prepared`, `quarantine`, `leaderboard`, `coefficients`, `test_scores` and `model`.
+    `params` replaces the usual lists of all three families, `formula` the plain sum of the features, and `limit`
+    cuts each side down for a trial run. `output_dir` receives the tables `prepared`, `quarantine`, `leaderboard`,
+    `coefficients` and `test_scores`, and the winner as `model`.
     """
-    metric, candidates, folder = metric_name(metric), standard_candidates(params), work_folder(spark, output_dir)
-    rows = hash_split(keep_finite(load_prepared(list_files(spark, paths), folder, readings)))
+    spark = files.sparkSession
+    metric, candidates = metric_name(metric), standard_candidates(params, formula)
+    folder = work_folder(spark, output_dir)
+    rows = hash_split(keep_finite(load_prepared(files, folder, readings, id_column)))
     if limit:
         rows = checkpointed(limit_sides(rows, limit))
 
-    log.info("Using the formula %s", default_formula(MODEL_COLUMNS))
+    log.info("Using the formula %s", formula or default_formula(MODEL_COLUMNS))
     result = search(rows, candidates, folds, metric)
     save_search(spark, result, folder)
     OutputTable(spark, f"{folder}/coefficients").replace(result.summary(spark).coalesce(1))
 
-    pairs = score(result.model, held_out_side(rows)).select("file_id", "listing_id", "label", "prediction")
+    pairs = score(result.model, held_out_side(rows)).select(*_SCORES)
     test = metrics_by(OutputTable(spark, f"{folder}/test_scores").replace(pairs)).first()
     log.info("Wrote the results to %s.", folder)
     figures = {
@@ -71,4 +75,23 @@ def run_price_model(
 
 def price_model_job(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, **options) -> DataFrame:
     """Land the downloads in `listing_files`, give them to `run_price_model`, and return its report."""
-    return run_price_model(spark, landed_downloads(spark, data_dir), output_dir, **options).report
+    return run_price_model(downloaded_files(spark, data_dir), output_dir, **options).report
+
+
+def score_files(
+    files: DataFrame,
+    model_folder: str,
+    output_dir: str | None = None,
+    *,
+    readings: Readings = Readings(),
+    id_column: str = "listing_id",
+) -> DataFrame:
+    """Price every record of the usable files with a saved model, and write the table `scores`.
+
+    No record is dropped: one without a price has a null `label`, and one that lacks a feature a null `prediction`.
+    """
+    spark = files.sparkSession
+    model, folder = load_model(spark, model_folder), work_folder(spark, output_dir)
+    with checked_records(files, folder, id_column) as records:
+        scored = score(model, type_cells(records, readings=readings)).select(*_SCORES)
+        return OutputTable(spark, f"{folder}/scores").replace(scored.hint("rebalance"))

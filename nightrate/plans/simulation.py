@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightrate.operators.monte_carlo import estimate_pi, running_estimates
+from nightrate.operators.monte_carlo import estimate_pi, running_estimates, topped_up_estimates
 from nightrate.sources.tables import read_table
 
 
@@ -14,3 +14,8 @@ def circle_hit_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def pi_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each run's estimate batch by batch, to see how many points a wanted precision takes."""
     return running_estimates(read_table(spark, data_dir, "sample_points"), ["run_id"], "batch_no")
+
+
+def pi_to_precision(spark: SparkSession, data_dir: str, *, std_error: float = 0.01, seed: int = 0) -> DataFrame:
+    """Finish each run: draw the fresh random points that it lacks for this standard error, and estimate from all."""
+    return topped_up_estimates(read_table(spark, data_dir, "sample_points"), ["run_id"], std_error, seed)

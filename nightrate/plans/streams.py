@@ -23,7 +23,8 @@ from nightrate.streaming.scoring import FeedScorer
 def stream_listing_files(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Land the downloads in a watched folder, and load each into the prepared table exactly once."""
     folder = work_folder(spark, output_dir)
-    landing = land_files(read_table(spark, data_dir, "listing_files"), f"{folder}/landing")
+    landing = f"{folder}/landing"
+    land_files(read_table(spark, data_dir, "listing_files"), landing)
     return FileLoader(spark, folder).catch_up(watch_files(spark, landing))
 
 

@@ -14,9 +14,9 @@ from pyspark.sql.types import StructType
 _MOST_SUMMARY_TASKS = 32_768
 
 
-def get_session(name: str = "nightrate", log_level: str = "WARN") -> SparkSession:
+def get_session(name: str = "nightrate", log_level: str = "WARN", web_ui: bool = False) -> SparkSession:
     """Return the running session, or start one under this name. Cluster settings come from spark-submit."""
-    spark = SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", web_ui).getOrCreate()
     spark.sparkContext.setLogLevel(log_level)
     return spark
 

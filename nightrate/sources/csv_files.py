@@ -1,16 +1,17 @@
-"""Read CSV files, gzipped or plain, with every cell as text and each file under its own header.
+"""Read CSV files, gzipped or plain, with every cell as text.
 
-Spark's CSV source needs one header for all files and accepts a download that was cut off inside quotes. So Spark
-lists the files and spreads them over tasks, and each task streams its files through Python's `csv` module.
+`read_csv_table` is for sound files that share a header, and uses Spark's CSV source. That source accepts a download
+that was cut off inside quotes and cannot follow a header that changes from file to file. So for raw downloads there
+is `scan_csv`: Spark deals the files out to tasks, and each task streams its files through Python's `csv` module.
 """
 
 import csv
 import gzip
 import io
 import zlib
-from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import batched, islice
+from collections.abc import Iterator, Mapping, Sequence
+from functools import lru_cache
+from itertools import batched, chain, islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,23 +19,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from nightrate.functions.names import clean_name, name_key
+from nightrate.functions.names import clean_name, name_key, unique_names
+from nightrate.session import task_slots
 from nightrate.sources.storage import arrow_location
 
-_CELLS = pa.list_(pa.string())
-_HEADER = pa.list_(pa.struct({"raw_name": pa.string(), "clean_name": pa.string(), "key": pa.string()}))
 _SCAN = pa.schema(
     {
         "path": pa.string(),
-        "header": _HEADER,
+        "header": pa.list_(pa.struct({"raw_name": pa.string(), "clean_name": pa.string(), "key": pa.string()})),
         "n_records": pa.int64(),
         "problem": pa.string(),
-        "records": pa.list_(_CELLS),
+        "records": pa.list_(pa.list_(pa.string())),
     }
 )
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 _RECORDS_PER_CHUNK = 512
+_CHUNKS_PER_BATCH = 32
 _LONGEST_CELL = 2**31 - 1
 
 
@@ -46,9 +47,19 @@ class MalformedFile(ValueError):
 _CONTENT_FAULTS = (MalformedFile, csv.Error, UnicodeDecodeError, gzip.BadGzipFile, EOFError, zlib.error)
 
 
+def _path_list(paths: str | Sequence[str]) -> list[str]:
+    return [paths] if isinstance(paths, str) else list(paths)
+
+
+def read_csv_table(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Read files with one common header as text columns under safe, distinct names. Empty cells are ''."""
+    rows = spark.read.csv(_path_list(paths), header=True, multiLine=True, escape='"')
+    return rows.toDF(*unique_names(rows.columns)).fillna("")
+
+
 def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Return the `path` of every file named by a folder, a pattern or a list of them, partitioned by size."""
-    return spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths)).select("path")
+    """Return the `path` of every file named by a folder, a pattern or a list of them."""
+    return spark.read.format("binaryFile").load(_path_list(paths)).select("path")
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
@@ -57,14 +68,30 @@ def watch_files(spark: SparkSession, folder: str, files_per_batch: int = 100_000
     return reader.option("maxFilesPerTrigger", files_per_batch).load(folder).select("path")
 
 
-def scan_csv(files: DataFrame, columns: Sequence[str] | None = None, buffer_bytes: int = 1 << 27) -> DataFrame:
-    """Parse listed files, to be taken apart by `file_shapes` and `file_records`.
+def scan_csv(
+    files: DataFrame,
+    columns: Sequence[str] | None = None,
+    aliases: Mapping[str, str] | None = None,
+    buffer_bytes: int = 1 << 27,
+) -> DataFrame:
+    """Parse each file in the column `path` under its own header, for `file_shapes` and `file_records` to take apart.
+
+    Records hold the given `columns`, found by cleaned name ignoring ASCII case, or else all cells. With no columns at
+    all the files are only checked. `aliases` maps a name in the files to the name of the column it stands for.
 
-    Records hold the given `columns`, found by each file's cleaned header ignoring ASCII case, or else all cells.
-    With no columns at all the files are only checked. A malformed file gives no records, so they wait for the
-    file's end; a file that outgrows `buffer_bytes` is read a second time instead of being held.
+    A malformed file gives no records, so they wait for the file's end. A file that outgrows `buffer_bytes` is read
+    a second time instead of being held.
     """
-    return files.mapInArrow(partial(_scan_files, columns, buffer_bytes), from_arrow_schema(_SCAN))
+
+    def scan_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(_LONGEST_CELL)
+        scanner = _Scanner(columns, aliases or {}, buffer_bytes)
+        uris = chain.from_iterable(batch["path"].to_pylist() for batch in batches)
+        for rows in batched(chain.from_iterable(map(scanner.scan, uris)), _CHUNKS_PER_BATCH):
+            yield pa.concat_batches(rows)
+
+    paths = files.select("path").repartition(task_slots(files.sparkSession))
+    return paths.mapInArrow(scan_task, from_arrow_schema(_SCAN))
 
 
 def file_shapes(scan: DataFrame) -> DataFrame:
@@ -77,59 +104,55 @@ def file_records(scan: DataFrame) -> DataFrame:
     return scan.withColumn("cells", F.explode("records")).drop("header", "n_records", "problem", "records")
 
 
-def _scan_files(
-    columns: Sequence[str] | None, buffer_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    csv.field_size_limit(_LONGEST_CELL)
-    folders = {}
-    for batch in batches:
-        for uri in batch["path"].to_pylist():
-            parent, _, name = uri.rpartition("/")
-            if parent not in folders:
-                folders[parent] = arrow_location(parent + "/")
-            files, folder = folders[parent]
-            yield from _scan_file(uri, files, folder + name, columns, buffer_bytes)
-
-
-def _scan_file(
-    uri: str, files: fs.FileSystem, path: str, columns: Sequence[str] | None, buffer_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    held, n_bytes, n_records = [], 0, 0
-    try:
-        records = _records(files, path)
-        header = _header_names(next(records))
-        for chunk in batched(records, _RECORDS_PER_CHUNK):
-            n_records += len(chunk)
-            if n_bytes <= buffer_bytes and (columns is None or columns):
-                held.append(_scan_row(path=uri, header=header, records=_pick(chunk, header, columns)))
-                n_bytes += held[-1].nbytes
-    except _CONTENT_FAULTS as fault:
-        yield _scan_row(path=uri, problem=str(fault))
-        return
-    yield _scan_row(path=uri, header=header, n_records=n_records)
-    yield from held
-    if n_bytes > buffer_bytes:
-        rest = islice(_records(files, path), 1 + len(held) * _RECORDS_PER_CHUNK, None)
-        for chunk in batched(rest, _RECORDS_PER_CHUNK):
-            yield _scan_row(path=uri, header=header, records=_pick(chunk, header, columns))
+class _Scanner:
+    """Turns the files of one task into scan rows: one for each file's shape, and one for each chunk of records."""
+
+    def __init__(self, columns: Sequence[str] | None, aliases: Mapping[str, str], buffer_bytes: int):
+        self.wanted = None if columns is None else [name_key(name) for name in columns]
+        self.aliases = {name_key(alias): name_key(name) for alias, name in aliases.items()}
+        self.buffer_bytes = buffer_bytes
+        self.locate = lru_cache(arrow_location)
+        self.describe = lru_cache(maxsize=4096)(self._describe)
+
+    def scan(self, uri: str) -> Iterator[pa.RecordBatch]:
+        """Yield the scan rows of one file."""
+        parent, _, name = uri.rpartition("/")
+        files, folder = self.locate(parent + "/")
+        held, n_bytes, n_records = [], 0, 0
+        try:
+            records = _records(files, folder + name)
+            header = [self.describe(raw) for raw in next(records)]
+            for chunk in batched(records, _RECORDS_PER_CHUNK):
+                n_records += len(chunk)
+                if n_bytes <= self.buffer_bytes and self.wanted != []:
+                    held.append(_scan_row(path=uri, header=header, records=self._pick(chunk, header)))
+                    n_bytes += held[-1].get_total_buffer_size()
+        except _CONTENT_FAULTS as fault:
+            yield _scan_row(path=uri, problem=str(fault))
+            return
+        yield _scan_row(path=uri, header=header, n_records=n_records)
+        yield from held
+        if n_bytes > self.buffer_bytes:
+            rest = islice(_records(files, folder + name), 1 + len(held) * _RECORDS_PER_CHUNK, None)
+            for chunk in batched(rest, _RECORDS_PER_CHUNK):
+                yield _scan_row(path=uri, header=header, records=self._pick(chunk, header))
+
+    def _describe(self, raw: str) -> dict[str, str]:
+        key = name_key(raw)
+        return {"raw_name": raw, "clean_name": clean_name(raw), "key": self.aliases.get(key, key)}
+
+    def _pick(self, records: Sequence[list[str]], header: list[dict[str, str]]) -> Sequence[list[str]]:
+        if self.wanted is None:
+            return records
+        keys = [name["key"] for name in header]
+        positions = [keys.index(key) if key in keys else None for key in self.wanted]
+        return [["" if position is None else record[position] for position in positions] for record in records]
 
 
 def _scan_row(**fields) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([fields], _SCAN)
 
 
-def _header_names(cells: Sequence[str]) -> list[dict[str, str]]:
-    return [{"raw_name": raw, "clean_name": clean_name(raw), "key": name_key(raw)} for raw in cells]
-
-
-def _pick(records: Sequence[list[str]], header: list[dict], columns: Sequence[str] | None) -> Sequence[list[str]]:
-    if columns is None:
-        return records
-    keys = [name["key"] for name in header]
-    positions = [keys.index(key) if key in keys else None for key in map(name_key, columns)]
-    return [["" if position is None else record[position] for position in positions] for record in records]
-
-
 def _records(files: fs.FileSystem, path: str) -> Iterator[list[str]]:
     """Yield a file's header and then its records, padded to the header's width."""
     at_end = False

@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from nightrate.sources.storage import arrow_location, make_folder
 
 
-def land_files(downloads: DataFrame, folder: str) -> str:
-    """Write each `csv_text` byte for byte to `<folder>/<file_id>.csv.gz`, and return the folder's URI.
+def land_files(downloads: DataFrame, folder: str) -> DataFrame:
+    """Write each `csv_text` byte for byte to `<folder>/<file_id>.csv.gz`, and return the `path` of each file.
 
     Executors write the files; a null text makes an empty one. A file takes its name only when it is complete
-    and is never written again, so a retried task or a watching stream sees neither halves nor doubles.
+    and is never written again, so a retried task or a watching stream sees neither halves nor doubles. The
+    paths follow from the ids, so reading the files back needs no listing of the folder, however many there are.
     """
     uri = make_folder(downloads.sparkSession, folder)
     texts = downloads.select("file_id", F.coalesce("csv_text", F.lit("")).cast("binary").alias("content"))
     texts.mapInArrow(partial(_write_files, uri), "file_id bigint").write.format("noop").mode("append").save()
-    return uri
+    return downloads.select(F.concat(F.lit(f"{uri}/"), "file_id", F.lit(".csv.gz")).alias("path"))
 
 
 def landed_file_id(path: Column) -> Column:

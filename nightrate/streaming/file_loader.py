@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightrate.columns import TYPED_MODEL_FIELDS
-from nightrate.operators.listing_files import NEEDED_COLUMNS, file_report, prepared_records
+from nightrate.operators.cleaning import prepare
+from nightrate.operators.listing_files import NEEDED_COLUMNS, file_report, usable_records
 from nightrate.session import cached
 from nightrate.sources.csv_files import scan_csv
 from nightrate.streaming.job import StreamJob
@@ -30,14 +31,15 @@ class FileLoader(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(scan_csv(batch, NEEDED_COLUMNS)) as scan:
             report = file_report(scan)
-            self.prepared.append(prepared_records(scan), batch_id)
+            self.prepared.append(prepare(usable_records(scan)), batch_id)
             self.accepted.append(report.where("status = 'ok'").hint("rebalance"), batch_id)
             self.quarantine.append(report.where("status <> 'ok'").hint("rebalance"), batch_id)
 
     def result(self) -> DataFrame:
         """Return each file's status, and the number and total price of its rows in the prepared table."""
         files = self.accepted.read().unionByName(self.quarantine.read())
-        loaded = self.prepared.read().groupBy("file_id").agg(F.count("*").alias("n"), F.sum("price").alias("price_total"))
+        by_file = self.prepared.read().groupBy("file_id")
+        loaded = by_file.agg(F.count("*").alias("n"), F.sum("price").alias("price_total"))
         return files.join(loaded, "file_id", "left").select(
             "file_id", "status", F.zeroifnull("n").alias("n_loaded"), "price_total"
         )
