@@ -24,9 +24,11 @@ log = logging.getLogger(__name__)
 HUBER_THRESHOLD = 1.35
 
 _DAMPINGS = (1e-9, 1e-4, 1e-2, 0.1, 1.0, 10.0, 1e3)
-_TOLERANCE = 1e-12
 _MOST_PASSES = 200
 
+# Both gradients are free of units. The loss is no guide to when to stop, since a few absurd prices dominate it.
+_FLAT_GRADIENT = 1e-7
+
 # Maps a design matrix, labels and a point to per-row terms: loss, gradient, directions of curvature, and the
 # weights of those directions in the Hessian and in the damping matrix.
 _Loss = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
@@ -135,9 +137,8 @@ def _minimise(
             return point, least
         point, least, gradient = trials[best], float(means[best, 0]), means[best, 1 : 1 + size]
         hessian, damping = means[best, 1 + size :].reshape(2, size, size)
-        steps = [_newton_step(hessian + factor * damping, gradient) for factor in _DAMPINGS]
-        if -gradient @ steps[0] <= _TOLERANCE * max(least, 1.0):
+        if np.abs(gradient).max() <= _FLAT_GRADIENT:
             return point, least
-        trials = [move(point, step) for step in steps]
+        trials = [move(point, _newton_step(hessian + factor * damping, gradient)) for factor in _DAMPINGS]
     log.warning("The fit was still improving after %d passes.", _MOST_PASSES)
     return point, least

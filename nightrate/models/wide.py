@@ -5,6 +5,7 @@ so given all other coefficients each of its levels has a closed form. Substituti
 system, which is solved exactly; the widest column's coefficients then follow on the executors, however many.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -55,7 +56,7 @@ def fit_wide_ridge(
         cells = checkpointed(values.groupBy(*texts).agg(F.count("*").alias("n"), *deviations))
         levels = sorted(level_counts(cells, narrow, F.col("n")).take(dense_levels + 1))
         if len(levels) > dense_levels:
-            return _fit_iteratively(values, texts, penalty, features, label)
+            return _fit_iteratively(values, moments, texts, penalty, features, label)
     return _Elimination(moments, levels, narrow, wide, numbers, penalty / (moments.std[0] or 1.0)).fit(cells)
 
 
@@ -149,14 +150,16 @@ class _Elimination:
 
 
 def _fit_iteratively(
-    values: DataFrame, texts: Sequence[str], penalty: float, features: Sequence[str], label: str
+    values: DataFrame, moments: Moments, texts: Sequence[str], penalty: float, features: Sequence[str], label: str
 ) -> DataFrame:
+    # MLlib's iterative solver scales by sample standard deviations, which exceed the objective's by this factor.
+    widening = math.sqrt(moments.n / (moments.n - 1))
     indices, vectors = [f"{name}_index" for name in texts], [f"{name}_indicators" for name in texts]
     stages = [
         StringIndexer(inputCols=list(texts), outputCols=indices),
         OneHotEncoder(inputCols=indices, outputCols=vectors, dropLast=False),
         VectorAssembler(inputCols=[*features, *vectors], outputCol="features"),
-        LinearRegression(labelCol=label, regParam=penalty, solver="l-bfgs", maxIter=10_000, tol=1e-14),
+        LinearRegression(labelCol=label, regParam=penalty / widening, solver="l-bfgs", maxIter=10_000, tol=1e-14),
     ]
     # MLlib cannot name an indicator '', so every level is given a first character here and loses it below.
     indexer, _, _, model = Pipeline(stages=stages).fit(
@@ -166,6 +169,6 @@ def _fit_iteratively(
     terms = [*((name, "") for name in features), *levels, (INTERCEPT, "")]
     weights = [*model.coefficients.toArray().tolist(), model.intercept]
     # MLlib reports the objective for a label scaled to unit variance.
-    objective = model.summary.objectiveHistory[-1] * values.agg(F.var_pop(label)).first()[0]
+    objective = model.summary.objectiveHistory[-1] * float(moments.std[0] * widening) ** 2
     rows = [(*term, weight, objective) for term, weight in zip(terms, weights)]
     return small_frame(values.sparkSession, rows, f"{COEFFICIENTS}, objective double")

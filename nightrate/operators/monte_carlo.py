@@ -14,8 +14,8 @@ _BLOCK_BITS = 16
 
 _POINTS_PER_CHUNK = 100_000
 
-# The hit share p is above three quarters, so one point's variance, 16 p (1 - p), is below this.
-_VARIANCE_BOUND = 3
+# Whatever the hit share p turns out to be, one point's variance, 16 p (1 - p), is at most this.
+_VARIANCE_BOUND = 4
 
 
 def random_points(spark: SparkSession, n: int, partitions: int | None = None, seed: int = 0) -> DataFrame:

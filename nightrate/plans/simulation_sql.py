@@ -1,7 +1,7 @@
 """DuckDB SQL that states what the exact jobs in `simulation` return."""
 
 _POINTS = """(
-    SELECT *, coalesce(x >= 0 AND x < 1 AND y >= 0 AND y < 1, false) AS usable, usable AND x * x + y * y < 1 AS hit
+    SELECT *, (abs(floor(x)) + abs(floor(y)) = 0) IS TRUE AS usable, usable AND x * x + y * y < 1 AS hit
     FROM sample_points
 )"""
 
