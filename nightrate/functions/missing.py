@@ -19,11 +19,6 @@ class CellState(IntEnum):
     FINITE = 5
 
 
-def is_missing(value: Column) -> Column:
-    """Test a double for null or NaN. Infinities are present."""
-    return value.isNull() | F.isnan(value)
-
-
 def is_finite(value: Column) -> Column:
     """Test a double for being an ordinary number; null stays null. Spark orders NaN above infinity."""
     return F.abs(value) < float("inf")

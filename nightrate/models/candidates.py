@@ -32,15 +32,17 @@ class Family:
     regressor: type[Estimator]
     defaults: Mapping[str, Any] = field(default_factory=dict)
 
+    def takes(self, name: str) -> bool:
+        """Tell whether the regressor has a parameter of this plain or MLlib name."""
+        return isinstance(getattr(self.regressor, MLLIB_NAMES.get(name, name), None), Param)
+
 
 LINEAR = Family("linear", regression.LinearRegression)
 GLM = Family("glm", regression.GeneralizedLinearRegression)
 # With this many bins a tree weighs nearly every threshold that the listing features offer.
-TREE = Family("tree", regression.DecisionTreeRegressor, {"maxBins": 1024, "seed": SEED})
-FOREST = Family(
-    "forest", regression.RandomForestRegressor, {"maxBins": 128, "featureSubsetStrategy": "0.7", "seed": SEED}
-)
-BOOSTED = Family("boosted", regression.GBTRegressor, {"maxBins": 64, "seed": SEED})
+TREE = Family("tree", regression.DecisionTreeRegressor, {"maxBins": 1024})
+FOREST = Family("forest", regression.RandomForestRegressor, {"maxBins": 128, "featureSubsetStrategy": "0.7"})
+BOOSTED = Family("boosted", regression.GBTRegressor, {"maxBins": 64})
 
 FAMILIES = {family.name: family for family in (LINEAR, GLM, TREE, FOREST, BOOSTED)}
 
@@ -64,8 +66,9 @@ class Candidate:
         return {MLLIB_NAMES.get(name, name): value for name, value in {**self.family.defaults, **self.params}.items()}
 
     def estimator(self, **overrides: Any) -> Estimator:
-        """Return a new, unfitted regressor."""
-        return self.family.regressor(**self.settings | overrides)
+        """Return a new, unfitted regressor. It gets a fixed seed, since MLlib's own differs from run to run."""
+        seed = {"seed": SEED} if self.family.takes("seed") else {}
+        return self.family.regressor(**seed | self.settings | overrides)
 
 
 def grid(
@@ -80,7 +83,7 @@ def grid(
         family = Family(family.__name__, family)
     known = {}
     for name, values in (lists or {}).items():
-        if isinstance(getattr(family.regressor, MLLIB_NAMES.get(name, name), None), Param):
+        if family.takes(name):
             known[name] = values
         else:
             log.warning("The %s family has no parameter %r, so it is skipped there.", family.name, name)

@@ -37,8 +37,9 @@ def default_formula(columns: Iterable[str], label: str = LABEL) -> str:
 
 
 def _spell_out(formula: str, dot: Sequence[str]) -> str:
-    """Replace '.' with the columns it stands for, so that ids and split columns never become features."""
-    return _LONE_DOT.sub(f"({' + '.join(dot)})", formula)
+    """Replace '.' with the columns it stands for, so that neither the label nor ids and splits become features."""
+    label = formula.partition("~")[0].strip()
+    return _LONE_DOT.sub(f"({' + '.join(name for name in dot if name != label)})", formula)
 
 
 def mentioned_columns(formula: str, dot: Sequence[str] = FEATURES) -> list[str]:

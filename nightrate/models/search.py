@@ -14,6 +14,7 @@ from nightrate.models.formula import mentioned_columns
 from nightrate.models.linear import INTERCEPT
 from nightrate.models.scoring import Model, best_position, mean_score, metric_name, places, score
 from nightrate.models.validation import CrossValidation, folded_train_rows
+from nightrate.operators.evaluation import metrics_by
 from nightrate.session import cached, small_frame
 
 log = logging.getLogger(__name__)
@@ -37,6 +38,16 @@ class SearchResult:
         rows = [(number, candidate.name, score, place) for number, (candidate, score, place) in entries]
         return small_frame(spark, rows, f"candidate_no int, candidate string, mean_{self.metric} double, place int")
 
+    def report(self, test_scores: DataFrame) -> DataFrame:
+        """Return the leaderboard with the row counts of both sides, and the winner's metric on its test scores."""
+        test = metrics_by(test_scores).first()
+        figures = {
+            "n_train": F.lit(self.n_train).cast("bigint"),
+            "n_test": F.lit(test.n_pairs + test.n_skipped).cast("bigint"),
+            f"test_{self.metric}": F.when(F.col("place") == 1, F.lit(test[self.metric]).cast("double")),
+        }
+        return self.leaderboard(test_scores.sparkSession).withColumns(figures)
+
     def summary(self, spark: SparkSession) -> DataFrame:
         """Return the winner's coefficient for each term. If it has none they are null, and a warning says so."""
         rows = []

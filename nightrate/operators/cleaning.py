@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from nightrate.columns import MODEL_COLUMNS
 from nightrate.functions import cells
-from nightrate.functions.literals import text_array
-from nightrate.functions.missing import all_finite, is_missing
+from nightrate.functions.missing import all_finite
 from nightrate.functions.names import quoted
 
 PRICE_READINGS = {"amount": cells.amount, "first_number": cells.first_number}
@@ -19,8 +18,8 @@ PRICE_READINGS = {"amount": cells.amount, "first_number": cells.first_number}
 # Prices from here on are placeholders, not offers.
 PRICE_CEILING = 900_000_000
 
-# The code that parses this many cells stays below the 8000 bytes up to which the JVM compiles a method.
-_CELLS_PER_STEP = 8
+# The JVM compiles methods of up to 8000 bytes. That holds the parsing of this many cells and the steps after it.
+_CELLS_PER_STEP = 4
 
 
 @dataclass(frozen=True)
@@ -96,21 +95,21 @@ def keep_finite(prepared: DataFrame) -> DataFrame:
     return prepared.where(all_finite(*MODEL_COLUMNS))
 
 
+def _breach(name: str) -> str:
+    """Return, as SQL, how a cell breaks its column's rule; null if it does not."""
+    reason = f"if(nanvl({_value(name)}, NULL) IS NULL, 'missing', 'out_of_range')"
+    breach = f"struct('{name}' AS column_name, {reason} AS reason, {name} AS cell_text)"
+    return f"if({_rule(name, _value(name))}, NULL, {breach})"
+
+
 def rejects(raw: DataFrame, readings: Readings = Readings()) -> DataFrame:
     """Return the raw rows that `prepare` drops, with the first rule each breaks and its count of bad values."""
-    passed = F.expr(f"array({', '.join(_rule(name, _value(name)) for name in MODEL_COLUMNS)})")
-    first_bad = F.array_position("passed", False).cast("int") - 1
-    first_bad_value = F.array(*map(_value, MODEL_COLUMNS))[first_bad]
-    verdict = {
-        "column_name": text_array(MODEL_COLUMNS)[first_bad],
-        "reason": F.when(is_missing(first_bad_value), "missing").otherwise("out_of_range"),
-        "cell_text": F.array(*MODEL_COLUMNS)[first_bad],
-        "n_bad": F.size(F.array_remove("passed", True)),
-    }
+    passes = F.expr(" AND ".join(_rule(name, _value(name)) for name in MODEL_COLUMNS))
+    breaches = F.expr(f"array_compact(array({', '.join(map(_breach, MODEL_COLUMNS))}))")
     return (
         _with_values(raw, MODEL_COLUMNS, readings)
-        .withColumn("passed", passed)
-        .where(F.array_contains("passed", False))
-        .withColumns(verdict)
-        .selectExpr(*map(quoted, raw.columns), *verdict)
+        .where(~passes)
+        .withColumn("breaches", breaches)
+        .withColumn("first_breach", F.col("breaches")[0])
+        .selectExpr(*map(quoted, raw.columns), "first_breach.*", "size(breaches) AS n_bad")
     )

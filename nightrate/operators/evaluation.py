@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightrate.functions.missing import all_finite
+from nightrate.functions.quantiles import percent_points
 from nightrate.operators.lookup import lookup_join
-from nightrate.operators.profiling import percent_points
 from nightrate.operators.ranking import sum_before, top_per_group, with_quantile_blocks
 from nightrate.operators.splitting import SEED
 from nightrate.session import checkpointed, in_bounded_tasks

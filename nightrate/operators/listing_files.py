@@ -1,17 +1,17 @@
 """Validate downloaded listing files and turn the usable ones into prepared rows."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightrate.columns import MODEL_COLUMNS
+from nightrate.functions.literals import text_array
 from nightrate.operators.cleaning import Readings, prepare
 from nightrate.session import cached
 from nightrate.sources.csv_files import file_records, file_shapes, scan_csv
-from nightrate.sources.landing import landed_file_id
 from nightrate.sources.outputs import OutputTable
 
 log = logging.getLogger(__name__)
@@ -20,22 +20,20 @@ NEEDED_COLUMNS = ("listing_id", *MODEL_COLUMNS)
 
 
 def with_file_status(scan: DataFrame) -> DataFrame:
-    """Add `file_id`, `status` and `missing_columns` to a CSV scan, judging each file by its own header.
+    """Add `status` and `missing_columns` to a CSV scan, judging each file by its own header.
 
     The status is the first that applies of 'malformed', 'missing_column', 'ambiguous_column' and 'ok'.
     """
-    keys = F.col("header.key")
-    absent = F.array_except(F.lit(list(NEEDED_COLUMNS)), keys)
-    n_matches = F.size(F.filter(keys, lambda key: key.isin(*NEEDED_COLUMNS)))
+    keys, needed = F.col("header.key"), text_array(NEEDED_COLUMNS)
+    absent = F.array_except(needed, keys)
+    n_matches = F.size(F.filter(keys, lambda key: F.array_contains(needed, key)))
     status = (
         F.when(F.col("header").isNull(), "malformed")
         .when(F.size(absent) > 0, "missing_column")
         .when(n_matches > len(NEEDED_COLUMNS), "ambiguous_column")
         .otherwise("ok")
     )
-    return scan.withColumns(
-        {"file_id": landed_file_id(F.col("path")), "status": status, "missing_columns": F.array_join(absent, ",")}
-    )
+    return scan.withColumns({"status": status, "missing_columns": F.array_join(absent, ",")})
 
 
 def file_report(scan: DataFrame) -> DataFrame:
@@ -46,18 +44,20 @@ def file_report(scan: DataFrame) -> DataFrame:
     )
 
 
-def usable_records(scan: DataFrame, columns: tuple[str, ...] = NEEDED_COLUMNS) -> DataFrame:
-    """Return `file_id` and the text `columns` for which the scan was made, from the files that are 'ok'."""
+def usable_records(
+    scan: DataFrame, columns: Sequence[str] = NEEDED_COLUMNS, of_file: Sequence[str] = ("file_id",)
+) -> DataFrame:
+    """Return the records of the files that are 'ok': the columns `of_file`, and the text `columns` of the scan."""
     records = file_records(with_file_status(scan).where(F.col("status") == "ok"))
-    return records.selectExpr("file_id", *[f"cells[{i}] AS {name}" for i, name in enumerate(columns)])
+    return records.selectExpr(*of_file, *[f"cells[{i}] AS {name}" for i, name in enumerate(columns)])
 
 
 def header_names(scan: DataFrame) -> DataFrame:
     """Return each header cell with its clean name, and whether that clashes with another in the same file."""
-    cells = file_shapes(scan).select("path", F.posexplode("header").alias("position", "name"))
-    namesakes = F.count("*").over(Window.partitionBy("path", "name.key"))
+    cells = file_shapes(scan).select("file_id", F.posexplode("header").alias("position", "name"))
+    namesakes = F.count("*").over(Window.partitionBy("file_id", "name.key"))
     return cells.select(
-        landed_file_id(F.col("path")).alias("file_id"),
+        "file_id",
         (F.col("position") + 1).alias("column_no"),
         "name.raw_name",
         "name.clean_name",

@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 from nightrate.functions.literals import text_array
 from nightrate.functions.missing import CellState, cell_state, is_empty_text, is_finite
 from nightrate.functions.names import quoted
+from nightrate.functions.quantiles import percent_points
 from nightrate.operators.cleaning import Readings
 from nightrate.session import in_bounded_tasks, small_frame
 
-# An approximate quantile is off by at most one in this many rows.
-QUANTILE_ACCURACY = 4_000
-
 # A sketch of 2^14 registers estimates distinct counts with a standard error of about 0.8%.
 _SKETCH_BITS = 14
 
@@ -168,13 +166,6 @@ def summarise_stages(typed: DataFrame, names: Sequence[str], stages: Mapping[str
     return _named(summaries, names)
 
 
-def percent_points(value: Column, points: Sequence[int]) -> Column:
-    """Aggregate to a map from percent points to approximate quantiles, all read from one mergeable sketch."""
-    quantiles = F.percentile_approx(value, [point / 100 for point in points], QUANTILE_ACCURACY)
-    without_values = F.array_repeat(F.lit(None), len(points))
-    return F.map_from_arrays(F.lit(list(points)), F.coalesce(quantiles, without_values))
-
-
 def column_quantiles(typed: DataFrame, names: Sequence[str], points: Sequence[int]) -> DataFrame:
     """Approximate the quantiles of each column's finite values."""
     quantiles = (

@@ -18,6 +18,7 @@ from nightrate.models.candidates import (
     grid,
     standard_candidates,
 )
+from nightrate.models.scoring import score
 from nightrate.models.search import SearchResult, search
 from nightrate.models.store import save_search
 from nightrate.operators.evaluation import pair_bins
@@ -46,7 +47,8 @@ def compare_listing_models(
 
     The jobs below return only the leaderboard; `load_model` reads their winner back from `<output_dir>/model`.
     """
-    result = search(model_rows(spark, data_dir), candidates, **search_options)
+    formulas = [candidate.formula for candidate in candidates if candidate.formula]
+    result = search(model_rows(spark, data_dir, formulas), candidates, **search_options)
     save_search(spark, result, work_folder(spark, output_dir))
     return result
 
@@ -84,10 +86,10 @@ def compare_any_regressors(
     metric: str = "r2",
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Run the comparison on any MLlib regressor classes, each with parameter lists of its own."""
+    """Compare any MLlib regressor classes, each with parameter lists of its own, and test the winner."""
     candidates = [candidate for family, lists in families for candidate in grid(family, lists)]
     result = compare_listing_models(spark, data_dir, candidates, folds=folds, metric=metric, output_dir=output_dir)
-    return result.leaderboard(spark)
+    return result.report(score(result.model, held_out_side(model_rows(spark, data_dir))))
 
 
 def cv_penalty_leaderboard(

@@ -88,7 +88,10 @@ def fit_per_market(spark: SparkSession, data_dir: str, *, penalty: float = 0.5)
 def _price_tree(spark: SparkSession, data_dir: str, min_gain: float, max_depth: int) -> TreeModel:
     regressor = Candidate(TREE, {"min_gain": min_gain, "max_depth": max_depth}).estimator()
     with cached(_train_rows(spark, data_dir)) as train:
-        return TreeModel.from_mllib(fit_regressor(train, regressor)) if train.count() else TreeModel(FEATURES, {})
+        if not train.count():
+            return TreeModel(FEATURES, {})
+        # Among huge prices, MLlib can take rounding noise for a gain.
+        return TreeModel.from_mllib(fit_regressor(train, regressor)).pruned(min_gain, max_depth)
 
 
 def fit_tree(spark: SparkSession, data_dir: str, *, min_gain: float = 0.01, max_depth: int = 5) -> DataFrame:

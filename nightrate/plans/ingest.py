@@ -5,17 +5,13 @@ list of them, it reads the files there instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nightrate.columns import NUMBER_CELLS, TEXT_CELLS
 from nightrate.operators.cleaning import Readings
 from nightrate.operators.listing_files import file_report, header_names, load_prepared, quarantine_files, usable_records
-from nightrate.operators.lookup import lookup_join
-from nightrate.plans.inputs import Paths, downloaded_files
+from nightrate.plans.inputs import downloaded_files
 from nightrate.session import checkpointed, work_folder
-from nightrate.sources.csv_files import file_records, scan_csv
-from nightrate.sources.landing import landed_file_id
-from nightrate.sources.tables import read_table
+from nightrate.sources.csv_files import Paths, file_records, scan_csv
 
 
 def read_listing_files(
@@ -24,7 +20,7 @@ def read_listing_files(
     """Return every record of every well-formed file as text cells. Malformed files are listed in `quarantine`."""
     scan = checkpointed(scan_csv(downloaded_files(spark, data_dir, paths)))
     quarantine_files(file_report(scan).where("status = 'malformed'"), work_folder(spark, output_dir))
-    return file_records(scan).select(landed_file_id(F.col("path")).alias("file_id"), "cells")
+    return file_records(scan).select("file_id", "cells")
 
 
 def check_listing_files(spark: SparkSession, data_dir: str, *, paths: Paths = ()) -> DataFrame:
@@ -55,7 +51,6 @@ def stage_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     A column that a file lacks is ''. Market and snapshot come from the download, and `listing_id` stays text.
     """
     columns = ("listing_id", *(name for name in TEXT_CELLS if name != "market"), *NUMBER_CELLS)
-    records = usable_records(scan_csv(downloaded_files(spark, data_dir), columns), columns)
-    downloads = read_table(spark, data_dir, "listing_files").select("file_id", "snapshot_date", "market")
-    staged = lookup_join(records, downloads, "file_id")
+    scan = scan_csv(downloaded_files(spark, data_dir), columns)
+    staged = usable_records(scan, columns, of_file=("file_id", "snapshot_date", "market"))
     return staged.select("file_id", "listing_id", "snapshot_date", *TEXT_CELLS, *NUMBER_CELLS)

@@ -1,6 +1,6 @@
 """The rows and files that many jobs start from."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,13 +10,10 @@ from nightrate.models.formula import mentioned_columns
 from nightrate.operators.cleaning import keep_finite, prepare, type_cells
 from nightrate.operators.splitting import hash_split
 from nightrate.session import work_folder
-from nightrate.sources.csv_files import list_files
+from nightrate.sources.csv_files import Paths, list_files
 from nightrate.sources.landing import land_files
 from nightrate.sources.tables import read_table
 
-# A file, a folder or a pattern, or a list of them.
-Paths = str | Sequence[str]
-
 
 def model_rows(spark: SparkSession, data_dir: str, formulas: Iterable[str] = ()) -> DataFrame:
     """Return the listings that models work on: prepared, all finite, and with their `bucket` and `side`.
@@ -31,7 +28,8 @@ def model_rows(spark: SparkSession, data_dir: str, formulas: Iterable[str] = ())
 
 
 def downloaded_files(spark: SparkSession, data_dir: str, paths: Paths = ()) -> DataFrame:
-    """Return the `path` of each file at `paths`. Without any, land `listing_files` in a new folder and return those."""
+    """List the files at `paths`. Without any, land `listing_files` in a new folder and list those."""
     if paths:
         return list_files(spark, paths)
-    return land_files(read_table(spark, data_dir, "listing_files"), f"{work_folder(spark)}/landing")
+    downloads = read_table(spark, data_dir, "listing_files").drop("fetched_at")
+    return land_files(downloads, f"{work_folder(spark)}/landing")

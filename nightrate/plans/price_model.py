@@ -4,7 +4,6 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nightrate.columns import MODEL_COLUMNS
 from nightrate.models.candidates import ParameterLists, standard_candidates
@@ -13,7 +12,6 @@ from nightrate.models.scoring import Model, metric_name, score
 from nightrate.models.search import search
 from nightrate.models.store import load_model, save_search
 from nightrate.operators.cleaning import Readings, keep_finite, type_cells
-from nightrate.operators.evaluation import metrics_by
 from nightrate.operators.listing_files import checked_records, load_prepared
 from nightrate.operators.splitting import hash_split, held_out_side, limit_sides
 from nightrate.plans.inputs import downloaded_files
@@ -63,14 +61,9 @@ def run_price_model(
     OutputTable(spark, f"{folder}/coefficients").replace(result.summary(spark).coalesce(1))
 
     pairs = score(result.model, held_out_side(rows)).select(*_SCORES)
-    test = metrics_by(OutputTable(spark, f"{folder}/test_scores").replace(pairs)).first()
+    test_scores = OutputTable(spark, f"{folder}/test_scores").replace(pairs)
     log.info("Wrote the results to %s.", folder)
-    figures = {
-        "n_train": F.lit(result.n_train).cast("bigint"),
-        "n_test": F.lit(test.n_pairs + test.n_skipped).cast("bigint"),
-        f"test_{metric}": F.when(F.col("place") == 1, F.lit(test[metric]).cast("double")),
-    }
-    return PriceModelRun(result.leaderboard(spark).withColumns(figures), result.model)
+    return PriceModelRun(result.report(test_scores), result.model)
 
 
 def price_model_job(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, **options) -> DataFrame:

@@ -11,21 +11,23 @@ import io
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
-from itertools import batched, chain, islice
+from itertools import batched, islice
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from nightrate.functions.names import clean_name, name_key, unique_names
 from nightrate.session import task_slots
 from nightrate.sources.storage import arrow_location
 
-_SCAN = pa.schema(
+# A file, a folder or a pattern, or a list of them.
+Paths = str | Sequence[str]
+
+_PARSED = pa.schema(
     {
-        "path": pa.string(),
         "header": pa.list_(pa.struct({"raw_name": pa.string(), "clean_name": pa.string(), "key": pa.string()})),
         "n_records": pa.int64(),
         "problem": pa.string(),
@@ -47,25 +49,31 @@ class MalformedFile(ValueError):
 _CONTENT_FAULTS = (MalformedFile, csv.Error, UnicodeDecodeError, gzip.BadGzipFile, EOFError, zlib.error)
 
 
-def _path_list(paths: str | Sequence[str]) -> list[str]:
+def _path_list(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def read_csv_table(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_csv_table(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read files with one common header as text columns under safe, distinct names. Empty cells are ''."""
     rows = spark.read.csv(_path_list(paths), header=True, multiLine=True, escape='"')
     return rows.toDF(*unique_names(rows.columns)).fillna("")
 
 
-def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Return the `path` of every file named by a folder, a pattern or a list of them."""
-    return spark.read.format("binaryFile").load(_path_list(paths)).select("path")
+def _identified(files: DataFrame) -> DataFrame:
+    """Take a file's id from a name like `17.csv.gz`, or else from a hash of its path."""
+    in_name = F.regexp_extract("path", r"/(-?\d+)\.csv\.gz\z", 1).try_cast("bigint")
+    return files.select(F.coalesce(in_name, F.xxhash64("path")).alias("file_id"), "path")
+
+
+def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Return `file_id` and `path` of every file at these paths."""
+    return _identified(spark.read.format("binaryFile").load(_path_list(paths)))
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """Return a stream with the `path` of every file that arrives in a folder."""
+    """Return a stream with `file_id` and `path` of every file that arrives in a folder."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return reader.option("maxFilesPerTrigger", files_per_batch).load(folder).select("path")
+    return _identified(reader.option("maxFilesPerTrigger", files_per_batch).load(folder))
 
 
 def scan_csv(
@@ -78,20 +86,20 @@ def scan_csv(
 
     Records hold the given `columns`, found by cleaned name ignoring ASCII case, or else all cells. With no columns at
     all the files are only checked. `aliases` maps a name in the files to the name of the column it stands for.
+    Whatever else `files` says of a file is passed on with its records.
 
     A malformed file gives no records, so they wait for the file's end. A file that outgrows `buffer_bytes` is read
     a second time instead of being held.
     """
+    schema = pa.schema([*to_arrow_schema(files.schema), *_PARSED])
 
     def scan_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         csv.field_size_limit(_LONGEST_CELL)
-        scanner = _Scanner(columns, aliases or {}, buffer_bytes)
-        uris = chain.from_iterable(batch["path"].to_pylist() for batch in batches)
-        for rows in batched(chain.from_iterable(map(scanner.scan, uris)), _CHUNKS_PER_BATCH):
-            yield pa.concat_batches(rows)
+        scanner = _Scanner(schema, columns, aliases or {}, buffer_bytes)
+        rows = (row for batch in batches for file in batch.to_pylist() for row in scanner.scan(file))
+        yield from map(pa.concat_batches, batched(rows, _CHUNKS_PER_BATCH))
 
-    paths = files.select("path").repartition(task_slots(files.sparkSession))
-    return paths.mapInArrow(scan_task, from_arrow_schema(_SCAN))
+    return files.repartition(task_slots(files.sparkSession)).mapInArrow(scan_task, from_arrow_schema(schema))
 
 
 def file_shapes(scan: DataFrame) -> DataFrame:
@@ -107,16 +115,17 @@ def file_records(scan: DataFrame) -> DataFrame:
 class _Scanner:
     """Turns the files of one task into scan rows: one for each file's shape, and one for each chunk of records."""
 
-    def __init__(self, columns: Sequence[str] | None, aliases: Mapping[str, str], buffer_bytes: int):
+    def __init__(self, schema: pa.Schema, columns: Sequence[str] | None, aliases: Mapping[str, str], buffer_bytes: int):
+        self.schema = schema
         self.wanted = None if columns is None else [name_key(name) for name in columns]
         self.aliases = {name_key(alias): name_key(name) for alias, name in aliases.items()}
         self.buffer_bytes = buffer_bytes
         self.locate = lru_cache(arrow_location)
         self.describe = lru_cache(maxsize=4096)(self._describe)
 
-    def scan(self, uri: str) -> Iterator[pa.RecordBatch]:
+    def scan(self, file: dict) -> Iterator[pa.RecordBatch]:
         """Yield the scan rows of one file."""
-        parent, _, name = uri.rpartition("/")
+        parent, _, name = file["path"].rpartition("/")
         files, folder = self.locate(parent + "/")
         held, n_bytes, n_records = [], 0, 0
         try:
@@ -125,17 +134,17 @@ class _Scanner:
             for chunk in batched(records, _RECORDS_PER_CHUNK):
                 n_records += len(chunk)
                 if n_bytes <= self.buffer_bytes and self.wanted != []:
-                    held.append(_scan_row(path=uri, header=header, records=self._pick(chunk, header)))
+                    held.append(self._row(file, header=header, records=self._pick(chunk, header)))
                     n_bytes += held[-1].get_total_buffer_size()
         except _CONTENT_FAULTS as fault:
-            yield _scan_row(path=uri, problem=str(fault))
+            yield self._row(file, problem=str(fault))
             return
-        yield _scan_row(path=uri, header=header, n_records=n_records)
+        yield self._row(file, header=header, n_records=n_records)
         yield from held
         if n_bytes > self.buffer_bytes:
             rest = islice(_records(files, folder + name), 1 + len(held) * _RECORDS_PER_CHUNK, None)
             for chunk in batched(rest, _RECORDS_PER_CHUNK):
-                yield _scan_row(path=uri, header=header, records=self._pick(chunk, header))
+                yield self._row(file, header=header, records=self._pick(chunk, header))
 
     def _describe(self, raw: str) -> dict[str, str]:
         key = name_key(raw)
@@ -148,9 +157,8 @@ class _Scanner:
         positions = [keys.index(key) if key in keys else None for key in self.wanted]
         return [["" if position is None else record[position] for position in positions] for record in records]
 
-
-def _scan_row(**fields) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([fields], _SCAN)
+    def _row(self, file: dict, **parsed) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([file | parsed], self.schema)
 
 
 def _records(files: fs.FileSystem, path: str) -> Iterator[list[str]]:

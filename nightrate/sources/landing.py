@@ -6,14 +6,14 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.sources.storage import arrow_location, make_folder
 
 
 def land_files(downloads: DataFrame, folder: str) -> DataFrame:
-    """Write each `csv_text` byte for byte to `<folder>/<file_id>.csv.gz`, and return the `path` of each file.
+    """Write each `csv_text` byte for byte to `<folder>/<file_id>.csv.gz`, and return its `path` in its place.
 
     Executors write the files; a null text makes an empty one. A file takes its name only when it is complete
     and is never written again, so a retried task or a watching stream sees neither halves nor doubles. The
@@ -22,12 +22,7 @@ def land_files(downloads: DataFrame, folder: str) -> DataFrame:
     uri = make_folder(downloads.sparkSession, folder)
     texts = downloads.select("file_id", F.coalesce("csv_text", F.lit("")).cast("binary").alias("content"))
     texts.mapInArrow(partial(_write_files, uri), "file_id bigint").write.format("noop").mode("append").save()
-    return downloads.select(F.concat(F.lit(f"{uri}/"), "file_id", F.lit(".csv.gz")).alias("path"))
-
-
-def landed_file_id(path: Column) -> Column:
-    """Recover the id from the path of a landed file; null for a file that is named in another way."""
-    return F.regexp_extract(path, r"/(-?\d+)\.csv\.gz\z", 1).try_cast("bigint")
+    return downloads.drop("csv_text").withColumn("path", F.concat(F.lit(f"{uri}/"), "file_id", F.lit(".csv.gz")))
 
 
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

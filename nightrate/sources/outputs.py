@@ -51,9 +51,9 @@ class OutputTable:
         base = max((commit.number for commit in commits if commit.kind == "full"), default=0)
         return [commit.folder for commit in commits if commit.number >= base]
 
-    def _commits(self) -> list[_Commit]:
+    def _commits(self, numbers: str = "[0-9]*") -> list[_Commit]:
         found = {}
-        for marker in matching_paths(self.spark, f"{self.path}/[0-9]*-{{full,part}}-*/_SUCCESS"):
+        for marker in matching_paths(self.spark, f"{self.path}/{numbers}-{{full,part}}-*/_SUCCESS"):
             folder = marker.removesuffix("/_SUCCESS")
             number, kind, _ = folder.rpartition("/")[2].split("-")
             found.setdefault(number, _Commit(int(number), kind, folder))
@@ -61,13 +61,12 @@ class OutputTable:
 
     def _commit(self, rows: DataFrame, kind: str, number: int | None) -> DataFrame:
         self.schema = rows.schema
-        done = {commit.number: commit.folder for commit in self._commits()}
         if number is None:
-            number = max(done, default=-1) + 1
-        if number in done:
+            number = max((commit.number for commit in self._commits()), default=-1) + 1
+        elif done := self._commits(f"{number:010d}"):
             # A stateful stream saves its state only when the batch is consumed.
             rows.write.format("noop").mode("append").save()
-            return self._read([done[number]])
+            return self._read([done[0].folder])
         folder = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         return self._read([folder])

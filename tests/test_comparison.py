@@ -3,7 +3,6 @@
 from collections import Counter
 from math import nan
 
-import numpy as np
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor, FMRegressor, IsotonicRegression, LinearRegression
 
@@ -16,7 +15,7 @@ from nightrate.operators.splitting import held_out_side
 from nightrate.plans import comparison
 from nightrate.plans.inputs import model_rows
 from nightrate.sources.outputs import OutputTable
-from tests.support.brute_force import cv_score, linear, tree
+from tests.support.brute_force import cv_score, linear, scores, tree
 from tests.support.compare import assert_same_rows
 from tests.support.made_up import listing
 from tests.support.tables import Tables
@@ -26,8 +25,8 @@ def by_number(leaderboard):
     return leaderboard.toPandas().sort_values("candidate_no")
 
 
-def ranks(scores):
-    return list(np.argsort(np.argsort(scores.to_numpy(), kind="stable")) + 1)
+def ranks(means):
+    return list(means.rank(method="first"))
 
 
 def test_grids_vary_the_last_parameter_fastest_and_skip_unknown_ones(caplog):
@@ -39,9 +38,9 @@ def test_grids_vary_the_last_parameter_fastest_and_skip_unknown_ones(caplog):
 
 
 def test_places_respect_direction_ties_and_gaps():
-    scores = [0.5, None, 0.7, 0.7 + 1e-12]
-    assert places(scores, "r2") == [3, None, 1, 2]
-    assert places(scores, "rmse") == [1, None, 2, 3]
+    means = [0.5, None, 0.7, 0.7 + 1e-12]
+    assert places(means, "r2") == [3, None, 1, 2]
+    assert places(means, "rmse") == [1, None, 2, 3]
     assert mean_score([{"r2": 0.5}, {"r2": nan}], "r2") is None
 
 
@@ -88,6 +87,7 @@ def test_any_regressor_class_can_be_plugged_in(spark, made_up):
     trees = [cv_score(made_up.train, 2, "mae", tree, max_depth=depth) for depth in (1, 2)]
     assert list(found.mean_mae[1:]) == pytest.approx([cv_score(made_up.train, 2, "mae", linear, 5.0), *trees])
     assert list(found.place) == ranks(found.mean_mae)
+    assert list(found.test_mae.dropna()) == pytest.approx([scores(linear(made_up.train, 5.0), made_up.test)["mae"]])
 
 
 def test_a_linear_winner_is_reported_scored_and_binned(spark, made_up):

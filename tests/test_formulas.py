@@ -34,6 +34,7 @@ ROWS = [
     ("formula", "terms"),
     [
         ("y ~ .", ["x", "z"]),
+        ("x ~ .", ["z"]),
         ("y ~ x * z", ["x", "z", "x:z"]),
         ("y ~ (x + z)^2 - x", ["z", "x:z"]),
         ("y ~ x + kind + same", ["x", "kind[]", "kind[b]"]),

@@ -19,6 +19,13 @@ def test_quantiles_are_near_their_rank(spark, tables):
         assert_near_quantile(value, typed[name][np.isfinite(typed[name])], point)
 
 
+def test_quantiles_stay_near_their_rank_once_the_sketch_overflows(spark):
+    n = 3_000_000
+    shuffled = spark.range(0, n, 1, 12).selectExpr(f"double(id * 1000003 % {n}) AS rank")
+    for _, point, rank in profiling.column_quantiles(shuffled, ["rank"], range(1, 100)).collect():
+        assert abs(rank / n - point / 100) <= 0.001
+
+
 def test_columns_without_values_have_null_quantiles(spark, empty):
     quantiles = profiles.feature_quantiles_approx(spark, empty.folder)
     assert_same_rows(quantiles.select("quantile_value"), [(None,)] * 16 * 7)
