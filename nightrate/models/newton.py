@@ -1,8 +1,10 @@
 """Gamma and Huber regression by damped Newton steps.
 
 Each step is one pass in which the tasks add up loss, gradient and curvature at several trial points, of which the
-best is kept. That takes about ten passes where a first-order method takes a hundred, and unlike undamped
+best is kept. That usually takes six passes where a first-order method takes a hundred, and unlike undamped
 reweighting it cannot be thrown off by one absurd price.
+
+A point holds the coefficients of the standardised features, the intercept and, for Huber's loss, the scale.
 """
 
 import logging
@@ -24,14 +26,15 @@ log = logging.getLogger(__name__)
 HUBER_THRESHOLD = 1.35
 
 _DAMPINGS = (1e-9, 1e-4, 1e-2, 0.1, 1.0, 10.0, 1e3)
+_SCALE_DAMPING = 0.01
 _MOST_PASSES = 200
 
-# Both gradients are free of units. The loss is no guide to when to stop, since a few absurd prices dominate it.
+# A fit ends when its gradient, which is free of units, is flat, or when three passes gain this share of the loss.
 _FLAT_GRADIENT = 1e-7
+_NEGLIGIBLE_GAIN = 1e-9
 
-# Maps a design matrix, labels and a point to per-row terms: loss, gradient, directions of curvature, and the
-# weights of those directions in the Hessian and in the damping matrix.
-_Loss = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
+# Where half of the rows can be met exactly, as copies can, the scale tends to 0. It stops at this share of the loss.
+_LEAST_SCALE = 1e-8
 
 
 class GammaFit(NamedTuple):
@@ -49,6 +52,27 @@ class HuberFit(NamedTuple):
     objective: float
 
 
+class _Terrain(NamedTuple):
+    """The loss at a point, its derivatives, and the curvature that is added to shorten a step from there."""
+
+    loss: float
+    gradient: np.ndarray
+    hessian: np.ndarray
+    damping: np.ndarray
+
+    @classmethod
+    def unpack(cls, flat: np.ndarray, size: int) -> "_Terrain":
+        """Split up the four parts, flattened one after the other, for a point of this size."""
+        return cls(float(flat[0]), flat[1 : 1 + size], *flat[1 + size :].reshape(2, size, size))
+
+
+# Adds up the terrain over rows, given their design matrix, their labels and a point.
+_Loss = Callable[[np.ndarray, np.ndarray, np.ndarray], _Terrain]
+
+# Moves on from a point, given its terrain and a factor for the damping.
+_Step = Callable[[np.ndarray, _Terrain, float], np.ndarray]
+
+
 def fit_gamma(rows: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL) -> GammaFit | None:
     """Fit a generalized linear model with gamma family and log link to a positive label."""
     with cached(rows.select(label, *features)) as values:
@@ -56,7 +80,7 @@ def fit_gamma(rows: DataFrame, features: Sequence[str] = FEATURES, label: str =
         if not moments:
             return None
         start = np.append(np.zeros(len(features)), np.log(moments.mean[0]))
-        point, deviance = _minimise(values, moments, _gamma_loss, start, np.add)
+        point, deviance = _minimise(values, moments, _gamma_loss, _gamma_step, start)
     return GammaFit(LinearModel(features, _in_own_units(point, moments)), deviance)
 
 
@@ -67,33 +91,53 @@ def fit_huber(rows: DataFrame, features: Sequence[str] = FEATURES, label: str =
         if not moments:
             return None
         weights = solve(moments)
-        least_scale = 1e-12 * (abs(moments.mean[0]) or 1.0)
-        scale = max(squared_error_metrics(weights, moments)["rmse"], least_scale)
+        scale = max(squared_error_metrics(weights, moments)["rmse"], 1e-12 * (abs(moments.mean[0]) or 1.0))
         start = np.append(weights[:-1] * moments.std[1:], [moments.mean[0], scale])
-        point, loss = _minimise(values, moments, _huber_loss, start, _step_keeping_scale)
+        point, loss = _minimise(values, moments, _huber_loss, _huber_step, start)
     return HuberFit(LinearModel(features, _in_own_units(point[:-1], moments)), float(point[-1]), loss)
 
 
-def _gamma_loss(design: np.ndarray, labels: np.ndarray, point: np.ndarray) -> tuple[np.ndarray, ...]:
+def _gram(directions: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return (directions.T * weights) @ directions
+
+
+def _gamma_loss(design: np.ndarray, labels: np.ndarray, point: np.ndarray) -> _Terrain:
     log_ratio = np.log(labels) - design @ point
     excess = np.expm1(log_ratio)
-    return 2 * (excess - log_ratio), -2 * excess @ design, design, 2 * (excess + 1), 2 * np.maximum(-excess, 0)
+    # Where a prediction is far too high the loss is nearly straight, so that is where a step needs damping.
+    hessian, damping = _gram(design, 2 * (excess + 1)), _gram(design, 2 * np.maximum(-excess, 0))
+    return _Terrain(2 * np.sum(excess - log_ratio), -2 * excess @ design, hessian, damping)
+
+
+def _gamma_step(point: np.ndarray, here: _Terrain, factor: float) -> np.ndarray:
+    return point + _newton_step(here.hessian + factor * here.damping, here.gradient)
 
 
-def _huber_loss(design: np.ndarray, labels: np.ndarray, point: np.ndarray) -> tuple[np.ndarray, ...]:
+def _huber_loss(design: np.ndarray, labels: np.ndarray, point: np.ndarray) -> _Terrain:
     scale = point[-1]
     errors = (labels - design @ point[:-1]) / scale
     clipped = np.clip(errors, -HUBER_THRESHOLD, HUBER_THRESHOLD)
     gradient = np.append(-clipped @ design, np.sum(1 - clipped**2) / 2)
+    hessian = _gram(np.column_stack([design, errors]), clipped == errors)
     # Beyond the threshold the loss is straight; the parabola that bounds it from above serves as damping.
-    weight = HUBER_THRESHOLD / np.maximum(np.abs(errors), HUBER_THRESHOLD) / scale
-    loss = scale * (1 + clipped * (2 * errors - clipped)) / 2
-    return loss, gradient, np.column_stack([design, errors]), weight * (clipped == errors), weight
+    damping = np.pad(_gram(design, HUBER_THRESHOLD / np.maximum(np.abs(errors), HUBER_THRESHOLD)), (0, 1))
+    damping[-1, -1] = _SCALE_DAMPING * len(labels)
+    loss = scale * np.sum(1 + clipped * (2 * errors - clipped)) / 2
+    return _Terrain(loss, gradient, hessian / scale, damping / scale)
 
 
-def _step_keeping_scale(point: np.ndarray, step: np.ndarray) -> np.ndarray:
-    """Shorten a step so that the scale, the last entry, keeps at least a fifth of its size."""
-    return point + step / max(1.0, -step[-1] / (0.8 * point[-1]))
+def _huber_step(point: np.ndarray, here: _Terrain, factor: float) -> np.ndarray:
+    """Change the scale first, keeping at least a fifth of it, and then move the coefficients to suit."""
+    curvature, scale = here.hessian + factor * here.damping, point[-1]
+    change = max(scale + _newton_step(curvature, here.gradient)[-1], scale / 5, _LEAST_SCALE * here.loss) - scale
+    gradient_then = here.gradient[:-1] + change * curvature[:-1, -1]
+    return point + np.append(_newton_step(curvature[:-1, :-1], gradient_then), change)
+
+
+def _newton_step(curvature: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    scale = np.sqrt(np.diag(curvature))
+    scale[scale == 0] = 1.0
+    return solve_symmetric(curvature / np.outer(scale, scale), -gradient / scale) / scale
 
 
 def _inverse_std(moments: Moments) -> np.ndarray:
@@ -109,36 +153,28 @@ def _in_own_units(point: np.ndarray, moments: Moments) -> list[float]:
 def _trial_sums(loss: _Loss, moments: Moments, points: list[np.ndarray], values: np.ndarray) -> np.ndarray:
     standardised = (values[:, 1:] - moments.mean[1:]) * _inverse_std(moments)
     design = np.column_stack([standardised, np.ones(len(values))])
-    sums = []
     with np.errstate(over="ignore", invalid="ignore"):
-        for point in points:
-            losses, gradient, directions, *weights = loss(design, values[:, 0], point)
-            sums += [[losses.sum()], gradient, *[((directions.T * w) @ directions).ravel() for w in weights]]
-    return np.concatenate(sums)
-
-
-def _newton_step(curvature: np.ndarray, gradient: np.ndarray) -> np.ndarray:
-    scale = np.sqrt(np.diag(curvature))
-    scale[scale == 0] = 1.0
-    return solve_symmetric(curvature / np.outer(scale, scale), -gradient / scale) / scale
+        return np.concatenate([np.ravel(part) for point in points for part in loss(design, values[:, 0], point)])
 
 
 def _minimise(
-    values: DataFrame, moments: Moments, loss: _Loss, start: np.ndarray, move: Callable
+    values: DataFrame, moments: Moments, loss: _Loss, step: _Step, start: np.ndarray
 ) -> tuple[np.ndarray, float]:
     """Return the point of least mean loss, and that loss."""
-    size = len(start)
-    point, least, trials = start, np.inf, [start]
+    point, trials, losses = start, [start], [np.inf] * 3
     for _ in range(_MOST_PASSES):
         sums = sum_over_rows(values, partial(_trial_sums, loss, moments, trials))
         means = sums.reshape(len(trials), -1) / moments.n
         best = np.argmin(np.where(np.isfinite(means).all(axis=1), means[:, 0], np.inf))
-        if not means[best, 0] < least:
-            return point, least
-        point, least, gradient = trials[best], float(means[best, 0]), means[best, 1 : 1 + size]
-        hessian, damping = means[best, 1 + size :].reshape(2, size, size)
-        if np.abs(gradient).max() <= _FLAT_GRADIENT:
-            return point, least
-        trials = [move(point, _newton_step(hessian + factor * damping, gradient)) for factor in _DAMPINGS]
-    log.warning("The fit was still improving after %d passes.", _MOST_PASSES)
-    return point, least
+        here = _Terrain.unpack(means[best], len(start))
+        if not here.loss < losses[-1]:
+            break
+        point = trials[best]
+        losses.append(here.loss)
+        stalled = losses[-4] - here.loss <= _NEGLIGIBLE_GAIN * max(here.loss, 1.0)
+        if stalled or np.abs(here.gradient).max() <= _FLAT_GRADIENT:
+            break
+        trials = [step(point, here, factor) for factor in _DAMPINGS]
+    else:
+        log.warning("The fit was still improving after %d passes.", _MOST_PASSES)
+    return point, losses[-1]

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from nightrate.session import default_settings, task_slots
 from nightrate.sources.outputs import OutputTable
 
 # Rows count however late they come, so there is no watermark and state grows with the number of keys. Unless
@@ -53,18 +54,15 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
         # A query takes a copy of the settings when it starts, so the session gets its own back at once.
-        unset = [key for key in _STATE_SETTINGS if self.spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                self.spark.conf.set(key, _STATE_SETTINGS[key])
+        with default_settings(self.spark, _STATE_SETTINGS):
             return writer.start()
-        finally:
-            for key in unset:
-                self.spark.conf.unset(key)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the result."""
-        self.start(stream).awaitTermination()
+        # Left to itself, Spark starts a task for every file of a backlog just to look up its size.
+        few_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(self.spark))}
+        with default_settings(self.spark, few_tasks):
+            self.start(stream).awaitTermination()
         return self.result()
 
     def table(self, name: str, schema: str | None = None) -> OutputTable:

@@ -1,6 +1,6 @@
 """Single models, against brute-force fits, optimality conditions and MLlib."""
 
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -10,9 +10,11 @@ from nightrate.columns import FEATURES, LISTING_KEY, MODEL_COLUMNS
 from nightrate.models.linear import solve
 from nightrate.models.mllib import fit_regressor
 from nightrate.models.moments import total_moments
+from nightrate.models.newton import fit_huber
 from nightrate.operators.splitting import train_side
 from nightrate.plans import fits
 from nightrate.plans.inputs import model_rows
+from nightrate.session import small_frame
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
 from tests.support.made_up import listing
@@ -88,6 +90,19 @@ def test_huber_reaches_the_minimum(spark, hard_tables):
     assert (z.clip(-1.35, 1.35) ** 2).mean() == pytest.approx(1, abs=1e-4)
 
 
+def test_huber_settles_when_two_thirds_of_the_rows_are_copies(spark, caplog):
+    """The best scale is then zero, and the best line that of least absolute errors, which meets two of the points."""
+    rng = np.random.default_rng(0)
+    x = rng.uniform(1, 9, 60)
+    points = np.column_stack([x, 40 * x + rng.exponential(50, len(x))])
+    rows = np.vstack([points, [points[0]] * 120])
+    lines = (np.polyfit(*zip(*pair), 1) for pair in combinations(points, 2))
+    least_error = min(np.abs(rows[:, 1] - np.polyval(line, rows[:, 0])).mean() for line in lines)
+    fit = fit_huber(small_frame(spark, rows.tolist(), "x double, price double").coalesce(1), ["x"])
+    assert fit.objective == pytest.approx(1.35 * least_error, rel=1e-7)
+    assert "still improving" not in caplog.text
+
+
 def test_each_market_gets_its_own_model(spark, tables):
     expected = [
         (rows.market.iloc[0], *term, len(rows))
