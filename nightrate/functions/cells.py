@@ -52,7 +52,7 @@ def baths_with_half(cell: Column) -> Column:
 def number(cell: Column) -> Column:
     """Read a plain number, which may be padded, signed, in exponent form, infinite or NaN."""
     # Nearly all cells start with a digit and end unpadded. Comparing bytes lets them skip the pattern.
-    bare = (cell >= "0") & (cell < ":") & (cell.substr(-1, 1) > " ")
+    bare = (cell >= "0") & (cell < ":") & ((F.octet_length(cell) == 1) | (cell.substr(-1, 1) > " "))
     return F.when(bare | ((cell != "") & cell.rlike(DECIMAL_CELL)), cell.try_cast("double"))
 
 

@@ -9,6 +9,7 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.feature import RFormula, RFormulaModel
 from pyspark.sql import Column, DataFrame
@@ -128,14 +129,17 @@ def fit_formula(train: DataFrame, formula: str, dot: Sequence[str] = FEATURES) -
     levels = _learn_levels(train, texts)
 
     # A text column with a single level is all baseline and has no indicator.
-    formula = _spell_out(formula, dot) + "".join(f" - {name}" for name in texts if len(levels[name]) < 2)
-    on_inputs = _NAME.sub(lambda name: _input(columns.index(name[0])), formula)
+    explicit = _spell_out(formula, dot) + "".join(f" - {name}" for name in texts if len(levels[name]) < 2)
+    on_inputs = _NAME.sub(lambda name: _input(columns.index(name[0])), explicit)
 
     # RFormula needs to see only the columns' types and each level's code.
     codes = {name: _level_code(F.col("id") % len(found)) for name, found in levels.items() if len(found) > 1}
     outline = train.sparkSession.range(0, max([1, *map(len, levels.values())]), 1, 1)
     outline = outline.select(*[codes.get(name, F.lit(0.0)).alias(_input(i)) for i, name in enumerate(columns)])
-    encoder = RFormula(formula=on_inputs, stringIndexerOrderType="alphabetAsc").fit(outline)
+    try:
+        encoder = RFormula(formula=on_inputs, stringIndexerOrderType="alphabetAsc").fit(outline)
+    except IllegalArgumentException as error:
+        raise ValueError(f"{formula!r} is not a valid formula.") from error
     return FittedFormula(columns, levels, _term_names(encoder.transform(outline), columns, levels), encoder)
 
 

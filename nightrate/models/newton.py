@@ -52,7 +52,7 @@ class HuberFit(NamedTuple):
     objective: float
 
 
-class _Terrain(NamedTuple):
+class _LocalLoss(NamedTuple):
     """The loss at a point, its derivatives, and the curvature that is added to shorten a step from there."""
 
     loss: float
@@ -61,16 +61,16 @@ class _Terrain(NamedTuple):
     damping: np.ndarray
 
     @classmethod
-    def unpack(cls, flat: np.ndarray, size: int) -> "_Terrain":
+    def unpack(cls, flat: np.ndarray, size: int) -> "_LocalLoss":
         """Split up the four parts, flattened one after the other, for a point of this size."""
         return cls(float(flat[0]), flat[1 : 1 + size], *flat[1 + size :].reshape(2, size, size))
 
 
-# Adds up the terrain over rows, given their design matrix, their labels and a point.
-_Loss = Callable[[np.ndarray, np.ndarray, np.ndarray], _Terrain]
+# Adds up the local loss over rows, given their design matrix, their labels and a point.
+_Loss = Callable[[np.ndarray, np.ndarray, np.ndarray], _LocalLoss]
 
-# Moves on from a point, given its terrain and a factor for the damping.
-_Step = Callable[[np.ndarray, _Terrain, float], np.ndarray]
+# Moves on from a point, given its local loss and a factor for the damping.
+_Step = Callable[[np.ndarray, _LocalLoss, float], np.ndarray]
 
 
 def fit_gamma(rows: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL) -> GammaFit | None:
@@ -101,19 +101,19 @@ def _gram(directions: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return (directions.T * weights) @ directions
 
 
-def _gamma_loss(design: np.ndarray, labels: np.ndarray, point: np.ndarray) -> _Terrain:
+def _gamma_loss(design: np.ndarray, labels: np.ndarray, point: np.ndarray) -> _LocalLoss:
     log_ratio = np.log(labels) - design @ point
     excess = np.expm1(log_ratio)
     # Where a prediction is far too high the loss is nearly straight, so that is where a step needs damping.
     hessian, damping = _gram(design, 2 * (excess + 1)), _gram(design, 2 * np.maximum(-excess, 0))
-    return _Terrain(2 * np.sum(excess - log_ratio), -2 * excess @ design, hessian, damping)
+    return _LocalLoss(2 * np.sum(excess - log_ratio), -2 * excess @ design, hessian, damping)
 
 
-def _gamma_step(point: np.ndarray, here: _Terrain, factor: float) -> np.ndarray:
+def _gamma_step(point: np.ndarray, here: _LocalLoss, factor: float) -> np.ndarray:
     return point + _newton_step(here.hessian + factor * here.damping, here.gradient)
 
 
-def _huber_loss(design: np.ndarray, labels: np.ndarray, point: np.ndarray) -> _Terrain:
+def _huber_loss(design: np.ndarray, labels: np.ndarray, point: np.ndarray) -> _LocalLoss:
     scale = point[-1]
     errors = (labels - design @ point[:-1]) / scale
     clipped = np.clip(errors, -HUBER_THRESHOLD, HUBER_THRESHOLD)
@@ -123,10 +123,10 @@ def _huber_loss(design: np.ndarray, labels: np.ndarray, point: np.ndarray) -> _T
     damping = np.pad(_gram(design, HUBER_THRESHOLD / np.maximum(np.abs(errors), HUBER_THRESHOLD)), (0, 1))
     damping[-1, -1] = _SCALE_DAMPING * len(labels)
     loss = scale * np.sum(1 + clipped * (2 * errors - clipped)) / 2
-    return _Terrain(loss, gradient, hessian / scale, damping / scale)
+    return _LocalLoss(loss, gradient, hessian / scale, damping / scale)
 
 
-def _huber_step(point: np.ndarray, here: _Terrain, factor: float) -> np.ndarray:
+def _huber_step(point: np.ndarray, here: _LocalLoss, factor: float) -> np.ndarray:
     """Change the scale first, keeping at least a fifth of it, and then move the coefficients to suit."""
     curvature, scale = here.hessian + factor * here.damping, point[-1]
     change = max(scale + _newton_step(curvature, here.gradient)[-1], scale / 5, _LEAST_SCALE * here.loss) - scale
@@ -166,7 +166,7 @@ def _minimise(
         sums = sum_over_rows(values, partial(_trial_sums, loss, moments, trials))
         means = sums.reshape(len(trials), -1) / moments.n
         best = np.argmin(np.where(np.isfinite(means).all(axis=1), means[:, 0], np.inf))
-        here = _Terrain.unpack(means[best], len(start))
+        here = _LocalLoss.unpack(means[best], len(start))
         if not here.loss < losses[-1]:
             break
         point = trials[best]

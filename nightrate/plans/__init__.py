@@ -1,5 +1,8 @@
 """Complete jobs. Each takes a session and the folder of the input tables, and returns a DataFrame.
 
+The prepared rows are the listings that pass cleaning, with price and the 15 features, the model columns, typed.
+The model rows are those of them without an infinite value. They divide into train and test rows by listing.
+
 A job that writes tables puts them under `output_dir`, by default a new folder in `spark.checkpoint.dir`.
 The `*_sql` modules state the same results in DuckDB's SQL, for the tests to compare against.
 """

@@ -10,32 +10,53 @@ _MODEL_IN_MARKET = ("model_name", "market")
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate each model's predictions by rmse, mse, mae, r2 and explained variance."""
+    """Rate every logged model by rmse, mse, mae, r2 and explained variance.
+
+    One row per `model_name`, with the counts of usable and of skipped pairs. Without usable pairs all metrics are
+    null, and r2 is null too where the labels do not vary.
+    """
     return evaluation.metrics_by(read_table(spark, data_dir, "prediction_log"), _MODEL)
 
 
 def actual_vs_predicted_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce each model's pairs to a grid of counts, from which an actual-versus-predicted chart can be drawn."""
+    """Count each model's usable pairs in squares of 25 by 25, so that a chart of any number of them stays small.
+
+    One row per model and occupied square. Bins run from -40 to 200, and the outermost ones take all values beyond.
+    """
     return evaluation.pair_bins(read_table(spark, data_dir, "prediction_log"), _MODEL)
 
 
 def scatter_sample(spark: SparkSession, data_dir: str, *, size: int = 1000) -> DataFrame:
-    """Draw a random sample of each model's pairs for a scatter chart."""
+    """Pick `size` usable pairs per model at random, or all if it has fewer, as the dots of a scatter chart.
+
+    The choice follows from a hash of `log_id`, so a rerun picks the same pairs.
+    """
     log = read_table(spark, data_dir, "prediction_log").select("log_id", *_MODEL, "label", "prediction")
     return evaluation.sample_pairs(log, _MODEL, "log_id", size)
 
 
 def error_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate the typical and the worst-case absolute error of each model in each market."""
+    """Show how far off each model is in each market: usually, in one case out of ten, and in one out of a hundred.
+
+    One row per model, market and `percent_point` 50, 90 and 99. Each `abs_error` occurred, within a thousandth of
+    that rank.
+    """
     return evaluation.error_quantiles(read_table(spark, data_dir, "prediction_log"), _MODEL_IN_MARKET, (50, 90, 99))
 
 
 def worst_predictions(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
-    """List each model's `k` largest misses in each market."""
+    """Pull out the `k` usable pairs with the largest absolute error per model and market, for someone to look into.
+
+    `place` 1 is the worst; of equal errors, the earlier log entry comes first.
+    """
     worst = evaluation.largest_errors(read_table(spark, data_dir, "prediction_log"), _MODEL_IN_MARKET, "log_id", k)
     return worst.select(*_MODEL_IN_MARKET, "place", "log_id", "listing_id", "label", "prediction", "abs_error")
 
 
 def prediction_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare predicted with actual prices in each tenth of a model's predictions, to show bias at either end."""
+    """Check whether a model over- or underprices at the low or the high end of its predictions.
+
+    One row per model and occupied `decile`, from 1, with the mean prediction and mean label of its pairs. The deciles
+    are exact, and equal predictions always share one.
+    """
     return evaluation.calibration_deciles(read_table(spark, data_dir, "prediction_log"), _MODEL)

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nightrate.columns import LISTING_KEY
 from nightrate.models.candidates import (
@@ -56,7 +55,11 @@ def compare_listing_models(
 def compare_price_models(
     spark: SparkSession, data_dir: str, *, folds: int = 2, metric: str = "r2", output_dir: str | None = None
 ) -> DataFrame:
-    """Cross-validate two linear, two generalized linear and two tree candidates, rank them and refit the best."""
+    """Find out whether a linear model, a ridge model or a tree prices listings best; each family enters twice.
+
+    One row per candidate, with its mean score over the folds of the train rows and its `place`. A candidate that
+    cannot be scored on every fold has neither.
+    """
     candidates = standard_candidates()
     result = compare_listing_models(spark, data_dir, candidates, folds=folds, metric=metric, output_dir=output_dir)
     return result.leaderboard(spark)
@@ -71,7 +74,11 @@ def compare_models_shared_params(
     metric: str = "rmse",
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Run the comparison with one set of parameter lists for all three families; each takes those that it knows."""
+    """Compare the three families like `compare_price_models`, but all with the same parameter lists.
+
+    A family takes the parameters it knows and warns of the rest. With the default, three penalties, the tree
+    therefore enters once, untuned.
+    """
     candidates = standard_candidates(params or {"penalty": [0.0, 0.5, 1.0]})
     result = compare_listing_models(spark, data_dir, candidates, folds=folds, metric=metric, output_dir=output_dir)
     return result.leaderboard(spark)
@@ -86,7 +93,11 @@ def compare_any_regressors(
     metric: str = "r2",
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Compare any MLlib regressor classes, each with parameter lists of its own, and test the winner."""
+    """Compare any MLlib regressor classes, each with parameter lists of its own, and test the refitted winner.
+
+    One row per candidate, with its mean score, its `place` and the row counts of both sides. The winner's row also
+    has its score on the test rows.
+    """
     candidates = [candidate for family, lists in families for candidate in grid(family, lists)]
     result = compare_listing_models(spark, data_dir, candidates, folds=folds, metric=metric, output_dir=output_dir)
     return result.report(score(result.model, held_out_side(model_rows(spark, data_dir))))
@@ -101,7 +112,10 @@ def cv_penalty_leaderboard(
     folds: int = 3,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Tune the elastic net over a grid of penalty and lasso share, ranked by mean rmse, in a single scan."""
+    """Rank all combinations of penalty and lasso share by cross-validated rmse, from a single scan.
+
+    One row per combination. Of equal scores the smaller penalty, and then the smaller share, gets the better `place`.
+    """
     candidates = grid(LINEAR, {"penalty": sorted(penalties), "l1_share": sorted(l1_shares)})
     result = compare_listing_models(
         spark, data_dir, candidates, folds=folds, metric="rmse", precision=".17g", output_dir=output_dir
@@ -111,7 +125,10 @@ def cv_penalty_leaderboard(
 
 
 def best_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the coefficients and the intercept of the winner of `compare_price_models`; null for a tree."""
+    """Show what the winner of `compare_price_models` has learnt from all train rows.
+
+    One row per feature and one for 'intercept'. If a tree wins, the coefficients are null and a warning is logged.
+    """
     return search(model_rows(spark, data_dir), standard_candidates()).summary(spark)
 
 
@@ -121,11 +138,14 @@ def _winner_on_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_model_test_scores(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Score all test rows with the winner of `compare_price_models`, and write them as the table `test_scores`."""
+    """Let the winner of `compare_price_models` price the test rows, and write them as the table `test_scores`.
+
+    One row per test row, with its `label`, the winner's name and its `prediction`; none if nothing won.
+    """
     scored = _winner_on_test_rows(spark, data_dir).select(*LISTING_KEY, "label", "candidate", "prediction")
     return OutputTable(spark, f"{work_folder(spark, output_dir)}/test_scores").replace(scored)
 
 
 def best_model_chart_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the winner's test scores to the grid of counts that its actual-versus-predicted chart is drawn from."""
+    """Count the winner's test scores in squares of 25 by 25, for its chart of actual against predicted prices."""
     return pair_bins(_winner_on_test_rows(spark, data_dir), ["candidate"])

@@ -36,13 +36,19 @@ def _train_moments(spark: SparkSession, data_dir: str) -> Moments | None:
 
 
 def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit price on the features by least squares, and report the coefficients and the intercept."""
+    """Estimate what each feature adds to the nightly price, by ordinary least squares.
+
+    One row per feature and one for 'intercept', in the data's own units. A constant feature gets 0.
+    """
     moments = _train_moments(spark, data_dir)
     return small_frame(spark, zip(_TERMS, solve(moments)) if moments else [], _COEFFICIENTS)
 
 
 def fit_glm_ridge(spark: SparkSession, data_dir: str, *, penalties: Sequence[float] = (0.5, 1.0)) -> DataFrame:
-    """Fit the gaussian, identity-link model at each ridge penalty, all from one scan."""
+    """Fit the gaussian model with identity link at each ridge penalty, all from one scan.
+
+    The rows are those of `fit_linear`, once per `penalty`. `nightrate.models.linear` states the objective.
+    """
     moments = _train_moments(spark, data_dir)
     rows = [(penalty, *term) for penalty in penalties if moments for term in zip(_TERMS, solve(moments, penalty))]
     return small_frame(spark, rows, f"penalty double, {_COEFFICIENTS}")
@@ -55,7 +61,10 @@ def fit_elastic_net(
     penalties: Sequence[float] = (0.5, 1.0, 5.0, 25.0),
     l1_shares: Sequence[float] = (0.5, 1.0),
 ) -> DataFrame:
-    """Fit elastic-net and lasso models along a range of penalties, to see which features survive."""
+    """Watch features drop out as the lasso term grows: fit each combination of penalty and lasso share.
+
+    The rows are those of `fit_linear`, once per combination and with the `objective` that it reaches.
+    """
     moments = _train_moments(spark, data_dir)
     rows = []
     for setting in product(penalties, l1_shares) if moments else []:
@@ -65,21 +74,31 @@ def fit_elastic_net(
 
 
 def fit_glm_gamma(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the gamma, log-link model, which suits positive and skewed prices."""
+    """Let features multiply the price instead of adding to it: fit the gamma model with log link.
+
+    The rows are those of `fit_linear`, but for the logarithm of the expected price, and with the fit's
+    `mean_deviance`.
+    """
     fit = fit_gamma(_train_rows(spark, data_dir))
     rows = [(*term, fit.mean_deviance) for term in fit.log_model.coefficients().items()] if fit else []
     return small_frame(spark, rows, f"{_COEFFICIENTS}, mean_deviance double")
 
 
 def fit_linear_huber(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the linear model under Huber's loss, so that a few extreme prices do not dominate it."""
+    """Fit a linear model that a few absurd prices cannot bend, by counting large errors linearly.
+
+    The rows are those of `fit_linear` and one for the errors' fitted 'scale', each with the `objective` reached.
+    """
     fit = fit_huber(_train_rows(spark, data_dir))
     terms = fit.model.coefficients() | {"scale": fit.scale} if fit else {}
     return small_frame(spark, [(*term, fit.objective) for term in terms.items()], f"{_COEFFICIENTS}, objective double")
 
 
 def fit_per_market(spark: SparkSession, data_dir: str, *, penalty: float = 0.5) -> DataFrame:
-    """Give every market a ridge model of its own."""
+    """Give every market a ridge model of its own, fitted to its rows alone.
+
+    The rows are those of `fit_linear`, once per `market` and with its count of train rows. Null is a market too.
+    """
     models = solve_per_group(moments_by(train_side(model_rows(spark, data_dir)), ["market"], MODEL_COLUMNS), penalty)
     terms = F.explode(F.map_from_arrays(text_array(_TERMS), "weights")).alias("term", "coefficient")
     return models.select("market", terms, "n_train")
@@ -95,7 +114,12 @@ def _price_tree(spark: SparkSession, data_dir: str, min_gain: float, max_depth:
 
 
 def fit_tree(spark: SparkSession, data_dir: str, *, min_gain: float = 0.01, max_depth: int = 5) -> DataFrame:
-    """Fit a regression tree and report its nodes. The root is 1, and node i has the children 2i and 2i + 1."""
+    """Grow a regression tree and lay it out as a table, so that its rules can be read.
+
+    The root has `node_id` 1. Node i sends rows whose `feature` is at most `threshold` to node 2i, and the others to
+    2i + 1. Each node has the count and mean price of its rows and, unless it is a leaf, the `gain`: the fall in
+    variance.
+    """
     nodes = _price_tree(spark, data_dir, min_gain, max_depth).nodes
     rows = [(i, node.feature, node.threshold, node.n_rows, node.prediction, node.gain) for i, node in nodes.items()]
     schema = "node_id int, feature string, threshold double, n_rows bigint, prediction double, gain double"
@@ -105,7 +129,10 @@ def fit_tree(spark: SparkSession, data_dir: str, *, min_gain: float = 0.01, max_
 def tree_feature_importance(
     spark: SparkSession, data_dir: str, *, min_gain: float = 0.01, max_depth: int = 5
 ) -> DataFrame:
-    """Explain the tree of `fit_tree` by each feature's share of the error that it removes."""
+    """Show which features the tree of `fit_tree` relies on.
+
+    One row per feature, with its number of splits and its share of the squared error that all splits remove.
+    """
     importances = _price_tree(spark, data_dir, min_gain, max_depth).importances()
     rows = [(feature, *figures) for feature, figures in importances.items()]
     return small_frame(spark, rows, "feature string, n_splits int, importance double")
@@ -117,7 +144,10 @@ def _all_rows_scored(spark: SparkSession, data_dir: str, model: MllibModel | Non
 
 
 def fit_forest(spark: SparkSession, data_dir: str, *, n_trees: int = 20, max_depth: int = 5) -> DataFrame:
-    """Fit a random forest, and score every model row with it."""
+    """Average many trees grown on resampled rows, and price train and test rows alike with them.
+
+    One row per model row, with its `side`, so that the fit and the held-out accuracy can be told apart.
+    """
     candidate = Candidate(FOREST, {"numTrees": n_trees, "max_depth": max_depth})
     with cached(_train_rows(spark, data_dir)) as train:
         n_rows = train.count()
@@ -128,7 +158,7 @@ def fit_forest(spark: SparkSession, data_dir: str, *, n_trees: int = 20, max_dep
 def fit_boosted_trees(
     spark: SparkSession, data_dir: str, *, n_trees: int = 20, max_depth: int = 5, step_size: float = 0.1
 ) -> DataFrame:
-    """Fit gradient-boosted trees under squared loss, and score every model row with them."""
+    """Grow trees that each correct the squared error of those before. The rows are those of `fit_forest`."""
     regressor = Candidate(BOOSTED, {"maxIter": n_trees, "max_depth": max_depth, "stepSize": step_size}).estimator()
     with cached(_train_rows(spark, data_dir)) as train:
         return _all_rows_scored(spark, data_dir, fit_regressor(train, regressor) if train.count() else None)

@@ -34,7 +34,10 @@ def _feature_arrays(rows: DataFrame, train: DataFrame, formula: str) -> DataFram
 
 
 def formula_default_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each prepared row its label and feature vector by the default formula: price against all features."""
+    """Encode the prepared rows for a regressor, by the formula that explains price with all other model columns.
+
+    One row per prepared row, with its `label` and the array `features`. The formula is logged.
+    """
     rows = prepare(read_table(spark, data_dir, "listings").select(*LISTING_KEY, *MODEL_COLUMNS))
     return _feature_arrays(rows, rows, default_formula(rows.drop(*LISTING_KEY).columns))
 
@@ -42,13 +45,20 @@ def formula_default_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def formula_interaction_features(
     spark: SparkSession, data_dir: str, *, formula: str = INTERACTION_FORMULA
 ) -> DataFrame:
-    """Give each model row its feature vector by a formula that removes terms and adds interactions."""
+    """Encode the model rows by a formula, by default one that drops two features and multiplies three in pairs.
+
+    One row per model row, with its `label` and the array `features`, in the order of the formula's terms.
+    """
     rows = model_rows(spark, data_dir, [formula])
     return _feature_arrays(rows, train_side(rows), formula)
 
 
 def formula_category_features(spark: SparkSession, data_dir: str, *, formula: str = CATEGORY_FORMULA) -> DataFrame:
-    """Give each model row its feature vector by a formula with text columns, whose levels the train rows decide."""
+    """Encode the model rows by a formula with text columns, which become one 0/1 indicator per level.
+
+    Only the train rows decide the levels and their order, the most common first. The rarest level, and any that only
+    test rows have, gives all zeros.
+    """
     rows = model_rows(spark, data_dir, [formula])
     return _feature_arrays(rows, train_side(rows), formula)
 
@@ -96,5 +106,9 @@ def compare_formulas(
 
 
 def fit_neighbourhood_formula(spark: SparkSession, data_dir: str, *, penalty: float = 1.0) -> DataFrame:
-    """Fit a ridge model of price on the features and an indicator per room type, market and neighbourhood."""
+    """Put a price on location: fit a ridge model with an indicator per room type, market and neighbourhood.
+
+    One row per coefficient, each with the `objective` reached. For an indicator, `term` names the column and
+    `level_text` the level.
+    """
     return fit_wide_ridge(train_side(model_rows(spark, data_dir)), ["room_type", "market"], "neighbourhood", penalty)

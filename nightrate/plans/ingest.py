@@ -17,19 +17,30 @@ from nightrate.sources.csv_files import Paths, file_records, scan_csv
 def read_listing_files(
     spark: SparkSession, data_dir: str, *, paths: Paths = (), output_dir: str | None = None
 ) -> DataFrame:
-    """Return every record of every well-formed file as text cells. Malformed files are listed in `quarantine`."""
+    """Return the records of all well-formed files exactly as written: `file_id`, and text `cells` in header order.
+
+    A file that is empty, ends inside quotes or has a record longer than its header gives none, and is listed in the
+    table `quarantine`.
+    """
     scan = checkpointed(scan_csv(downloaded_files(spark, data_dir, paths)))
     quarantine_files(file_report(scan).where("status = 'malformed'"), work_folder(spark, output_dir))
     return file_records(scan).select("file_id", "cells")
 
 
 def check_listing_files(spark: SparkSession, data_dir: str, *, paths: Paths = ()) -> DataFrame:
-    """Report each file's status and shape, and the needed columns it lacks, before any of it is used."""
+    """Tell which downloads can be loaded, and what is wrong with the others.
+
+    One row per file. `status` is 'ok', 'malformed', or 'missing_column' or 'ambiguous_column' if the id, price or a
+    feature is absent or repeated. A malformed file has no counts.
+    """
     return file_report(scan_csv(downloaded_files(spark, data_dir, paths), columns=())).drop("path", "problem")
 
 
 def clean_header_names(spark: SparkSession, data_dir: str, *, paths: Paths = ()) -> DataFrame:
-    """Show the safe column name of each header cell, and which names collide within a file."""
+    """Show what column name each header cell becomes, and whether another cell of that header becomes the same.
+
+    One row per well-formed file and `column_no`, from 1.
+    """
     return header_names(scan_csv(downloaded_files(spark, data_dir, paths), columns=()))
 
 

@@ -19,7 +19,10 @@ _MOST_ROWS_PER_FILE = 20_000_000
 
 
 def type_listing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type all 40 number cells of every listing: money, percentages, baths, flags, the host id and plain numbers."""
+    """Type all 40 number cells of every listing: money, percentages, baths, flags, the host id and plain numbers.
+
+    No row is dropped; a cell that cannot be read becomes null.
+    """
     return type_cells(read_table(spark, data_dir, "listings").select(*LISTING_KEY, *NUMBER_CELLS), NUMBER_CELLS)
 
 
@@ -46,23 +49,30 @@ def prepare_listings(
 def rejected_listings(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, readings: Readings = Readings()
 ) -> DataFrame:
-    """Report the first rule that each dropped row breaks. The table `rejected` also keeps the row's raw cells."""
+    """Account for the rows that `prepare_listings` drops. The table `rejected` keeps them with all their raw cells.
+
+    Each row names its first bad column, that cell's text and the `reason`, 'missing' or 'out_of_range', and counts
+    its bad values.
+    """
     table = OutputTable(spark, f"{work_folder(spark, output_dir)}/rejected")
     stored = table.replace(rejects(read_table(spark, data_dir, "listings"), readings))
     return stored.select(*LISTING_KEY, "column_name", "reason", "cell_text", "n_bad")
 
 
 def split_by_listing(spark: SparkSession, data_dir: str, *, folds: int = 2) -> DataFrame:
-    """Split the model rows 70/30 and into folds by a hash of the listing, so no listing is on two sides."""
+    """Assign each model row a `side` and a `fold` by its listing alone, so no model is tested on a listing it knows.
+
+    Listings hash to a `bucket` from 0 to 99. Those below 70 are for training, and only they have a fold.
+    """
     return with_folds(model_rows(spark, data_dir), folds).select(*LISTING_KEY, "bucket", "side", "fold")
 
 
 def split_random(spark: SparkSession, data_dir: str, *, train_share: float = 0.7, seed: int = SEED) -> DataFrame:
-    """Split the prepared rows at random, each on its own."""
+    """Toss a seeded coin for each prepared row's `side`. Unlike in `split_by_listing`, a listing may be on both."""
     rows = prepare(read_table(spark, data_dir, "listings")).select(*LISTING_KEY, LABEL)
     return random_split(rows, train_share, seed)
 
 
 def limit_train_test(spark: SparkSession, data_dir: str, *, limit: int = 300) -> DataFrame:
-    """Cut the train and the test rows down to `limit` each, for a quick trial run."""
+    """Take any `limit` model rows from each side, to try a job out before it is run on everything."""
     return limit_sides(model_rows(spark, data_dir).select("side", *LISTING_KEY, *MODEL_COLUMNS), limit)

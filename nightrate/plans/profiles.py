@@ -18,7 +18,10 @@ from nightrate.sources.tables import read_table
 
 
 def price_text_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare, for each price text, the reading that stops at a thousands comma with the full amount."""
+    """Show which prices would be misread by stopping at the thousands comma, and in how many rows.
+
+    One row per distinct price text, with that reading as `first_number`, the full `amount`, and whether they differ.
+    """
     texts = profiling.text_frequencies(read_table(spark, data_dir, "listings"), "price")
     return (
         texts.withColumns({"first_number": cells.first_number(texts.price), "amount": cells.amount(texts.price)})
@@ -28,29 +31,29 @@ def price_text_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bathrooms_text_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each bathroom wording is read, and which rows counting half-baths would save."""
+    """Help to decide whether to count half-baths: read each distinct bathroom text both ways, and count its rows."""
     texts = profiling.text_frequencies(read_table(spark, data_dir, "listings"), "bathrooms_text")
     wording = texts.bathrooms_text
     return texts.withColumns({"baths": cells.baths(wording), "baths_with_half": cells.baths_with_half(wording)})
 
 
 def unreadable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the texts that silently become null when the number cells are typed."""
+    """Reveal what typing throws away: count each text, other than '', that a number cell holds and that gives null."""
     return profiling.unreadable_texts(read_table(spark, data_dir, "listings"), NUMBER_CELLS)
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the nulls in each typed column, whether the cell was null, empty or unreadable."""
+    """Count, in one row, how often each number cell is null once typed, be it from a null, empty or unreadable text."""
     return profiling.count_nulls(type_listing_columns(spark, data_dir).select(*NUMBER_CELLS))
 
 
 def nan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the NaN values in each typed floating-point column."""
+    """Count, in one row, how often each number cell that is typed as a double comes out as NaN."""
     return profiling.count_nans(type_listing_columns(spark, data_dir))
 
 
 def empty_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the cells that are null, '' or the text 'NaN' in each raw text column."""
+    """Count, in one row, how often each raw text column is null, '' or the text 'NaN'. Blanks and 'NA' are text."""
     return profiling.count_empties(read_table(spark, data_dir, "listings").select(*TEXT_CELLS, *NUMBER_CELLS))
 
 
@@ -60,13 +63,20 @@ def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the kinds of missing value per market and snapshot, to find deliveries that lost a model column."""
+    """Locate missing values by delivery, since a source tends to break for one market and date at a time.
+
+    One row per market, snapshot and model column. Its cells are divided into null, empty, unreadable, NaN, infinite
+    and finite ones.
+    """
     listings = read_table(spark, data_dir, "listings")
     return profiling.count_cell_states(listings, ["market", "snapshot_date"], MODEL_COLUMNS)
 
 
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find which model columns go missing together, to see what dropping incomplete rows costs."""
+    """Group the listings rows by which model columns they lack, to see which columns cost the most rows.
+
+    One row per combination, '' being that of complete rows, with its rows, distinct listings and share of the table.
+    """
     listings = read_table(spark, data_dir, "listings")
     patterns = profiling.missing_together(type_cells(listings), MODEL_COLUMNS, "listing_id")
     row_share = F.col("n_rows") / listings.agg(F.count("*")).scalar()
@@ -74,13 +84,20 @@ def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise price and each feature before and after cleaning, to show how dropping rows shifts them."""
+    """Check that cleaning does not distort price or any feature.
+
+    One row per model column and `stage`: 'typed' describes all its finite values, and 'model' those in the model
+    rows.
+    """
     stages = {"typed": F.lit(True), "model": passes_rules() & all_finite(*MODEL_COLUMNS)}
     return profiling.summarise_stages(type_cells(read_table(spark, data_dir, "listings")), MODEL_COLUMNS, stages)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate price and the features with each other, to spot useful and redundant formula terms."""
+    """Show which features follow the price, and which merely repeat each other.
+
+    One row per pair of model columns, with their Pearson correlation on the model rows; null if either is constant.
+    """
     moments = total_moments(model_rows(spark, data_dir), MODEL_COLUMNS)
     pairs = combinations(enumerate(MODEL_COLUMNS), 2)
     rows = [(a, b, moments.correlation(i, j) if moments else None) for (i, a), (j, b) in pairs]
@@ -88,11 +105,14 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate quantiles of price and each feature before any filter, to judge outliers and the price range."""
+    """Show the middle and the tails of price and each feature, before any row is dropped.
+
+    One row per model column and `percent_point`. Each value occurs in the column, within a thousandth of that rank.
+    """
     typed = type_cells(read_table(spark, data_dir, "listings"))
     return profiling.column_quantiles(typed, MODEL_COLUMNS, (1, 5, 25, 50, 75, 95, 99))
 
 
 def distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct values of every raw column, to see which can serve as categories in a formula."""
+    """Tell categories from free text: estimate each raw column's distinct values, and count its non-null rows."""
     return profiling.distinct_estimates(read_table(spark, data_dir, "listings"))

@@ -25,18 +25,25 @@ def _scored_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each test row its label and the prediction of the least-squares model of the train rows."""
+    """Price the test rows with the model of `fit_linear`. Predictions are not clipped, and null without train rows."""
     return _scored_test_rows(spark, data_dir).select(*LISTING_KEY, "label", "prediction")
 
 
 def errors_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the hosts whose held-out prices lie furthest above or below what the linear model predicts."""
+    """Show which hosts ask more, or less, than their listings' features suggest.
+
+    One row per host among the rows of `score_test_rows`. A positive `mean_error` means prices above the prediction.
+    """
     scored = _scored_test_rows(spark, data_dir).withColumn("host_id", identifier(F.col("host_id")))
     return error_summary(scored, "host_id", "listing_id").withColumnRenamed("n_entities", "n_listings")
 
 
 def score_feed_by_market(spark: SparkSession, data_dir: str, *, penalty: float = 0.5) -> DataFrame:
-    """Price each feed event with its market's ridge model, or with the overall one if its market has none."""
+    """Price each feed event with its market's ridge model, or with the overall one if its market has none.
+
+    One row per event, however often it was delivered; `model_scope` says which model was used. The prediction is null
+    if a feature is not finite.
+    """
     by_market = checkpointed(moments_by(train_side(model_rows(spark, data_dir)), ["market"], MODEL_COLUMNS))
     overall = pool_all(by_market)
     fallback = double_array(solve(overall, penalty)) if overall else F.lit(None)

@@ -7,12 +7,15 @@ from nightrate.sources.tables import read_table
 
 
 def circle_hit_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each run's estimate of pi, with its standard error."""
+    """Estimate pi for each run as four times the share of its points that lie inside the unit circle.
+
+    One row per run, with the standard error. Points outside the unit square are skipped and counted.
+    """
     return estimate_pi(read_table(spark, data_dir, "sample_points"), ["run_id"])
 
 
 def pi_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each run's estimate batch by batch, to see how many points a wanted precision takes."""
+    """Show how quickly each run settles: give its estimate and standard error as they stood after every batch."""
     return running_estimates(read_table(spark, data_dir, "sample_points"), ["run_id"], "batch_no")
 
 

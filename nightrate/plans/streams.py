@@ -21,7 +21,11 @@ from nightrate.streaming.scoring import FeedScorer
 
 
 def stream_listing_files(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Land the downloads in a watched folder, and load each into the prepared table exactly once."""
+    """Land the downloads in a watched folder, and load each into the table `prepared` exactly once.
+
+    One row per file, with its status and the number and total price of the rows it added. Unusable files are listed
+    in `quarantine`.
+    """
     folder = work_folder(spark, output_dir)
     landing = f"{folder}/landing"
     land_files(read_table(spark, data_dir, "listing_files"), landing)
@@ -29,14 +33,21 @@ def stream_listing_files(spark: SparkSession, data_dir: str, *, output_dir: str
 
 
 def stream_model_table_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Keep each listing's current price and features: start from its latest snapshot, then merge in the feed."""
+    """Keep each listing's current price and features: start from its latest snapshot, then merge in the feed.
+
+    One row per listing whose latest observation passes cleaning. Events without a listing or a time go to
+    `quarantine`.
+    """
     job = CurrentListings(spark, work_folder(spark, output_dir))
     job.seed(read_table(spark, data_dir, "listings"))
     return job.catch_up(stream_table(spark, data_dir, "listing_feed"))
 
 
 def stream_score_feed(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Price feed events with the model saved in `<output_dir>/model`, fitting a linear one first if there is none."""
+    """Price feed events with the model saved in `<output_dir>/model`, fitting a linear one first if there is none.
+
+    One row per event, with its own price as `label`. The prediction is null if a feature is not finite.
+    """
     folder = work_folder(spark, output_dir)
     model_folder = f"{folder}/model"
     if not has_model(spark, model_folder):
@@ -45,13 +56,19 @@ def stream_score_feed(spark: SparkSession, data_dir: str, *, output_dir: str | N
 
 
 def stream_missing_counts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Watch the feed's missing values per day and column, to notice when the source changes its format."""
+    """Give early warning of a change in the feed's format, by counting the cells that cannot be used.
+
+    One row per UTC day of scraping and model column. Each event counts once, and a late one revises its day.
+    """
     job = MissingValueMonitor(spark, work_folder(spark, output_dir))
     return job.catch_up(stream_table(spark, data_dir, "listing_feed"))
 
 
 def stream_daily_metrics(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Track each model's daily accuracy as predictions are logged."""
+    """Give early warning of a model going stale, by keeping its rmse, mae and r2 for each UTC day.
+
+    One row per model and day. A late log entry revises its day.
+    """
     job = AccuracyMonitor(spark, work_folder(spark, output_dir))
     return job.catch_up(stream_table(spark, data_dir, "prediction_log"))
 
@@ -59,6 +76,9 @@ def stream_daily_metrics(spark: SparkSession, data_dir: str, *, output_dir: str
 def stream_linear_refit(
     spark: SparkSession, data_dir: str, *, penalty: float = 0.5, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep a ridge model of price fitted to every usable event that the feed has delivered."""
+    """Keep a ridge model of price fitted to every usable event that the feed has delivered, each counted once.
+
+    One row per feature and one for 'intercept', with the number of events behind them.
+    """
     job = RunningFit(spark, work_folder(spark, output_dir), penalty)
     return job.catch_up(stream_table(spark, data_dir, "listing_feed"))

@@ -14,7 +14,11 @@ log = logging.getLogger(__name__)
 
 
 def expand_tuning_grids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expand the stored parameter lists into numbered candidates, warning of every entry that names the unknown."""
+    """Spell out which candidates each stored grid stands for, so that it can be checked before it is run.
+
+    One row per grid, family and combination of values, marked as valid or not. Entries that name an unknown family or
+    parameter are skipped with a warning.
+    """
     entries = read_table(spark, data_dir, "tuning_grids")
     for entry in ignored_entries(entries).toLocalIterator():
         log.warning("Entry %d of grid %r (family %r, parameter %r) names an unknown %s.", *entry)
@@ -22,6 +26,10 @@ def expand_tuning_grids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cv_stored_grids(spark: SparkSession, data_dir: str, *, folds: int = 2, output_dir: str | None = None) -> DataFrame:
-    """Run every stored search and rank each grid's candidates. Given the same `output_dir` again, it resumes."""
+    """Cross-validate the candidates of `expand_tuning_grids`, and rank them by mean r2 within each grid.
+
+    Invalid candidates are logged and get no score. Scores go to the table `scores` as they are finished, so a run on
+    the same `output_dir` resumes.
+    """
     candidates = checkpointed(expand_tuning_grids(spark, data_dir))
     return run_stored_search(model_rows(spark, data_dir), candidates, f"{work_folder(spark, output_dir)}/scores", folds)

@@ -24,7 +24,10 @@ from nightrate.session import cached, small_frame
 def cv_fold_metrics(
     spark: SparkSession, data_dir: str, *, penalties: Sequence[float] = (0.0, 0.5, 1.0), folds: int = 5
 ) -> DataFrame:
-    """Show all five metrics for each ridge penalty on each fold, to judge how stable a comparison is."""
+    """Show whether ridge penalties differ by more than the folds do.
+
+    One row per penalty and fold, with the rows fitted and scored and all five metrics; null if either side is empty.
+    """
     with cached(folded_train_rows(model_rows(spark, data_dir), folds)) as train:
         validation = CrossValidation(train, folds)
         results = validation.fold_metrics(grid(GLM, {"penalty": penalties}), METRICS)
@@ -40,7 +43,11 @@ def cv_fold_metrics(
 def cv_best_by_metric(
     spark: SparkSession, data_dir: str, *, penalties: Sequence[float] = (0.0, 0.5, 1.0, 10.0, 100.0), folds: int = 2
 ) -> DataFrame:
-    """Choose, refit and test the best ridge penalty under each metric, the smaller one on ties."""
+    """Show whether the choice of metric changes which ridge penalty wins.
+
+    One row per metric: the best penalty, the smaller on ties, its mean over the folds, and its value on the test rows
+    after a refit.
+    """
     rows, candidates = model_rows(spark, data_dir), grid(GLM, {"penalty": sorted(penalties)})
     with cached(folded_train_rows(rows, folds)) as train:
         validation = CrossValidation(train, folds)
@@ -59,7 +66,10 @@ def cv_best_by_metric(
 
 
 def cv_out_of_fold_predictions(spark: SparkSession, data_dir: str, *, folds: int = 5) -> DataFrame:
-    """Predict every train row with a least-squares model that never saw its listing."""
+    """Price each train row by least squares on the other folds, so that its error is not flattered by the fit.
+
+    One row per train row, with its `fold`. The prediction is null if all other folds are empty.
+    """
     train = with_folds(train_side(model_rows(spark, data_dir)), folds)
     validation = CrossValidation(train, folds)
     weights = {fold: [solve(rest)] for fold in range(folds) if (rest := validation.outside(fold))}
@@ -70,13 +80,19 @@ def cv_out_of_fold_predictions(spark: SparkSession, data_dir: str, *, folds: int
 def cv_per_market(
     spark: SparkSession, data_dir: str, *, penalties: Sequence[float] = (0.5, 1.0, 10.0, 100.0), folds: int = 2
 ) -> DataFrame:
-    """Search the ridge penalty separately for every market, since small markets need stronger ones."""
+    """Choose a ridge penalty for each market from its own rows; the fewer it has, the more shrinkage tends to help.
+
+    One row per market and penalty, ranked by mean rmse within the market. A market with an empty fold has no scores.
+    """
     train = with_folds(train_side(model_rows(spark, data_dir)), folds)
     return rank_penalties_per_group(train, "market", folds, penalties)
 
 
 def cv_drop_one_feature(spark: SparkSession, data_dir: str, *, folds: int = 2) -> DataFrame:
-    """Compare the full formula with each formula that omits one feature, to see which features are needed."""
+    """Show what each feature is worth, by cross-validating least squares without it.
+
+    One row per `dropped_feature`, and one for 'none' to compare with.
+    """
     validation = CrossValidation(folded_train_rows(model_rows(spark, data_dir), folds), folds)
     rows = []
     for dropped in ("none", *FEATURES):
@@ -86,14 +102,20 @@ def cv_drop_one_feature(spark: SparkSession, data_dir: str, *, folds: int = 2) -
 
 
 def forward_formula_search(spark: SparkSession, data_dir: str, *, folds: int = 2, min_rise: float = 1e-4) -> DataFrame:
-    """Grow a formula by its most helpful feature for as long as mean r2 rises by more than `min_rise`."""
+    """Find a short formula: keep adding the most helpful feature while mean r2 rises by more than `min_rise`.
+
+    One row per step, with the feature added and the score reached. Step 0 is the intercept alone.
+    """
     validation = CrossValidation(folded_train_rows(model_rows(spark, data_dir), folds), folds)
     steps = [(step_no, *step) for step_no, step in enumerate(validation.forward_selection(min_rise))]
     return small_frame(spark, steps, "step_no int, feature string, mean_r2 double")
 
 
 def learning_curve(spark: SparkSession, data_dir: str, *, penalty: float = 0.5, step: int = 7) -> DataFrame:
-    """Measure train and test error as ever more of the train buckets are used, to see what a limited run loses."""
+    """Show whether more data still helps, by fitting a ridge model to ever more of the train buckets.
+
+    One row per `bucket_limit`, with the rows fitted, the error on them, and the error on all test rows.
+    """
     rows = model_rows(spark, data_dir).withColumn("bucket", F.least("bucket", F.lit(TRAIN_BUCKETS)))
     by_bucket = collect_moments(rows, "bucket", MODEL_COLUMNS)
     test = by_bucket.get(TRAIN_BUCKETS)
@@ -111,7 +133,10 @@ def learning_curve(spark: SparkSession, data_dir: str, *, penalty: float = 0.5,
 
 
 def backtest_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each snapshot with a least-squares model fitted to all earlier ones."""
+    """Replay history: price each snapshot by least squares on all earlier ones, train and test rows alike.
+
+    One row per snapshot. The first has nothing to learn from, and so no metrics.
+    """
     with cached(model_rows(spark, data_dir).select("snapshot_date", *MODEL_COLUMNS)) as rows:
         by_date = collect_moments(rows, "snapshot_date", MODEL_COLUMNS)
         past, weights, n_fit = None, {}, {}

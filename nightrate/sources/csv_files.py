@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from nightrate.functions.names import clean_name, name_key, unique_names
 from nightrate.session import task_slots
-from nightrate.sources.storage import arrow_location
+from nightrate.sources.storage import ANY_FILE_AGE, arrow_location
 
 # A file, a folder or a pattern, or a list of them.
 Paths = str | Sequence[str]
@@ -73,7 +73,7 @@ def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """Return a stream with `file_id` and `path` of every file that arrives in a folder."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return _identified(reader.option("maxFilesPerTrigger", files_per_batch).load(folder))
+    return _identified(reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).load(folder))
 
 
 def scan_csv(

@@ -5,6 +5,9 @@ import re
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# A file stream would silently skip a file dated a week before the newest, as a copied or downloaded one may be.
+ANY_FILE_AGE = "36500d"
+
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from nightrate.columns import MODEL_COLUMNS, NUMBER_CELLS, TEXT_CELLS
-from nightrate.sources.storage import is_folder
+from nightrate.sources.storage import ANY_FILE_AGE, is_folder
 
 
 def _text_fields(names: Iterable[str]) -> str:
@@ -14,9 +14,7 @@ def _text_fields(names: Iterable[str]) -> str:
 
 SCHEMAS = {
     "listings": f"listing_id bigint, snapshot_date date, {_text_fields(TEXT_CELLS + NUMBER_CELLS)}",
-    "listing_files": (
-        "file_id bigint, market string, snapshot_date date, fetched_at timestamp, csv_text string"
-    ),
+    "listing_files": "file_id bigint, market string, snapshot_date date, fetched_at timestamp, csv_text string",
     "listing_feed": (
         "event_id bigint, listing_id bigint, scraped_at timestamp, sent_at timestamp, "
         f"market string, room_type string, {_text_fields(MODEL_COLUMNS)}"
@@ -27,8 +25,7 @@ SCHEMAS = {
     ),
     "sample_points": "point_id bigint, run_id bigint, batch_no int, x double, y double",
     "tuning_grids": (
-        "entry_id bigint, grid_name string, model_family string, param_name string, "
-        "param_values array<double>"
+        "entry_id bigint, grid_name string, model_family string, param_name string, param_values array<double>"
     ),
 }
 
@@ -44,4 +41,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch:
     if not is_folder(spark, path):
         # A file stream watches folders and patterns only, so a lone file is named by a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=ANY_FILE_AGE)
+    return reader.parquet(path)

@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC, so that a job which depended on the session's time zone would fail.
@@ -38,6 +39,12 @@ def sample(request):
     return Tables(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--scale"))
 
 
+@pytest.fixture(scope="session")
+def large_sample():
+    """Tables with enough test rows to tell models apart by their held-out accuracy."""
+    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def made_up(tmp_path_factory):
     return Tables.create(tmp_path_factory.mktemp("made_up"), **made_up_rows())

@@ -84,12 +84,12 @@ def _listing_files(rng: random.Random) -> list[dict]:
     plain, wide = csv_text(records()), ("title", *reversed(HEADER), "room_type")
     texts = [
         *(plain, plain, plain.rstrip("\n"), plain + "\n\n7,$9\n", csv_text(records(700))),
-        "﻿" + csv_text(records(), wide, lineterminator="\r\n", quoting=csv.QUOTE_ALL),
+        "\N{BYTE ORDER MARK}" + csv_text(records(), wide, lineterminator="\r\n", quoting=csv.QUOTE_ALL),
         csv_text(records(), wide, [f"{name.title().replace('_', '-')}*" for name in wide]),
         csv_text(records(), (*HEADER, "Fees & taxes", "fees/and taxes", "É", "é", "?")),
         csv_text([record | {"listing_id": rng.choice(["", " 7", "ü"])} for record in records(9)]),
         *(csv_text(records(), FEATURES[1:]), csv_text(records(), (*HEADER, "PRICE")), csv_text([]), '""\n""\n'),
-        *(None, "", "﻿", "\r\n\n", plain + '1,"cut off\nin the', plain + "," * len(HEADER)),
+        *(None, "", "\N{BYTE ORDER MARK}", "\r\n\n", plain + '1,"cut off\nin the', plain + "," * len(HEADER)),
     ]
     download = {"snapshot_date": SNAPSHOTS[0], "fetched_at": MIDNIGHT}
     numbered = enumerate(texts, start=-1)

@@ -28,7 +28,7 @@ def cells(scan):
 
 @pytest.mark.parametrize("name", ["plain.csv", "with space & 100%.csv.gz"])
 def test_cells_stay_as_written(spark, tmp_path, name):
-    assert cells(scan_csv(list_files(spark, write(tmp_path / name, "﻿" + QUOTED)))) == RECORDS
+    assert cells(scan_csv(list_files(spark, write(tmp_path / name, "\N{BYTE ORDER MARK}" + QUOTED)))) == RECORDS
 
 
 def test_files_with_a_common_header_read_as_one_table(spark, tmp_path):
@@ -73,7 +73,7 @@ def test_damaged_files_are_reported_and_give_no_records(spark, tmp_path):
 
 
 def test_landing_keeps_every_byte_and_may_be_repeated(spark, tmp_path):
-    texts = {1: "﻿a,é\r\n", -2: "", 3: None}
+    texts = {1: "\N{BYTE ORDER MARK}a,é\r\n", -2: "", 3: None}
     downloads = small_frame(spark, texts.items(), "file_id bigint, csv_text string")
     for _ in range(2):
         landed = land_files(downloads, str(tmp_path))

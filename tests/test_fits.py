@@ -149,12 +149,12 @@ def test_importances_follow_from_the_reported_tree(spark, made_up):
 
 
 @pytest.mark.parametrize("job", [fits.fit_forest, fits.fit_boosted_trees])
-def test_ensembles_score_every_row_about_as_well_as_the_best_tree(spark, sample, job):
-    scored = job(spark, sample.folder).toPandas()
-    assert_same_rows(scored.drop(columns="prediction"), sample.model_rows[[*LISTING_KEY, "side", "price"]])
-    tree = brute_force.tree(sample.train, 0.01)
+def test_ensembles_score_every_row_about_as_well_as_the_best_tree(spark, large_sample, job):
+    scored, listings = job(spark, large_sample.folder).toPandas(), large_sample.model_rows
+    assert_same_rows(scored.drop(columns="prediction"), listings[[*LISTING_KEY, "side", "price"]])
+    tree = brute_force.tree(large_sample.train, 0.01)
     for side, rows in scored.groupby("side"):
-        single = brute_force.scores(tree, sample.model_rows[sample.model_rows.side == side])["r2"]
+        single = brute_force.scores(tree, listings[listings.side == side])["r2"]
         assert brute_force.metrics(rows.label, rows.prediction)["r2"] >= single - 0.02
 
 

@@ -45,7 +45,9 @@ def test_terms_of_a_formula(spark, formula, terms):
     assert list(fit_formula(small_frame(spark, ROWS, SCHEMA), formula, dot=["x", "z"]).terms) == terms
 
 
-@pytest.mark.parametrize(("formula", "complaint"), [("y ~ w", "do not have"), ("kind ~ x", "is text")])
+@pytest.mark.parametrize(
+    ("formula", "complaint"), [("y ~ w", "do not have"), ("kind ~ x", "is text"), ("y ~ x +", "not a valid formula")]
+)
 def test_unusable_formulas_are_refused(spark, formula, complaint):
     with pytest.raises(ValueError, match=complaint):
         fit_formula(small_frame(spark, ROWS, SCHEMA), formula)

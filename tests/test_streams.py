@@ -1,13 +1,17 @@
 """Streaming jobs end up with the same table, however their rows arrive and wherever they are stopped."""
 
+import os
+
 import pytest
 
 from nightrate.plans import streams
 from nightrate.plans.preparation_sql import ALL_FINITE, PASSES_RULES, typed
+from nightrate.sources.csv_files import watch_files
 from nightrate.sources.outputs import OutputTable
+from nightrate.streaming.file_loader import FileLoader
 from tests.support.brute_force import linear
 from tests.support.compare import assert_same_rows
-from tests.support.made_up import MIDNIGHT, SNAPSHOTS, listing, made_up_rows
+from tests.support.made_up import MIDNIGHT, SNAPSHOTS, csv_text, listing, made_up_rows
 from tests.support.tables import Tables
 
 SOURCES = {
@@ -67,3 +71,22 @@ def test_the_saved_model_outlasts_new_listings(spark, tmp_path):
         scores = streams.stream_score_feed(spark, tables.folder, output_dir=f"{tmp_path}/out")
         tables.add("listings", [listing(100 * event_id + i) for i in range(20)])
     assert_same_rows(scores.select("event_id", "prediction"), [(1, 80.0), (2, 80.0)])
+
+
+def test_a_running_loader_takes_up_a_file_with_an_old_date(spark, tmp_path):
+    watched = tmp_path / "watched"
+    watched.mkdir()
+    loader = FileLoader(spark, f"{tmp_path}/out")
+    query = loader.start(watch_files(spark, str(watched)), "100 milliseconds")
+    try:
+        for file_id, modified in ((1, 1_700_000_000), (2, 1_600_000_000)):
+            download = tmp_path / f"{file_id}.csv"
+            download.write_text(csv_text([listing(file_id, price="$70.00")] * file_id))
+            os.utime(download, (modified, modified))
+            download.rename(watched / download.name)
+            # The first wait may end on a look into the folder that began before the file arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(loader.result().drop("file_id"), [("ok", 1, 70.0), ("ok", 2, 140.0)])
