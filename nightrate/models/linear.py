@@ -84,12 +84,10 @@ def solve(
     slopes = np.zeros(len(std))
     active = np.array([j for j in (range(len(std)) if use is None else use) if std[j] > 0], dtype=int)
     if label_std > 0 and len(active):
-        scale = std[active]
-        gram = moments.scatter[np.ix_(active + 1, active + 1)] / moments.n / np.outer(scale, scale)
-        gram += np.eye(len(active)) * (penalty * (1 - l1_share) / label_std)
-        target = moments.scatter[0, active + 1] / moments.n / scale
-        shrink = penalty * l1_share
-        slopes[active] = (_lasso(gram, target, shrink) if shrink else solve_symmetric(gram, target)) / scale
+        ridge, shrink = penalty * (1 - l1_share) / label_std, penalty * l1_share
+        gram = moments.correlations[np.ix_(active + 1, active + 1)] + ridge * np.eye(len(active))
+        target = moments.correlations[0, active + 1] * label_std
+        slopes[active] = (_lasso(gram, target, shrink) if shrink else solve_symmetric(gram, target)) / std[active]
     return [*slopes.tolist(), float(moments.mean[0] - slopes @ moments.mean[1:])]
 
 
@@ -125,15 +123,15 @@ def _lasso(gram: np.ndarray, target: np.ndarray, shrink: float) -> np.ndarray:
 def squared_error_metrics(weights: Sequence[float], moments: Moments) -> dict[str, float | None]:
     """Return a linear model's rmse, mse, r2 and explained_var on summarised rows, without reading them again."""
     slopes = np.asarray(weights[:-1])
-    error = np.concatenate([[1.0], -slopes])
-    bias = float(error @ moments.mean - weights[-1])
-    mse = max(float(error @ moments.scatter @ error), 0.0) / moments.n + bias**2
-    label_var = float(moments.scatter[0, 0]) / moments.n
+    bias = moments.mean[0] - slopes @ moments.mean[1:] - weights[-1]
+    rmse = math.hypot(moments.std_of_sum(np.append(1.0, -slopes)), bias)
+    explained = math.hypot(moments.std_of_sum(np.append(0.0, slopes)), bias)
+    label_std = float(moments.std[0])
     return {
-        "rmse": math.sqrt(mse),
-        "mse": mse,
-        "r2": 1 - mse / label_var if label_var else None,
-        "explained_var": float(slopes @ moments.scatter[1:, 1:] @ slopes) / moments.n + bias**2,
+        "rmse": rmse,
+        "mse": rmse * rmse,
+        "r2": 1 - rmse * rmse / label_std / label_std if label_std else None,
+        "explained_var": explained * explained,
     }
 
 

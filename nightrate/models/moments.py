@@ -1,4 +1,4 @@
-"""Count, means and co-moments of numeric columns: all that a least-squares fit needs to know about its rows.
+"""First and second moments of numeric columns: all that a least-squares fit needs to know about its rows.
 
 Moments of separate sets of rows can be pooled. So one scan that summarises each fold, market or snapshot serves
 every fit on any union of them, with any penalty and any subset of the features.
@@ -6,7 +6,7 @@ every fit on any union of them, with any penalty and any subset of the features.
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from math import isqrt
 
 import numpy as np
@@ -26,57 +26,74 @@ MOST_COLLECTED_GROUPS = 40_000
 
 @dataclass(frozen=True, eq=False)
 class Moments:
-    """A summary of `n` rows. `scatter` holds the sums of products of deviations from `mean`.
+    """A summary of `n` rows: the columns' means, population standard deviations and matrix of correlations.
 
-    Deviations are taken from a value that occurs in the data. That avoids the cancellation of raw sums of squares,
-    and gives a constant column a scatter of exactly zero.
+    No value is ever squared in its own units, so neither a large offset nor a stray '1e300' spoils the summary.
+    A constant column has a deviation, and correlations, of exactly zero.
     """
 
     n: int
     mean: np.ndarray
-    scatter: np.ndarray
+    std: np.ndarray
+    correlations: np.ndarray
 
     @classmethod
     def of(cls, values: np.ndarray) -> "Moments":
         """Summarise a matrix of one or more rows."""
-        shifted = values - values[0]
-        centre = shifted.mean(axis=0)
-        shifted -= centre
-        return cls(len(values), values[0] + centre, shifted.T @ shifted)
+        scaled = values - values[0]
+        unit = _divisor(np.abs(scaled).max(axis=0))
+        scaled /= unit
+        centre = scaled.mean(axis=0)
+        scaled -= centre
+        covariances = scaled.T @ scaled / len(values)
+        std = np.sqrt(np.diag(covariances))
+        return cls(len(values), values[0] + centre * unit, std * unit, covariances / _divisor(np.outer(std, std)))
 
     @classmethod
     def unpack(cls, packed: Sequence[float]) -> "Moments":
         """Undo `pack`."""
         flat = np.asarray(packed, dtype=float)
-        width = isqrt(len(flat))
-        return cls(int(flat[0]), flat[1 : 1 + width], flat[1 + width :].reshape(width, width))
+        rows = flat[1:].reshape(-1, isqrt(len(flat)) - 1)
+        return cls(int(flat[0]), rows[0], rows[1], rows[2:])
 
     def pack(self) -> np.ndarray:
         """Flatten into the `moments` array column."""
-        return np.concatenate([[self.n], self.mean, self.scatter.ravel()])
+        return np.concatenate([[self.n], self.mean, self.std, self.correlations.ravel()])
+
+    def joined(self, other: "Moments") -> "Moments":
+        """Summarise these rows and the other's together. Variance lies within either set, and between the two."""
+        n, gap = self.n + other.n, other.mean - self.mean
+        shares = np.array([self.n / n, other.n / n, self.n * other.n / n**2])
+        spreads = np.sqrt(shares)[:, None] * [self.std, other.std, gap]
+        std = np.hypot.reduce(spreads)
+        own, others, between = (np.outer(part, part) for part in spreads / _divisor(std))
+        correlations = own * self.correlations + others * other.correlations + between
+        return Moments(n, self.mean + gap * shares[1], std, correlations)
 
     @property
-    def std(self) -> np.ndarray:
-        """The columns' population standard deviations."""
-        return np.sqrt(np.diag(self.scatter) / self.n)
+    def units(self) -> np.ndarray:
+        """What to divide each column's deviations by to standardise them: `std`, or 1 for a constant column."""
+        return _divisor(self.std)
+
+    def std_of_sum(self, factors: np.ndarray) -> float:
+        """Return the standard deviation of the sum of the columns, each times its factor."""
+        spreads = factors * self.std
+        unit = np.abs(spreads).max() or 1.0
+        return float(unit * np.sqrt(max((spreads / unit) @ self.correlations @ (spreads / unit), 0.0)))
 
     def correlation(self, i: int, j: int) -> float | None:
         """Return the Pearson correlation of two columns, or None if either is constant."""
-        scale = self.std[i] * self.std[j] * self.n
-        return float(np.clip(self.scatter[i, j] / scale, -1, 1)) if scale else None
+        return float(np.clip(self.correlations[i, j], -1, 1)) if self.std[i] and self.std[j] else None
+
+
+def _divisor(sizes: np.ndarray) -> np.ndarray:
+    return np.where(sizes > 0, sizes, 1.0)
 
 
 def pooled(parts: Iterable[Moments | None]) -> Moments | None:
     """Summarise the union of separate sets of rows. None stands for no rows."""
-    total = None
-    for part in filter(None, parts):
-        if total is None:
-            total = part
-            continue
-        n, gap = total.n + part.n, part.mean - total.mean
-        between = np.outer(gap, gap) * (total.n * part.n / n)
-        total = Moments(n, total.mean + gap * (part.n / n), total.scatter + part.scatter + between)
-    return total
+    present = list(filter(None, parts))
+    return reduce(Moments.joined, present) if present else None
 
 
 def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:

@@ -140,18 +140,13 @@ def _newton_step(curvature: np.ndarray, gradient: np.ndarray) -> np.ndarray:
     return solve_symmetric(curvature / np.outer(scale, scale), -gradient / scale) / scale
 
 
-def _inverse_std(moments: Moments) -> np.ndarray:
-    std = moments.std[1:]
-    return np.divide(1.0, std, out=np.zeros_like(std), where=std > 0)
-
-
 def _in_own_units(point: np.ndarray, moments: Moments) -> list[float]:
-    slopes = point[:-1] * _inverse_std(moments)
+    slopes = np.where(moments.std[1:] > 0, point[:-1] / moments.units[1:], 0.0)
     return [*slopes.tolist(), float(point[-1] - slopes @ moments.mean[1:])]
 
 
 def _trial_sums(loss: _Loss, moments: Moments, points: list[np.ndarray], values: np.ndarray) -> np.ndarray:
-    standardised = (values[:, 1:] - moments.mean[1:]) * _inverse_std(moments)
+    standardised = (values[:, 1:] - moments.mean[1:]) / moments.units[1:]
     design = np.column_stack([standardised, np.ones(len(values))])
     with np.errstate(over="ignore", invalid="ignore"):
         return np.concatenate([np.ravel(part) for point in points for part in loss(design, values[:, 0], point)])

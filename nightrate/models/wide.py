@@ -52,17 +52,18 @@ def fit_wide_ridge(
         moments = total_moments(values, numbers)
         if not moments:
             return small_frame(spark, [], f"{COEFFICIENTS}, objective double")
-        deviations = [F.sum(F.col(name) - mean).alias(name) for name, mean in zip(numbers, moments.mean.tolist())]
+        scales = zip(numbers, moments.mean.tolist(), moments.units.tolist())
+        deviations = [F.sum((F.col(name) - mean) / unit).alias(name) for name, mean, unit in scales]
         cells = checkpointed(values.groupBy(*texts).agg(F.count("*").alias("n"), *deviations))
         levels = sorted(level_counts(cells, narrow, F.col("n")).take(dense_levels + 1))
         if len(levels) > dense_levels:
             return _fit_iteratively(values, moments, texts, penalty, features, label)
-    return _Elimination(moments, levels, narrow, wide, numbers, penalty / (moments.std[0] or 1.0)).fit(cells)
+    return _Elimination(moments, levels, narrow, wide, numbers, penalty / moments.units[0]).fit(cells)
 
 
 @dataclass(frozen=True)
 class _Elimination:
-    """The exact fit. Its dense columns are the centred label and features, the narrow indicators and a one."""
+    """The exact fit. Its dense columns are the standardised label and features, the narrow indicators and a one."""
 
     moments: Moments
     levels: Sequence[tuple[str, str, int]]
@@ -79,9 +80,10 @@ class _Elimination:
         residual, objective = self._solve(sum_entries(sliced.applyInArrow(lambda part: self._products(part), ENTRIES)))
 
         k = len(self.numbers)
-        intercept = float(residual[:k] @ self.moments.mean - residual[-1])
+        own_units = np.append(residual[:k] / self.moments.units, residual[k:])
+        intercept = float(own_units[:k] @ self.moments.mean - own_units[-1])
         terms = [*((name, "") for name in self.numbers[1:]), *(level[:2] for level in self.levels)]
-        dense = [(*term, 0.0 - weight) for term, weight in zip(terms, residual[1:].tolist())]
+        dense = [(*term, 0.0 - weight) for term, weight in zip(terms, own_units[1:].tolist())]
         return (
             small_frame(cells.sparkSession, [(INTERCEPT, "", intercept), *dense], COEFFICIENTS)
             .unionByName(self._wide_coefficients(cells, residual.tolist()))
@@ -123,12 +125,12 @@ class _Elimination:
         return pa.table(as_entries(products.ravel()))
 
     def _solve(self, entries: np.ndarray) -> tuple[np.ndarray, float]:
-        """Return the dense columns' weights in the residual, 1 for the label, and the objective's value."""
+        """Return the dense columns' weights in the residual, measured in the label's units, and the objective."""
         k, n = len(self.numbers), self.moments.n
         products = entries.reshape(k + len(self.levels) + 1, -1) / n
-        products[:k, :k] += self.moments.scatter / n
+        products[:k, :k] += self.moments.correlations
         shares = np.array([n_rows / n for _, _, n_rows in self.levels])
-        variances = np.concatenate([[0], self.moments.std[1:] ** 2, shares * (1 - shares), [0]])
+        variances = np.concatenate([[0], self.moments.std[1:] > 0, shares * (1 - shares), [0]])
         products += np.diag(self.ridge * variances)
 
         free = np.append(np.flatnonzero(variances), len(variances) - 1)
@@ -137,6 +139,7 @@ class _Elimination:
         residual[0] = 1
         system = products[np.ix_(free, free)] / np.outer(scale, scale)
         residual[free] = np.linalg.solve(system, -products[0, free] / scale) / scale
+        residual *= self.moments.units[0]
         return residual, float(residual @ products @ residual) / 2
 
     def _wide_coefficients(self, cells: DataFrame, residual: list[float]) -> DataFrame:

@@ -15,11 +15,18 @@ def test_pooling_parts_gives_the_moments_of_the_whole(cuts):
     total = pooled(map(Moments.of, np.split(VALUES, sorted(cuts))))
     assert total.n == len(VALUES)
     assert total.mean == pytest.approx(VALUES.mean(axis=0))
-    assert total.scatter / total.n == pytest.approx(np.cov(VALUES.T, bias=True), abs=1e-6)
+    assert total.correlations * np.outer(total.std, total.std) == pytest.approx(np.cov(VALUES.T, bias=True), abs=1e-6)
     assert total.std[2] == 0
     assert total.correlation(0, 2) is None
 
 
+@pytest.mark.parametrize("factor", [1e-290, 1e290])
+def test_values_whose_squares_do_not_fit_a_double(factor):
+    plain, extreme = (pooled(map(Moments.of, np.split(values, [1, 20]))) for values in (VALUES, VALUES * factor))
+    assert extreme.std / factor == pytest.approx(plain.std)
+    assert extreme.correlations == pytest.approx(plain.correlations, abs=1e-6)
+
+
 def test_groups_are_summarised_across_partitions(spark):
     rows = spark.range(0, 90_000, 1, 5).selectExpr("nullif(id % 3, 0) AS key", "double(id) AS x")
     groups = collect_moments(rows, "key", ["x"])

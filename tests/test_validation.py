@@ -90,6 +90,16 @@ def test_backtest(spark, tables):
     assert_same_rows(validation.backtest_by_snapshot(spark, tables.folder), expected)
 
 
+def test_an_astronomical_cell_spoils_no_other_market(spark, tmp_path):
+    rows = [listing(i, market="sound") for i in range(100)]
+    tables = Tables.create(tmp_path, listings=rows)
+    before = validation.cv_per_market(spark, tables.folder).collect()
+    tables.add("listings", [listing(i, market="wild", beds="1e300" if i % 20 == 0 else "1") for i in range(100, 160)])
+    after = validation.cv_per_market(spark, tables.folder).collect()
+    assert_same_rows([row for row in after if row.market == "sound"], before)
+    assert sorted(row.place for row in after if row.market == "wild") == [1, 2, 3, 4]
+
+
 def test_a_lone_fold_cannot_be_scored(spark, tmp_path):
     folder = Tables.create(tmp_path, listings=[listing(1, price="$70.00")] * 2).folder
     predictions = validation.cv_out_of_fold_predictions(spark, folder)
