@@ -73,3 +73,6 @@ NUMBER_CELLS = (
     "calculated_host_listings_count_shared_rooms",
     "reviews_per_month",
 )
+
+# The number cells that are typed as doubles: all but the host's id and the two flags.
+DOUBLE_CELLS = tuple(name for name in NUMBER_CELLS if name not in ("host_id", "has_availability", "instant_bookable"))

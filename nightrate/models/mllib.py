@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml import Estimator, Transformer
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.columns import FEATURES, LABEL
 from nightrate.functions.missing import all_finite
+from nightrate.functions.names import quoted
 from nightrate.models.linear import INTERCEPT
 from nightrate.session import task_slots
 
@@ -19,15 +20,10 @@ _OUTPUT = "model_output"
 
 @dataclass(frozen=True)
 class MllibModel:
-    """A fitted pipeline that assembles the feature columns and applies a regressor."""
+    """A fitted MLlib regressor, and the columns that make up its feature vector."""
 
     features: Sequence[str]
-    pipeline: PipelineModel
-
-    @property
-    def regressor(self):
-        """The fitted MLlib model at the end of the pipeline."""
-        return self.pipeline.stages[-1]
+    regressor: Transformer
 
     def coefficients(self) -> dict[str, float] | None:
         """Return the coefficient of each feature and of 'intercept', if this kind of model has any."""
@@ -35,11 +31,11 @@ class MllibModel:
 
     def transform(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the prediction, which is null where a feature is not finite."""
-        prediction = F.when(all_finite(*self.features), F.col(_OUTPUT))
-        return self.pipeline.transform(rows).withColumn(output, prediction).drop(_VECTOR, _OUTPUT)
+        scored = self.regressor.transform(rows.select("*", _vector(self.features)))
+        return scored.withColumn(output, F.when(all_finite(*self.features), F.col(_OUTPUT))).drop(_VECTOR, _OUTPUT)
 
 
-def coefficients_of(regressor, terms: Sequence[str]) -> dict[str, float] | None:
+def coefficients_of(regressor: Transformer, terms: Sequence[str]) -> dict[str, float] | None:
     """Name the coefficients and the intercept of a fitted MLlib model; None for one without, such as a tree."""
     if not hasattr(regressor, "coefficients"):
         return None
@@ -49,9 +45,13 @@ def coefficients_of(regressor, terms: Sequence[str]) -> dict[str, float] | None:
 def fit_regressor(
     rows: DataFrame, regressor: Estimator, features: Sequence[str] = FEATURES, label: str = LABEL
 ) -> MllibModel:
-    """Fit a regressor to one or more rows. MLlib reads them several times, so they are best cached."""
-    assembler = VectorAssembler(inputCols=list(features), outputCol=_VECTOR, handleInvalid="keep")
+    """Fit a regressor to one or more rows of finite values. MLlib reads them several times, so they are best cached."""
     wired = regressor.copy().setFeaturesCol(_VECTOR).setLabelCol(label).setPredictionCol(_OUTPUT)
     # In each pass every partition ships statistics of a fixed size, so narrow rows are best kept in few.
-    values = rows.select(label, *features).coalesce(2 * task_slots(rows.sparkSession))
-    return MllibModel(features, Pipeline(stages=[assembler, wired]).fit(values))
+    values = rows.select(label, _vector(features)).coalesce(2 * task_slots(rows.sparkSession))
+    return MllibModel(features, wired.fit(values))
+
+
+def _vector(features: Sequence[str]) -> Column:
+    values = ", ".join(f"nvl({quoted(name)}, double('NaN'))" for name in features)
+    return array_to_vector(F.expr(f"array({values})")).alias(_VECTOR)

@@ -7,7 +7,7 @@ in a subfolder that the description names, so a model changes all at once, when
 import json
 import uuid
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import SparkSession
 
 from nightrate.models.formula import FittedFormula, FormulaModel
@@ -32,9 +32,9 @@ def save_model(spark: SparkSession, model: Model | None, folder: str) -> None:
         case TreeModel():
             description = {"features": model.features, "nodes": model.nodes}
         case MllibModel():
-            description = {"features": model.features, "stages": _save_stages(model.pipeline, folder)}
+            description = {"features": model.features, "stages": _save_stages([model.regressor], folder)}
         case FormulaModel(FittedFormula(columns, levels, terms, encoder), regressor):
-            stages = _save_stages(PipelineModel([encoder, regressor]), folder)
+            stages = _save_stages([encoder, regressor], folder)
             description = {"columns": columns, "levels": levels, "terms": terms, "stages": stages}
         case _:
             raise TypeError(f"A {type(model).__name__} cannot be saved.")
@@ -58,7 +58,7 @@ def load_model(spark: SparkSession, folder: str) -> Model | None:
         case {"features": features, "nodes": nodes}:
             return TreeModel(tuple(features), {int(node_id): Node(*node) for node_id, node in nodes.items()})
         case {"features": features, "stages": stages}:
-            return MllibModel(tuple(features), PipelineModel.load(f"{folder}/{stages}"))
+            return MllibModel(tuple(features), *PipelineModel.load(f"{folder}/{stages}").stages)
         case {"columns": columns, "levels": levels, "terms": terms, "stages": stages}:
             encoder, regressor = PipelineModel.load(f"{folder}/{stages}").stages
             return FormulaModel(FittedFormula(columns, levels, terms, encoder), regressor)
@@ -72,7 +72,7 @@ def save_search(spark: SparkSession, result: SearchResult, folder: str) -> None:
     save_model(spark, result.model, f"{folder}/model")
 
 
-def _save_stages(pipeline: PipelineModel, folder: str) -> str:
+def _save_stages(stages: list[Transformer], folder: str) -> str:
     subfolder = f"stages-{uuid.uuid4().hex[:12]}"
-    pipeline.save(f"{folder}/{subfolder}")
+    PipelineModel(stages).save(f"{folder}/{subfolder}")
     return subfolder

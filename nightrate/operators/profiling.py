@@ -1,6 +1,7 @@
 """Describe tables: what is missing, what could not be read, and how values are distributed.
 
-Every profile is a single scan that is aggregated inside the tasks before anything is shuffled.
+Every profile is a single scan that is aggregated inside the tasks before anything is shuffled. Most of them stack
+the columns into one first: a short loop over all cells runs faster than separate code for each of forty columns.
 """
 
 from collections import defaultdict
@@ -22,10 +23,6 @@ _SKETCH_BITS = 14
 _FLOATING = ("float", "double")
 
 
-def _count_each(rows: DataFrame, tests: Mapping[str, str]) -> DataFrame:
-    return rows.selectExpr(*[f"count_if({test}) AS {quoted(name)}" for name, test in tests.items()])
-
-
 def _stacked(rows: DataFrame, keys: Sequence[str], expressions: Iterable[str]) -> DataFrame:
     """Return one row per input row and SQL expression: `keys`, the expression's `position` and its `value`."""
     return rows.selectExpr(*map(quoted, keys), f"posexplode(array({', '.join(expressions)})) AS (position, value)")
@@ -48,24 +45,35 @@ def _read_stacked(names: Sequence[str], readings: Readings) -> Column:
     return value
 
 
+def _count_in_one_row(stacked: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Count the stacked rows at each position, under the name of its column."""
+    counts = stacked.groupBy("position").count()
+    as_map = counts.selectExpr("map_from_entries(collect_list(struct(position, count))) AS counts")
+    return as_map.selectExpr(*[f"zeroifnull(counts[{i}]) AS {quoted(name)}" for i, name in enumerate(names)])
+
+
 def count_nulls(rows: DataFrame) -> DataFrame:
     """Count the nulls of every column, in one row."""
-    return _count_each(rows, {name: f"{quoted(name)} IS NULL" for name in rows.columns})
+    return rows.selectExpr(*[f"count(*) - count({name}) AS {name}" for name in map(quoted, rows.columns)])
 
 
 def count_nans(rows: DataFrame) -> DataFrame:
     """Count the NaN values of every floating-point column, in one row."""
-    return _count_each(rows, {name: f"isnan({quoted(name)})" for name, kind in rows.dtypes if kind in _FLOATING})
+    floating = [quoted(name) for name, kind in rows.dtypes if kind in _FLOATING]
+    return rows.selectExpr(*[f"count_if(isnan({name})) AS {name}" for name in floating])
 
 
 def count_empties(rows: DataFrame) -> DataFrame:
     """Count the values of every column that are null, '' or NaN, be it as a number or as text, in one row."""
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    tests = {name: f"{quoted(name)} IS NULL" for name in rows.columns}
-    tests |= {name: f"nanvl({quoted(name)}, NULL) IS NULL" for name, kind in rows.dtypes if kind in _FLOATING}
-    tests |= {name: f"empty_texts[{i}]" for i, name in enumerate(texts)}
-    cells = F.expr(f"cast(array({', '.join(map(quoted, texts))}) AS array<string>)")
-    return _count_each(rows.withColumn("empty_texts", F.transform(cells, is_empty_text)), tests)
+    texts = _stacked(rows, [], [f"string({quoted(name)})" for name in rows.columns])
+    return _count_in_one_row(texts.where(is_empty_text(F.col("value"))), rows.columns)
+
+
+def count_readings(
+    raw: DataFrame, names: Sequence[str], test: Callable[[Column], Column], readings: Readings = Readings()
+) -> DataFrame:
+    """Count the text cells of each named column whose value, as a double, passes a test such as `isnan`, in one row."""
+    return _count_in_one_row(_stacked(raw, [], map(quoted, names)).where(test(_read_stacked(names, readings))), names)
 
 
 def missing_per_column(rows: DataFrame) -> DataFrame:

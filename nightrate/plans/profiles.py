@@ -5,14 +5,13 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightrate.columns import MODEL_COLUMNS, NUMBER_CELLS, TEXT_CELLS
+from nightrate.columns import DOUBLE_CELLS, MODEL_COLUMNS, NUMBER_CELLS, TEXT_CELLS
 from nightrate.functions import cells
 from nightrate.functions.missing import all_finite
 from nightrate.models.moments import total_moments
 from nightrate.operators import profiling
 from nightrate.operators.cleaning import passes_rules, type_cells
 from nightrate.plans.inputs import model_rows
-from nightrate.plans.preparation import type_listing_columns
 from nightrate.session import small_frame
 from nightrate.sources.tables import read_table
 
@@ -44,12 +43,12 @@ def unreadable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, in one row, how often each number cell is null once typed, be it from a null, empty or unreadable text."""
-    return profiling.count_nulls(type_listing_columns(spark, data_dir).select(*NUMBER_CELLS))
+    return profiling.count_readings(read_table(spark, data_dir, "listings"), NUMBER_CELLS, F.isnull)
 
 
 def nan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, in one row, how often each number cell that is typed as a double comes out as NaN."""
-    return profiling.count_nans(type_listing_columns(spark, data_dir))
+    return profiling.count_readings(read_table(spark, data_dir, "listings"), DOUBLE_CELLS, F.isnan)
 
 
 def empty_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,8 @@
 """DuckDB SQL that states what the exact jobs in `profiles` return."""
 
-from nightrate.columns import LISTING_KEY, MODEL_COLUMNS, NUMBER_CELLS, TEXT_CELLS
+from nightrate.columns import DOUBLE_CELLS, LISTING_KEY, MODEL_COLUMNS, NUMBER_CELLS, TEXT_CELLS
 from nightrate.plans.preparation_sql import MODEL_ROWS, TYPED_LISTINGS, each, typed, value_of
 
-_DOUBLES = [name for name in NUMBER_CELLS if name not in ("host_id", "has_availability", "instant_bookable")]
-
 
 def cell_state_counts(source: str, keys: str) -> str:
     """Return a query that counts the kinds of cell in each model column, within groups of the rows of `source`."""
@@ -33,7 +31,7 @@ def _summary(stage: str, name: str) -> str:
 def _missing(name: str) -> str:
     return f"""
         SELECT '{name}' AS column_name, count(*) AS n_rows, count(*) - count({name}) AS n_null,
-               count(*) FILTER ({f"isnan({name})" if name in _DOUBLES else "false"}) AS n_nan,
+               count(*) FILTER ({f"isnan({name})" if name in DOUBLE_CELLS else "false"}) AS n_nan,
                count(*) FILTER ({name}::varchar = '') AS n_empty
         FROM typed
     """
@@ -69,7 +67,7 @@ UNREADABLE_CELLS = each(
 
 NULL_COUNTS = f"SELECT {each('count(*) - count({name}) AS {name}', NUMBER_CELLS)} FROM ({TYPED_LISTINGS})"
 
-NAN_COUNTS = f"SELECT {each('count(*) FILTER (isnan({name})) AS {name}', _DOUBLES)} FROM ({TYPED_LISTINGS})"
+NAN_COUNTS = f"SELECT {each('count(*) FILTER (isnan({name})) AS {name}', DOUBLE_CELLS)} FROM ({TYPED_LISTINGS})"
 
 _COUNT_EMPTY = r"count(*) FILTER (regexp_full_match(coalesce({name}, ''), '(?i)|[\s\v]*nan[\s\v]*')) AS {name}"
 EMPTY_COUNTS = f"SELECT {each(_COUNT_EMPTY, TEXT_CELLS + NUMBER_CELLS)} FROM listings"
