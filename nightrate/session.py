@@ -34,6 +34,10 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach: `spark.checkpoint.dir`.
 
@@ -42,7 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _on_one_machine(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="nightrate-")
     if not context.getCheckpointDir():
@@ -56,8 +60,12 @@ def work_folder(spark: SparkSession, chosen: str | None = None) -> str:
 
 
 def task_slots(spark: SparkSession) -> int:
-    """Return how many partitions keep this cluster busy."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Return how many partitions keep the session busy: one per core, or as many as it wants for a shuffle.
+
+    Spark's default of 200 for that counts only on a cluster, which may still grow.
+    """
+    wanted = spark.conf.get("spark.sql.shuffle.partitions", "1" if _on_one_machine(spark) else "200")
+    return max(spark.sparkContext.defaultParallelism, int(wanted))
 
 
 def in_bounded_tasks(rows: DataFrame) -> DataFrame:

@@ -53,8 +53,9 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
+        state_partitions = {"spark.sql.shuffle.partitions": str(task_slots(self.spark))}
         # A query takes a copy of the settings when it starts, so the session gets its own back at once.
-        with default_settings(self.spark, _STATE_SETTINGS):
+        with default_settings(self.spark, _STATE_SETTINGS | state_partitions):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
