@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from nightrate.models.candidates import FAMILIES, Candidate
 from nightrate.models.scoring import mean_score
-from nightrate.models.validation import CrossValidation, folded_train_rows
+from nightrate.models.validation import CrossValidation, folded_train_rows, work_key
 from nightrate.operators.grids import GRID_FAMILIES, GRID_PARAMETERS
 from nightrate.session import cached, small_frame
 from nightrate.sources.outputs import OutputTable
@@ -40,10 +40,10 @@ def run_stored_search(
             return results.read().where(F.col("train_rows") == fingerprint)
 
         pending = candidates.where("is_valid").select("setting").distinct().join(finished(), "setting", "left_anti")
-        settings = (row.setting for row in pending.orderBy("setting").toLocalIterator())
+        # Least squares comes first, then the small trees together, then each deep tree. A stop costs one of these.
+        settings = (row.setting for row in pending.orderBy("setting.max_depth").toLocalIterator())
         validation = None
-        # Quick least-squares settings are committed before the first tree is grown.
-        for _, alike in groupby(settings, lambda setting: setting.model_family == "tree"):
+        for _, alike in groupby(settings, lambda setting: work_key(_candidate(setting))):
             for chunk in batched(alike, scores_per_commit):
                 validation = validation or CrossValidation(train, folds)
                 metrics = validation.fold_metrics([_candidate(setting) for setting in chunk], ["r2"])

@@ -55,13 +55,13 @@ def _tree_limits(candidate: Candidate) -> tuple[float, int] | None:
     return (min_gain, int(max_depth)) if max_depth in range(DEEPEST_NODE_TABLE + 1) else None
 
 
-def _sharing_a_fit(candidates: dict[int, Candidate]) -> list[list[int]]:
-    """Group the numbers of candidates that one MLlib fit serves."""
-    groups = defaultdict(list)
-    for i, candidate in candidates.items():
-        apart_from_limits = repr(sorted((candidate.settings | {"minInfoGain": 0, "maxDepth": 0}).items()))
-        groups[apart_from_limits if _tree_limits(candidate) else i].append(i)
-    return list(groups.values())
+def work_key(candidate: Candidate) -> str:
+    """Name the work that a candidate needs. All with the same name are served by one fit per fold, or by moments."""
+    if _penalties(candidate):
+        return "least squares"
+    if _tree_limits(candidate):
+        return repr(sorted((candidate.settings | {"minInfoGain": "any", "maxDepth": "any"}).items()))
+    return repr(candidate)
 
 
 class CrossValidation:
@@ -153,11 +153,13 @@ class CrossValidation:
             metrics = evaluate(models, self.train.where(f"fold = {fold}"), self.label) if all(models) else []
             return {(i, fold): values for i, values in zip(group, metrics)}
 
-        spark = self.train.sparkSession
+        spark, groups = self.train.sparkSession, defaultdict(list)
+        for i, candidate in candidates.items():
+            groups[work_key(candidate)].append(i)
         with ThreadPoolExecutor(self.parallelism) as pool:
             jobs = [
                 pool.submit(inheritable_thread_target(spark)(fit_and_score), group, fold)
-                for group in _sharing_a_fit(candidates)
+                for group in groups.values()
                 for fold in self.moments
             ]
         return {key: metrics for job in jobs for key, metrics in job.result().items()}
@@ -165,9 +167,9 @@ class CrossValidation:
     def _fit(self, group: Sequence[Candidate], rows: DataFrame) -> list[Model | None]:
         first = group[0]
         if first.formula:
-            return [fit_formula_model(rows, first.formula, first.estimator(), self.features)]
+            return [fit_formula_model(rows, first.formula, first.estimator(), self.features)] * len(group)
         if not _tree_limits(first):
-            return [fit_regressor(rows, first.estimator(), self.features, self.label)]
+            return [fit_regressor(rows, first.estimator(), self.features, self.label)] * len(group)
         gains, depths = zip(*map(_tree_limits, group))
         loosest = first.estimator(minInfoGain=min(gains), maxDepth=max(depths))
         tree = TreeModel.from_mllib(fit_regressor(rows, loosest, self.features, self.label))

@@ -11,6 +11,7 @@ from nightrate.models.candidates import FOREST, GLM, LINEAR, TREE, Candidate, gr
 from nightrate.models.scoring import mean_score, places
 from nightrate.models.search import search
 from nightrate.models.store import load_model, save_model
+from nightrate.models.validation import work_key
 from nightrate.operators.splitting import held_out_side
 from nightrate.plans import comparison
 from nightrate.plans.inputs import model_rows
@@ -37,6 +38,15 @@ def test_grids_vary_the_last_parameter_fastest_and_skip_unknown_ones(caplog):
     assert grid(GLM, {"penalty": []}) == []
 
 
+def test_which_candidates_share_their_work():
+    def n_pieces(*candidates):
+        return len(set(map(work_key, candidates)))
+
+    assert n_pieces(*grid(LINEAR, {"penalty": [0.0, 1.0], "l1_share": [0.5]}), *grid(GLM)) == 1
+    assert n_pieces(*grid(TREE, {"min_gain": [0.0, 1.0], "max_depth": [2, 8]}), *grid(TREE)) == 1
+    assert n_pieces(*grid(TREE, {"maxBins": [8, 16]}), *grid(TREE, {"max_depth": [9, 10, 10]})) == 4
+
+
 def test_places_respect_direction_ties_and_gaps():
     means = [0.5, None, 0.7, 0.7 + 1e-12]
     assert places(means, "r2") == [3, None, 1, 2]

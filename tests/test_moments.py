@@ -1,9 +1,14 @@
 """Moments are the same however their rows are divided up."""
 
+import subprocess
+import sys
+from functools import partial
+
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from nightrate.models.moments import Moments, collect_moments, moments_by, pool_all, pooled
 
@@ -48,3 +53,9 @@ def test_too_many_groups_are_not_collected(spark, monkeypatch):
     monkeypatch.setattr("nightrate.models.moments.MOST_COLLECTED_GROUPS", 5)
     with pytest.raises(ValueError, match="too many values"):
         collect_moments(spark.range(6).selectExpr("id AS key", "double(id) AS x"), "key", ["x"])
+
+
+def test_task_code_runs_where_this_package_is_absent():
+    without_package = "import pickle, sys; sys.modules['nightrate'] = None; print(pickle.load(sys.stdin.buffer)().n)"
+    task = cloudpickle.dumps(partial(Moments.of, VALUES))
+    assert int(subprocess.check_output([sys.executable, "-c", without_package], input=task)) == len(VALUES)
