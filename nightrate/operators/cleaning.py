@@ -19,7 +19,7 @@ PRICE_READINGS = {"amount": cells.amount, "first_number": cells.first_number}
 PRICE_CEILING = 900_000_000
 
 # The JVM compiles methods of up to 8000 bytes. That holds the parsing of this many cells and the steps after it.
-_CELLS_PER_STEP = 4
+_CELLS_PER_STEP = 6
 
 
 @dataclass(frozen=True)
