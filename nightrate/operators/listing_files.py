@@ -54,8 +54,8 @@ def usable_records(
 
 def header_names(scan: DataFrame) -> DataFrame:
     """Return each header cell with its clean name, and whether that clashes with another in the same file."""
-    cells = file_shapes(scan).select("file_id", F.posexplode("header").alias("position", "name"))
-    namesakes = F.count("*").over(Window.partitionBy("file_id", "name.key"))
+    cells = file_shapes(scan).select("file_id", "path", F.posexplode("header").alias("position", "name"))
+    namesakes = F.count("*").over(Window.partitionBy("path", "name.key"))
     return cells.select(
         "file_id",
         (F.col("position") + 1).alias("column_no"),

@@ -54,8 +54,14 @@ def _path_list(paths: Paths) -> list[str]:
 
 
 def read_csv_table(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Read files with one common header as text columns under safe, distinct names. Empty cells are ''."""
-    rows = spark.read.csv(_path_list(paths), header=True, multiLine=True, escape='"')
+    """Read files with one common header as text columns under safe, distinct names. Empty cells are ''.
+
+    A file whose header differs from the others' fails the job, where Spark would by default misalign its columns.
+    """
+    reader = spark.read.options(header=True, multiLine=True, escape='"')
+    rows = reader.csv(_path_list(paths))
+    if len(rows.inputFiles()) > 1:
+        rows = reader.csv(_path_list(paths), rows.schema, enforceSchema=False)
     return rows.toDF(*unique_names(rows.columns)).fillna("")
 
 

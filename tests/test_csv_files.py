@@ -4,8 +4,9 @@ import gzip
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
-from nightrate.plans.ingest import prepare_listing_files, read_listing_files
+from nightrate.plans.ingest import clean_header_names, prepare_listing_files, read_listing_files
 from nightrate.plans.ingest_sql import FILE_CHECKS, PREPARED_RECORDS
 from nightrate.session import small_frame
 from nightrate.sources.csv_files import file_records, file_shapes, list_files, read_csv_table, scan_csv
@@ -37,6 +38,17 @@ def test_files_with_a_common_header_read_as_one_table(spark, tmp_path):
     assert_same_rows(table, RECORDS * 2)
 
 
+def test_files_with_different_headers_are_not_read_as_one_table(spark, tmp_path):
+    paths = [write(tmp_path / "a.csv", "x,y\n1,2\n"), write(tmp_path / "b.csv", "y,x\n2,1\n")]
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_csv_table(spark, paths).collect()
+
+
+def test_headers_of_namesakes_in_two_folders_do_not_clash(spark, tmp_path_factory, empty):
+    paths = [write(tmp_path_factory.mktemp("month") / "1.csv.gz", "price\n") for _ in range(2)]
+    assert_same_rows(clean_header_names(spark, empty.folder, paths=paths), [(1, 1, "price", "price", False)] * 2)
+
+
 def test_columns_are_found_by_each_files_own_header(spark, tmp_path):
     write(tmp_path / "a.csv", "key,Min Nights\n1,2\n")
     write(tmp_path / "b.csv", "min-nights,extra,ID\n4,x,3\n")
