@@ -70,13 +70,14 @@ def quality_scores(spark: SparkSession, data_dir: str, score_at_cut: float = 0.3
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     ranked = rank_by_labels(_texts(spark, data_dir), labels.select("doc_id", (F.col("quality") == 1).alias("good")))
     score = 1 / (1 + F.exp(-F.col("margin") - log(score_at_cut / (1 - score_at_cut))))
-    predicted = (score >= score_at_cut).cast("int")
-    return ranked.select("doc_id", held_out.alias("held_out"), score.alias("score"), predicted.alias("predicted"), "strength")
+    predicted = (score >= score_at_cut).cast("int").alias("predicted")
+    return ranked.select("doc_id", held_out.alias("held_out"), score.alias("score"), predicted, "strength")
 
 
 def token_length_histogram(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Count the documents of each length in tokens, with the quantile and the truncated total at that length."""
-    return length_histogram(_texts(spark, data_dir), token_count(ranks_path or corpus.tokenizer_path(corpus.BYTE_RANKS)))
+    n_tokens = token_count(ranks_path or corpus.tokenizer_path(corpus.BYTE_RANKS))
+    return length_histogram(_texts(spark, data_dir), n_tokens)
 
 
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +109,6 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the documents that are long and varied enough, and whose n-grams resemble those of the trusted ones."""
     docs = _texts(spark, data_dir)
-    return judge_quality(docs, ngram_log_ratios(docs, corpus.trusted_ids(spark, data_dir))).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_ratio"
-    )
+    judged = judge_quality(docs, ngram_log_ratios(docs, corpus.trusted_ids(spark, data_dir)))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "log_ratio")

@@ -12,7 +12,10 @@ class Template(NamedTuple):
 
 TEMPLATES = (
     Template("AGPL-3.0", "GNU Affero General Public License, version 3"),
-    Template("AGPL-3.0", "GNU Affero General Public License as published by the Free Software Foundation, either version 3"),
+    Template(
+        "AGPL-3.0",
+        "GNU Affero General Public License as published by the Free Software Foundation, either version 3",
+    ),
     Template("Apache-2.0", "Apache License, Version 2.0"),
     Template("Apache-2.0", "Apache License 2.0"),
     Template("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
@@ -45,7 +48,10 @@ TEMPLATES = (
         "hereby granted",
     ),
     Template("LGPL-3.0", "GNU Lesser General Public License, version 3"),
-    Template("LGPL-3.0", "GNU Lesser General Public License as published by the Free Software Foundation, either version 3"),
+    Template(
+        "LGPL-3.0",
+        "GNU Lesser General Public License as published by the Free Software Foundation, either version 3",
+    ),
     Template("MIT", "the MIT License"),
     Template("MIT", "SPDX-License-Identifier: MIT"),
     Template(

@@ -97,9 +97,8 @@ class MetricJoin:
         chunks = members.withColumn("chunk", F.pmod(F.xxhash64("set_id"), "n_chunks"))
         both = pivots.withColumn("is_pivot", F.lit(True)).unionByName(chunks.withColumn("is_pivot", F.lit(False)))
         placed = both.groupBy("region", "chunk").applyInArrow(place, _CELL_SCHEMA)
-        return placed.select(
-            F.concat_ws("/", "region", "cell").alias("region"), F.col("n_members").alias("n_in_parent"), *_MEMBER_COLUMNS
-        )
+        cell = F.concat_ws("/", "region", "cell")
+        return placed.select(cell.alias("region"), F.col("n_members").alias("n_in_parent"), *_MEMBER_COLUMNS)
 
     def _place(self, level: int, chunk: pa.Table) -> pa.Table:
         """Give each member of a chunk a row in its home cell, and one in each earlier cell whose window it is in."""

@@ -62,8 +62,8 @@ def _classified(docs: DataFrame, shingle_words: int, join: MetricJoin) -> DataFr
         )
     )
     placed = sets.join(measured(_neighbourhoods(sets)), "set_id").select("key", "set_id", "n_copies", "region")
-    members = texts.join(lookup(placed), "key").dropDuplicates(["set_id"])
-    links = checkpointed(join.links(members.select("region", "set_id", "n_copies", shingling.shingles().alias("shingles"))))
+    members = texts.join(lookup(placed), "key").dropDuplicates(["set_id"]).withColumn("shingles", shingling.shingles())
+    links = checkpointed(join.links(members.drop("key", "text")))
     return sketches.join(lookup(_linked_sets(sets, links)), "digest", "left").select(
         "key", "n_shingles", F.coalesce("first", "key").alias("first"), F.zeroifnull("n_links").alias("n_links")
     )

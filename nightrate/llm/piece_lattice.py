@@ -96,7 +96,7 @@ class PieceLattice:
         found[possible] = np.where(self.keys[places] == wanted, places, -1)
         return found
 
-    def _tabulate_merges(self, contents: list[bytes], ranks: Mapping[str, float], histories: Mapping[str, list]) -> None:
+    def _tabulate_merges(self, contents: list[bytes], ranks: dict[str, float], histories: dict[str, list]) -> None:
         """Lay the merge histories of all pieces end to end. The rank at place -1, that of no piece, is infinite."""
         place = {content: number for number, content in enumerate(contents)}
         self.ranks = np.full(len(contents) + 1, np.inf)

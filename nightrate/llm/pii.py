@@ -52,7 +52,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel, output: str = "spans")
 def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """Replace what `find_personal_data` finds in `text` by markers such as `[EMAIL]`. All else stays, nulls too."""
     name = unused_name(docs, "spans")
-    return find_personal_data(docs, model, name).withColumn("text", spans.redacted(F.col("text"), F.col(name))).drop(name)
+    found = find_personal_data(docs, model, name)
+    return found.withColumn("text", spans.redacted(F.col("text"), F.col(name))).drop(name)
 
 
 def fit_span_model(
@@ -64,7 +65,8 @@ def fit_span_model(
     in three grow the trees, and the others set each kind's threshold: where it makes the fewest errors while
     `min_precision` of what it selects is right. A kind that cannot reach this precision is never added.
     """
-    proposed = examples.select("spans", F.xxhash64("text").alias("draw"), F.explode(candidates(whole_text())).alias("candidate"))
+    candidate = F.explode(candidates(whole_text())).alias("candidate")
+    proposed = examples.select("spans", F.xxhash64("text").alias("draw"), candidate)
     own = F.struct(*[F.col(f"candidate.span.{field}") for field in ("kind", "start", "end")])
     right = F.exists("spans", lambda span: F.struct(span["kind"], span["start"], span["end"]) == own)
     labelled = proposed.select("draw", "candidate", F.coalesce(right, F.lit(False)).cast("double").alias("label"))

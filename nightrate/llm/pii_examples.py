@@ -42,13 +42,21 @@ _RECIPES = {
         ("N#########", "N## ### ###", "N## ### ####", "0##########"),
         ("phone", "Tel.", "call me on", "mobile:", "fax"),
     ),
-    "national_id": _Recipe(("1##-N#-N###", "5##-N#-N###"), ("#########", "### ## ####"), ("SSN", "social security no.")),
+    "national_id": _Recipe(
+        ("1##-N#-N###", "5##-N#-N###"),
+        ("#########", "### ## ####"),
+        ("SSN", "social security no."),
+    ),
     "bank_account": _Recipe(
         ("DE== #### #### #### #### ##", "ES==####################", "GB== TEST #### #### #### ##"),
         ("AB##############", "XK## #### ####"),
         ("IBAN", "account", "Konto"),
     ),
-    "birth_date": _Recipe((), ("1#/0N/19##", "19##-0N-2#", "N.N.200#"), ("born on", "date of birth:", "DOB", "geboren am")),
+    "birth_date": _Recipe(
+        (),
+        ("1#/0N/19##", "19##-0N-2#", "N.N.200#"),
+        ("born on", "date of birth:", "DOB", "geboren am"),
+    ),
 }
 
 _NEVER_PERSONAL = ("1#:3#:4#", "%%:%%:%%:%%:%%:%%", "N.9##.7##.###", "N.##########", "~_##########", "~/#########/~")
@@ -71,8 +79,8 @@ def _example(random: Random) -> tuple[str, list[dict]]:
     lead = unit = ""
     if setting == "announced" and layout not in _NEVER_PERSONAL:
         lead = random.choice(recipe.leads)
-    elif setting == "explained" and layout not in recipe.evident:
-        lead, unit = random.choice([(random.choice(_OTHER_LEADS), ""), (random.choice(recipe.leads), random.choice(_UNITS))])
+    elif setting == "explained" and layout not in recipe.evident and random.random() < 0.5:
+        lead, unit = random.choice(recipe.leads), random.choice(_UNITS)
     elif setting == "explained":
         lead = random.choice(_OTHER_LEADS)
 

@@ -26,7 +26,7 @@ class Shingling:
         return per_text(lambda texts: hash_lists(self._sets(texts)), "array<bigint>")
 
     def sketch(self) -> Column:
-        """Return the size of the set, a 128-bit digest of it, and its signatures: about one for nine shingles at 90%."""
+        """Return the set's size, its 128-bit digest, and its signatures: at 90%, about one for nine shingles."""
         return per_text(self._sketches, "n_shingles bigint, digest binary, signatures array<bigint>")
 
     def _sets(self, texts: pa.Array) -> list[np.ndarray]:

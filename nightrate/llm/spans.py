@@ -94,7 +94,8 @@ def redacted(text: Column, spans: Column) -> Column:
         tail = piece(F.element_at(ordered, -1)["end"], F.length(text))
         return F.concat(F.array_join(F.transform(ordered, gap_and_marker), ""), tail)
 
-    rewritten = let(outermost(spans), lambda ordered: let(F.encode(text, "UTF-32"), lambda wide: rewrite(ordered, wide)))
+    utf32 = F.encode(text, "UTF-32")
+    rewritten = let(outermost(spans), lambda ordered: let(utf32, lambda wide: rewrite(ordered, wide)))
     return F.when(F.size(spans) > 0, rewritten).otherwise(text)
 
 

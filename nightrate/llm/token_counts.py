@@ -53,7 +53,7 @@ def length_histogram(docs: DataFrame, length: Column) -> DataFrame:
     """
     lengths = docs.select(F.coalesce(length, F.lit(0)).cast("bigint").alias("n_tokens"))
     counts = checkpointed(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")))
-    total_docs, total_tokens = counts.selectExpr("zeroifnull(sum(n_docs))", "zeroifnull(sum(n_docs * n_tokens))").first()
+    total_docs, total_tokens = counts.selectExpr("nvl(sum(n_docs), 0)", "nvl(sum(n_docs * n_tokens), 0)").first()
     longest_first = counts.selectExpr(
         "*",
         "-n_tokens AS place",
@@ -78,7 +78,8 @@ def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame
     total_docs = histogram.agg(F.max("total_docs")).first()[0] or 0
     n_at_most = F.col("total_docs") - F.col("docs_at_least") + F.col("n_docs")
     ranks = [ceil(Fraction(str(share)) * total_docs) for share in shares]
-    lengths = histogram.agg(F.array(*[F.min(F.when(n_at_most >= rank, F.col("n_tokens"))) for rank in ranks])).first()[0]
+    least = [F.min(F.when(n_at_most >= rank, F.col("n_tokens"))) for rank in ranks]
+    lengths = histogram.agg(F.array(*least)).first()[0]
     return small_frame(histogram.sparkSession, zip(map(float, shares), lengths), "share double, n_tokens bigint")
 
 

@@ -94,7 +94,7 @@ def _shape(path: Column, max_depth: int) -> Column:
 
 
 def _label_sums(rows: DataFrame, keys: Sequence[str], prefix: str = "n") -> DataFrame:
-    return rows.groupBy(*keys).agg(F.sum("n_labelled").alias(f"{prefix}_labelled"), F.sum("n_bad").alias(f"{prefix}_bad"))
+    return rows.groupBy(*keys).agg(*[F.sum(f"n_{kind}").alias(f"{prefix}_{kind}") for kind in ("labelled", "bad")])
 
 
 def _grow_trees(urls: DataFrame, settings: TreeSettings) -> DataFrame:

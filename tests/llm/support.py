@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightrate.session import small_frame
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two words", "\x00 nul\x00byte", "ÄÖ İ ß 😀     ﻿ x"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two words", "\x00 nul\x00byte", "ÄÖ İ ß 😀 \xa0 \u2028 \ufeff x"]
 
 
 def prose(random: Random, n_words: int, vocabulary: int = 5_000) -> list[str]:

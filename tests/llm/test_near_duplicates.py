@@ -81,7 +81,8 @@ def test_sets_at_the_threshold_share_a_signature(n_shared, percent, split, seed)
     n_different = n_shared * (100 - percent) // percent
     hashes = np.random.default_rng(seed).integers(0, 2**64, n_shared + n_different, np.uint64)
     n_own = round(split * n_different)
-    one, other = (Shingling(3, percent).signatures(np.sort(own)) for own in (hashes[: n_own + n_shared], hashes[n_own:]))
+    sets = np.sort(hashes[: n_own + n_shared]), np.sort(hashes[n_own:])
+    one, other = map(Shingling(3, percent).signatures, sets)
     assert set(one) & set(other)
 
 

@@ -48,8 +48,8 @@ def redacted(spark, model, texts):
 
 def test_base_spans_of_the_sample_and_of_random_fragments(spark, span_model, sample_texts):
     random = Random(1)
-    fragments = ["a@b.c", "@", ".", "_", "x.y", "1.2", ".255", ".256", ".00000000000000000001", "+1 ", "(555)", "-", " "]
-    fragments += ["4111 1111 1111 1111", "0000000", "555-0100", "😀", "é", "\n", "٣"]
+    fragments = ["a@b.c", "@", ".", "_", "x.y", "1.2", ".255", ".256", ".00000000000000000001", "+1 ", "(555)"]
+    fragments += ["-", " ", "4111 1111 1111 1111", "0000000", "555-0100", "😀", "é", "\n", "٣"]
     texts = sample_texts + ODD_TEXTS + ["".join(random.choices(fragments, k=40)) for _ in range(600)]
     found = find_personal_data(documents(spark, texts), span_model)
     rows = by_id(found.select("doc_id", *spans.report_columns(F.col("spans"), BASE_PATTERNS)))
@@ -80,7 +80,7 @@ def test_context_decides_on_ambiguous_numbers(spark, span_model):
 
 def test_redaction_keeps_everything_between_spans(spark, span_model):
     cases = {
-        "😀 a@example.org﻿ é 10.0.0.1": "😀 [EMAIL]﻿ é [IP]",
+        "😀 a@example.org\ufeff é 10.0.0.1": "😀 [EMAIL]\ufeff é [IP]",
         "me@10.0.0.1!": "[EMAIL]!",
         "+1 202 555 0143@example.org": "[PHONE][EMAIL]",
     } | dict(zip(ODD_TEXTS, ODD_TEXTS))

@@ -15,7 +15,13 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
 }
-NATIVE_JOBS = [jobs.url_verdicts, jobs.secret_findings, jobs.license_matches, jobs.personal_data_spans, jobs.quality_verdicts]
+NATIVE_JOBS = [
+    jobs.url_verdicts,
+    jobs.secret_findings,
+    jobs.license_matches,
+    jobs.personal_data_spans,
+    jobs.quality_verdicts,
+]
 OTHER_JOBS = [
     jobs.benchmark_contamination,
     jobs.quality_scores,

@@ -54,5 +54,6 @@ def test_pairs_are_bounded_and_put_the_good_document_first(spark):
 def test_without_pairs_all_rows_tie_and_stay(spark):
     texts = [*ODD_TEXTS, "long " * 300_000]
     docs = documents(spark, texts, [None, None, 1, 1, 2, 3, 4, 5]).selectExpr("*", "0 AS features", "0 AS good")
-    labels = small_frame(spark, [(1, True), (1, True), (2, None), (None, False), (9, False)], "doc_id bigint, good boolean")
+    marks = [(1, True), (1, True), (2, None), (None, False), (9, False)]
+    labels = small_frame(spark, marks, "doc_id bigint, good boolean")
     assert [(row.strength, row.kept) for row in rank_by_labels(docs, labels).collect()] == len(texts) * [(0.0, True)]

@@ -15,7 +15,7 @@ def test_suffix_sums_agree_with_another_tokenizer_library(spark, sample_texts):
     texts = sample_texts[:300] + 2 * ODD_TEXTS + ["<|endoftext|>", "word " * 200_000, "x" * 200_000]
     tokenizer = Tokenizer.from_file(corpus.tokenizer_path("byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
-    lengths = np.sort([len(one) for one in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)])
+    lengths = np.sort([len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts])
     docs = documents(spark, texts, len(texts) * [None]).selectExpr("*", "-1 AS n_tokens")
     histogram = length_histogram(docs, token_count(corpus.tokenizer_path(corpus.BYTE_RANKS)))
 
