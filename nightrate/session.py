@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Enough tasks for several waves on a thousand executors, and few enough for one task to merge a summary of each.
-_MOST_SUMMARY_TASKS = 32_768
+MOST_SUMMARY_TASKS = 32_768
 
 
 def get_session(name: str = "nightrate", log_level: str = "WARN", web_ui: bool = False) -> SparkSession:
@@ -68,12 +68,17 @@ def task_slots(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(wanted))
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep Spark, for the length of a block, from starting a task for every file just to look up its size."""
+    return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark))})
+
+
 def in_bounded_tasks(rows: DataFrame) -> DataFrame:
     """Let the tasks of a huge scan take several input splits each, without a shuffle.
 
     Every task ships one sketch or matrix per group, so this keeps their number from growing with the table.
     """
-    return rows.coalesce(_MOST_SUMMARY_TASKS)
+    return rows.coalesce(MOST_SUMMARY_TASKS)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -1,79 +1,126 @@
 """Parquet output tables that change atomically and never delete anything.
 
-A table is a folder of numbered commits. Each commit is a plain Parquet folder that counts once Spark has marked
-it complete. A `full` commit replaces everything before it, and a `part` commit adds rows. So a failed rerun
-leaves the last good table in place, and a micro-batch that is replayed after a restart is not written twice.
+Rows are written to new folders under `_data`, which plain Parquet readers skip, so they never mix old rows with new.
+A commit is a small numbered file under `commits` that names the folders which now make up the table. So a failed rerun
+leaves the last good table in place, and a micro-batch that is replayed after a restart is not stored twice.
 """
 
+import json
+import logging
 import uuid
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from nightrate.sources.storage import matching_paths
+from nightrate.sources.storage import path_exists, read_text, write_text
 
+log = logging.getLogger(__name__)
 
-class _Commit(NamedTuple):
-    number: int
-    kind: str
-    folder: str
+
+class Commit(NamedTuple):
+    """The folder of the last replacement, if any, and each folder added since with the number of batches in it."""
+
+    version: int = -1
+    batch_id: int = -1
+    base: Sequence[str] = ()
+    added: Sequence[tuple[str, int]] = ()
 
 
 class OutputTable:
     """A table with one writer. Given a schema, it can be read, as empty, before its first commit."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None, fold_after: int = 16):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.fold_after = fold_after
 
     def exists(self) -> bool:
         """Tell whether anything has been committed."""
-        return bool(self._commits())
+        return self._has_version(0)
 
     def read(self) -> DataFrame:
         """Return the current rows."""
-        return self._read(self.current_folders())
+        return self.read_folders(self.current_folders())
 
-    def replace(self, rows: DataFrame, number: int | None = None) -> DataFrame:
-        """Make these rows the whole table, unless commit `number` is already there. Return them as stored."""
-        return self._commit(rows, "full", number)
+    def current_folders(self) -> list[str]:
+        """List the plain Parquet folders that make up the table now. A retention policy may expire all others."""
+        base, added = self.base_and_added_folders()
+        return base + added
 
-    def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
-        """Add these rows, unless commit `number` is already there. Return them as stored."""
-        return self._commit(rows, "part", number)
+    def base_and_added_folders(self) -> tuple[list[str], list[str]]:
+        """Divide the current folders into that of the last replacement, if any, and those added since."""
+        head = self._head()
+        return self._folders(head.base), self._folders([name for name, _ in head.added])
 
-    def current_folders(self) -> list[str]:
-        """List the Parquet folders that make up the table now. A retention policy may expire all others."""
-        commits = self._commits()
-        base = max((commit.number for commit in commits if commit.kind == "full"), default=0)
-        return [commit.folder for commit in commits if commit.number >= base]
-
-    def _commits(self, numbers: str = "[0-9]*") -> list[_Commit]:
-        found = {}
-        for marker in matching_paths(self.spark, f"{self.path}/{numbers}-{{full,part}}-*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, kind, _ = folder.rpartition("/")[2].split("-")
-            found.setdefault(number, _Commit(int(number), kind, folder))
-        return sorted(found.values())
-
-    def _commit(self, rows: DataFrame, kind: str, number: int | None) -> DataFrame:
-        self.schema = rows.schema
-        if number is None:
-            number = max((commit.number for commit in self._commits()), default=-1) + 1
-        elif done := self._commits(f"{number:010d}"):
-            # A stateful stream saves its state only when the batch is consumed.
-            rows.write.format("noop").mode("append").save()
-            return self._read([done[0].folder])
-        folder = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-        return self._read([folder])
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """Return the rows of some of the table's folders."""
         if self.schema is not None:
             return self.spark.read.schema(self.schema).parquet(*folders)
         if not folders:
             raise FileNotFoundError(f"No table has been written to {self.path}.")
         return self.spark.read.parquet(*folders)
+
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Make these rows the whole table, unless this batch has been committed before. Return the table."""
+        head = self._head()
+        if not _is_replay(rows, batch_id, head):
+            name = self._write(rows)
+            self._publish(head._replace(base=[name], added=[]), batch_id)
+            log.info("The table %s is now the Parquet folder %s.", self.path, *self._folders([name]))
+        return self.read()
+
+    def append(
+        self, rows: DataFrame, batch_id: int | None = None, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Add these rows, unless this batch has been committed before.
+
+        Whenever `fold_after` added folders hold equally many batches, they pass through `fold` into one. The number
+        of folders, and of the times that a row is copied, therefore grows only with the logarithm of the batches.
+        """
+        head, n = self._head(), self.fold_after
+        if _is_replay(rows, batch_id, head):
+            return
+        added = [*head.added, (self._write(rows), 1)]
+        while len(added) >= n and added[-n][1] == added[-1][1]:
+            names, n_batches = zip(*added[-n:])
+            added[-n:] = [(self._write(fold(self.read_folders(self._folders(names)))), sum(n_batches))]
+        self._publish(head._replace(added=added), batch_id)
+
+    def _folders(self, names: Sequence[str]) -> list[str]:
+        return [f"{self.path}/_data/{name}" for name in names]
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/commits/{version:010d}.json"
+
+    def _has_version(self, version: int) -> bool:
+        return path_exists(self.spark, self._commit_path(version))
+
+    def _head(self) -> Commit:
+        """Find the last commit by bisection. Versions have no gaps, so nothing needs to be listed."""
+        beyond = 1
+        while self._has_version(beyond):
+            beyond *= 2
+        n_commits = bisect_left(range(beyond), True, beyond // 2, key=lambda version: not self._has_version(version))
+        return Commit(**json.loads(read_text(self.spark, self._commit_path(n_commits - 1)))) if n_commits else Commit()
+
+    def _write(self, rows: DataFrame) -> str:
+        self.schema, name = rows.schema, uuid.uuid4().hex
+        rows.write.parquet(*self._folders([name]))
+        return name
+
+    def _publish(self, changed: Commit, batch_id: int | None) -> None:
+        last_batch = changed.batch_id if batch_id is None else batch_id
+        commit = changed._replace(version=changed.version + 1, batch_id=last_batch)
+        write_text(self.spark, self._commit_path(commit.version), json.dumps(commit._asdict()))
+
+
+def _is_replay(rows: DataFrame, batch_id: int | None, head: Commit) -> bool:
+    """Tell whether a batch is already stored. If so it is still consumed, as only then a stream saves its state."""
+    if batch_id is None or batch_id > head.batch_id:
+        return False
+    rows.write.format("noop").mode("append").save()
+    return True

@@ -1,6 +1,11 @@
 """Reach the cluster's file system: through Hadoop while planning, and through Arrow inside tasks."""
 
 import re
+import uuid
+from collections import defaultdict
+from contextlib import closing
+from datetime import datetime
+from typing import NamedTuple
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -30,10 +35,60 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.isDirectory(location)
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """List the paths that match a glob pattern, in order."""
-    files, location = _hadoop_path(spark, pattern)
-    return sorted(status.getPath().toString() for status in files.globStatus(location) or ())
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether there is a file or folder at a path."""
+    files, location = _hadoop_path(spark, path)
+    return files.exists(location)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Return the content of a small UTF-8 file."""
+    files, location = _hadoop_path(spark, path)
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which takes its name only when it is complete."""
+    files, location = _hadoop_path(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}")
+    with closing(files.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if files.exists(location) or not files.rename(draft, location):
+        raise FileExistsError(f"Another writer has created {path}.")
+
+
+class StoredFile(NamedTuple):
+    """A file by its full URI, with its size in bytes."""
+
+    path: str
+    length: int
+    modified_at: datetime
+
+
+def files_at(spark: SparkSession, pattern: str) -> list[StoredFile]:
+    """List the files that a path or glob pattern names, and those directly inside the folders that it names.
+
+    Hidden files and the `_SUCCESS` markers of Spark's writers are left out, unless the path names just such a file.
+    """
+    hadoop_files, location = _hadoop_path(spark, pattern)
+    matches = hadoop_files.globStatus(location)
+    if not matches:
+        raise FileNotFoundError(f"Nothing matches {pattern}.")
+    names_by_parent = defaultdict(list)
+    for status in matches:
+        parent, _, name = status.getPath().toString().rpartition("/")
+        names_by_parent[parent + "/"].append(name)
+
+    found = []
+    for parent, names in names_by_parent.items():
+        files, folder = arrow_location(parent)
+        for match in files.get_file_info([folder + name for name in names]):
+            for entry in [match] if match.is_file else files.get_file_info(fs.FileSelector(match.path)):
+                hidden = entry.base_name.startswith((".", "_SUCCESS")) and not pattern.endswith(entry.base_name)
+                if entry.is_file and not hidden:
+                    found.append(StoredFile(parent + entry.path.removeprefix(folder), entry.size, entry.mtime))
+    return found
 
 
 def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from nightrate.columns import MODEL_COLUMNS, NUMBER_CELLS, TEXT_CELLS
+from nightrate.sources.outputs import OutputTable
 from nightrate.sources.storage import ANY_FILE_AGE, is_folder
 
 
@@ -12,9 +13,12 @@ def _text_fields(names: Iterable[str]) -> str:
     return ", ".join(f"{name} string" for name in names)
 
 
+_DOWNLOADS = "file_id bigint, market string, snapshot_date date, fetched_at timestamp, csv_text string"
+
 SCHEMAS = {
     "listings": f"listing_id bigint, snapshot_date date, {_text_fields(TEXT_CELLS + NUMBER_CELLS)}",
-    "listing_files": "file_id bigint, market string, snapshot_date date, fetched_at timestamp, csv_text string",
+    "listing_files": _DOWNLOADS,
+    "listing_exports": _DOWNLOADS,
     "listing_feed": (
         "event_id bigint, listing_id bigint, scraped_at timestamp, sent_at timestamp, "
         f"market string, room_type string, {_text_fields(MODEL_COLUMNS)}"
@@ -31,8 +35,9 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read an input table under its declared schema. It may also be the output table of another job."""
+    table = OutputTable(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
+    return table.read() if is_folder(spark, table.path) and table.exists() else table.read_folders([table.path])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 1 << 38) -> DataFrame:

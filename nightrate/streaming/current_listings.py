@@ -7,6 +7,7 @@ from nightrate.columns import MODEL_COLUMNS, TYPED_MODEL_FIELDS
 from nightrate.functions.times import utc_midnight
 from nightrate.operators.cleaning import passes_rules, type_cells
 from nightrate.operators.ranking import latest_per_key
+from nightrate.session import cached
 from nightrate.streaming.job import StreamJob
 from nightrate.streaming.keyed_table import KeyedTable
 
@@ -22,22 +23,23 @@ class CurrentListings(StreamJob):
     an older one that comes later cannot bring the listing back.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, compact_after: int = 16):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.observations = KeyedTable(self.table("listings", _OBSERVATIONS), ["listing_id"], _RECENCY, compact_after)
+        self.observations = KeyedTable(self.table("listings", _OBSERVATIONS), ["listing_id"], _RECENCY)
         self.quarantine = self.table("quarantine")
 
     def seed(self, listings: DataFrame) -> None:
         """Start the table from each listing's latest snapshot, unless it has been started before."""
         if not self.observations.stored.exists():
             timing = {"observed_at": utc_midnight(F.col("snapshot_date")), "event_id": F.lit(None).cast("bigint")}
-            self.observations.stored.replace(_latest_typed(listings.withColumns(timing)), number=0)
+            self.observations.stored.replace(_latest_typed(listings.withColumns(timing)))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         placeable = F.isnotnull("listing_id") & F.isnotnull("scraped_at")
-        self.quarantine.append(batch.where(~placeable), batch_id)
-        events = batch.where(placeable).withColumnRenamed("scraped_at", "observed_at")
-        self.observations.merge(_latest_typed(events), number=batch_id + 1)
+        with cached(batch) as delivered:
+            self.quarantine.append(delivered.where(~placeable), batch_id)
+            events = delivered.where(placeable).withColumnRenamed("scraped_at", "observed_at")
+            self.observations.merge(_latest_typed(events), batch_id)
 
     def result(self) -> DataFrame:
         """Return the listings whose latest observation passes the rules. `event_id` is null for a snapshot."""

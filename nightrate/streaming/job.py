@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from nightrate.session import default_settings, task_slots
+from nightrate.session import default_settings, few_listing_tasks, task_slots
 from nightrate.sources.outputs import OutputTable
 
 # Rows count however late they come, so there is no watermark and state grows with the number of keys. Unless
@@ -60,9 +60,7 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the result."""
-        # Left to itself, Spark starts a task for every file of a backlog just to look up its size.
-        few_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(self.spark))}
-        with default_settings(self.spark, few_tasks):
+        with few_listing_tasks(self.spark):
             self.start(stream).awaitTermination()
         return self.result()
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nightrate.operators.ranking import latest_per_key
 from nightrate.sources.outputs import OutputTable
@@ -11,24 +12,40 @@ from nightrate.sources.outputs import OutputTable
 class KeyedTable:
     """A table in which, for each key, the row that is greatest by `order` holds.
 
-    A merge writes only its own changes, so it costs as much as the batch and not as the table. Readers resolve
-    the changes, and every `compact_after` merges they are folded into a new full commit.
+    It consists of a base with one row per key, and of changes. A merge writes only its batch and now and then folds
+    earlier changes together; the base is neither read nor rewritten until `compact` is called.
     """
 
-    def __init__(self, stored: OutputTable, key: Sequence[str], order: Sequence[str], compact_after: int = 16):
+    def __init__(self, stored: OutputTable, key: Sequence[str], order: Sequence[str]):
         self.stored = stored
         self.key = key
         self.order = order
-        self.compact_after = compact_after
 
     def read(self) -> DataFrame:
-        """Return the row that holds for each key."""
-        return latest_per_key(self.stored.read(), self.key, self.order)
-
-    def merge(self, changes: DataFrame, number: int) -> None:
-        """Apply a batch of changes, unless commit `number` is already there."""
-        if len(self.stored.current_folders()) <= self.compact_after:
-            self.stored.append(changes, number)
-        else:
-            everything = self.stored.read().unionByName(changes)
-            self.stored.replace(latest_per_key(everything, self.key, self.order), number)
+        """Return the row that holds for each key.
+
+        Only changed keys are resolved. Spark broadcasts them while their files are small, and the base then streams
+        past them without a shuffle.
+        """
+        base_folders, change_folders = self.stored.base_and_added_folders()
+        if not change_folders:
+            return self.stored.read_folders(base_folders)
+        changes = self.stored.read_folders(change_folders)
+        if not base_folders:
+            return self._latest(changes)
+        base = self.stored.read_folders(base_folders)
+        changed = changes.select(F.struct(*self.key).alias("changed_key"))
+        is_changed = F.struct(*self.key) == F.col("changed_key")
+        contested = base.join(changed, is_changed, "semi").unionByName(changes)
+        return base.join(changed, is_changed, "anti").unionByName(self._latest(contested))
+
+    def merge(self, changes: DataFrame, batch_id: int) -> None:
+        """Apply a batch of changes, unless it has been applied before."""
+        self.stored.append(changes, batch_id, fold=self._latest)
+
+    def compact(self) -> None:
+        """Rewrite the whole table as a new base. Call it between batches, once the changes make reading slow."""
+        self.stored.replace(self.read())
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.key, self.order)

@@ -1,5 +1,6 @@
 """Output tables change all at once or not at all."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -24,7 +25,7 @@ def test_appends_add_to_the_last_replacement(spark, tmp_path):
 def test_a_replayed_commit_changes_nothing(spark, tmp_path):
     table = OutputTable(spark, str(tmp_path))
     for _ in range(2):
-        table.append(spark.range(2), number=0)
+        table.append(spark.range(2), batch_id=0)
     assert ids(table) == [0, 1]
 
 
@@ -48,16 +49,45 @@ def test_an_unwritten_table_can_be_read_only_with_a_schema(spark, tmp_path):
         OutputTable(spark, str(tmp_path)).read()
 
 
-def test_compaction_keeps_the_latest_row_of_every_key(spark, tmp_path):
+def test_plain_readers_never_see_replaced_rows(spark, tmp_path):
+    table = OutputTable(spark, str(tmp_path))
+    for _ in range(2):
+        table.replace(spark.range(5))
+    assert pq.read_table(*table.current_folders()).num_rows == 5
+    for read, path in ((pq.read_table, tmp_path), (spark.read.parquet, f"{tmp_path}/*")):
+        with pytest.raises(Exception, match="(?i)parquet"):
+            read(path)
+
+
+def test_folding_and_compaction_keep_the_latest_row_of_every_key(spark, tmp_path):
     schema = "key string, version int"
-    table = KeyedTable(OutputTable(spark, str(tmp_path), schema), ["key"], ["version"], compact_after=1)
-    batches = [[("a", 5), (None, 1)], [("a", 2), ("b", 1)], [(None, 3)], [("b", 4), ("b", 2)]]
-    for number, batch in enumerate(batches):
-        table.merge(small_frame(spark, batch, schema), number)
-    assert_same_rows(table.read(), [("a", 5), ("b", 4), (None, 3)])
+    table = KeyedTable(OutputTable(spark, str(tmp_path), schema, fold_after=2), ["key"], ["version"])
+    batches = [[("a", 5), (None, 1), ("c", 1)], [("a", 2), ("b", 1)], [(None, 3)], [("b", 4), ("b", 2), ("a", 3)]]
+    for batch_id, batch in enumerate(batches):
+        table.merge(small_frame(spark, batch, schema), batch_id)
+        if batch_id == 1:
+            table.compact()
+            table.merge(small_frame(spark, [("replayed", 9)], schema), batch_id)
+    assert_same_rows(table.read(), [("a", 5), ("b", 4), ("c", 1), (None, 3)])
     assert len(table.stored.current_folders()) == 2
 
 
+def test_fifty_small_batches_leave_the_base_alone_and_few_folders(spark, tmp_path):
+    table = KeyedTable(OutputTable(spark, str(tmp_path)), ["id"], ["version"])
+    table.stored.replace(spark.range(1000).selectExpr("id", "-1 AS version"))
+    base = table.stored.current_folders()
+    for batch_id in range(50):
+        table.merge(small_frame(spark, [(batch_id % 20, batch_id)], "id bigint, version int"), batch_id)
+    assert table.stored.current_folders()[:1] == base
+    assert len(table.stored.current_folders()) == 1 + 3 + 2
+    assert pq.read_table(tmp_path / "_data").num_rows == 1000 + 50 + 3 * 16
+    # Only the last commit is ever read, so the others may hold anything.
+    for commit in sorted((tmp_path / "commits").glob("*.json"))[:-1]:
+        commit.write_text("")
+    expected = dict.fromkeys(range(1000), -1) | {batch_id % 20: batch_id for batch_id in range(50)}
+    assert_same_rows(table.read(), expected.items())
+
+
 def test_work_folders_lie_in_the_configured_checkpoint_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert shared_folder(spark) == configured
