@@ -1,17 +1,17 @@
 """Validate downloaded listing files and turn the usable ones into prepared rows."""
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightrate.columns import MODEL_COLUMNS
 from nightrate.functions.literals import text_array
+from nightrate.functions.names import name_key
 from nightrate.operators.cleaning import Readings, prepare
-from nightrate.session import cached
-from nightrate.sources.csv_files import file_records, file_shapes, scan_csv
+from nightrate.sources.csv_checks import inspect_files
+from nightrate.sources.csv_files import read_records
 from nightrate.sources.outputs import OutputTable
 
 log = logging.getLogger(__name__)
@@ -19,43 +19,46 @@ log = logging.getLogger(__name__)
 NEEDED_COLUMNS = ("listing_id", *MODEL_COLUMNS)
 
 
-def with_file_status(scan: DataFrame) -> DataFrame:
-    """Add `status` and `missing_columns` to a CSV scan, judging each file by its own header.
+def check_files(files: DataFrame, needed: Sequence[str] = NEEDED_COLUMNS, id_column: str = "listing_id") -> DataFrame:
+    """Inspect files, and add `status` and `missing_columns`. In their headers, `id_column` stands for `listing_id`.
 
     The status is the first that applies of 'malformed', 'missing_column', 'ambiguous_column' and 'ok'.
     """
-    keys, needed = F.col("header.key"), text_array(NEEDED_COLUMNS)
-    absent = F.array_except(needed, keys)
-    n_matches = F.size(F.filter(keys, lambda key: F.array_contains(needed, key)))
+
+    def aliased(name: Column) -> Column:
+        return F.when(name["key"] == name_key(id_column), name.withField("key", F.lit("listing_id"))).otherwise(name)
+
+    keys, needed_keys = F.col("header.key"), text_array(needed)
+    absent = F.array_except(needed_keys, keys)
+    n_matches = F.size(F.filter(keys, lambda key: F.array_contains(needed_keys, key)))
     status = (
         F.when(F.col("header").isNull(), "malformed")
         .when(F.size(absent) > 0, "missing_column")
-        .when(n_matches > len(NEEDED_COLUMNS), "ambiguous_column")
+        .when(n_matches > len(needed), "ambiguous_column")
         .otherwise("ok")
     )
-    return scan.withColumns({"status": status, "missing_columns": F.array_join(absent, ",")})
+    inspected = inspect_files(files).withColumn("header", F.transform("header", aliased))
+    return inspected.withColumns({"status": status, "missing_columns": F.array_join(absent, ",")})
 
 
-def file_report(scan: DataFrame) -> DataFrame:
-    """Return one row per scanned file, with its status, its shape and what is wrong with it."""
+def file_report(checked: DataFrame) -> DataFrame:
+    """Return one row per checked file, with its status, its shape and what is wrong with it."""
     n_columns = F.array_size("header").alias("n_columns")
-    return with_file_status(file_shapes(scan)).select(
-        "file_id", "status", "n_records", n_columns, "missing_columns", "path", "problem"
-    )
+    return checked.select("file_id", "status", "n_records", n_columns, "missing_columns", "path", "problem")
 
 
-def usable_records(
-    scan: DataFrame, columns: Sequence[str] = NEEDED_COLUMNS, of_file: Sequence[str] = ("file_id",)
-) -> DataFrame:
-    """Return the records of the files that are 'ok': the columns `of_file`, and the text `columns` of the scan."""
-    records = file_records(with_file_status(scan).where(F.col("status") == "ok"))
-    return records.selectExpr(*of_file, *[f"cells[{i}] AS {name}" for i, name in enumerate(columns)])
+def usable_records(checked: DataFrame, columns: Sequence[str] = NEEDED_COLUMNS, **options) -> DataFrame:
+    """Return the `read_records` of the files that are 'ok'.
 
+    A gzip file cannot be split, so its records arrive in one partition. They are evened out before any work on them.
+    """
+    return read_records(checked.where("status = 'ok'"), columns, **options).hint("rebalance")
 
-def header_names(scan: DataFrame) -> DataFrame:
+
+def header_names(inspected: DataFrame) -> DataFrame:
     """Return each header cell with its clean name, and whether that clashes with another in the same file."""
-    cells = file_shapes(scan).select("file_id", "path", F.posexplode("header").alias("position", "name"))
-    namesakes = F.count("*").over(Window.partitionBy("path", "name.key"))
+    cells = inspected.select("file_id", F.posexplode("header").alias("position", "name"))
+    namesakes = F.count("*").over(Window.partitionBy("file_id", "name.key"))
     return cells.select(
         "file_id",
         (F.col("position") + 1).alias("column_no"),
@@ -65,31 +68,27 @@ def header_names(scan: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_files(report: DataFrame, folder: str) -> None:
-    """Write these rows of a file report as the table `quarantine`, and warn of how many there are."""
-    table = OutputTable(report.sparkSession, f"{folder}/quarantine")
-    for status, n_files in table.replace(report.hint("rebalance")).groupBy("status").count().collect():
+def quarantine_files(checked: DataFrame, folder: str) -> None:
+    """Write the report on these files as the table `quarantine`, and warn of how many there are."""
+    table = OutputTable(checked.sparkSession, f"{folder}/quarantine")
+    for status, n_files in table.replace(file_report(checked).hint("rebalance")).groupBy("status").count().collect():
         log.warning("Skipped %d file(s) with status %r; they are listed in %s.", n_files, status, table.path)
 
 
-@contextmanager
-def checked_records(files: DataFrame, folder: str, id_column: str = "listing_id") -> Iterator[DataFrame]:
-    """Parse files once, list the unusable ones in the table `quarantine`, and lend out the others' text records."""
-    with cached(scan_csv(files, NEEDED_COLUMNS, {id_column: "listing_id"})) as scan:
-        report = file_report(scan)
-        n_files, n_records = report.agg(F.count("*"), F.zeroifnull(F.sum("n_records"))).first()
-        log.info("Read %d raw records from %d files.", n_records, n_files)
-        quarantine_files(report.where("status <> 'ok'"), folder)
-        yield usable_records(scan)
+def admit_files(
+    files: DataFrame, folder: str, needed: Sequence[str] = NEEDED_COLUMNS, id_column: str = "listing_id"
+) -> DataFrame:
+    """Return the files as `check_files` does, having logged their size and quarantined the unusable ones."""
+    checked = check_files(files, needed, id_column)
+    n_files, n_records = checked.agg(F.count("*"), F.zeroifnull(F.sum("n_records"))).first()
+    log.info("Read %d raw records from %d files.", n_records, n_files)
+    quarantine_files(checked.where("status <> 'ok'"), folder)
+    return checked
 
 
 def load_prepared(
     files: DataFrame, folder: str, readings: Readings = Readings(), id_column: str = "listing_id"
 ) -> DataFrame:
-    """Turn files into the tables `prepared` and `quarantine`, and return the prepared rows.
-
-    A gzip file cannot be split, so its rows arrive in one partition; they are evened out before they are written.
-    """
-    with checked_records(files, folder, id_column) as records:
-        rows = prepare(records, readings).hint("rebalance")
-        return OutputTable(files.sparkSession, f"{folder}/prepared").replace(rows)
+    """Turn files into the tables `prepared` and `quarantine`, and return the prepared rows."""
+    records = usable_records(admit_files(files, folder, id_column=id_column))
+    return OutputTable(files.sparkSession, f"{folder}/prepared").replace(prepare(records, readings))

@@ -4,14 +4,31 @@ Each lands the texts of `listing_files` as gzip files and works from those. Give
 list of them, it reads the files there instead.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightrate.columns import NUMBER_CELLS, TEXT_CELLS
+from nightrate.functions.cells import identifier
+from nightrate.functions.times import utc_day
 from nightrate.operators.cleaning import Readings
-from nightrate.operators.listing_files import file_report, header_names, load_prepared, quarantine_files, usable_records
+from nightrate.operators.listing_files import (
+    admit_files,
+    check_files,
+    file_report,
+    header_names,
+    load_prepared,
+    quarantine_files,
+    usable_records,
+)
 from nightrate.plans.inputs import downloaded_files
-from nightrate.session import checkpointed, work_folder
-from nightrate.sources.csv_files import Paths, file_records, scan_csv
+from nightrate.session import cached, work_folder
+from nightrate.sources.csv_checks import inspect_files
+from nightrate.sources.csv_files import Paths, read_records
+from nightrate.sources.outputs import OutputTable
+
+log = logging.getLogger(__name__)
 
 
 def read_listing_files(
@@ -22,9 +39,9 @@ def read_listing_files(
     A file that is empty, ends inside quotes or has a record longer than its header gives none, and is listed in the
     table `quarantine`.
     """
-    scan = checkpointed(scan_csv(downloaded_files(spark, data_dir, paths)))
-    quarantine_files(file_report(scan).where("status = 'malformed'"), work_folder(spark, output_dir))
-    return file_records(scan).select("file_id", "cells")
+    checked = check_files(downloaded_files(spark, data_dir, paths))
+    quarantine_files(checked.where("status = 'malformed'"), work_folder(spark, output_dir))
+    return read_records(checked)
 
 
 def check_listing_files(spark: SparkSession, data_dir: str, *, paths: Paths = ()) -> DataFrame:
@@ -33,7 +50,7 @@ def check_listing_files(spark: SparkSession, data_dir: str, *, paths: Paths = ()
     One row per file. `status` is 'ok', 'malformed', or 'missing_column' or 'ambiguous_column' if the id, price or a
     feature is absent or repeated. A malformed file has no counts.
     """
-    return file_report(scan_csv(downloaded_files(spark, data_dir, paths), columns=())).drop("path", "problem")
+    return file_report(check_files(downloaded_files(spark, data_dir, paths))).drop("path", "problem")
 
 
 def clean_header_names(spark: SparkSession, data_dir: str, *, paths: Paths = ()) -> DataFrame:
@@ -41,7 +58,7 @@ def clean_header_names(spark: SparkSession, data_dir: str, *, paths: Paths = ())
 
     One row per well-formed file and `column_no`, from 1.
     """
-    return header_names(scan_csv(downloaded_files(spark, data_dir, paths), columns=()))
+    return header_names(inspect_files(downloaded_files(spark, data_dir, paths)))
 
 
 def prepare_listing_files(
@@ -56,12 +73,37 @@ def prepare_listing_files(
     return load_prepared(downloaded_files(spark, data_dir, paths), work_folder(spark, output_dir), readings)
 
 
-def stage_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line up the records of all usable files under the all-text columns of `listings`, whatever their headers.
+def stage_listing_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    paths: Paths = (),
+    output_dir: str | None = None,
+    id_column: str = "listing_id",
+    market: str | None = None,
+    snapshot_date: str | None = None,
+) -> DataFrame:
+    """Write the records of all usable files as the table `listings`, so that `output_dir` can serve as a data folder.
+
+    The rows have their `file_id` and the columns of `listings`, whatever the headers were. An optional column that a
+    file lacks is '', and one that it repeats is taken from the leftmost place. Records whose `id_column` is not a
+    64-bit integer go to the table `unreadable_ids`, and unusable files to `quarantine`.
 
-    A column that a file lacks is ''. Market and snapshot come from the download, and `listing_id` stays text.
+    Market and snapshot come from the download. Files at `paths` get `market` and `snapshot_date`, such as
+    '2025-01-09', which defaults to the UTC day on which each was last changed.
     """
+    folder, files = work_folder(spark, output_dir), downloaded_files(spark, data_dir, paths)
+    if paths:
+        day = F.lit(snapshot_date).cast("date") if snapshot_date else utc_day(F.col("modified_at"))
+        files = files.withColumns({"market": F.lit(market).cast("string"), "snapshot_date": day})
     columns = ("listing_id", *(name for name in TEXT_CELLS if name != "market"), *NUMBER_CELLS)
-    scan = scan_csv(downloaded_files(spark, data_dir), columns)
-    staged = usable_records(scan, columns, of_file=("file_id", "snapshot_date", "market"))
-    return staged.select("file_id", "listing_id", "snapshot_date", *TEXT_CELLS, *NUMBER_CELLS)
+    checked = admit_files(files, folder, id_column=id_column)
+    listing_id = identifier(F.col("listing_id"))
+    with cached(usable_records(checked, columns, of_file=("file_id", "snapshot_date", "market"))) as records:
+        unreadable = OutputTable(spark, f"{folder}/unreadable_ids")
+        if n_records := unreadable.replace(records.where(listing_id.isNull())).count():
+            log.warning("Skipped %d record(s) without a readable id; they are in %s.", n_records, unreadable.path)
+        staged = records.where(listing_id.isNotNull()).select(
+            "file_id", listing_id.alias("listing_id"), "snapshot_date", *TEXT_CELLS, *NUMBER_CELLS
+        )
+        return OutputTable(spark, f"{folder}/listings.parquet").replace(staged)

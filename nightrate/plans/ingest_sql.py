@@ -1,5 +1,7 @@
 """DuckDB SQL that states what the jobs in `ingest` return. It cuts the texts up by pattern, without any files."""
 
+from collections.abc import Sequence
+
 from nightrate.columns import MODEL_COLUMNS, NUMBER_CELLS, TEXT_CELLS
 from nightrate.plans.preparation_sql import PASSES_RULES, each, typed
 
@@ -7,9 +9,11 @@ _NEEDED = ["listing_id", *MODEL_COLUMNS]
 _STAGED = [name for name in TEXT_CELLS + NUMBER_CELLS if name != "market"]
 _NAMED_CELL = "coalesce(cells[list_position(keys, '{name}')], '') AS {name}"
 
-_PARSED = rf"""
+
+def _parsed(table: str, needed: Sequence[str]) -> str:
+    return rf"""
     WITH texts AS (
-        SELECT *, regexp_replace(coalesce(csv_text, ''), '^\x{{FEFF}}', '') AS text FROM listing_files
+        SELECT *, regexp_replace(coalesce(csv_text, ''), '^\x{{FEFF}}', '') AS text FROM {table}
     ), cut AS (
         SELECT *, list_transform(
             regexp_extract_all(text, '(?:"[^"]*"|[^"\r\n])+'),
@@ -32,15 +36,25 @@ _PARSED = rf"""
         FROM sound
     ), files AS (
         SELECT *, CASE
-            WHEN NOT list_has_all(keys, {_NEEDED}) THEN 'missing_column'
-            WHEN len(list_filter(keys, lambda key: key IN {_NEEDED})) > {len(_NEEDED)} THEN 'ambiguous_column'
+            WHEN NOT list_has_all(keys, {list(needed)}) THEN 'missing_column'
+            WHEN len(list_filter(keys, lambda key: key IN {list(needed)})) > {len(needed)} THEN 'ambiguous_column'
             ELSE 'ok'
         END AS status
         FROM keyed
     ), usable AS (
-        SELECT file_id, market, snapshot_date, keys, unnest(records) AS cells FROM files WHERE status = 'ok'
+        SELECT file_id, market, snapshot_date, keys, unnest(records) AS cells,
+               generate_subscripts(records, 1) AS record_no
+        FROM files WHERE status = 'ok'
     )
-"""
+    """
+
+
+def numbered_records(table: str, needed: Sequence[str]) -> str:
+    """Return the `needed` cells of the files in a table of downloads that have them all, with each record's number."""
+    return f"{_parsed(table, needed)} SELECT file_id, record_no, {each(_NAMED_CELL, needed)} FROM usable"
+
+
+_PARSED = _parsed("listing_files", _NEEDED)
 
 FILE_RECORDS = f"""{_PARSED}
     SELECT file_id, list_resize(unnest(records), len(header), '') AS cells FROM files
@@ -68,7 +82,10 @@ PREPARED_RECORDS = f"""{_PARSED}, named AS (SELECT file_id, {each(_NAMED_CELL, _
     SELECT * FROM ({typed("named")}) WHERE {PASSES_RULES}
 """
 
-STAGED_RECORDS = f"""{_PARSED}
-    SELECT file_id, {each(_NAMED_CELL, ["listing_id"])}, snapshot_date, market, {each(_NAMED_CELL, _STAGED)}
-    FROM usable
+STAGED_RECORDS = rf"""{_PARSED}, named AS (
+        SELECT file_id, {each(_NAMED_CELL, ["listing_id"])}, snapshot_date, market, {each(_NAMED_CELL, _STAGED)}
+        FROM usable
+    )
+    SELECT * REPLACE (try_cast(listing_id AS bigint) AS listing_id) FROM named
+    WHERE regexp_full_match(listing_id, '\s*[+-]?\d+\s*') AND try_cast(listing_id AS bigint) IS NOT NULL
 """

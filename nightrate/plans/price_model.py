@@ -5,14 +5,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightrate.columns import MODEL_COLUMNS
+from nightrate.columns import FEATURES, MODEL_COLUMNS
 from nightrate.models.candidates import ParameterLists, standard_candidates
 from nightrate.models.formula import default_formula
 from nightrate.models.scoring import Model, metric_name, score
 from nightrate.models.search import search
 from nightrate.models.store import load_model, save_search
 from nightrate.operators.cleaning import Readings, keep_finite, type_cells
-from nightrate.operators.listing_files import checked_records, load_prepared
+from nightrate.operators.listing_files import admit_files, load_prepared, usable_records
 from nightrate.operators.splitting import hash_split, held_out_side, limit_sides
 from nightrate.plans.inputs import downloaded_files
 from nightrate.session import checkpointed, work_folder
@@ -81,10 +81,11 @@ def score_files(
 ) -> DataFrame:
     """Price every record of the usable files with a saved model, and write the table `scores`.
 
-    No record is dropped: one without a price has a null `label`, and one that lacks a feature a null `prediction`.
+    A file needs only the features. No record is dropped: one without a price has a null `label`, and one that lacks
+    a feature a null `prediction`.
     """
     spark = files.sparkSession
     model, folder = load_model(spark, model_folder), work_folder(spark, output_dir)
-    with checked_records(files, folder, id_column) as records:
-        scored = score(model, type_cells(records, readings=readings)).select(*_SCORES)
-        return OutputTable(spark, f"{folder}/scores").replace(scored.hint("rebalance"))
+    records = usable_records(admit_files(files, folder, FEATURES, id_column))
+    scored = score(model, type_cells(records, readings=readings)).select(*_SCORES)
+    return OutputTable(spark, f"{folder}/scores").replace(scored)

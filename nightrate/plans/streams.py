@@ -29,7 +29,7 @@ def stream_listing_files(spark: SparkSession, data_dir: str, *, output_dir: str
     folder = work_folder(spark, output_dir)
     landing = f"{folder}/landing"
     land_files(read_table(spark, data_dir, "listing_files"), landing)
-    return FileLoader(spark, folder).catch_up(watch_files(spark, landing))
+    return FileLoader(spark, folder, landing).catch_up(watch_files(spark, landing))
 
 
 def stream_model_table_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -1,53 +1,27 @@
-"""Read CSV files, gzipped or plain, with every cell as text.
+"""List CSV files, gzipped or plain, and read them through Spark's CSV source with every cell as text.
 
-`read_csv_table` is for sound files that share a header, and uses Spark's CSV source. That source accepts a download
-that was cut off inside quotes and cannot follow a header that changes from file to file. So for raw downloads there
-is `scan_csv`: Spark deals the files out to tasks, and each task streams its files through Python's `csv` module.
+`read_csv_table` is for sound files that share a header. Raw downloads go through `inspect_files` first, and
+`read_records` then reads them by position and finds each file's columns by its own header.
 """
 
-import csv
-import gzip
-import io
-import zlib
-from collections.abc import Iterator, Mapping, Sequence
-from functools import lru_cache
-from itertools import batched, islice
-
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from nightrate.functions.names import clean_name, name_key, unique_names
-from nightrate.session import task_slots
-from nightrate.sources.storage import ANY_FILE_AGE, arrow_location
+from nightrate.functions.literals import text_array
+from nightrate.functions.names import name_key, quoted, unique_names
+from nightrate.operators.lookup import lookup_join
+from nightrate.session import checkpointed, few_listing_tasks, small_frame
+from nightrate.sources.storage import ANY_FILE_AGE, files_at
 
 # A file, a folder or a pattern, or a list of them.
 Paths = str | Sequence[str]
 
-_PARSED = pa.schema(
-    {
-        "header": pa.list_(pa.struct({"raw_name": pa.string(), "clean_name": pa.string(), "key": pa.string()})),
-        "n_records": pa.int64(),
-        "problem": pa.string(),
-        "records": pa.list_(pa.list_(pa.string())),
-    }
-)
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-_RECORDS_PER_CHUNK = 512
-_CHUNKS_PER_BATCH = 32
-_LONGEST_CELL = 2**31 - 1
-
-
-class MalformedFile(ValueError):
-    """A file is not a table: it has no header, ends inside quotes or has a record longer than its header."""
-
-
-# Faults of a file's content. Faults of storage are not among them: they fail the task, which Spark retries.
-_CONTENT_FAULTS = (MalformedFile, csv.Error, UnicodeDecodeError, gzip.BadGzipFile, EOFError, zlib.error)
-
 
 def _path_list(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
@@ -65,129 +39,105 @@ def read_csv_table(spark: SparkSession, paths: Paths) -> DataFrame:
     return rows.toDF(*unique_names(rows.columns)).fillna("")
 
 
-def _identified(files: DataFrame) -> DataFrame:
-    """Take a file's id from a name like `17.csv.gz`, or else from a hash of its path."""
-    in_name = F.regexp_extract("path", r"/(-?\d+)\.csv\.gz\z", 1).try_cast("bigint")
-    return files.select(F.coalesce(in_name, F.xxhash64("path")).alias("file_id"), "path")
+def _file_id(from_name: bool) -> Column:
+    """Take a file's id from a name like `17.csv.gz` if that is wanted, and else from a hash of its whole path."""
+    in_name = F.regexp_extract("path", r"/(0|-?[1-9]\d*)\.csv\.gz\z", 1).try_cast("bigint")
+    return F.coalesce(F.when(F.lit(from_name), in_name), F.xxhash64("path")).alias("file_id")
 
 
 def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Return `file_id` and `path` of every file at these paths."""
-    return _identified(spark.read.format("binaryFile").load(_path_list(paths)))
+    """Return `file_id`, `path`, `length` and `modified_at` of every file at these paths, empty ones too.
+
+    Names serve as ids only if all files lie in one folder, so namesakes never share one.
+    """
+    found = sorted({file for path in _path_list(paths) for file in files_at(spark, path)})
+    in_one_folder = len({file.path.rpartition("/")[0] for file in found}) == 1
+    files = small_frame(spark, found, "path string, length bigint, modified_at timestamp")
+    return files.select(_file_id(in_one_folder), "*")
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """Return a stream with `file_id` and `path` of every file that arrives in a folder."""
+    """Return a stream with `file_id`, `path` and `length` of the files that arrive in a folder.
+
+    Spark gives no row for an empty file, nor for one whose name starts with '_'; see `unwatched_files`.
+    """
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return _identified(reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).load(folder))
+    files = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).load(folder)
+    return files.select(_file_id(True), "path", "length")
+
 
+def unwatched_files(spark: SparkSession, folder: str) -> DataFrame:
+    """List the files in a folder that `watch_files` passes over."""
+    return list_files(spark, folder).where((F.col("length") == 0) | F.col("path").rlike("/_[^/]*$")).drop("modified_at")
 
-def scan_csv(
+
+def read_records(
     files: DataFrame,
     columns: Sequence[str] | None = None,
-    aliases: Mapping[str, str] | None = None,
-    buffer_bytes: int = 1 << 27,
+    of_file: Sequence[str] = ("file_id",),
+    numbered: bool = False,
 ) -> DataFrame:
-    """Parse each file in the column `path` under its own header, for `file_shapes` and `file_records` to take apart.
-
-    Records hold the given `columns`, found by cleaned name ignoring ASCII case, or else all cells. With no columns at
-    all the files are only checked. `aliases` maps a name in the files to the name of the column it stands for.
-    Whatever else `files` says of a file is passed on with its records.
+    """Return the data records of those inspected files that are not malformed, after the columns `of_file`.
 
-    A malformed file gives no records, so they wait for the file's end. A file that outgrows `buffer_bytes` is read
-    a second time instead of being held.
+    A record has the given `columns`, each found by its cleaned name ignoring ASCII case and taken from the leftmost
+    match; or else the array of all its `cells`. Empty and absent cells are '', never null. If `numbered`, it also has
+    its `record_no` within the file, from 1.
     """
-    schema = pa.schema([*to_arrow_schema(files.schema), *_PARSED])
-
-    def scan_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csv.field_size_limit(_LONGEST_CELL)
-        scanner = _Scanner(schema, columns, aliases or {}, buffer_bytes)
-        rows = (row for batch in batches for file in batch.to_pylist() for row in scanner.scan(file))
-        yield from map(pa.concat_batches, batched(rows, _CHUNKS_PER_BATCH))
-
-    return files.repartition(task_slots(files.sparkSession)).mapInArrow(scan_task, from_arrow_schema(schema))
-
-
-def file_shapes(scan: DataFrame) -> DataFrame:
-    """Return one row per file: its `header` and `n_records`, or the `problem` that makes it malformed."""
-    return scan.where(F.col("records").isNull()).drop("records")
-
-
-def file_records(scan: DataFrame) -> DataFrame:
-    """Return the `cells` of every data record. Empty and absent cells are '', never null."""
-    return scan.withColumn("cells", F.explode("records")).drop("header", "n_records", "problem", "records")
-
-
-class _Scanner:
-    """Turns the files of one task into scan rows: one for each file's shape, and one for each chunk of records."""
-
-    def __init__(self, schema: pa.Schema, columns: Sequence[str] | None, aliases: Mapping[str, str], buffer_bytes: int):
-        self.schema = schema
-        self.wanted = None if columns is None else [name_key(name) for name in columns]
-        self.aliases = {name_key(alias): name_key(name) for alias, name in aliases.items()}
-        self.buffer_bytes = buffer_bytes
-        self.locate = lru_cache(arrow_location)
-        self.describe = lru_cache(maxsize=4096)(self._describe)
-
-    def scan(self, file: dict) -> Iterator[pa.RecordBatch]:
-        """Yield the scan rows of one file."""
-        parent, _, name = file["path"].rpartition("/")
-        files, folder = self.locate(parent + "/")
-        held, n_bytes, n_records = [], 0, 0
-        try:
-            records = _records(files, folder + name)
-            header = [self.describe(raw) for raw in next(records)]
-            for chunk in batched(records, _RECORDS_PER_CHUNK):
-                n_records += len(chunk)
-                if n_bytes <= self.buffer_bytes and self.wanted != []:
-                    held.append(self._row(file, header=header, records=self._pick(chunk, header)))
-                    n_bytes += held[-1].get_total_buffer_size()
-        except _CONTENT_FAULTS as fault:
-            yield self._row(file, problem=str(fault))
-            return
-        yield self._row(file, header=header, n_records=n_records)
-        yield from held
-        if n_bytes > self.buffer_bytes:
-            rest = islice(_records(files, folder + name), 1 + len(held) * _RECORDS_PER_CHUNK, None)
-            for chunk in batched(rest, _RECORDS_PER_CHUNK):
-                yield self._row(file, header=header, records=self._pick(chunk, header))
-
-    def _describe(self, raw: str) -> dict[str, str]:
-        key = name_key(raw)
-        return {"raw_name": raw, "clean_name": clean_name(raw), "key": self.aliases.get(key, key)}
-
-    def _pick(self, records: Sequence[list[str]], header: list[dict[str, str]]) -> Sequence[list[str]]:
-        if self.wanted is None:
-            return records
-        keys = [name["key"] for name in header]
-        positions = [keys.index(key) if key in keys else None for key in self.wanted]
-        return [["" if position is None else record[position] for position in positions] for record in records]
-
-    def _row(self, file: dict, **parsed) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist([file | parsed], self.schema)
-
-
-def _records(files: fs.FileSystem, path: str) -> Iterator[list[str]]:
-    """Yield a file's header and then its records, padded to the header's width."""
-    at_end = False
-
-    def lines() -> Iterator[str]:
-        nonlocal at_end
-        with files.open_input_stream(path, compression=None, buffer_size=1 << 20) as stream:
-            content = gzip.GzipFile(fileobj=stream) if path.endswith(".gz") else stream
-            yield from io.TextIOWrapper(content, encoding="utf-8-sig", newline="")
-        at_end = True
-
-    width = 0
-    reader = csv.reader(lines())
-    for record in filter(None, reader):
-        # The reader looks past the last line only while a quote is open.
-        if at_end:
-            raise MalformedFile("the file ends inside quotes")
-        width = width or len(record)
-        if len(record) > width:
-            raise MalformedFile(f"the record ending on line {reader.line_num} is longer than the header")
-        record += [""] * (width - len(record))
-        yield record
-    if not width:
-        raise MalformedFile("the file has no header")
+    sound = files.where(F.col("problem").isNull())
+    layout, picked = _all_cells() if columns is None else _named_cells(columns)
+    layouts = sound.select(_comparable(F.col("path")).alias("source"), layout.alias("layout"), *of_file)
+
+    def read(paths: list[str], width: int, skip_first_line: bool) -> DataFrame:
+        lines = _read_by_position(files.sparkSession, paths, width, skip_first_line)
+        records = lookup_join(lines, layouts, "source").selectExpr("source", "line_id", *of_file, *picked)
+        records = records if skip_first_line else _after_header(records)
+        return records.drop("source", "line_id", *([] if numbered else ["record_no"]))
+
+    # Spark's source takes its paths, one for each file, from the caller.
+    kinds = sound.groupBy((F.col("header_is_first_line") & F.lit(not numbered)).alias("skip"))
+    groups = kinds.agg(F.collect_list("path").alias("paths"), F.max(F.size("header")).alias("width")).collect()
+    parts = [read(sorted(group.paths), group.width, group.skip) for group in groups] or [read([], 1, not numbered)]
+    return reduce(DataFrame.union, parts)
+
+
+def _all_cells() -> tuple[Column, list[str]]:
+    return F.size("header"), [f"transform(slice(cells, 1, layout), cell -> {_as_written('cell')}) AS cells"]
+
+
+def _named_cells(columns: Sequence[str]) -> tuple[Column, list[str]]:
+    positions = F.transform(text_array(map(name_key, columns)), lambda key: F.array_position("header.key", key) - 1)
+    picked = [f"{_as_written(f'get(cells, layout[{i}])')} AS {quoted(name)}" for i, name in enumerate(columns)]
+    return positions.cast("array<int>"), picked
+
+
+def _as_written(cell: str) -> str:
+    """Undo, in SQL, that Spark reads an empty cell as null and leaves the CR of a line end on the last one."""
+    return f"nvl(trim(TRAILING '\\r' FROM {cell}), '')"
+
+
+def _comparable(uri: Column) -> Column:
+    return F.replace(uri, F.lit(":///"), F.lit(":/"))
+
+
+def _read_by_position(spark: SparkSession, paths: list[str], width: int, skip_first_line: bool) -> DataFrame:
+    """Return each record's `source` file, a `line_id` that counts up within that, and its `cells`."""
+    names = [f"cell_{position}" for position in range(max(width, 1))]
+    # Left to guess the line end, Spark would take the first for all, and would rewrite those inside quotes.
+    reader = spark.read.options(header=skip_first_line, multiLine=True, escape='"', lineSep="\n", maxColumns=width + 1)
+    with few_listing_tasks(spark):
+        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+        lines = reader.csv(literal_paths, ", ".join(f"{name} string" for name in names))
+    source = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return lines.where(~F.col(names[0]).eqNullSafe("\r")).select(
+        _comparable(source).alias("source"),
+        F.monotonically_increasing_id().alias("line_id"),
+        F.expr(f"array({', '.join(names)}) AS cells"),
+    )
+
+
+def _after_header(records: DataFrame) -> DataFrame:
+    """Number each file's records and drop the first. One task reads a file from end to end, so its ids have no gaps."""
+    records = checkpointed(records)
+    headers = records.groupBy("source").agg(F.min("line_id").alias("header_id"))
+    numbered = lookup_join(records, headers, "source").withColumn("record_no", F.col("line_id") - F.col("header_id"))
+    return numbered.where("record_no > 0").drop("header_id")

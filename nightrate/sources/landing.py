@@ -8,32 +8,36 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from nightrate.session import checkpointed
 from nightrate.sources.storage import arrow_location, make_folder
 
 
 def land_files(downloads: DataFrame, folder: str) -> DataFrame:
-    """Write each `csv_text` byte for byte to `<folder>/<file_id>.csv.gz`, and return its `path` in its place.
+    """Write each `csv_text` byte for byte to `<folder>/<file_id>.csv.gz`, and return its `path` and `length` instead.
 
     Executors write the files; a null text makes an empty one. A file takes its name only when it is complete
     and is never written again, so a retried task or a watching stream sees neither halves nor doubles. The
     paths follow from the ids, so reading the files back needs no listing of the folder, however many there are.
     """
     uri = make_folder(downloads.sparkSession, folder)
-    texts = downloads.select("file_id", F.coalesce("csv_text", F.lit("")).cast("binary").alias("content"))
-    texts.mapInArrow(partial(_write_files, uri), "file_id bigint").write.format("noop").mode("append").save()
-    return downloads.drop("csv_text").withColumn("path", F.concat(F.lit(f"{uri}/"), "file_id", F.lit(".csv.gz")))
+    texts = downloads.withColumn("csv_text", F.coalesce("csv_text", F.lit("")).cast("binary"))
+    schema = StructType(list(downloads.drop("csv_text").schema)).add("length", "long")
+    written = checkpointed(texts.mapInArrow(partial(_write_files, uri), schema))
+    return written.withColumn("path", F.concat(F.lit(f"{uri}/"), "file_id", F.lit(".csv.gz")))
 
 
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, folder = arrow_location(uri)
     for batch in batches:
-        for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
-            target = f"{folder}/{file_id}.csv.gz"
-            if files.get_file_info(target).is_file:
+        targets = [f"{folder}/{file_id}.csv.gz" for file_id in batch["file_id"].to_pylist()]
+        for target, content in zip(files.get_file_info(targets), batch["csv_text"]):
+            if target.is_file:
                 continue
             hidden = f"{folder}/.{uuid.uuid4().hex}"
             with files.open_output_stream(hidden) as stream:
                 stream.write(gzip.compress(content.as_py(), compresslevel=1, mtime=0))
-            files.move(hidden, target)
-        yield batch.select(["file_id"])
+            files.move(hidden, target.path)
+        lengths = pa.array([target.size for target in files.get_file_info(targets)], pa.int64())
+        yield batch.drop_columns("csv_text").append_column("length", lengths)

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from nightrate.columns import TYPED_MODEL_FIELDS
 from nightrate.operators.cleaning import prepare
-from nightrate.operators.listing_files import NEEDED_COLUMNS, file_report, usable_records
-from nightrate.session import cached
-from nightrate.sources.csv_files import scan_csv
+from nightrate.operators.listing_files import check_files, file_report, usable_records
+from nightrate.sources.csv_files import unwatched_files
 from nightrate.streaming.job import StreamJob
 
 _REPORT = (
@@ -17,23 +16,25 @@ _REPORT = (
 
 
 class FileLoader(StreamJob):
-    """Takes the stream of `watch_files`, and parses each file once.
+    """Takes the stream of `watch_files` on the folder `watched`, and loads each file once.
 
     A usable file is listed in `accepted` and its rows go to `prepared`; any other is listed in `quarantine`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, watched: str):
         super().__init__(spark, folder)
+        self.watched = watched
         self.prepared = self.table("prepared", f"file_id bigint, listing_id string, {TYPED_MODEL_FIELDS}")
         self.accepted = self.table("accepted", _REPORT)
         self.quarantine = self.table("quarantine", _REPORT)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(scan_csv(batch, NEEDED_COLUMNS)) as scan:
-            report = file_report(scan)
-            self.prepared.append(prepare(usable_records(scan)), batch_id)
-            self.accepted.append(report.where("status = 'ok'").hint("rebalance"), batch_id)
-            self.quarantine.append(report.where("status <> 'ok'").hint("rebalance"), batch_id)
+        passed_over = unwatched_files(self.spark, self.watched).join(self.quarantine.read(), "path", "anti")
+        checked = check_files(batch.unionByName(passed_over))
+        report = file_report(checked).hint("rebalance")
+        self.prepared.append(prepare(usable_records(checked)), batch_id)
+        self.accepted.append(report.where("status = 'ok'"), batch_id)
+        self.quarantine.append(report.where("status <> 'ok'"), batch_id)
 
     def result(self) -> DataFrame:
         """Return each file's status, and the number and total price of its rows in the prepared table."""

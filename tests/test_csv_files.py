@@ -2,17 +2,30 @@
 
 import gzip
 from pathlib import Path
+from random import Random
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from nightrate.plans.ingest import clean_header_names, prepare_listing_files, read_listing_files
+from nightrate.columns import NUMBER_CELLS
+from nightrate.plans.fits import fit_linear
+from nightrate.plans.ingest import (
+    check_listing_files,
+    clean_header_names,
+    prepare_listing_files,
+    read_listing_files,
+    stage_listing_files,
+)
 from nightrate.plans.ingest_sql import FILE_CHECKS, PREPARED_RECORDS
-from nightrate.session import small_frame
-from nightrate.sources.csv_files import file_records, file_shapes, list_files, read_csv_table, scan_csv
+from nightrate.plans.profiles import null_counts
+from nightrate.session import small_frame, task_slots
+from nightrate.sources.csv_checks import dealt_by_size, inspect_files
+from nightrate.sources.csv_files import list_files, read_csv_table, read_records
 from nightrate.sources.landing import land_files
 from nightrate.sources.outputs import OutputTable
 from tests.support.compare import assert_same_rows
+from tests.support.made_up import SNAPSHOTS, csv_text, listing
+from tests.support.tables import Tables
 
 QUOTED = 'id,name x,name-x,note\r\n1,"say ""hi""","$1,250.00","two\nlines"\r\n\r\n2,,NA,back\\\r\n3\r\n'
 RECORDS = [["1", 'say "hi"', "$1,250.00", "two\nlines"], ["2", "", "NA", "back\\"], ["3", "", "", ""]]
@@ -23,13 +36,39 @@ def write(path: Path, text: str) -> str:
     return str(path)
 
 
-def cells(scan):
-    return sorted(row.cells for row in file_records(scan).collect())
+def cells(spark, path, columns=None):
+    records = read_records(inspect_files(list_files(spark, str(path))), columns, of_file=()).collect()
+    return sorted(list(row) if columns else row.cells for row in records)
 
 
-@pytest.mark.parametrize("name", ["plain.csv", "with space & 100%.csv.gz"])
+@pytest.mark.parametrize("name", ["plain.csv", "with space & 100%.csv.gz", "é+[1]{a,b}*#?.csv"])
 def test_cells_stay_as_written(spark, tmp_path, name):
-    assert cells(scan_csv(list_files(spark, write(tmp_path / name, "\N{BYTE ORDER MARK}" + QUOTED)))) == RECORDS
+    write(tmp_path / name, "\N{BYTE ORDER MARK}" + QUOTED)
+    assert cells(spark, tmp_path) == RECORDS
+
+
+@pytest.mark.parametrize("numbered", [False, True])
+def test_random_files_give_back_the_records_they_were_made_of(spark, tmp_path, numbered):
+    random, expected = Random(1), []
+
+    def cell():
+        return "".join(random.choices(["a", "é", " ", "\t", "#", "\\", ",", '"', "\n", "\r\n"], k=random.randrange(4)))
+
+    def line(record):
+        must_quote = [bool(set(text) & set(',"\n')) or record == [""] or random.random() < 0.2 for text in record]
+        written = ['"' + text.replace('"', '""') + '"' if quote else text for text, quote in zip(record, must_quote)]
+        return random.choice(["", "", "", "\n", "\r\n"]) + ",".join(written) + random.choice(["\n", "\r\n"])
+
+    for file_id in range(150):
+        width = random.randint(1, 4)
+        records = [[cell() for _ in range(random.randint(1, width))] for _ in range(random.randrange(20))]
+        header = [cell() for _ in range(width)]
+        text = random.choice(["", "\N{BYTE ORDER MARK}"]) + "".join(map(line, [header, *records]))
+        write(tmp_path / f"{file_id}.csv.gz", random.choice([text, text.rstrip("\r\n")]))
+        expected += [(file_id, record + [""] * (width - len(record)), i) for i, record in enumerate(records, start=1)]
+    files = inspect_files(list_files(spark, str(tmp_path)))
+    assert_same_rows(read_records(files, numbered=numbered), [row[: 2 + numbered] for row in expected])
+    assert files.groupBy().sum("n_records").first()[0] == len(expected)
 
 
 def test_files_with_a_common_header_read_as_one_table(spark, tmp_path):
@@ -44,16 +83,25 @@ def test_files_with_different_headers_are_not_read_as_one_table(spark, tmp_path)
         read_csv_table(spark, paths).collect()
 
 
-def test_headers_of_namesakes_in_two_folders_do_not_clash(spark, tmp_path_factory, empty):
+def test_namesakes_in_two_folders_get_distinct_ids(spark, tmp_path_factory, empty):
     paths = [write(tmp_path_factory.mktemp("month") / "1.csv.gz", "price\n") for _ in range(2)]
-    assert_same_rows(clean_header_names(spark, empty.folder, paths=paths), [(1, 1, "price", "price", False)] * 2)
+    names = clean_header_names(spark, empty.folder, paths=paths).collect()
+    assert [row[1:] for row in names] == [(1, "price", "price", False)] * 2
+    assert names[0].file_id != names[1].file_id
 
 
 def test_columns_are_found_by_each_files_own_header(spark, tmp_path):
     write(tmp_path / "a.csv", "key,Min Nights\n1,2\n")
-    write(tmp_path / "b.csv", "min-nights,extra,ID\n4,x,3\n")
-    scan = scan_csv(list_files(spark, str(tmp_path)), ["key", "min_nights", "extra"], aliases={"id": "key"})
-    assert cells(scan) == [["1", "2", ""], ["3", "4", "x"]]
+    write(tmp_path / "b.csv", "min-nights,extra,KEY,Extra\n4,x,3,y\n")
+    assert cells(spark, tmp_path, ["key", "min_nights", "extra"]) == [["1", "2", ""], ["3", "4", "x"]]
+
+
+def test_tasks_get_equally_many_bytes(spark):
+    n_tasks = task_slots(spark)
+    files = [(f"{i:04d}", 10**9 if i % 7 == 0 else 10) for i in range(7 * n_tasks)]
+    dealt = dealt_by_size(small_frame(spark, files, "path string, length bigint"))
+    per_task = dealt.selectExpr("spark_partition_id() AS task", "length").groupBy("task").sum("length").collect()
+    assert [total for _, total in per_task] == [10**9 + 60] * n_tasks
 
 
 def test_paths_may_be_a_list_or_a_pattern(spark, tmp_path, empty):
@@ -62,26 +110,31 @@ def test_paths_may_be_a_list_or_a_pattern(spark, tmp_path, empty):
     assert_same_rows(read_listing_files(spark, empty.folder, paths=f"{tmp_path}/[2-9]*"), [(2, ["2"])])
 
 
-def test_a_file_beyond_the_buffer_is_still_all_or_nothing(spark, tmp_path):
-    records = [[f"{i:05d}", "x" * (200_000 if i == 7 else 1)] for i in range(3000)]
-    text = "a,b\n" + "".join(f"{a},{b}\n" for a, b in records)
+def test_a_file_of_many_blocks_is_still_all_or_nothing(spark, tmp_path):
+    records = [[f"{i:05d}", "x,\n" * (900_000 if i == 7 else 300)] for i in range(3000)]
+    text = "a,b\n" + "".join(f'{a},"{b}"\n' for a, b in records)
     write(tmp_path / "sound.csv.gz", text)
     write(tmp_path / "cut.csv.gz", text + '1,"cut')
-    assert cells(scan_csv(list_files(spark, str(tmp_path)), buffer_bytes=100)) == records
+    write(tmp_path / "overlong.csv", f'a,b\n1,"{records[7][1]}",3\n')
+    assert cells(spark, tmp_path) == records
 
 
-def test_damaged_files_are_reported_and_give_no_records(spark, tmp_path):
+def test_damaged_files_are_reported_and_give_no_records(spark, tmp_path, empty):
     damaged = {
         "truncated.csv.gz": gzip.compress(b"a\n" + b"1\n" * 1000)[:-12],
         "not_gzip.csv.gz": b"a\n1\n",
         "not_utf8.csv": b"a\n\xff\n",
         "overlong.csv": b"a\n1\n1,2\n",
+        "zero_bytes.csv.gz": b"",
+        "_unreadable_name.csv": b"a\n1\n",
     }
     for name, content in damaged.items():
         (tmp_path / name).write_bytes(content)
-    scan = scan_csv(list_files(spark, str(tmp_path)))
-    assert {Path(row.path).name for row in file_shapes(scan).collect() if row.problem} == set(damaged)
-    assert cells(scan) == []
+    assert read_listing_files(spark, empty.folder, paths=str(tmp_path), output_dir=f"{tmp_path}/out").isEmpty()
+    quarantine = OutputTable(spark, f"{tmp_path}/out/quarantine").read().collect()
+    assert {Path(row.path).name for row in quarantine if row.problem} == set(damaged)
+    report = check_listing_files(spark, empty.folder, paths=str(tmp_path)).collect()
+    assert [row.status for row in report] == ["malformed"] * len(damaged)
 
 
 def test_landing_keeps_every_byte_and_may_be_repeated(spark, tmp_path):
@@ -91,7 +144,7 @@ def test_landing_keeps_every_byte_and_may_be_repeated(spark, tmp_path):
         landed = land_files(downloads, str(tmp_path))
     found = {file.name: gzip.decompress(file.read_bytes()).decode() for file in tmp_path.iterdir()}
     assert found == {f"{file_id}.csv.gz": text or "" for file_id, text in texts.items()}
-    assert_same_rows(landed, list_files(spark, str(tmp_path)))
+    assert_same_rows(landed, list_files(spark, str(tmp_path)).select(*landed.columns))
 
 
 def test_a_rerun_replaces_the_prepared_rows_and_the_quarantine(spark, tmp_path, made_up, caplog):
@@ -101,3 +154,17 @@ def test_a_rerun_replaces_the_prepared_rows_and_the_quarantine(spark, tmp_path,
     quarantine = OutputTable(spark, f"{tmp_path}/quarantine").read().select("file_id", "status")
     assert_same_rows(quarantine, made_up.arrow(f"SELECT file_id, status FROM ({FILE_CHECKS}) WHERE status <> 'ok'"))
     assert "Skipped 6 file(s) with status 'malformed'" in caplog.text
+
+
+def test_staged_files_feed_the_jobs_on_listings(spark, tmp_path, empty):
+    records = [listing(2**53 + i) for i in range(200)]
+    columns = ("listing_id", "room_type", *NUMBER_CELLS)
+    text = csv_text([*records, listing(1) | {"listing_id": "L-1"}], columns, ("ID", *columns[1:]))
+    options = {"paths": write(tmp_path / "city.csv.gz", text), "id_column": "id", "output_dir": f"{tmp_path}/staged"}
+    for settings in ({}, {"market": "harbour", "snapshot_date": str(SNAPSHOTS[1])}):
+        staged = stage_listing_files(spark, empty.folder, **options, **settings)
+    assert_same_rows(staged.select("market", "snapshot_date", "title").distinct(), [("harbour", SNAPSHOTS[1], "")])
+    direct = Tables.create(tmp_path / "direct", listings=records)
+    for job in (fit_linear, null_counts):
+        assert_same_rows(job(spark, f"{tmp_path}/staged"), job(spark, direct.folder))
+    assert_same_rows(OutputTable(spark, f"{tmp_path}/staged/unreadable_ids").read().select("listing_id"), [("L-1",)])

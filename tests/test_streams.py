@@ -76,7 +76,7 @@ def test_the_saved_model_outlasts_new_listings(spark, tmp_path):
 def test_a_running_loader_takes_up_a_file_with_an_old_date(spark, tmp_path):
     watched = tmp_path / "watched"
     watched.mkdir()
-    loader = FileLoader(spark, f"{tmp_path}/out")
+    loader = FileLoader(spark, f"{tmp_path}/out", str(watched))
     query = loader.start(watch_files(spark, str(watched)), "100 milliseconds")
     try:
         for file_id, modified in ((1, 1_700_000_000), (2, 1_600_000_000)):
@@ -90,3 +90,13 @@ def test_a_running_loader_takes_up_a_file_with_an_old_date(spark, tmp_path):
     finally:
         query.stop()
     assert_same_rows(loader.result().drop("file_id"), [("ok", 1, 70.0), ("ok", 2, 140.0)])
+
+
+def test_a_failed_download_of_zero_bytes_is_quarantined_once(spark, tmp_path):
+    watched = tmp_path / "watched"
+    watched.mkdir()
+    loader = FileLoader(spark, f"{tmp_path}/out", str(watched))
+    for file_id in (1, 2):
+        (watched / f"{file_id}.csv.gz").touch()
+        loaded = loader.catch_up(watch_files(spark, str(watched)))
+    assert_same_rows(loaded, [(1, "malformed", 0, None), (2, "malformed", 0, None)])
