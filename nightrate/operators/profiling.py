@@ -22,6 +22,10 @@ _SKETCH_BITS = 14
 
 _FLOATING = ("float", "double")
 
+# Squares of huge values would overflow. Measured in this unit, a power of two and so exact, no double's square does.
+_HUGE = 1e100
+_HUGE_UNIT = 2.0**600
+
 
 def _stacked(rows: DataFrame, keys: Sequence[str], expressions: Iterable[str]) -> DataFrame:
     """Return one row per input row and SQL expression: `keys`, the expression's `position` and its `value`."""
@@ -155,12 +159,17 @@ def summarise_stages(typed: DataFrame, names: Sequence[str], stages: Mapping[str
 
     def summary(stage: str) -> Column:
         value = F.when(F.col(f"in_{stage}"), F.col("value"))
+
+        def without_overflow(statistic: Callable[[Column], Column]) -> Column:
+            huge = F.greatest(F.max(value), -F.min(value)) > _HUGE
+            return F.when(huge, statistic(value / _HUGE_UNIT) * _HUGE_UNIT).otherwise(statistic(value))
+
         return F.struct(
             F.lit(stage).alias("stage"),
             "position",
             F.count(value).alias("n_values"),
-            F.avg(value).alias("mean_value"),
-            F.stddev_pop(value).alias("std_value"),
+            without_overflow(F.avg).alias("mean_value"),
+            without_overflow(F.stddev_pop).alias("std_value"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
         )

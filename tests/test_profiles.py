@@ -1,6 +1,7 @@
 """The approximate profiles keep to their error bounds, and the counters take any table."""
 
 from math import inf, nan
+from statistics import mean, pstdev
 
 import numpy as np
 
@@ -9,6 +10,8 @@ from nightrate.plans import profiles
 from nightrate.plans.preparation_sql import TYPED_LISTINGS
 from nightrate.session import small_frame
 from tests.support.compare import assert_near_quantile, assert_same_rows
+from tests.support.made_up import listing
+from tests.support.tables import Tables
 
 
 def test_quantiles_are_near_their_rank(spark, tables):
@@ -48,3 +51,11 @@ def test_counters_take_columns_of_any_name_and_type(spark):
     assert profiling.count_empties(table).first().asDict() == {"a.b": 2, "it's": 3, "value": 1}
     expected = [("a.b", 4, 1, 1, 0), ("it's", 4, 1, 0, 1), ("value", 4, 1, 0, 0)]
     assert_same_rows(profiling.missing_per_column(table), expected)
+
+
+def test_huge_cells_do_not_overflow_a_summary(spark, tmp_path):
+    cells = {"beds": [1e200, 1.0, 2.0], "bedrooms": [1e300, 1e200, 5.0], "maximum_nights": [1.7e308, 1.7e308, -1e308]}
+    listings = [listing(i, **{name: str(values[i]) for name, values in cells.items()}) for i in range(3)]
+    summary = profiles.feature_summary(spark, Tables.create(tmp_path, listings=listings).folder)
+    found = summary.where(summary.column_name.isin(*cells)).select("column_name", "mean_value", "std_value")
+    assert_same_rows(found, 2 * [(name, mean(values), pstdev(values)) for name, values in cells.items()], 1e-12)
