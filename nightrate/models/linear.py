@@ -26,6 +26,10 @@ _RANK_TOLERANCE = 1e-13
 _MOST_SWEEPS = 20_000
 
 
+class NotConverged(RuntimeError):
+    """An iterative fit ran out of steps before it reached its minimum."""
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """A fitted linear model. `weights` holds a coefficient per feature, in its own units, and then the intercept."""
@@ -103,21 +107,25 @@ def _lasso(gram: np.ndarray, target: np.ndarray, shrink: float) -> np.ndarray:
     each new pattern of signs is solved outright, and accepted if it meets the optimality conditions.
     """
     slack = 1e-10 * max(shrink, np.abs(target).max())
+
+    def is_optimal(point: np.ndarray) -> bool:
+        pulls = target - gram @ point
+        return np.where(point != 0, np.abs(pulls - shrink * np.sign(point)), np.abs(pulls) - shrink).max() <= slack
+
     slopes, tried = np.zeros(len(target)), None
     for _ in range(_MOST_SWEEPS):
         for j, row in enumerate(gram):
             pull = target[j] - row @ slopes + row[j] * slopes[j]
             slopes[j] = math.copysign(max(abs(pull) - shrink, 0.0), pull) / row[j]
         signs = np.sign(slopes)
-        if np.array_equal(signs, tried):
-            continue
-        tried, kept, exact = signs, signs != 0, np.zeros(len(target))
-        exact[kept] = solve_symmetric(gram[np.ix_(kept, kept)], target[kept] - shrink * signs[kept])
-        pulls = target - gram @ exact
-        excess = np.where(exact != 0, np.abs(pulls - shrink * np.sign(exact)), np.abs(pulls) - shrink)
-        if excess.max() <= slack:
-            return exact
-    return slopes
+        if not np.array_equal(signs, tried):
+            tried, kept, exact = signs, signs != 0, np.zeros(len(target))
+            exact[kept] = solve_symmetric(gram[np.ix_(kept, kept)], target[kept] - shrink * signs[kept])
+            if is_optimal(exact):
+                return exact
+        if is_optimal(slopes):
+            return slopes
+    raise NotConverged(f"The lasso was still improving after {_MOST_SWEEPS} sweeps.")
 
 
 def squared_error_metrics(weights: Sequence[float], moments: Moments) -> dict[str, float | None]:

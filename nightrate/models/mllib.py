@@ -12,10 +12,11 @@ from nightrate.columns import FEATURES, LABEL
 from nightrate.functions.missing import all_finite
 from nightrate.functions.names import quoted
 from nightrate.models.linear import INTERCEPT
-from nightrate.session import task_slots
+from nightrate.session import MOST_SUMMARY_TASKS, task_slots
 
 _VECTOR = "assembled_features"
 _OUTPUT = "model_output"
+_BYTES_PER_TASK = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -48,8 +49,9 @@ def fit_regressor(
     """Fit a regressor to one or more rows of finite values. MLlib reads them several times, so they are best cached."""
     wired = regressor.copy().setFeaturesCol(_VECTOR).setLabelCol(label).setPredictionCol(_OUTPUT)
     # In each pass every partition ships statistics of a fixed size, so narrow rows are best kept in few.
-    values = rows.select(label, _vector(features)).coalesce(2 * task_slots(rows.sparkSession))
-    return MllibModel(features, wired.fit(values))
+    n_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    n_tasks = max(2 * task_slots(rows.sparkSession), min(n_bytes // _BYTES_PER_TASK, MOST_SUMMARY_TASKS))
+    return MllibModel(features, wired.fit(rows.select(label, _vector(features)).coalesce(n_tasks)))
 
 
 def _vector(features: Sequence[str]) -> Column:

@@ -7,7 +7,6 @@ reweighting it cannot be thrown off by one absurd price.
 A point holds the coefficients of the standardised features, the intercept and, for Huber's loss, the scale.
 """
 
-import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -16,13 +15,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from nightrate.columns import FEATURES, LABEL
-from nightrate.models.linear import LinearModel, solve, solve_symmetric, squared_error_metrics
+from nightrate.models.linear import LinearModel, NotConverged, solve, solve_symmetric, squared_error_metrics
 from nightrate.models.moments import Moments, total_moments
 from nightrate.models.sums import sum_over_rows
 from nightrate.session import cached
 
-log = logging.getLogger(__name__)
-
 HUBER_THRESHOLD = 1.35
 
 _DAMPINGS = (1e-9, 1e-4, 1e-2, 0.1, 1.0, 10.0, 1e3)
@@ -171,5 +168,5 @@ def _minimise(
             break
         trials = [step(point, here, factor) for factor in _DAMPINGS]
     else:
-        log.warning("The fit was still improving after %d passes.", _MOST_PASSES)
+        raise NotConverged(f"The fit was still improving after {_MOST_PASSES} passes.")
     return point, losses[-1]

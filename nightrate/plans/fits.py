@@ -23,9 +23,6 @@ from nightrate.session import cached, small_frame
 _TERMS = (*FEATURES, INTERCEPT)
 _COEFFICIENTS = "term string, coefficient double"
 
-# With fewer rows a tree's bootstrap sample may come out empty, and that tree would predict zero.
-_FEWEST_ROWS_TO_RESAMPLE = 30
-
 
 def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_side(model_rows(spark, data_dir)).select(*MODEL_COLUMNS)
@@ -144,15 +141,14 @@ def _all_rows_scored(spark: SparkSession, data_dir: str, model: MllibModel | Non
 
 
 def fit_forest(spark: SparkSession, data_dir: str, *, n_trees: int = 20, max_depth: int = 5) -> DataFrame:
-    """Average many trees grown on resampled rows, and price train and test rows alike with them.
+    """Average many trees that each split on random subsets of the features, and price all rows with them.
 
-    One row per model row, with its `side`, so that the fit and the held-out accuracy can be told apart.
+    Every tree sees every train row: a resample would often lack the one extreme price that dominates the error. One
+    row per model row, with its `side`, so that the fit and the held-out accuracy can be told apart.
     """
-    candidate = Candidate(FOREST, {"numTrees": n_trees, "max_depth": max_depth})
+    regressor = Candidate(FOREST, {"numTrees": n_trees, "max_depth": max_depth}).estimator(bootstrap=False)
     with cached(_train_rows(spark, data_dir)) as train:
-        n_rows = train.count()
-        regressor = candidate.estimator(bootstrap=n_rows >= _FEWEST_ROWS_TO_RESAMPLE)
-        return _all_rows_scored(spark, data_dir, fit_regressor(train, regressor) if n_rows else None)
+        return _all_rows_scored(spark, data_dir, fit_regressor(train, regressor) if train.count() else None)
 
 
 def fit_boosted_trees(

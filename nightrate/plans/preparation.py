@@ -15,7 +15,6 @@ from nightrate.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 _USUAL_FILES = 30
-_MOST_ROWS_PER_FILE = 20_000_000
 
 
 def type_listing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,13 +35,12 @@ def prepare_listings(
 ) -> DataFrame:
     """Write the table `prepared`: price and features of the listings that pass the cleaning rules.
 
-    Rows are dealt evenly into `n_files` files: by default 30, or as many more as a very large table needs.
+    Rows are dealt evenly into `n_files` files, by default 30. One task writes each, so allow one per 20 million rows.
     """
     raw = read_table(spark, data_dir, "listings")
     n_rows = raw.count()
     log.info("Read %d raw rows of %d columns.", n_rows, len(raw.columns))
-    rows = prepare(raw.select(*LISTING_KEY, *MODEL_COLUMNS), readings)
-    rows = rows.repartition(n_files or max(_USUAL_FILES, n_rows // _MOST_ROWS_PER_FILE))
+    rows = prepare(raw.select(*LISTING_KEY, *MODEL_COLUMNS), readings).repartition(n_files or _USUAL_FILES)
     return OutputTable(spark, f"{work_folder(spark, output_dir)}/prepared").replace(rows)
 
 
@@ -70,7 +68,7 @@ def split_by_listing(spark: SparkSession, data_dir: str, *, folds: int = 2) -> D
 def split_random(spark: SparkSession, data_dir: str, *, train_share: float = 0.7, seed: int = SEED) -> DataFrame:
     """Toss a seeded coin for each prepared row's `side`. Unlike in `split_by_listing`, a listing may be on both."""
     rows = prepare(read_table(spark, data_dir, "listings")).select(*LISTING_KEY, LABEL)
-    return random_split(rows, train_share, seed)
+    return random_split(rows, train_share, seed).drop("bucket")
 
 
 def limit_train_test(spark: SparkSession, data_dir: str, *, limit: int = 300) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 
 from nightrate.columns import FEATURES, LISTING_KEY, MODEL_COLUMNS
-from nightrate.models.linear import solve
+from nightrate.models.linear import NotConverged, solve
 from nightrate.models.mllib import fit_regressor
 from nightrate.models.moments import total_moments
 from nightrate.models.newton import fit_huber
@@ -162,3 +162,20 @@ def test_a_forest_on_a_single_row_predicts_its_price(spark, tmp_path):
     tables = Tables.create(tmp_path, listings=[listing(1, price="$70.00")])
     assert len(tables.train) == 1
     assert_same_rows(fits.fit_forest(spark, tables.folder).select("prediction"), [(70.0,)])
+
+
+def test_a_forest_follows_extreme_prices_nearly_as_well_as_the_best_tree(spark, awkward, tmp_path):
+    one_extreme = Tables.create(tmp_path, listings=[listing(1, price="$99,999.00"), *map(listing, range(2, 3000))])
+    for tables in (awkward, one_extreme):
+        fitted = fits.fit_forest(spark, tables.folder).where("side = 'train'").toPandas()
+        single = brute_force.scores(brute_force.tree(tables.train, 0.01), tables.train)["r2"]
+        assert brute_force.metrics(fitted.label, fitted.prediction)["r2"] >= single - 0.1
+
+
+@pytest.mark.parametrize(
+    ("job", "limit"), [(fits.fit_elastic_net, "linear._MOST_SWEEPS"), (fits.fit_glm_gamma, "newton._MOST_PASSES")]
+)
+def test_an_unfinished_fit_is_never_returned(spark, sample, monkeypatch, job, limit):
+    monkeypatch.setattr(f"nightrate.models.{limit}", 1)
+    with pytest.raises(NotConverged):
+        job(spark, sample.folder)
