@@ -8,11 +8,13 @@ import logging
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
+from typing import NamedTuple
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.feature import RFormula, RFormulaModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from nightrate.columns import FEATURES, LABEL
@@ -31,6 +33,9 @@ _NAME = re.compile(r"(?<!\w)[^\W\d]\w*")
 _INPUT_TERM = re.compile(r"formula_input_(\d+)(?:_#(\d+))?")
 _OUTPUT = "formula_output"
 
+# The columns whose product, or whose only member, is a term of a formula.
+Term = tuple[str, ...]
+
 
 def default_formula(columns: Iterable[str], label: str = LABEL) -> str:
     """Return the formula that explains the label by all other columns."""
@@ -43,9 +48,35 @@ def _spell_out(formula: str, dot: Sequence[str]) -> str:
     return _LONE_DOT.sub(f"({' + '.join(name for name in dot if name != label)})", formula)
 
 
-def mentioned_columns(formula: str, dot: Sequence[str] = FEATURES) -> list[str]:
-    """List the columns that a formula needs, each once, the label first."""
-    return list(dict.fromkeys(_NAME.findall(_spell_out(formula, dot))))
+class ParsedFormula(NamedTuple):
+    """What is left of a formula once dots, powers and removals are worked out."""
+
+    label: str
+    terms: tuple[Term, ...]
+    has_intercept: bool
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns that the formula uses, each once, the label first. A removed term uses none."""
+        return list(dict.fromkeys([self.label, *(name for term in self.terms for name in term)]))
+
+
+def parse_formula(formula: str, dot: Sequence[str] = FEATURES) -> ParsedFormula:
+    """Resolve a formula without reading any rows."""
+    try:
+        return _parse(_spell_out(formula, dot))
+    except IllegalArgumentException as error:
+        raise ValueError(f"{formula!r} is not a valid formula.") from error
+
+
+@cache
+def _parse(formula: str) -> ParsedFormula:
+    """Let `RFormula` take every column for a number, so that it gives one feature for each term."""
+    names = list(dict.fromkeys(_NAME.findall(formula)))
+    outline = SparkSession.active().range(0).selectExpr(*[f"0D AS {_input(i)}" for i in range(len(names))])
+    encoder = RFormula(formula=_NAME.sub(lambda name: _input(names.index(name[0])), formula)).fit(outline)
+    terms = tuple(tuple(term.split(":")) for term in _term_names(encoder.transform(outline), names, {}))
+    return ParsedFormula(names[0], terms, "hasIntercept=false" not in str(encoder))
 
 
 def _input(position: int) -> str:
@@ -71,15 +102,15 @@ class FittedFormula:
         """The number columns on the right-hand side."""
         return [name for name in self.columns[1:] if name not in self.levels]
 
-    def transform(self, rows: DataFrame, missing_as_zero: bool = False) -> DataFrame:
+    def transform(self, rows: DataFrame, missing_as: float | None = None) -> DataFrame:
         """Add the vector `features`, and `label` if the rows have one. By default a missing number is an error."""
         inputs = {name: _input(position) for position, name in enumerate(self.columns)}
         if self.columns[0] not in rows.columns:
             del inputs[self.columns[0]]
         numbers = {copy: F.col(name).cast("double") for name, copy in inputs.items() if name not in self.levels}
         rows = rows.withColumns(numbers)
-        if missing_as_zero:
-            rows = rows.fillna(0.0, list(numbers))
+        if missing_as is not None:
+            rows = rows.fillna(missing_as, list(numbers))
         for name in self.levels:
             rows = self._with_level_code(rows, name, inputs[name])
         return self.encoder.transform(rows).drop(*inputs.values())
@@ -114,7 +145,7 @@ class FormulaModel:
 
     def transform(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the prediction, which is null where a number of the formula is not finite."""
-        scored = self.regressor.transform(self.formula.transform(rows, missing_as_zero=True))
+        scored = self.regressor.transform(self.formula.transform(rows, missing_as=0.0))
         scored = scored.withColumn(output, F.when(all_finite(*self.formula.numbers), F.col(_OUTPUT)))
         return scored.drop(*{"label", "features", _OUTPUT}.difference(rows.columns))
 
@@ -122,24 +153,23 @@ class FormulaModel:
 def fit_formula(train: DataFrame, formula: str, dot: Sequence[str] = FEATURES) -> FittedFormula:
     """Resolve a formula against typed train rows. They are scanned once if it has text columns, else not at all."""
     log.info("Using the formula %s", formula)
-    columns = mentioned_columns(formula, dot)
-    texts = _text_columns(train, columns)
+    parsed = parse_formula(formula, dot)
+    columns = parsed.columns
+    texts = text_columns(train, columns)
     if columns[0] in texts:
         raise ValueError(f"The label {columns[0]!r} is text, not a number.")
     levels = _learn_levels(train, texts)
 
     # A text column with a single level is all baseline and has no indicator.
-    explicit = _spell_out(formula, dot) + "".join(f" - {name}" for name in texts if len(levels[name]) < 2)
-    on_inputs = _NAME.sub(lambda name: _input(columns.index(name[0])), explicit)
+    constant = [(name,) for name in texts if len(levels[name]) < 2]
+    terms = [":".join(_input(columns.index(name)) for name in term) for term in parsed.terms if term not in constant]
+    on_inputs = f"{_input(0)} ~ " + " + ".join([*terms, "1" if parsed.has_intercept else "0"])
 
     # RFormula needs to see only the columns' types and each level's code.
     codes = {name: _level_code(F.col("id") % len(found)) for name, found in levels.items() if len(found) > 1}
     outline = train.sparkSession.range(0, max([1, *map(len, levels.values())]), 1, 1)
     outline = outline.select(*[codes.get(name, F.lit(0.0)).alias(_input(i)) for i, name in enumerate(columns)])
-    try:
-        encoder = RFormula(formula=on_inputs, stringIndexerOrderType="alphabetAsc").fit(outline)
-    except IllegalArgumentException as error:
-        raise ValueError(f"{formula!r} is not a valid formula.") from error
+    encoder = RFormula(formula=on_inputs, stringIndexerOrderType="alphabetAsc").fit(outline)
     return FittedFormula(columns, levels, _term_names(encoder.transform(outline), columns, levels), encoder)
 
 
@@ -150,28 +180,35 @@ def fit_formula_model(
 
     '- 1' in the formula switches off the regressor's intercept.
     """
-    columns = mentioned_columns(formula, dot)
-    texts = _text_columns(train, columns)
-    complete = all_finite(*[name for name in columns if name not in texts])
-    with cached(train.select(*columns).where(complete)) as rows:
+    parsed = parse_formula(formula, dot)
+    texts = text_columns(train, parsed.columns)
+    complete = all_finite(*[name for name in parsed.columns if name not in texts])
+    with cached(train.select(*parsed.columns).where(complete)) as rows:
         if not rows.count():
             return None
         fitted = fit_formula(rows, formula, dot)
         wired = regressor.copy().setFeaturesCol("features").setLabelCol("label").setPredictionCol(_OUTPUT)
-        if wired.hasParam("fitIntercept") and "hasIntercept=false" in str(fitted.encoder):
+        if wired.hasParam("fitIntercept") and not parsed.has_intercept:
             wired.setFitIntercept(False)
         return FormulaModel(fitted, wired.fit(fitted.transform(rows).select("label", "features")))
 
 
-def level_counts(rows: DataFrame, names: Sequence[str], weight: Column | None = None) -> DataFrame:
-    """Return `term`, `level_text` and `n_rows` for each level of the named text columns, null being ''."""
+def ranked_levels(rows: DataFrame, names: Sequence[str], weight: Column | None = None) -> list[Row]:
+    """Collect `term`, `level_text` and `n_rows` for each level of text columns, the most common first. Null is ''."""
+    if not names:
+        return []
     cells = F.create_map(*[part for name in names for part in (F.lit(name), F.coalesce(name, F.lit("")))])
     weight = F.lit(1) if weight is None else weight
     stacked = rows.select(F.explode(cells).alias("term", "level_text"), weight.alias("n_rows"))
-    return stacked.groupBy("term", "level_text").agg(F.sum("n_rows").alias("n_rows"))
+    with cached(stacked.groupBy("term", "level_text").agg(F.sum("n_rows").alias("n_rows"))) as counts:
+        n_levels, n_bytes = counts.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("level_text")))).first()
+        if n_levels > MOST_LEVELS or n_bytes > MOST_LEVEL_BYTES:
+            raise ValueError(f"{names} have {n_levels} levels in {n_bytes} bytes: free text, not categories.")
+        return sorted(counts.collect(), key=lambda level: (-level.n_rows, level.level_text, level.term))
 
 
-def _text_columns(rows: DataFrame, names: Sequence[str]) -> list[str]:
+def text_columns(rows: DataFrame, names: Sequence[str]) -> list[str]:
+    """Return those of a formula's columns that hold text."""
     kinds = dict(rows.dtypes)
     if unknown := [name for name in names if name not in kinds]:
         raise ValueError(f"The formula names {unknown}, which the rows do not have.")
@@ -179,13 +216,7 @@ def _text_columns(rows: DataFrame, names: Sequence[str]) -> list[str]:
 
 
 def _learn_levels(train: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
-    if not names:
-        return {}
-    with cached(level_counts(train, names)) as counts:
-        n_levels, n_bytes = counts.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("level_text")))).first()
-        if n_levels > MOST_LEVELS or n_bytes > MOST_LEVEL_BYTES:
-            raise ValueError(f"{names} have {n_levels} levels in {n_bytes} bytes: free text, not categories.")
-        ranked = sorted(counts.collect(), key=lambda level: (-level.n_rows, level.level_text))
+    ranked = ranked_levels(train, names)
     return {name: [level.level_text for level in ranked if level.term == name] for name in names}
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from nightrate.columns import FEATURES, LABEL
 from nightrate.models.candidates import Candidate
-from nightrate.models.formula import mentioned_columns
+from nightrate.models.formula import parse_formula
 from nightrate.models.linear import INTERCEPT
 from nightrate.models.scoring import Model, best_position, mean_score, metric_name, places, score
 from nightrate.models.validation import CrossValidation, folded_train_rows
@@ -32,6 +32,11 @@ class SearchResult:
     winner: Candidate | None
     model: Model | None
 
+    @property
+    def winner_name(self) -> str | None:
+        """The winner's label on the leaderboard."""
+        return self.winner.name if self.winner else None
+
     def leaderboard(self, spark: SparkSession) -> DataFrame:
         """Return one row per candidate: its number, name, mean score and place."""
         entries = enumerate(zip(self.candidates, self.scores, self.places), start=1)
@@ -61,7 +66,7 @@ class SearchResult:
 
     def score(self, rows: DataFrame, label: str = LABEL) -> DataFrame:
         """Add `label`, the winner's `prediction` and its name as `candidate`. Without a winner no rows remain."""
-        scored = score(self.model, rows, label).withColumn("candidate", F.lit(self.winner.name if self.winner else ""))
+        scored = score(self.model, rows, label).withColumn("candidate", F.lit(self.winner_name or ""))
         return scored.where(F.lit(self.winner is not None))
 
 
@@ -76,9 +81,9 @@ def search(
     precision: str | None = None,
     parallelism: int = 4,
 ) -> SearchResult:
-    """Cross-validate candidates on the train side of a hash split. Test rows are never read."""
+    """Cross-validate candidates on the train side of a hash split or a random split. Test rows are never read."""
     metric = metric_name(metric)
-    train = folded_train_rows(split, folds, _needed_columns(candidates, features, label))
+    train = folded_train_rows(split, folds, needed_columns(candidates, features, label))
     with cached(train) if CrossValidation.reads_rows_again(candidates, [metric]) else nullcontext():
         validation = CrossValidation(train, folds, features, label, parallelism)
         scores = [mean_score(per_fold, metric) for per_fold in validation.fold_metrics(candidates, [metric])]
@@ -93,11 +98,14 @@ def search(
     return SearchResult(metric, candidates, scores, ranking, validation.n_rows, winner, model)
 
 
-def _needed_columns(candidates: Sequence[Candidate], features: Sequence[str], label: str) -> list[str]:
-    columns = [label, *features]
-    for formula in filter(None, (candidate.formula for candidate in candidates)):
-        explained, *terms = mentioned_columns(formula, features)
-        if explained != label:
-            raise ValueError(f"All candidates of a search must explain {label!r}, but {formula!r} does not.")
-        columns += terms
+def needed_columns(
+    candidates: Sequence[Candidate], features: Sequence[str] = FEATURES, label: str = LABEL
+) -> list[str]:
+    """List the label and the columns that at least one of the candidates uses."""
+    columns = [label]
+    for candidate in candidates:
+        own = parse_formula(candidate.formula, features).columns if candidate.formula else [label, *features]
+        if own[0] != label:
+            raise ValueError(f"All candidates of a search must explain {label!r}, but {candidate.formula!r} does not.")
+        columns += own
     return list(dict.fromkeys(columns))

@@ -2,7 +2,7 @@
 
 Work is shared wherever the result stays the same:
 
-* least-squares candidates are fitted and scored from one scan's moments per fold, however many there are;
+* least-squares candidates, with formulas or without, are scored from moments per fold, however many there are;
 * trees that differ only in their limits are pruned from a single tree per fold;
 * every other candidate is fitted by MLlib, several at a time.
 """
@@ -11,6 +11,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 
 from nightrate.columns import FEATURES, LABEL, MODEL_COLUMNS
 from nightrate.models.candidates import GLM, LINEAR, TREE, Candidate
-from nightrate.models.formula import fit_formula_model
+from nightrate.models.formula import fit_formula_model, parse_formula
+from nightrate.models.formula_moments import FormulaMoments
 from nightrate.models.linear import LinearModel, cross_validate_moments, solve, with_keyed_predictions
 from nightrate.models.mllib import fit_regressor
 from nightrate.models.moments import Moments, collect_moments, pooled
@@ -32,7 +34,7 @@ _FoldScores = dict[tuple[int, int], Metrics]
 
 
 def folded_train_rows(split: DataFrame, folds: int, columns: Sequence[str] = MODEL_COLUMNS) -> DataFrame:
-    """Reduce the rows of a hash split to what a `CrossValidation` needs."""
+    """Reduce the rows of a split to what a `CrossValidation` needs."""
     return with_folds(train_side(split), folds).select("fold", *columns)
 
 
@@ -78,7 +80,9 @@ class CrossValidation:
         self.features = features
         self.label = label
         self.parallelism = parallelism
-        self.moments: dict[int, Moments] = collect_moments(train, "fold", [label, *features])
+        # Rows that serve only formulas need not have all of the plain features.
+        present = [name for name in features if name in train.columns]
+        self.moments: dict[int, Moments] = collect_moments(train, "fold", [label, *present])
 
     @staticmethod
     def reads_rows_again(candidates: Sequence[Candidate], metrics: Sequence[str]) -> bool:
@@ -125,10 +129,13 @@ class CrossValidation:
     def fold_metrics(self, candidates: Sequence[Candidate], metrics: Sequence[str]) -> list[list[Metrics]]:
         """Return at least these metrics by candidate and fold; none for a fold that is empty or has every row."""
         linear = {i: penalties for i, candidate in enumerate(candidates) if (penalties := _penalties(candidate))}
-        others = {i: candidate for i, candidate in enumerate(candidates) if i not in linear}
         found = {}
         if len(self.moments) > 1:
-            found = self._score_linear(linear, "mae" in metrics) | self._score_others(others)
+            found = self._score_linear(linear, "mae" in metrics)
+            if "mae" not in metrics:
+                found |= self._score_linear_formulas(candidates)
+            scored = {i for i, _ in found}
+            found |= self._score_others({i: candidate for i, candidate in enumerate(candidates) if i not in scored})
         return [[found.get((i, fold), {}) for fold in self.folds] for i in range(len(candidates))]
 
     def refit(self, candidate: Candidate) -> Model:
@@ -147,6 +154,17 @@ class CrossValidation:
         numbers = list(penalties)
         return {(numbers[row.model_no], row.fold): row.asDict() for row in rows}
 
+    def _score_linear_formulas(self, candidates: Sequence[Candidate]) -> _FoldScores:
+        formulas, penalties = {}, {}
+        for i, candidate in enumerate(candidates):
+            if candidate.formula and (setting := _penalties(replace(candidate, formula=None))):
+                formula = parse_formula(candidate.formula, self.features)
+                if FormulaMoments.can_serve(self.train, formula):
+                    formulas[i], penalties[i] = formula, setting
+        if not (formulas and (moments := FormulaMoments.of(self.train, self.label, formulas.values()))):
+            return {}
+        return {(i, fold): moments.metrics(formulas[i], fold, *penalties[i]) for i in formulas for fold in self.moments}
+
     def _score_others(self, candidates: dict[int, Candidate]) -> _FoldScores:
         def fit_and_score(group: list[int], fold: int) -> _FoldScores:
             models = self._fit([candidates[i] for i in group], self.train.where(f"fold <> {fold}"))

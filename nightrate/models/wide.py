@@ -1,26 +1,25 @@
 """Ridge regression on numeric features and an indicator for every level of several text columns.
 
 Rows are first reduced to cells, one per combination of levels. A row has just one level of the widest text column,
-so given all other coefficients each of its levels has a closed form. Substituting that form leaves a small dense
-system, which is solved exactly; the widest column's coefficients then follow on the executors, however many.
+so given all other coefficients each of its levels has a closed form. Substituting that form leaves a system in the
+other columns, which conjugate gradients solve with one pass over the cells per step. The widest column's coefficients
+then follow on the executors, however many.
+
+The preconditioner is exact for the numbers and the most common levels, and diagonal for all rarer ones. So a fit takes
+two passes unless there are many rare levels, and a few dozen if there are.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.columns import FEATURES, LABEL
-from nightrate.functions.literals import double_array
-from nightrate.models.formula import level_counts
-from nightrate.models.linear import INTERCEPT
+from nightrate.models.formula import ranked_levels
+from nightrate.models.linear import INTERCEPT, NotConverged
 from nightrate.models.moments import Moments, as_matrix, total_moments
 from nightrate.models.sums import ENTRIES, as_entries, sum_entries
 from nightrate.session import cached, checkpointed, small_frame
@@ -28,6 +27,11 @@ from nightrate.session import cached, checkpointed, small_frame
 COEFFICIENTS = "term string, level_text string, coefficient double"
 
 _CELLS_PER_SLICE = 5_000
+_CORE_COLUMNS = 1_000
+_MOST_PASSES = 2_000
+
+# The fit ends when, by the preconditioner's estimate, this share of the label's variance is left to gain.
+_NEGLIGIBLE_GAIN = 1e-17
 
 
 def fit_wide_ridge(
@@ -37,141 +41,162 @@ def fit_wide_ridge(
     penalty: float,
     features: Sequence[str] = FEATURES,
     label: str = LABEL,
-    dense_levels: int = 1_500,
 ) -> DataFrame:
     """Return `term`, `level_text`, `coefficient` and `objective` for every feature, level and the intercept.
 
-    The objective is that of `models.linear`, with each indicator counting as a feature. If the `narrow` text
-    columns have more than `dense_levels` levels between them, MLlib minimises it iteratively instead.
+    The objective is that of `models.linear`, with each indicator counting as a feature. The `narrow` text columns
+    may have as many levels as those of a formula, and the `wide` one any number.
     """
     if penalty <= 0:
         raise ValueError("With an indicator for every level, only a positive penalty determines the coefficients.")
-    spark = rows.sparkSession
     texts, numbers = [*narrow, wide], [label, *features]
     with cached(rows.select(*texts, *numbers).fillna("", texts)) as values:
         moments = total_moments(values, numbers)
         if not moments:
-            return small_frame(spark, [], f"{COEFFICIENTS}, objective double")
+            return small_frame(rows.sparkSession, [], f"{COEFFICIENTS}, objective double")
         scales = zip(numbers, moments.mean.tolist(), moments.units.tolist())
         deviations = [F.sum((F.col(name) - mean) / unit).alias(name) for name, mean, unit in scales]
         cells = checkpointed(values.groupBy(*texts).agg(F.count("*").alias("n"), *deviations))
-        levels = sorted(level_counts(cells, narrow, F.col("n")).take(dense_levels + 1))
-        if len(levels) > dense_levels:
-            return _fit_iteratively(values, moments, texts, penalty, features, label)
-    return _Elimination(moments, levels, narrow, wide, numbers, penalty / moments.units[0]).fit(cells)
+    levels = ranked_levels(cells, narrow, F.col("n"))
+    system = _System(moments, narrow, wide, numbers, len(numbers) + 1 + len(levels), penalty / moments.units[0])
+    cells = _sliced(cells, levels, system)
+    residual, objective = system.solve(cells, np.array([level.n_rows for level in levels]) / moments.n)
+
+    k = len(numbers)
+    slopes = residual[:k] / moments.units
+    terms = [(INTERCEPT, ""), *((name, "") for name in features), *(level[:2] for level in levels)]
+    weights = np.concatenate([[slopes @ moments.mean - residual[k]], 0.0 - slopes[1:], 0.0 - residual[k + 1 :]])
+    others = small_frame(rows.sparkSession, [(*term, w) for term, w in zip(terms, weights.tolist())], COEFFICIENTS)
+    of_wide = system.over_slices(cells, lambda part: part.wide_terms(residual), COEFFICIENTS)
+    return others.unionByName(of_wide).withColumn("objective", F.lit(objective))
 
 
 @dataclass(frozen=True)
-class _Elimination:
-    """The exact fit. Its dense columns are the standardised label and features, the narrow indicators and a one."""
+class _System:
+    """The products of `width` columns: the standardised label and features, a one, and the narrow indicators."""
 
     moments: Moments
-    levels: Sequence[tuple[str, str, int]]
     narrow: Sequence[str]
     wide: str
     numbers: Sequence[str]
+    width: int
     ridge: float
 
-    def fit(self, cells: DataFrame) -> DataFrame:
-        """Solve the dense system, and derive the wide column's coefficients from what it leaves unexplained."""
-        cells = self._with_level_positions(cells)
-        slices = F.pmod(F.hash(self.wide), 1 + cells.count() // _CELLS_PER_SLICE)
-        sliced = cells.withColumn("slice", slices).groupBy("slice")
-        residual, objective = self._solve(sum_entries(sliced.applyInArrow(lambda part: self._products(part), ENTRIES)))
+    def over_slices(self, cells: DataFrame, function: Callable[["_Slice"], pa.Table], schema: str) -> DataFrame:
+        """Apply a function to each slice of the cells."""
+        return cells.groupBy("slice").applyInArrow(lambda part: function(_Slice(self, part)), schema)
 
+    def solve(self, cells: DataFrame, shares: np.ndarray) -> tuple[np.ndarray, float]:
+        """Return the columns' weights in the residual, measured in the label's units, and the objective."""
         k = len(self.numbers)
-        own_units = np.append(residual[:k] / self.moments.units, residual[k:])
-        intercept = float(own_units[:k] @ self.moments.mean - own_units[-1])
-        terms = [*((name, "") for name in self.numbers[1:]), *(level[:2] for level in self.levels)]
-        dense = [(*term, 0.0 - weight) for term, weight in zip(terms, own_units[1:].tolist())]
-        return (
-            small_frame(cells.sparkSession, [(INTERCEPT, "", intercept), *dense], COEFFICIENTS)
-            .unionByName(self._wide_coefficients(cells, residual.tolist()))
-            .withColumn("objective", F.lit(objective))
-        )
-
-    def _with_level_positions(self, cells: DataFrame) -> DataFrame:
-        for name in self.narrow:
-            numbered = enumerate(self.levels, start=len(self.numbers))
-            positions = [(text, position) for position, (term, text, _) in numbered if term == name]
-            lookup = small_frame(cells.sparkSession, positions, f"{name} string, position int")
-            cells = cells.join(F.broadcast(lookup), name).drop(name).withColumnRenamed("position", name)
-        return cells
-
-    def _penalised_count(self, n):
-        """What a wide level's residual sum is divided by: its rows, plus the penalty on its indicator."""
-        return n * (1 + float(self.ridge) * (1 - n / self.moments.n))
-
-    def _products(self, cells: pa.Table) -> pa.Table:
-        """Return what the cells of some wide levels add to the matrix of products of the dense columns."""
-        k, counts = len(self.numbers), cells["n"].to_numpy()
-        width = k + len(self.levels) + 1
-        sums = as_matrix([cells[name] for name in self.numbers])
-        level_of_cell = cells[self.wide].combine_chunks().dictionary_encode().indices.to_numpy()
-        # For each narrow column and for the constant, the dense position at which a cell's rows have a one.
-        ones = [*(cells[name].to_numpy() for name in self.narrow), np.full(len(cells), width - 1)]
-
-        products, level_sums = np.zeros((width, width)), np.zeros((level_of_cell.max() + 1, width))
-        np.add.at(level_sums[:, :k], level_of_cell, sums)
+        penalties = self.ridge * np.concatenate([[0], self.moments.std[1:] > 0, [0], shares * (1 - shares)])
+
+        def times(weights: np.ndarray) -> np.ndarray:
+            product = self._mean(cells, lambda part: part.times(weights)) + penalties * weights
+            product[:k] += self.moments.correlations @ weights[:k]
+            return product
+
+        residual, descent = self._precondition(cells, penalties)
+        gradient, direction, last_gain = times(residual), np.zeros(self.width), np.inf
+        for _ in range(_MOST_PASSES):
+            step = descent(gradient)
+            gain = -gradient @ step
+            if gain <= _NEGLIGIBLE_GAIN:
+                return residual * self.moments.units[0], float(residual @ gradient * self.moments.units[0] ** 2) / 2
+            direction, last_gain = step + gain / last_gain * direction, gain
+            curvature = times(direction)
+            length = gain / (direction @ curvature)
+            residual, gradient = residual + length * direction, gradient + length * curvature
+        raise NotConverged(f"The ridge fit was still improving after {_MOST_PASSES} passes.")
+
+    def _precondition(self, cells: DataFrame, penalties: np.ndarray) -> tuple[np.ndarray, Callable]:
+        """Return the best weights that use only the core columns, and the function from a gradient to a step."""
+        k, n_core = len(self.numbers), min(self.width, len(self.numbers) + _CORE_COLUMNS)
+        sums = self._mean(cells, lambda part: np.append(part.core_products(n_core), part.squares()))
+        core = sums[: n_core**2].reshape(n_core, n_core) + np.diag(penalties[:n_core])
+        core[:k, :k] += self.moments.correlations
+        diagonal = (sums[n_core**2 :] + penalties)[n_core:]
+        free = np.append(np.flatnonzero(penalties[:n_core]), k)
+        scale = np.sqrt(np.diag(core)[free])
+        scaled_core = core[np.ix_(free, free)] / np.outer(scale, scale)
+
+        def descent(gradient: np.ndarray) -> np.ndarray:
+            step = np.append(np.zeros(n_core), -gradient[n_core:] / diagonal)
+            step[free] = np.linalg.solve(scaled_core, -gradient[free] / scale) / scale
+            return step
+
+        start = descent(np.pad(core[0], (0, self.width - n_core)))
+        start[0] = 1
+        return start, descent
+
+    def _mean(self, cells: DataFrame, function: Callable[["_Slice"], np.ndarray]) -> np.ndarray:
+        entries = self.over_slices(cells, lambda part: pa.table(as_entries(function(part))), ENTRIES)
+        return sum_entries(entries) / self.moments.n
+
+
+class _Slice:
+    """All cells of some wide levels, and what they add to the products once those levels are substituted.
+
+    The plain products of two numbers are not among them, since the moments have those.
+    """
+
+    def __init__(self, system: _System, cells: pa.Table):
+        self.system, self.k = system, len(system.numbers)
+        self.counts = cells["n"].to_numpy()
+        self.sums = as_matrix([cells[name] for name in system.numbers])
+        # For the constant and for each narrow column, the position at which a cell's rows have a one.
+        self.ones = np.array([np.full(len(cells), self.k), *(cells[name].to_numpy() for name in system.narrow)])
+        self.texts = cells[system.wide].combine_chunks().dictionary_encode()
+        self.level = self.texts.indices.to_numpy().astype(np.int64)
+        # A wide level's coefficient is its sum of residuals over its rows plus the penalty on its indicator.
+        n, total = np.bincount(self.level, self.counts), system.moments.n
+        self.shrinkage = (n < total) / (n * (1 + system.ridge * (1 - n / total)))
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """Multiply the products by a vector, without forming them."""
+        per_row = weights[self.ones].sum(axis=0) - self._wide_coefficients(weights)[self.level]
+        residuals = self.sums @ weights[: self.k] + self.counts * per_row
+        product = np.bincount(self.ones.ravel(), np.tile(residuals, len(self.ones)), self.system.width)
+        product[: self.k] = per_row @ self.sums
+        return product
+
+    def core_products(self, n_core: int) -> np.ndarray:
+        """Return the products of the first `n_core` columns. All later ones share a spare place that is cut off."""
+        ones = np.minimum(self.ones, n_core)
+        products, level_sums = np.zeros((n_core + 1, n_core + 1)), np.zeros((len(self.shrinkage), n_core + 1))
+        np.add.at(level_sums[:, : self.k], self.level, self.sums)
         for positions in ones:
-            np.add.at(level_sums, (level_of_cell, positions), counts)
-            np.add.at(products[:, :k], positions, sums)
+            np.add.at(level_sums, (self.level, positions), self.counts)
+            np.add.at(products[:, : self.k], positions, self.sums)
             for other_positions in ones:
-                np.add.at(products, (positions, other_positions), counts)
-        products[:k] = products[:, :k].T
-
-        level_sums = level_sums[level_sums[:, -1] < self.moments.n]
-        products -= (level_sums.T / self._penalised_count(level_sums[:, -1])) @ level_sums
-        return pa.table(as_entries(products.ravel()))
-
-    def _solve(self, entries: np.ndarray) -> tuple[np.ndarray, float]:
-        """Return the dense columns' weights in the residual, measured in the label's units, and the objective."""
-        k, n = len(self.numbers), self.moments.n
-        products = entries.reshape(k + len(self.levels) + 1, -1) / n
-        products[:k, :k] += self.moments.correlations
-        shares = np.array([n_rows / n for _, _, n_rows in self.levels])
-        variances = np.concatenate([[0], self.moments.std[1:] > 0, shares * (1 - shares), [0]])
-        products += np.diag(self.ridge * variances)
-
-        free = np.append(np.flatnonzero(variances), len(variances) - 1)
-        scale = np.sqrt(np.diag(products)[free])
-        residual = np.zeros(len(variances))
-        residual[0] = 1
-        system = products[np.ix_(free, free)] / np.outer(scale, scale)
-        residual[free] = np.linalg.solve(system, -products[0, free] / scale) / scale
-        residual *= self.moments.units[0]
-        return residual, float(residual @ products @ residual) / 2
-
-    def _wide_coefficients(self, cells: DataFrame, residual: list[float]) -> DataFrame:
-        weights = double_array(residual)
-        per_row = sum((weights[F.col(name)] for name in self.narrow), F.lit(residual[-1]))
-        unexplained = sum((F.col(name) * weight for name, weight in zip(self.numbers, residual)), F.col("n") * per_row)
-        n = F.sum("n")
-        coefficient = F.when(n < self.moments.n, F.sum(unexplained) / self._penalised_count(n)).otherwise(0.0)
-        by_level = cells.groupBy(F.col(self.wide).alias("level_text"))
-        return by_level.agg(coefficient.alias("coefficient")).withColumn("term", F.lit(self.wide))
-
-
-def _fit_iteratively(
-    values: DataFrame, moments: Moments, texts: Sequence[str], penalty: float, features: Sequence[str], label: str
-) -> DataFrame:
-    # MLlib's iterative solver scales by sample standard deviations, which exceed the objective's by this factor.
-    widening = math.sqrt(moments.n / (moments.n - 1))
-    indices, vectors = [f"{name}_index" for name in texts], [f"{name}_indicators" for name in texts]
-    stages = [
-        StringIndexer(inputCols=list(texts), outputCols=indices),
-        OneHotEncoder(inputCols=indices, outputCols=vectors, dropLast=False),
-        VectorAssembler(inputCols=[*features, *vectors], outputCol="features"),
-        LinearRegression(labelCol=label, regParam=penalty / widening, solver="l-bfgs", maxIter=10_000, tol=1e-14),
-    ]
-    # MLlib cannot name an indicator '', so every level is given a first character here and loses it below.
-    indexer, _, _, model = Pipeline(stages=stages).fit(
-        values.withColumns({name: F.concat(F.lit("="), name) for name in texts})
-    ).stages
-    levels = [(name, level[1:]) for name, found in zip(texts, indexer.labelsArray) for level in found]
-    terms = [*((name, "") for name in features), *levels, (INTERCEPT, "")]
-    weights = [*model.coefficients.toArray().tolist(), model.intercept]
-    # MLlib reports the objective for a label scaled to unit variance.
-    objective = model.summary.objectiveHistory[-1] * float(moments.std[0] * widening) ** 2
-    rows = [(*term, weight, objective) for term, weight in zip(terms, weights)]
-    return small_frame(values.sparkSession, rows, f"{COEFFICIENTS}, objective double")
+                np.add.at(products, (positions, other_positions), self.counts)
+        products[: self.k] = products[:, : self.k].T
+        return (products - (level_sums.T * self.shrinkage) @ level_sums)[:n_core, :n_core]
+
+    def squares(self) -> np.ndarray:
+        """Return the product of each indicator with itself."""
+        width = self.system.width
+        pairs, pair_no = np.unique((self.level * width + self.ones).ravel(), return_inverse=True)
+        together = np.bincount(pair_no, np.tile(self.counts, len(self.ones)))
+        return np.bincount(pairs % width, together * (1 - together * self.shrinkage[pairs // width]), width)
+
+    def wide_terms(self, weights: np.ndarray) -> pa.Table:
+        """Return the wide levels' rows of `COEFFICIENTS`."""
+        texts = self.texts.dictionary
+        term = pa.repeat(self.system.wide, len(texts))
+        return pa.table({"term": term, "level_text": texts, "coefficient": self._wide_coefficients(weights)})
+
+    def _wide_coefficients(self, weights: np.ndarray) -> np.ndarray:
+        residuals = self.sums @ weights[: self.k] + self.counts * weights[self.ones].sum(axis=0)
+        return np.bincount(self.level, residuals) * self.shrinkage
+
+
+def _sliced(cells: DataFrame, levels: Sequence[tuple[str, str, int]], system: _System) -> DataFrame:
+    """Replace the narrow levels by their positions, and deal the wide ones into slices."""
+    for name in system.narrow:
+        numbered = enumerate(levels, start=len(system.numbers) + 1)
+        positions = [(text, position) for position, (term, text, _) in numbered if term == name]
+        lookup = small_frame(cells.sparkSession, positions, f"{name} string, position int")
+        cells = cells.join(F.broadcast(lookup), name).drop(name).withColumnRenamed("position", name)
+    cells = checkpointed(cells)
+    return cells.withColumn("slice", F.pmod(F.hash(system.wide), 1 + cells.count() // _CELLS_PER_SLICE))

@@ -80,9 +80,9 @@ def _rule(name: str, value: str) -> str:
     return f"{value} IS NOT NULL AND NOT isnan({value}) AND {in_range.get(name, 'true')}"
 
 
-def passes_rules() -> Column:
-    """Test a typed row for having price and all features present and in range."""
-    return F.expr(" AND ".join(_rule(name, name) for name in MODEL_COLUMNS))
+def passes_rules(names: Sequence[str] = MODEL_COLUMNS) -> Column:
+    """Test a typed row for having these model columns, by default price and all features, present and in range."""
+    return F.expr(" AND ".join(_rule(name, name) for name in names) or "true")
 
 
 def prepare(raw: DataFrame, readings: Readings = Readings()) -> DataFrame:

@@ -18,7 +18,7 @@ from nightrate.models.candidates import (
     standard_candidates,
 )
 from nightrate.models.scoring import score
-from nightrate.models.search import SearchResult, search
+from nightrate.models.search import SearchResult, needed_columns, search
 from nightrate.models.store import save_search
 from nightrate.operators.evaluation import pair_bins
 from nightrate.operators.splitting import held_out_side
@@ -46,8 +46,7 @@ def compare_listing_models(
 
     The jobs below return only the leaderboard; `load_model` reads their winner back from `<output_dir>/model`.
     """
-    formulas = [candidate.formula for candidate in candidates if candidate.formula]
-    result = search(model_rows(spark, data_dir, formulas), candidates, **search_options)
+    result = search(model_rows(spark, data_dir, needed_columns(candidates)), candidates, **search_options)
     save_search(spark, result, work_folder(spark, output_dir))
     return result
 

@@ -1,20 +1,23 @@
 """Jobs that build features, and fit models, from R-style formulas."""
 
 from collections.abc import Sequence
+from math import inf
 
 from pyspark.ml import Estimator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nightrate.columns import LISTING_KEY, MODEL_COLUMNS
+from nightrate.columns import LISTING_KEY, MODEL_COLUMNS, NUMBER_CELLS
+from nightrate.functions.missing import is_finite
 from nightrate.models.candidates import LINEAR, Candidate
-from nightrate.models.formula import default_formula, fit_formula, fit_formula_model, mentioned_columns
+from nightrate.models.formula import default_formula, fit_formula, fit_formula_model, parse_formula
 from nightrate.models.scoring import score
-from nightrate.models.search import search
+from nightrate.models.search import needed_columns, search
 from nightrate.models.store import save_model
 from nightrate.models.wide import fit_wide_ridge
-from nightrate.operators.cleaning import prepare
+from nightrate.operators.cleaning import prepare, type_cells
 from nightrate.operators.splitting import train_side
 from nightrate.plans.inputs import model_rows
 from nightrate.session import small_frame, work_folder
@@ -29,8 +32,19 @@ _LIGHT_PENALTY = 0.5
 
 
 def _feature_arrays(rows: DataFrame, train: DataFrame, formula: str) -> DataFrame:
-    encoded = fit_formula(train, formula).transform(rows.select(*LISTING_KEY, *mentioned_columns(formula)))
-    return encoded.select(*LISTING_KEY, "label", vector_to_array("features").alias("features"))
+    fitted = fit_formula(train, formula)
+    # MLlib puts no null or NaN into a vector, so a missing number passes through it as infinity.
+    encoded = fitted.transform(rows.select(*LISTING_KEY, *fitted.columns), missing_as=inf)
+    label = F.col(fitted.columns[0]).cast("double").alias("label")
+    return encoded.select(*LISTING_KEY, label, vector_to_array("features").alias("features"))
+
+
+def _model_row_features(spark: SparkSession, data_dir: str, formula: str) -> DataFrame:
+    """Encode all model rows. A feature is null where it needs a further number cell that the row lacks."""
+    further = [name for name in parse_formula(formula).columns if name in NUMBER_CELLS and name not in MODEL_COLUMNS]
+    rows = type_cells(model_rows(spark, data_dir), further)
+    known = F.transform("features", lambda value: F.when(is_finite(value), value)) if further else F.col("features")
+    return _feature_arrays(rows, train_side(rows), formula).withColumn("features", known)
 
 
 def formula_default_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +63,7 @@ def formula_interaction_features(
 
     One row per model row, with its `label` and the array `features`, in the order of the formula's terms.
     """
-    rows = model_rows(spark, data_dir, [formula])
-    return _feature_arrays(rows, train_side(rows), formula)
+    return _model_row_features(spark, data_dir, formula)
 
 
 def formula_category_features(spark: SparkSession, data_dir: str, *, formula: str = CATEGORY_FORMULA) -> DataFrame:
@@ -59,8 +72,7 @@ def formula_category_features(spark: SparkSession, data_dir: str, *, formula: st
     Only the train rows decide the levels and their order, the most common first. The rarest level, and any that only
     test rows have, gives all zeros.
     """
-    rows = model_rows(spark, data_dir, [formula])
-    return _feature_arrays(rows, train_side(rows), formula)
+    return _model_row_features(spark, data_dir, formula)
 
 
 def fit_any_formula(
@@ -73,15 +85,15 @@ def fit_any_formula(
 ) -> DataFrame:
     """Fit a formula over any number and text columns to the train rows, and score train and test rows with it.
 
-    Rows that lack a number which the formula names take no part. The default regressor is a light ridge. Given an
-    `output_dir`, the fitted model is saved there as `model`.
+    A listing takes part if the numbers that the formula uses are finite and pass the cleaning rules; its other cells
+    do not matter. The default regressor is a light ridge. Given an `output_dir`, the model is saved there as `model`.
     """
-    rows = model_rows(spark, data_dir, [formula])
+    parsed = parse_formula(formula)
+    rows = model_rows(spark, data_dir, parsed.columns)
     model = fit_formula_model(train_side(rows), formula, regressor or LinearRegression(regParam=_LIGHT_PENALTY))
     if output_dir:
         save_model(spark, model, f"{work_folder(spark, output_dir)}/model")
-    label = mentioned_columns(formula)[0]
-    return score(model, rows, label).select(*LISTING_KEY, "side", "label", "prediction")
+    return score(model, rows, parsed.label).select(*LISTING_KEY, "side", "label", "prediction")
 
 
 def compare_formulas(
@@ -95,10 +107,11 @@ def compare_formulas(
 ) -> DataFrame:
     """Rank several price formulas by cross-validating a light ridge model with each, all on the same rows.
 
-    Given an `output_dir`, the refitted winner is saved there as `model`.
+    These are the listings that have every number which one of the formulas uses. Given an `output_dir`, the refitted
+    winner is saved there as `model`.
     """
     candidates = [Candidate(LINEAR, {"penalty": _LIGHT_PENALTY}, formula) for formula in formulas]
-    result = search(model_rows(spark, data_dir, formulas), candidates, folds, metric)
+    result = search(model_rows(spark, data_dir, needed_columns(candidates)), candidates, folds, metric)
     if output_dir:
         save_model(spark, result.model, f"{work_folder(spark, output_dir)}/model")
     schema = f"formula string, mean_{result.metric} double, place int"

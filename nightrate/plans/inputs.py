@@ -1,13 +1,12 @@
 """The rows and files that many jobs start from."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nightrate.columns import MODEL_COLUMNS, NUMBER_CELLS
 from nightrate.functions.missing import all_finite
-from nightrate.models.formula import mentioned_columns
-from nightrate.operators.cleaning import keep_finite, prepare, type_cells
+from nightrate.operators.cleaning import passes_rules, type_cells
 from nightrate.operators.splitting import hash_split
 from nightrate.session import work_folder
 from nightrate.sources.csv_files import Paths, list_files
@@ -15,21 +14,20 @@ from nightrate.sources.landing import land_files
 from nightrate.sources.tables import read_table
 
 
-def model_rows(spark: SparkSession, data_dir: str, formulas: Iterable[str] = ()) -> DataFrame:
-    """Return the listings that models work on: prepared, all finite, and with their `bucket` and `side`.
+def model_rows(spark: SparkSession, data_dir: str, columns: Collection[str] = MODEL_COLUMNS) -> DataFrame:
+    """Return the listings that a model of these columns works on, with their `bucket` and `side`.
 
-    Further number cells that the `formulas` name are typed too, and must be finite as well. All other cells are
-    still text, and those that a job does not select are never read.
+    The number cells among the columns are typed, and must be finite and pass the cleaning rules. All other cells are
+    still text and drop no row, and those that a job does not select are never read.
     """
-    rows = keep_finite(prepare(hash_split(read_table(spark, data_dir, "listings"))))
-    named = {name for formula in formulas for name in mentioned_columns(formula)}
-    further = [name for name in NUMBER_CELLS if name in named and name not in MODEL_COLUMNS]
-    return type_cells(rows, further).where(all_finite(*further)) if further else rows
+    ruled = [name for name in MODEL_COLUMNS if name in columns]
+    numbers = ruled + [name for name in NUMBER_CELLS if name in columns and name not in ruled]
+    typed = type_cells(hash_split(read_table(spark, data_dir, "listings")), numbers)
+    return typed.where(passes_rules(ruled)).where(all_finite(*numbers))
 
 
-def downloaded_files(spark: SparkSession, data_dir: str, paths: Paths = ()) -> DataFrame:
-    """List the files at `paths`. Without any, land `listing_files` in a new folder and list those."""
+def downloaded_files(spark: SparkSession, data_dir: str, paths: Paths = (), table: str = "listing_files") -> DataFrame:
+    """List the files at `paths`. Without any, land the downloads of `table` in a new folder and list those."""
     if paths:
         return list_files(spark, paths)
-    downloads = read_table(spark, data_dir, "listing_files").drop("fetched_at")
-    return land_files(downloads, f"{work_folder(spark)}/landing")
+    return land_files(read_table(spark, data_dir, table).drop("fetched_at"), f"{work_folder(spark)}/landing")

@@ -1,6 +1,7 @@
 """Features and models from formulas."""
 
 import logging
+from hashlib import md5
 from math import nan
 
 import pandas as pd
@@ -9,10 +10,9 @@ from pyspark.ml.regression import LinearRegression
 
 from nightrate.columns import FEATURES, LISTING_KEY
 from nightrate.models.formula import fit_formula, fit_formula_model
-from nightrate.models.wide import fit_wide_ridge
-from nightrate.operators.splitting import train_side
+from nightrate.models.formula_moments import FormulaMoments
 from nightrate.plans import formulas
-from nightrate.plans.inputs import model_rows
+from nightrate.plans.preparation_sql import typed
 from nightrate.session import small_frame
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
@@ -67,8 +67,40 @@ def test_the_default_formula_is_logged(spark, empty, caplog):
     assert f"price ~ {' + '.join(FEATURES)}\n" in caplog.text
 
 
+def listings_with(tables, condition):
+    """Return the typed listings that have a valid price and meet a condition, with their side."""
+    rows = tables.frame(f"SELECT * FROM ({typed('listings')}) WHERE price > 0 AND price < 900000000 AND {condition}")
+    buckets = [int(md5(str(listing_id).encode()).hexdigest()[:7], 16) % 100 for listing_id in rows.listing_id]
+    return rows.assign(side=["train" if bucket < 70 else "test" for bucket in buckets])
+
+
+def test_only_the_columns_that_a_formula_uses_drop_rows(spark, sample):
+    fitted = formulas.fit_any_formula(spark, sample.folder, formula="price ~ accommodates + room_type + beds - beds")
+    assert fitted.count() == len(listings_with(sample, "isfinite(accommodates)")) > len(sample.model_rows)
+
+
+def test_every_model_row_is_encoded_whatever_the_formula(spark, made_up):
+    def encoded(formula):
+        return formulas.formula_interaction_features(spark, made_up.folder, formula=formula)
+
+    assert_same_rows(encoded("price ~ . - bathrooms"), encoded("price ~ ."))
+    further = [row.features for row in encoded("price ~ beds + bathrooms + beds:bathrooms").collect()]
+    assert len(further) == len(made_up.model_rows)
+    assert all(product == (None if baths is None else beds * baths) for beds, baths, product in further)
+    assert any(baths is None for _, baths, _ in further)
+
+
+def test_moments_give_the_scores_of_a_fit_per_fold(spark, made_up, monkeypatch, caplog):
+    caplog.set_level(logging.INFO, "nightrate")
+    from_moments = formulas.compare_formulas(spark, made_up.folder)
+    assert caplog.text.count("Using the formula") == 1
+    monkeypatch.setattr(FormulaMoments, "can_serve", lambda train, formula: False)
+    assert_same_rows(from_moments, formulas.compare_formulas(spark, made_up.folder))
+
+
 def test_any_formula_predicts_like_a_ridge_on_its_terms(spark, made_up):
-    rows = made_up.model_rows.fillna({"room_type": ""}).assign(product=lambda rows: rows.beds * rows.bedrooms)
+    rows = listings_with(made_up, "bedrooms > 0 AND isfinite(accommodates + beds + bedrooms)")
+    rows = rows.fillna({"room_type": ""}).assign(product=lambda rows: rows.beds * rows.bedrooms)
     counts = rows.query("side == 'train'").room_type.value_counts()
     levels = sorted(counts.index, key=lambda level: (-counts[level], level))[:-1]
     rows = rows.assign(**{level: rows.room_type == level for level in levels})
@@ -112,7 +144,14 @@ def test_the_neighbourhood_model_with_constant_columns(spark, tmp_path, cells):
     assert_same_rows(formulas.fit_neighbourhood_formula(spark, tables.folder), wide_ridge(tables.train), 1e-6)
 
 
-def test_a_model_with_several_wide_columns_reaches_the_same_minimum(spark, made_up):
-    train = train_side(model_rows(spark, made_up.folder))
-    found = fit_wide_ridge(train, CATEGORIES[:2], CATEGORIES[2], 1.0, dense_levels=3).drop("coefficient")
-    assert_same_rows(found, [(term, level, objective) for term, level, _, objective in wide_ridge(made_up.train)], 1e-6)
+def test_the_neighbourhood_model_with_very_many_markets(spark, tmp_path):
+    places = [{"market": f"m{i % 1800}", "neighbourhood": f"n{i % 1800 // 9}" if i % 7 else ""} for i in range(5400)]
+    train = (tables := Tables.create(tmp_path, listings=[listing(i, **place) for i, place in enumerate(places)])).train
+    assert train.market.nunique() > 1500
+    found = formulas.fit_neighbourhood_formula(spark, tables.folder).collect()
+    weights = pd.Series({f"{term}={level}" if term in CATEGORIES else term: value for term, level, value, _ in found})
+    indicators = pd.get_dummies(train[CATEGORIES].fillna(""), prefix_sep="=")
+    design = train.join(indicators).assign(intercept=1)[weights.index].astype(float)
+    size = ((weights * design.std(ddof=0)) ** 2).sum() / train.price.std(ddof=0)
+    at_coefficients = (((train.price - design @ weights) ** 2).mean() + size) / 2
+    assert [found[0].objective, wide_ridge(train)[0][-1]] == pytest.approx([at_coefficients] * 2, rel=1e-9)
