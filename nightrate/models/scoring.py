@@ -62,10 +62,14 @@ def best_position(scores: Sequence[float | None], metric: str, precision: str |
     return ranking.index(1) if 1 in ranking else None
 
 
+def predict(model: Model | None, rows: DataFrame, output: str = "prediction") -> DataFrame:
+    """Add the prediction to typed rows. Without a model every prediction is null."""
+    return model.transform(rows, output) if model else rows.withColumn(output, F.lit(None).cast("double"))
+
+
 def score(model: Model | None, rows: DataFrame, label: str = LABEL) -> DataFrame:
-    """Add `label` and `prediction` to typed rows. Without a model every prediction is null."""
-    scored = model.transform(rows) if model else rows.withColumn("prediction", F.lit(None).cast("double"))
-    return scored.withColumn("label", F.col(label).cast("double"))
+    """Add `prediction`, and the `label` that it is to be measured against, to typed rows."""
+    return predict(model, rows).withColumn("label", F.col(label).cast("double"))
 
 
 def evaluate(models: Sequence[Model], rows: DataFrame, label: str = LABEL) -> list[Metrics]:

@@ -5,6 +5,7 @@ in a subfolder that the description names, so a model changes all at once, when
 """
 
 import json
+import logging
 import uuid
 
 from pyspark.ml import PipelineModel, Transformer
@@ -19,6 +20,8 @@ from nightrate.models.tree import Node, TreeModel
 from nightrate.session import small_frame
 from nightrate.sources.outputs import OutputTable
 
+log = logging.getLogger(__name__)
+
 _SCHEMA = "description string"
 
 
@@ -39,6 +42,7 @@ def save_model(spark: SparkSession, model: Model | None, folder: str) -> None:
         case _:
             raise TypeError(f"A {type(model).__name__} cannot be saved.")
     OutputTable(spark, folder).replace(small_frame(spark, [(json.dumps(description),)], _SCHEMA))
+    log.info("Saved the model to %s.", folder)
 
 
 def has_model(spark: SparkSession, folder: str) -> bool:

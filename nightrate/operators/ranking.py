@@ -6,11 +6,12 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightrate.session import in_bounded_tasks, task_slots
+from nightrate.session import checkpointed, in_bounded_tasks, task_slots
 
 _SLICES = 1_024
 _BLOCKS_PER_SLOT = 32
 _MOST_BLOCKS = 10_000
+_BLOCKS_PER_LOG_UNIT = 256
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -76,3 +77,16 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: str, counts: Seq
         .where("NOT is_offset")
         .drop("is_offset")
     )
+
+
+def lower_medians(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Return the exact `median` of each group's finite `value`s, which occur `count` times; of two, the lower.
+
+    Keys must not be null. Only distinct values are put in order, and in blocks by their magnitude.
+    """
+    distinct = checkpointed(counts.groupBy(*keys, "value").agg(F.sum("count").alias("count")))
+    block = F.floor(F.signum("value") * F.log1p(F.abs("value")) * _BLOCKS_PER_LOG_UNIT)
+    so_far = running_totals(distinct.withColumn("block", block), keys, "value", ["count"])
+    totals = distinct.groupBy(*keys).agg(F.sum("count").alias("total"))
+    upper_half = so_far.join(totals, list(keys)).where(2 * F.col("count") >= F.col("total"))
+    return upper_half.groupBy(*keys).agg(F.min("value").alias("median"))

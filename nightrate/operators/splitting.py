@@ -1,5 +1,7 @@
 """Divide rows into train and test sides and into folds."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,19 +37,28 @@ def held_out_side(rows: DataFrame) -> DataFrame:
 
 
 def with_folds(rows: DataFrame, folds: int) -> DataFrame:
-    """Add `fold`, counted from 0, to the rows of a hash split. Test rows have none."""
+    """Add `fold`, counted from 0, to the rows of either kind of split. Test rows have none."""
     if not 2 <= folds <= TRAIN_BUCKETS:
         raise ValueError(f"The number of folds must lie between 2 and {TRAIN_BUCKETS}, not {folds}.")
     return rows.withColumn("fold", F.when(F.col("side") == "train", F.col("bucket") % folds))
 
 
-def random_split(rows: DataFrame, train_share: float = 0.7, seed: int = SEED) -> DataFrame:
-    """Add `side`, drawn for each row on its own.
+def random_split(rows: DataFrame, train_share: float = 0.7, seed: int = SEED, row_key: Sequence[str] = ()) -> DataFrame:
+    """Add `side`, and a `bucket` for `with_folds`, both drawn for each row on its own.
 
-    The draws follow the order of rows in their partitions. Apply this before any shuffle, and a rerun or a
-    retried task draws the same.
+    The draws follow the order of rows in their partitions. Apply this before any shuffle, and a rerun or a retried
+    task draws the same. Or name a `row_key` that tells all rows apart, and the draws follow from that alone.
     """
-    return rows.withColumn("side", F.when(F.rand(seed) < train_share, "train").otherwise("test"))
+
+    def draw(number: int) -> Column:
+        # Spark adds the partition number to a seed, so the seeds of two draws must lie far apart.
+        own_seed = seed + (number << 32)
+        if not row_key:
+            return F.rand(own_seed)
+        return F.shiftrightunsigned(F.xxhash64(F.lit(own_seed), *row_key), 11) * 2.0**-53
+
+    side = F.when(draw(0) < train_share, "train").otherwise("test")
+    return rows.withColumns({"bucket": (draw(1) * 2**31).cast("int"), "side": side})
 
 
 def limit_sides(rows: DataFrame, limit: int) -> DataFrame:

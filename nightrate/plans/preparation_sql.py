@@ -44,16 +44,21 @@ PASSES_RULES = f"price > 0 AND price < 900000000 AND bedrooms > 0 AND {each('NOT
 ALL_FINITE = each("isfinite({name})", separator=" AND ")
 
 
-def model_rows(source: str) -> str:
-    """Return a query for the rows of `source` that models work on, with their `bucket` and `side`."""
+def with_sides(source: str) -> str:
+    """Return a query for the rows of `source` with their `bucket` and `side`."""
     return f"""
         SELECT *,
                ('0x' || left(md5(listing_id::varchar), 7))::integer % 100 AS bucket,
                CASE WHEN bucket < 70 THEN 'train' ELSE 'test' END AS side
-        FROM ({source}) WHERE {PASSES_RULES} AND {ALL_FINITE}
+        FROM ({source})
     """
 
 
+def model_rows(source: str) -> str:
+    """Return a query for those of the rows `with_sides` that models work on."""
+    return f"{with_sides(source)} WHERE {PASSES_RULES} AND {ALL_FINITE}"
+
+
 MODEL_ROWS = model_rows(typed("listings"))
 
 TYPED_LISTINGS = f"SELECT listing_id, snapshot_date, {each('{value} AS {name}', NUMBER_CELLS)} FROM listings"

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightrate.columns import FEATURES, LISTING_KEY, MODEL_COLUMNS
+from nightrate.columns import FEATURES, LABEL, LISTING_KEY, MODEL_COLUMNS
 from nightrate.functions.cells import identifier
 from nightrate.functions.literals import double_array
+from nightrate.functions.missing import is_finite
+from nightrate.models.filling import FillingModel, fit_filling_model
 from nightrate.models.linear import fit_linear_model, solve, with_linear_prediction
 from nightrate.models.moments import moments_by, pool_all
 from nightrate.models.per_group import solve_per_group
 from nightrate.models.scoring import score
-from nightrate.operators.cleaning import type_cells
+from nightrate.operators.cleaning import passes_rules, type_cells
 from nightrate.operators.evaluation import error_summary
 from nightrate.operators.lookup import lookup_join
-from nightrate.operators.splitting import held_out_side, train_side
+from nightrate.operators.splitting import hash_split, held_out_side, train_side
 from nightrate.plans.inputs import model_rows
 from nightrate.session import checkpointed
 from nightrate.sources.tables import read_table
@@ -54,3 +56,30 @@ def score_feed_by_market(spark: SparkSession, data_dir: str, *, penalty: float =
     events = events.withColumns({"model_scope": scope, "weights": F.coalesce("weights", fallback)})
     # Copies of an event score alike, so they are merged last, when only four columns are left to shuffle.
     return with_linear_prediction(events).select("event_id", "listing_id", "model_scope", "prediction").distinct()
+
+
+def fit_incomplete_listings(spark: SparkSession, data_dir: str, *, penalty: float = 0.5) -> FillingModel:
+    """Fit fill values and a ridge model to the train listings with a valid price, unless they have no bedroom."""
+    no_bedroom = (F.col("bedrooms") <= 0) & is_finite(F.col("bedrooms"))
+    train = train_side(_typed_listings(spark, data_dir)).where(passes_rules([LABEL]) & ~no_bedroom.eqNullSafe(True))
+    return fit_filling_model(train, penalty)
+
+
+def price_incomplete_listings(
+    spark: SparkSession, data_dir: str, *, penalty: float = 0.5, output_dir: str | None = None
+) -> DataFrame:
+    """Price every listing, also those that cleaning drops, with the model of `fit_incomplete_listings`.
+
+    One row per listing row, with its `features` after `n_filled` gaps were filled. Given an `output_dir`, the model
+    and its fill values are saved there, for `FillingModel.load`.
+    """
+    model = fit_incomplete_listings(spark, data_dir, penalty=penalty)
+    if output_dir:
+        model.save(output_dir)
+    label, features = F.col(LABEL).alias("label"), F.array(*FEATURES).alias("features")
+    priced = model.transform(_typed_listings(spark, data_dir))
+    return priced.select(*LISTING_KEY, "side", label, "n_filled", features, "prediction")
+
+
+def _typed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return type_cells(hash_split(read_table(spark, data_dir, "listings")))

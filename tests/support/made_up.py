@@ -59,6 +59,7 @@ def made_up_rows() -> dict[str, list[dict]]:
         "prediction_log": _prediction_log(rng),
         "sample_points": _sample_points(rng),
         "tuning_grids": _tuning_grids(),
+        "listing_exports": _listing_exports(rng),
     }
 
 
@@ -96,6 +97,12 @@ def _listing_files(rng: random.Random) -> list[dict]:
     return [{"file_id": i, "market": rng.choice(MARKETS), "csv_text": text, **download} for i, text in numbered]
 
 
+def _listing_exports(rng: random.Random) -> list[dict]:
+    files, records = _listing_files(rng), [_dirty(i, rng) for i in range(90)]
+    texts = [csv_text(records, MODEL_COLUMNS), csv_text(records, ("title", *FEATURES))]
+    return files + [files[0] | {"file_id": i, "csv_text": text} for i, text in enumerate(texts, start=100)]
+
+
 def _time(rng: random.Random) -> datetime | None:
     return None if rng.random() < 0.05 else MIDNIGHT + timedelta(hours=rng.choice([-2400, -1, 0, 0, 11, 23, 24, 50]))
 

@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 
 from nightrate.columns import FEATURES, LISTING_KEY
+from nightrate.models.filling import FillingModel
 from nightrate.operators.lookup import lookup_join
 from nightrate.plans import scoring, streams
-from nightrate.plans.preparation_sql import MODEL_ROWS, typed, value_of
+from nightrate.plans.preparation_sql import MODEL_ROWS, typed, value_of, with_sides
 from nightrate.session import small_frame
 from tests.support.brute_force import linear
 from tests.support.compare import assert_same_rows
@@ -61,3 +62,22 @@ def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, capsys, broad
     assert_same_rows(joined, [(key, i, values.get(key)) for i, key in enumerate(keys)])
     joined.explain()
     assert join in capsys.readouterr().out
+
+
+def test_gaps_take_the_lower_median_of_their_market(spark, tables, tmp_path):
+    rows, features = tables.frame(with_sides(typed("listings"))).fillna({"market": "no market"}), list(FEATURES)
+    rows[features] = rows[features].where(np.isfinite(rows[features]))
+    fitting = (rows.side == "train") & (rows.price > 0) & (rows.price < 9e8) & ~(rows.bedrooms <= 0)
+    by_market = rows[fitting].groupby("market")[features].quantile(0.5, interpolation="lower")
+    overall = rows.loc[fitting, features].quantile(0.5, interpolation="lower")
+    filled = rows.fillna(by_market.reindex(rows.market).set_axis(rows.index)).fillna(overall)
+    model = linear(filled[fitting], 0.5)
+    expected = rows[[*LISTING_KEY, "side"]].assign(
+        n_filled=rows[features].isna().sum(axis=1), features=filled[features].values.tolist(), prediction=model(filled)
+    )
+    found = scoring.price_incomplete_listings(spark, tables.folder, output_dir=str(tmp_path))
+    assert_same_rows(found.drop("label"), expected)
+
+    schema = "market string, " + ", ".join(f"{name} double" for name in features)
+    blank = FillingModel.load(spark, str(tmp_path)).transform(small_frame(spark, [("unseen", *[None] * 15)], schema))
+    assert_same_rows(blank.select("n_filled", "prediction"), [(15, *model(overall.to_frame().T))])
