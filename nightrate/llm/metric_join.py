@@ -10,8 +10,6 @@ hashes. A cell that pivots cannot halve is a dense cloud of near copies; it is c
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from itertools import count
 from math import isqrt
 
 import numpy as np
@@ -21,13 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.llm.frames import lookup
+from nightrate.llm.twins import Twins
 from nightrate.llm.words import hash_lists, offsets_of
 from nightrate.session import checkpointed, task_slots
 
-# Bit i of `guest_at` is set if the row came into its cell of level i as a guest.
-_MEMBER_COLUMNS = ("set_id", "n_copies", "size", "guest_at", "shingles")
+# A set has `size` shingles, and `n_own` more that no other set has. Bit i of `guest_at` is set if the row came into its
+# cell of level i as a guest.
+_SET_COLUMNS = ("set_id", "n_copies", "size", "n_own")
+_MEMBER_COLUMNS = (*_SET_COLUMNS, "guest_at", "shingles")
 _CELL_SCHEMA = (
-    "region string, n_members bigint, set_id bigint, n_copies bigint, size bigint, guest_at bigint, "
+    "region string, n_members bigint, set_id bigint, n_copies bigint, size int, n_own int, guest_at bigint, "
     "shingles array<bigint>, cell bigint"
 )
 
@@ -51,37 +52,22 @@ class MetricJoin:
     def links(self, sets: DataFrame) -> DataFrame:
         """Join the sets (`set_id`, `n_copies`, `shingles`) within each `region`, without ever listing the pairs.
 
-        Each tile reports a linked `set_id` once, with `n_links`, the sum of its partners' copies there, and a `root`.
-        The edges from sets to roots connect exactly what the links connect.
+        A linked `set_id` gets one row or more. Their `n_links` add up to the copies of all its partners, and the
+        edges from sets to their `root`s connect exactly what the links connect.
         """
-        described = sets.withColumns(
-            {
-                "region": F.col("region").cast("string"),
-                "size": F.size("shingles").cast("bigint"),
-                "guest_at": F.lit(0).cast("bigint"),
-            }
-        )
-        regions = _with_sizes(self._without_loners(checkpointed(described)))
-        leaves = []
-        for level in count():
-            cells = _with_sizes(checkpointed(self._cut(regions, level)))
-            cut_again = (F.col("n_members") > self.leaf_sets) & (2 * F.col("n_members") <= F.col("n_in_parent"))
-            leaves.append(cells.where(~cut_again))
-            regions = cells.where(cut_again).drop("n_in_parent")
-            if not regions.count():
-                return self._join_tiles(reduce(DataFrame.unionByName, leaves))
-
-    def _without_loners(self, members: DataFrame) -> DataFrame:
-        """Drop from large regions the sets that have too many shingles of their own to link with any other.
-
-        Pages that share a template but not their content are all equally far apart, so pivots could not part them.
-        """
-        crowded = _with_sizes(members).where(F.col("n_members") > self.leaf_sets)
-        holders = crowded.select("set_id", "size", F.explode("shingles").alias("shingle")).groupBy("shingle")
-        own = holders.agg(F.count("*").alias("n"), F.min("set_id").alias("set_id"), F.min("size").alias("size"))
-        n_own = own.where("n = 1").groupBy("set_id", "size").count()
-        loners = n_own.where(100 * (F.col("size") - F.col("count")) < self.percent * F.col("size"))
-        return members.join(lookup(loners.select("set_id")), "set_id", "anti")
+        sized = _with_sizes(checkpointed(sets.withColumn("region", F.col("region").cast("string"))))
+        crowded = F.col("n_members") > self.leaf_sets
+        twins = Twins(sized.where(crowded), self.percent)
+        others = sized.where(~crowded).select("region", "set_id", "n_copies", "shingles", F.lit(0).alias("n_own"))
+        members = others.unionByName(twins.representatives())
+        described = members.withColumns({"size": F.size("shingles"), "guest_at": F.lit(0).cast("bigint")})
+        return twins.with_their_links(checkpointed(self._join_tiles(self._leaf_cells(_with_sizes(described)))))
+
+    def _leaf_cells(self, regions: DataFrame, level: int = 0) -> DataFrame:
+        cells = _with_sizes(checkpointed(self._cut(regions, level)))
+        cut_again = (F.col("n_members") > self.leaf_sets) & (2 * F.col("n_members") <= F.col("n_in_parent"))
+        large = cells.where(cut_again).drop("n_in_parent")
+        return cells.where(~cut_again).unionByName(self._leaf_cells(large, level + 1)) if large.count() else cells
 
     def _cut(self, members: DataFrame, level: int) -> DataFrame:
         """Draw each region's pivots by hash, and send them to every small chunk of its members."""
@@ -113,7 +99,7 @@ class MetricJoin:
         own, centres = _sets(members), [*_sets(pivots), np.empty(0, np.int64)]
         differences = [np.setxor1d(own[row], centres[cell], assume_unique=True) for row, cell in zip(rows, cells)]
         guest_at = members["guest_at"].to_numpy()[rows] | (cells != homes[rows]).astype(np.int64) << level
-        kept = {name: members[name].take(rows) for name in ("region", "n_members", "set_id", "n_copies", "size")}
+        kept = {name: members[name].take(rows) for name in ("region", "n_members", *_SET_COLUMNS)}
         return pa.table(kept | {"guest_at": guest_at, "shingles": hash_lists(differences), "cell": cells})
 
     def _join_tiles(self, cells: DataFrame) -> DataFrame:
@@ -199,5 +185,5 @@ def _intersections_and_unions(left: pa.Table, right: pa.Table) -> tuple[np.ndarr
         n_holders = np.searchsorted(hashes, shingles, "right") - first
         places = np.repeat(first - offsets_of(n_holders)[:-1], n_holders) + np.arange(n_holders.sum())
         differences[row] = len(shingles) + lengths - 2 * np.bincount(holders[places], minlength=len(right))
-    sizes = left["size"].to_numpy()[:, None] + right["size"].to_numpy()
-    return (sizes - differences) // 2, (sizes + differences) // 2
+    sizes, own = (left[name].to_numpy()[:, None] + right[name].to_numpy() for name in ("size", "n_own"))
+    return (sizes - differences) // 2, (sizes + differences) // 2 + own

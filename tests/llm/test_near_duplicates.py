@@ -71,6 +71,20 @@ def test_pivots_cut_a_chain_recursively_and_count_each_link_once(spark, monkeypa
     assert len(levels) > 1
 
 
+def test_a_crowd_of_twins_is_joined_as_a_few_sets(spark, monkeypatch):
+    n_joined, join = [], MetricJoin._join_tiles
+    monkeypatch.setattr(MetricJoin, "_join_tiles", lambda self, rows: n_joined.append(rows.count()) or join(self, rows))
+    page, other = (" ".join(prose(Random(seed), 102)) for seed in (1, 2))
+    # Of 100 shingles, one more leaves twins linked. Ten more link them only with those, and 30 with nothing.
+    kinds = [(page, 1, 20_000), (page, 10, 500), (other, 10, 500), (page, 30, 500), (page, 0, 1)]
+    texts = [text + "".join(f" {n}-{i}-{k}" for k in range(n)) for text, n, times in kinds for i in range(times)]
+    texts[20_500:21_000] = [text.replace("-", "+") for text in texts[20_500:21_000]]
+    found = by_id(near_duplicate_components(documents(spark, texts), 3, MetricJoin(90)))
+    alone = [(doc_id, 0) for doc_id in range(20_500, 21_500)]
+    assert [row[2:] for row in found] == 20_000 * [(0, 20_500)] + 500 * [(0, 20_001)] + alone + [(0, 20_500)]
+    assert n_joined[0] <= 4
+
+
 def test_the_sample(spark, sample, sample_texts):
     found = by_id(jobs.jaccard_components(spark, sample.folder))
     assert [tuple(row)[1:] for row in found] == all_pairs([shingles_of(text, 3) for text in sample_texts], 90)
