@@ -5,12 +5,14 @@ survive truncation at any context limit, without reading a text again.
 """
 
 from base64 import b64decode
+from collections import Counter
 from collections.abc import Sequence
 from fractions import Fraction
 from math import ceil
 from pathlib import Path
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,9 @@ from nightrate.session import checkpointed, small_frame
 # How byte-level BPE vocabularies in the style of GPT-2 split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A million blanks in a row overflow tiktoken's matcher, so longer texts are split beforehand, by the same pattern.
+_LONGEST_SAFE_TEXT = 500_000
+
 _LENGTHS_PER_BLOCK = 64
 
 
@@ -33,12 +38,18 @@ def token_count(ranks_path: str, split_pattern: str = SPLIT_PATTERN) -> Column:
     """
     lines = map(bytes.split, Path(ranks_path).read_bytes().splitlines())
     ranks = {b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding(Path(ranks_path).name, pat_str=split_pattern, mergeable_ranks=ranks, special_tokens={})
+    encoding, of_piece = (
+        tiktoken.Encoding(Path(ranks_path).name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        for pattern in (split_pattern, "(?s).+")
+    )
 
-    def count(texts: pa.Array) -> pa.Array:
-        return pa.array([len(encoding.encode_ordinary(text)) for text in texts.to_pylist()], pa.int64())
+    def count(text: str) -> int:
+        if len(text) <= _LONGEST_SAFE_TEXT:
+            return len(encoding.encode_ordinary(text))
+        pieces = Counter(match[0] for match in regex.finditer(split_pattern, text))
+        return sum(times * len(of_piece.encode_ordinary(piece)) for piece, times in pieces.items())
 
-    return per_text(count, "bigint")
+    return per_text(lambda texts: pa.array(map(count, texts.to_pylist()), pa.int64()), "bigint")
 
 
 def length_histogram(docs: DataFrame, length: Column) -> DataFrame:

@@ -13,6 +13,7 @@ from tests.llm.support import ODD_TEXTS, by_id, documents
 
 def test_suffix_sums_agree_with_another_tokenizer_library(spark, sample_texts):
     texts = sample_texts[:300] + 2 * ODD_TEXTS + ["<|endoftext|>", "word " * 200_000, "x" * 200_000]
+    texts.append("\n" * 1_500_000 + " \x1c\x85 ".join(ODD_TEXTS[1:]))
     tokenizer = Tokenizer.from_file(corpus.tokenizer_path("byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
     lengths = np.sort([len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts])
