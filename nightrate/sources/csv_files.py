@@ -5,7 +5,7 @@
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +15,7 @@ from nightrate.functions.literals import text_array
 from nightrate.functions.names import name_key, quoted, unique_names
 from nightrate.operators.lookup import lookup_join
 from nightrate.session import checkpointed, few_listing_tasks, small_frame
-from nightrate.sources.storage import ANY_FILE_AGE, files_at
+from nightrate.sources.storage import ANY_FILE_AGE, StoredFile, files_at
 
 # A file, a folder or a pattern, or a list of them.
 Paths = str | Sequence[str]
@@ -50,9 +50,12 @@ def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
 
     Names serve as ids only if all files lie in one folder, so namesakes never share one.
     """
-    found = sorted({file for path in _path_list(paths) for file in files_at(spark, path)})
+    return _listed(spark, {file for path in _path_list(paths) for file in files_at(spark, path)})
+
+
+def _listed(spark: SparkSession, found: Collection[StoredFile]) -> DataFrame:
     in_one_folder = len({file.path.rpartition("/")[0] for file in found}) == 1
-    files = small_frame(spark, found, "path string, length bigint, modified_at timestamp")
+    files = small_frame(spark, sorted(found), "path string, length bigint, modified_at timestamp")
     return files.select(_file_id(in_one_folder), "*")
 
 
@@ -68,7 +71,8 @@ def watch_files(spark: SparkSession, folder: str, files_per_batch: int = 100_000
 
 def unwatched_files(spark: SparkSession, folder: str) -> DataFrame:
     """List the files in a folder that `watch_files` passes over."""
-    return list_files(spark, folder).where((F.col("length") == 0) | F.col("path").rlike("/_[^/]*$")).drop("modified_at")
+    passed_over = [file for file in files_at(spark, folder) if not file.length or re.search("/_[^/]*$", file.path)]
+    return _listed(spark, passed_over).drop("modified_at")
 
 
 def read_records(
@@ -84,29 +88,31 @@ def read_records(
     its `record_no` within the file, from 1.
     """
     sound = files.where(F.col("problem").isNull())
-    layout, picked = _all_cells() if columns is None else _named_cells(columns)
-    layouts = sound.select(_comparable(F.col("path")).alias("source"), layout.alias("layout"), *of_file)
+    positions, picked = _all_cells() if columns is None else _named_cells(columns)
+    layouts = sound.select(_source(F.col("path")), positions.alias("positions"), *of_file)
 
-    def read(paths: list[str], width: int, skip_first_line: bool) -> DataFrame:
-        lines = _read_by_position(files.sparkSession, paths, width, skip_first_line)
+    def read(skip_first_line: bool, paths: list[str], width: int, used: list[int]) -> DataFrame:
+        lines = _read_by_position(files.sparkSession, sorted(paths), width, set(used), skip_first_line)
         records = lookup_join(lines, layouts, "source").selectExpr("source", "line_id", *of_file, *picked)
         records = records if skip_first_line else _after_header(records)
         return records.drop("source", "line_id", *([] if numbered else ["record_no"]))
 
     # Spark's source takes its paths, one for each file, from the caller.
-    kinds = sound.groupBy((F.col("header_is_first_line") & F.lit(not numbered)).alias("skip"))
-    groups = kinds.agg(F.collect_list("path").alias("paths"), F.max(F.size("header")).alias("width")).collect()
-    parts = [read(sorted(group.paths), group.width, group.skip) for group in groups] or [read([], 1, not numbered)]
-    return reduce(DataFrame.union, parts)
+    groups = sound.groupBy(F.col("header_is_first_line") & F.lit(not numbered)).agg(
+        F.collect_list("path"), F.max(F.size("header")), F.array_distinct(F.flatten(F.collect_set(positions)))
+    )
+    return reduce(DataFrame.union, [read(*group) for group in groups.collect() or [(not numbered, [], 1, [0])]])
 
 
 def _all_cells() -> tuple[Column, list[str]]:
-    return F.size("header"), [f"transform(slice(cells, 1, layout), cell -> {_as_written('cell')}) AS cells"]
+    """Return the positions to take from a file's records, and the SQL that makes columns of them."""
+    picked = f"transform(positions, position -> {_as_written('cells[position]')}) AS cells"
+    return F.transform("header", lambda _, position: position), [picked]
 
 
 def _named_cells(columns: Sequence[str]) -> tuple[Column, list[str]]:
     positions = F.transform(text_array(map(name_key, columns)), lambda key: F.array_position("header.key", key) - 1)
-    picked = [f"{_as_written(f'get(cells, layout[{i}])')} AS {quoted(name)}" for i, name in enumerate(columns)]
+    picked = [f"{_as_written(f'get(cells, positions[{i}])')} AS {quoted(name)}" for i, name in enumerate(columns)]
     return positions.cast("array<int>"), picked
 
 
@@ -115,23 +121,25 @@ def _as_written(cell: str) -> str:
     return f"nvl(trim(TRAILING '\\r' FROM {cell}), '')"
 
 
-def _comparable(uri: Column) -> Column:
-    return F.replace(uri, F.lit(":///"), F.lit(":/"))
+def _source(uri: Column) -> Column:
+    """Identify a file by a short key, whichever way its URI writes an empty host."""
+    return F.xxhash64(F.replace(uri, F.lit(":///"), F.lit(":/"))).alias("source")
 
 
-def _read_by_position(spark: SparkSession, paths: list[str], width: int, skip_first_line: bool) -> DataFrame:
-    """Return each record's `source` file, a `line_id` that counts up within that, and its `cells`."""
+def _read_by_position(
+    spark: SparkSession, paths: list[str], width: int, used: set[int], skip_first_line: bool
+) -> DataFrame:
+    """Return each record's `source` file, a `line_id` that counts up within that, and its `cells` where used."""
     names = [f"cell_{position}" for position in range(max(width, 1))]
     # Left to guess the line end, Spark would take the first for all, and would rewrite those inside quotes.
     reader = spark.read.options(header=skip_first_line, multiLine=True, escape='"', lineSep="\n", maxColumns=width + 1)
     with few_listing_tasks(spark):
         literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
         lines = reader.csv(literal_paths, ", ".join(f"{name} string" for name in names))
-    source = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    cells = ", ".join(name if position in used else "string(NULL)" for position, name in enumerate(names))
+    uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return lines.where(~F.col(names[0]).eqNullSafe("\r")).select(
-        _comparable(source).alias("source"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.expr(f"array({', '.join(names)}) AS cells"),
+        _source(uri), F.monotonically_increasing_id().alias("line_id"), F.expr(f"array({cells}) AS cells")
     )
 
 
