@@ -20,7 +20,7 @@ from nightrate.llm.words import joined_bytes, offsets_of, per_text
 
 # The sign that stands for a space in pieces.
 _SPACE = "\u2581"
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from nightrate.llm.frames import whole_text
@@ -20,6 +20,8 @@ _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def word_bytes(pattern: bytes) -> bytes:
     """Turn a character class into a table that tells for each byte whether it belongs to a word."""
@@ -30,13 +32,23 @@ NOT_SPACE = word_bytes(rb"[^\x20\x09-\x0D]")
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = 1 << 20) -> Column:
-    """Apply a function to the column `text`, in slices of about `slice_bytes`, which bound its working memory."""
+    """Apply a function to the column `text`, in slices of about `slice_bytes`, which bound its working memory.
+
+    Spark's batches of 64 MB would be held several times over, in the JVM and in Python. So unless the session has its
+    own limit for them, this gives it one.
+    """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, "4m"))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            slice_no = np.cumsum(pc.binary_length(texts).to_numpy()) // slice_bytes
+            lengths = pc.binary_length(texts).to_numpy()
+            n_bytes = max(lengths.sum(), 1)
+            slice_no = offsets_of(lengths)[:-1] * max(round(n_bytes / slice_bytes), 1) // n_bytes
             for start, end in pairwise([*np.flatnonzero(np.diff(slice_no, prepend=-1)), len(texts)]):
                 yield function(texts[start:end])
+        # A worker outlives its task, and would keep the task's peak of memory while it is idle.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, returns)(whole_text())
 
