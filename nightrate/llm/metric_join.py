@@ -36,7 +36,8 @@ _CELL_SCHEMA = (
 # keeps the triangle inequality, gathers them in a cell of their own instead.
 _OUTER_DISTANCE = 0.5
 
-_CHUNK_SETS = 64
+_CHUNK_SETS = 48
+_TILES_PER_SLOT = 4
 _BLOCK_SHINGLES = 1 << 20
 
 
@@ -108,8 +109,8 @@ class MetricJoin:
         def join(tile: pa.Table) -> pa.Table:
             return _join_tile(self.percent, tile)
 
-        to_fill_slots = F.lit(isqrt(2 * task_slots(cells.sparkSession)))
-        n_blocks = F.greatest(_parts(self.block_sets), F.least(_parts(self.leaf_sets), to_fill_slots))
+        to_fill_slots = F.lit(isqrt(2 * _TILES_PER_SLOT * task_slots(cells.sparkSession)))
+        n_blocks = F.greatest(_parts(self.block_sets), F.least(_parts(_CHUNK_SETS), to_fill_slots))
         dealt = cells.where("n_members > 1").select(
             "region",
             *_MEMBER_COLUMNS,
