@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.llm.frames import measured
-from nightrate.session import checkpointed
+from nightrate.llm.frames import measured, written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         ends = edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
         parent = F.least("node", F.min("neighbour")).alias("parent")
-        nodes = checkpointed(ends.groupBy("node").agg(parent, F.count("*").alias("degree")))
+        nodes = written(ends.groupBy("node").agg(parent, F.count("*").alias("degree")))
         if not nodes.where("parent < node AND degree > 1").count():
             return nodes.select("node", F.col("parent").alias("component"))
         parents = measured(nodes.select("node", "parent"))
@@ -28,4 +27,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _stored(rows: DataFrame, one: Column, other: Column) -> DataFrame:
     edges = rows.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    return checkpointed(edges.where("high > low").distinct())
+    return written(edges.where("high > low").distinct())

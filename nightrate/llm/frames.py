@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nightrate.session import checkpointed
+from nightrate.session import checkpointed, work_folder
 
 BROADCAST_SETTING = "spark.nightrate.llm.broadcastBytes"
 _BROADCAST_BYTES = 16 << 20
@@ -41,8 +41,18 @@ def unpacked(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Compute rows once, as a table in the shared folder. This is for the rounds of a loop.
+
+    A checkpoint would inherit its plan's size estimate, which every join multiplies until it has millions of digits.
+    """
+    folder = work_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def measured(stored: DataFrame) -> DataFrame:
-    """Prepare checkpointed rows to be the lookup side of a join, by measuring their length as JSON.
+    """Prepare stored rows to be the lookup side of a join, by measuring their length as JSON.
 
     They are broadcast up to the session's `spark.nightrate.llm.broadcastBytes` (16 MB), so the large side stays where
     it is. Beyond that both sides are shuffled afresh, which lets adaptive execution split the partitions of hot keys.

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.llm.frames import lookup
+from nightrate.llm.frames import measured, written
 from nightrate.llm.twins import Twins
 from nightrate.llm.words import hash_lists, offsets_of
 from nightrate.session import checkpointed, task_slots
@@ -123,7 +123,7 @@ class MetricJoin:
 
 def _with_sizes(members: DataFrame) -> DataFrame:
     sizes = members.groupBy("region").agg(F.count("*").alias("n_members"), F.sum(F.size("shingles")).alias("volume"))
-    return members.join(lookup(sizes), "region")
+    return members.join(measured(written(sizes)), "region")
 
 
 def _parts(sets_per_part: int) -> Column:

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.llm.frames import json_literal, lookup
+from nightrate.llm.frames import json_literal, lookup, written
 from nightrate.session import checkpointed
 
 # Eight or more hexadecimal digits with a decimal one among them, as in hashes and UUIDs.
@@ -52,8 +52,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), settings: TreeSetti
     Returns `page_id`, `host`, `path`, the `rule` that fits (its host and path; the longest, and of equal ones the
     first listed), the `verdict`, and the URL's `template` with its `purity`. The rule's verdict overrides the tree's.
 
-    A URL that is null or has no `://` has an empty host and path. Every row gives a row, and repeated rows count as
-    often as they occur. Without any labels nothing is blocked but by rule. Other input columns are left out.
+    A URL that is null or has no `://` has an empty host and path, and a very long one is kept whole. Every row gives
+    a row, so an empty table gives none, and repeated rows count as often as they occur. Without any labels nothing is
+    blocked but by rule. Other input columns are left out.
     """
     host, path = split_url(F.col("url"))
     urls = checkpointed(pages.select("page_id", host.alias("host"), path.alias("path"), "bad"))
@@ -110,7 +111,7 @@ def _grow_trees(urls: DataFrame, settings: TreeSettings) -> DataFrame:
         named = compared.where(_stands_apart(settings)).select(*branch, F.col("segment").alias("name"))
         step = F.when(F.col("segment").isNotNull(), F.coalesce("name", F.lit("*")))
         grown = shapes.join(lookup(named), branch, "left").withColumn("template", F.concat_ws("/", "template", step))
-        shapes = checkpointed(grown.drop("segment", "name"))
+        shapes = written(grown.drop("segment", "name"))
     return shapes
 
 

@@ -109,8 +109,8 @@ def test_one_row_of_a_group_stays_whatever_the_ids(spark, without_broadcasts):
     assert sorted(map(str, map(tuple, kept))) == sorted(str((*row, "own")) for row in expected)
 
 
-def test_components_of_a_shuffled_path_a_star_and_a_loop(spark):
-    path = Random(1).sample(range(10, 70), 60)
+def test_components_of_a_long_shuffled_path_a_star_and_a_loop(spark):
+    path = Random(1).sample(range(1_000, 101_000), 100_000)
     edges = [*zip(path, path[1:]), *((500, leaf) for leaf in range(100, 200)), (7, 7), (1, 2), (2, 1)]
     found = dict(connected_components(small_frame(spark, edges, "a bigint, b bigint")).collect())
-    assert found == dict.fromkeys(path, 10) | dict.fromkeys([500, *range(100, 200)], 100) | {1: 1, 2: 1}
+    assert found == dict.fromkeys(path, 1_000) | dict.fromkeys([500, *range(100, 200)], 100) | {1: 1, 2: 1}
