@@ -37,8 +37,9 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 13, m
     ignored. Returns `doc_id`, `n_words`, `n_hit` (words inside any occurrence of a window), `item_ids` (the distinct
     ids of the items that occur, as sorted strings) and `contaminated` (some words are hit, and `min_percent` or more).
 
-    Each input row gives one row, also where ids are null or repeated. A null or empty text has no words and is clean.
-    Items without words match nothing; one without an `item_id` hits words but is not listed.
+    Each input row gives one row, also where ids are null or repeated. A null or empty text has no words and is clean,
+    a very long one is searched in full, and an empty table gives no rows. Items without words match nothing; one
+    without an `item_id` hits words but is not listed. Other input columns are left out.
     """
     return _overlap(docs, benchmark, window, min_percent).drop("key")
 

@@ -35,8 +35,8 @@ def scan_licenses(
     its best window starts, the first of equal ones. It is dropped if a better match has all the shingles it found,
     so one version of a license is not also reported as the next.
 
-    Null, empty and one-word texts match nothing. Rows that share an id, or have none, count as parts of one document.
-    Other input columns are left out.
+    Null, empty and one-word texts match nothing, and very long ones are searched in full. Rows that share an id, or
+    have none, count as parts of one document. An empty table gives no rows, and other input columns are left out.
     """
     groups = _template_groups(docs.sparkSession, templates, min_percent, miss_rate)
     shared = F.array_intersect("template_shingles", "shingles")

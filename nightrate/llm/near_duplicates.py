@@ -28,8 +28,9 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, join: Met
     `shingle_words` words, or its one run if it is shorter. Two rows link if their Jaccard index is `join.percent` or
     more, a tie included, and `component_id` is the least id that a row reaches by links, its own among them.
 
-    A null or empty text has an empty set and links with nothing. Repeated rows link with each other, and rows that
-    share only an id do not. A null id names a component only if that has no other id.
+    A null or empty text has an empty set and links with nothing, and a very long one is compared in full. Repeated
+    rows link with each other, and rows that share only an id do not. A null id names a component only if that has no
+    other id. An empty table gives no rows, and other input columns are left out.
     """
     return _classified(docs, shingle_words, join).select(
         "key.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links"

@@ -28,8 +28,10 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
 
     The ids are those that SentencePiece gives, without start or end marks. So a text fails to round-trip only where
     the model loses something, such as the sign U+2581, which it reads as a space. Null and empty texts have no tokens.
-    Each row is encoded by itself, whatever its id, and input columns with the three names are replaced. Only the
-    caller's machine needs the model file.
+    Of tying merges the leftmost is made, and of tying unigram paths that with the shorter last piece is taken.
+
+    Each row is encoded by itself and in full, whatever its id, and an empty table gives no rows. Input columns with
+    the three names are replaced. Only the caller's machine needs the model file.
     """
     name = unused_name(docs, "encoded")
     schema = "token_ids array<int>, n_tokens bigint, round_trips boolean"

@@ -41,7 +41,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel, output: str = "spans")
 
     A span has `kind`, `start`, `end`, and `base`, which is true for the matches of the base patterns. These are all
     there; a candidate is added if its score reaches its threshold and it lies inside no other span. Each row is
-    searched by itself, whatever its id, and a null or empty text has no spans.
+    searched by itself and to its end, whatever its id, so repeated rows get the same spans. A null or empty text has
+    none, an empty table gives no rows, and all other columns stay as they are.
     """
     proposed = unused_name(docs, f"{output.lower()}_proposed")
     accepted = F.expr(model.selection_sql(proposed))

@@ -59,8 +59,9 @@ def rank_by_preferences(docs: DataFrame, pairs: DataFrame, drop_share: float, ma
     """Learn from at most `max_pairs` of the `winner` and `loser` ids, and reject the weakest `drop_share` of all rows.
 
     Returns per row `doc_id`, `strength`, `margin` (the log odds of beating a document at the cut) and `kept`. They
-    depend on the text alone, so ids may be null or repeated; a null text scores as an empty one. Strengths within
-    1/256 may tie, and ties at the cut are kept. Without usable pairs all rows tie. Other columns are left out.
+    depend on the whole text and nothing else, so ids may be null or repeated; a null text scores as an empty one.
+    Strengths within 1/256 may tie, and ties at the cut are kept. Without usable pairs all rows tie. An empty table
+    gives no rows, and other input columns are left out.
     """
     features = text_features(docs)
     scored = _with_strength(features, fit_weights(features, pairs, max_pairs))

@@ -51,7 +51,8 @@ def judge_quality(docs: DataFrame, log_ratios: Sequence[float], limits: Limits =
     - `base_failed`: there are too few words, or too many repeats. `kept`: the text keeps to all `limits`.
 
     Every row is judged by its own text alone, whatever its id, and repeated rows get the same result. A null or empty
-    text has all measures 0 and is rejected. Input columns with the names above are replaced.
+    text has all measures 0 and is rejected, a very long one is measured in full, and an empty table gives no rows.
+    Input columns with the names above are replaced.
     """
     name = unused_name(docs, "measures")
     measures = F.col(name)

@@ -58,8 +58,9 @@ def scan_secrets(
     or more; else 'placeholder' if the value does not look random; else 'live'. `spans` holds all matches of the base
     patterns, and the live matches of the wider ones that lie inside no other span.
 
-    A null or empty text has no findings. Null owners count as one owner, and an owner's null repositories as one.
-    Every row gives a row, whatever its id, and repeating a row changes no count. Other input columns are left out.
+    A null or empty text has no findings, and a very long one is searched in full. Null owners count as one owner, and
+    an owner's null repositories as one. Every row gives a row, whatever its id, and repeating a row changes no count.
+    An empty table gives no rows, and other input columns are left out.
     """
     scanned = docs.select(
         "doc_id", F.col(owner).alias("owner"), F.col(repository).alias("repository"), _candidates().alias("candidates")

@@ -60,7 +60,8 @@ def length_histogram(docs: DataFrame, length: Column) -> DataFrame:
     - `truncated_tokens`: what is left of the corpus if every document is cut to `n_tokens`.
     - `total_docs`, `total_tokens`: those of the corpus.
 
-    Every row counts, whatever its id and however often it is repeated. An empty table has an empty histogram.
+    Every row counts, whatever its id and however long or often repeated it is; a null length counts as 0. An empty
+    table has an empty histogram, and other input columns are left out.
     """
     lengths = docs.select(F.coalesce(length, F.lit(0)).cast("bigint").alias("n_tokens"))
     counts = checkpointed(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")))
