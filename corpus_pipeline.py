@@ -24,8 +24,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of copies and near copies. Texts without words all stay."""
-    return without_near_duplicates(docs, corpus.SHINGLE_WORDS, corpus.NEAR_DUPLICATE_JOIN)
+    """Keep the least id of each group whose five-word shingles are 80% alike. Texts without words all stay."""
+    return without_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
