@@ -4,12 +4,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightrate.llm.metric_join import MetricJoin
 from nightrate.llm.url_templates import Rule
 
-SHINGLE_WORDS = 3
-NEAR_DUPLICATE_JOIN = MetricJoin(percent=90)
-
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 

@@ -10,6 +10,7 @@ from nightrate.llm.arrays import count_where
 from nightrate.llm.corpus import read_corpus_table
 from nightrate.llm.decontamination import benchmark_overlap
 from nightrate.llm.license_scan import scan_licenses
+from nightrate.llm.metric_join import MetricJoin
 from nightrate.llm.near_duplicates import near_duplicate_components
 from nightrate.llm.piece_codec import encode_pieces
 from nightrate.llm.pii import find_personal_data, fit_span_model
@@ -103,7 +104,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose three-word shingles are 90% alike, and count each one's links."""
-    return near_duplicate_components(_texts(spark, data_dir), corpus.SHINGLE_WORDS, corpus.NEAR_DUPLICATE_JOIN)
+    return near_duplicate_components(_texts(spark, data_dir), shingle_words=3, join=MetricJoin(percent=90))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,22 +2,18 @@
 
 Equal sets are collapsed first, so a group of copies costs one set however large it is. Unrelated texts lie at distance
 1 from each other and from every pivot, where the triangle inequality prunes nothing. The sets are therefore split,
-losing no link, into neighbourhoods that share no signature. These are the first regions of the metric join, which
-finds all links. Only the texts in a neighbourhood are read a second time.
+losing no link, into neighbourhoods by their signatures. These are the first regions of the metric join, which finds
+all links. Only the texts in a neighbourhood are read a second time.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.llm.components import connected_components
 from nightrate.llm.frames import lookup, matching_keys, measured, row_key, unused_name
 from nightrate.llm.metric_join import MetricJoin
+from nightrate.llm.neighbourhoods import neighbourhoods
 from nightrate.llm.shingles import Shingling
-from nightrate.llm.words import mix
 from nightrate.session import checkpointed
 
 
@@ -57,17 +53,13 @@ def _classified(docs: DataFrame, shingle_words: int, join: MetricJoin) -> DataFr
     sketches = texts.select("key", shingling.sketch().alias("sketch")).select("key", "sketch.*")
     # The checkpoint fixes the row numbers before anything depends on them.
     sketches = checkpointed(sketches.withColumn("row_no", F.monotonically_increasing_id()))
+    copies = sketches.where("n_shingles > 0").groupBy("digest")
     sets = checkpointed(
-        sketches.where("n_shingles > 0")
-        .groupBy("digest")
-        .agg(
-            F.min("row_no").alias("set_id"),
-            F.min("key").alias("key"),
-            F.count("*").alias("n_copies"),
-            F.first("signatures").alias("signatures"),
-        )
+        copies.agg(F.min("row_no").alias("set_id"), F.min("key").alias("key"), F.count("*").alias("n_copies"))
     )
-    placed = sets.join(measured(_neighbourhoods(sets)), "set_id").select("key", "set_id", "n_copies", "region")
+    node = F.xxhash64("digest").alias("node")
+    regions = measured(neighbourhoods(sketches.select(node, "signatures")))
+    placed = sets.select(node, "key", "set_id", "n_copies").join(regions, "node").drop("node")
     members = texts.join(lookup(placed), "key").dropDuplicates(["set_id"]).withColumn("shingles", shingling.shingles())
     links = checkpointed(join.links(members.drop("key", "text")))
     return sketches.join(lookup(_linked_sets(sets, links)), "digest", "left").select(
@@ -75,31 +67,6 @@ def _classified(docs: DataFrame, shingle_words: int, join: MetricJoin) -> DataFr
     )
 
 
-def _neighbourhoods(sets: DataFrame) -> DataFrame:
-    """Connect the sets that share a signature. A set that shares none has no link, and gets no `region`."""
-    signed = sets.select("set_id", "signatures").mapInArrow(_local_groups, "signature bigint, set_id bigint")
-    edges = signed.select("set_id", F.min("set_id").over(Window.partitionBy("signature")))
-    return connected_components(edges).toDF("set_id", "region")
-
-
-def _local_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """List the signatures of sets so that each is shuffled once per batch, however many sets have it.
-
-    One holder in the batch stands for the others. They stay connected to it under a signature made of its id.
-    """
-    for batch in batches:
-        signatures = batch["signatures"].flatten().to_numpy()
-        order = np.argsort(signatures, kind="stable")
-        signatures = signatures[order]
-        holders = batch["set_id"].to_numpy()[batch["signatures"].value_parent_indices().to_numpy()[order]]
-        leads = np.diff(signatures, prepend=signatures[:1] - 1) != 0
-        leaders = holders[leads][np.cumsum(leads) - 1][~leads]
-        own_signatures = np.tile(mix(leaders.view(np.uint64)).view(np.int64), 2)
-        local = pa.table({"signature": own_signatures, "set_id": np.append(leaders, holders[~leads])})
-        yield pa.record_batch({"signature": signatures[leads], "set_id": holders[leads]})
-        yield from local.group_by(local.column_names, use_threads=False).aggregate([]).to_batches()
-
-
 def _linked_sets(sets: DataFrame, links: DataFrame) -> DataFrame:
     """Return `first` and `n_links` by `digest`, for the sets that have copies or links."""
     components = connected_components(links.select("set_id", "root")).toDF("set_id", "component")

@@ -6,8 +6,12 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from nightrate.llm.words import distinct, hash_grams, hash_lists, hash_words, mix, per_text
+from nightrate.llm.words import GOLDEN, distinct, hash_grams, hash_lists, hash_words, per_text
+
+_PARTS_PER_SPARE = 8
+_LOW_BITS = 5
 
 
 @dataclass(frozen=True)
@@ -26,7 +30,7 @@ class Shingling:
         return per_text(lambda texts: hash_lists(self._sets(texts)), "array<bigint>")
 
     def sketch(self) -> Column:
-        """Return the set's size, its 128-bit digest, and its signatures: at 90%, about one for nine shingles."""
+        """Return the set's size, its 128-bit digest, and its signatures: at 90%, about one for six shingles."""
         return per_text(self._sketches, "n_shingles bigint, digest binary, signatures array<bigint>")
 
     def _sets(self, texts: pa.Array) -> list[np.ndarray]:
@@ -45,8 +49,9 @@ class Shingling:
         """Cut the range of hashes into parts, and hash the contents of the fullest parts of a sorted set.
 
         Similar sets differ in at most d shingles and so in at most d parts. If both order their parts alike, fullest
-        first, their first d + 1 must have one in common. A part holds shingles from all over the text, so a shared
-        line or passage rarely fills one. The smaller set of a pair decides on the number of parts.
+        first, their first d + 1 + s have s + 1 in common, where s is the number of `spare_signatures`. A part holds
+        shingles from all over the text, so a shared line or passage rarely fills one. The smaller set of a pair
+        decides on the number of parts, which a signature carries in its lowest bits.
         """
         if not len(shingles):
             return shingles
@@ -55,10 +60,13 @@ class Shingling:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(shingles)])
         found = []
         for bits in range(_part_bits(in_least_partner), _part_bits(most_differences) + 1):
-            parts = np.arange(1 << bits, dtype=np.uint64)
+            n_parts = 1 << bits
+            parts = np.arange(n_parts, dtype=np.uint64)
             bounds = np.append(np.searchsorted(shingles, parts << (64 - bits)), len(shingles))
-            contents = sums[bounds[1:]] - sums[bounds[:-1]] + mix(parts + (1 << bits))
-            found.append(contents[np.argsort(bounds[:-1] - bounds[1:], kind="stable")[: most_differences + 1]])
+            n_used = min(most_differences, n_parts * 4 // 5) + 1 + n_parts // _PARTS_PER_SPARE
+            used = np.argsort(bounds[:-1] - bounds[1:], kind="stable")[:n_used]
+            contents = sums[bounds[used + 1]] - sums[bounds[used]] + parts[used] * GOLDEN
+            found.append(contents << _LOW_BITS | bits)
         return np.concatenate(found)
 
     def _most_differences(self, size: int) -> int:
@@ -66,6 +74,16 @@ class Shingling:
         return size * (100 - self.percent) // self.percent
 
 
+def n_parts_of(signature: Column) -> Column:
+    """Return into how many parts the set was cut that gave a signature."""
+    return F.call_function("shiftleft", F.lit(1), signature.bitwiseAND((1 << _LOW_BITS) - 1).cast("int"))
+
+
+def spare_signatures(n_parts: Column) -> Column:
+    """Return how many more than one signature two similar sets share when cut into this many parts."""
+    return F.floor(n_parts / _PARTS_PER_SPARE)
+
+
 def _part_bits(differences: int) -> int:
-    """Choose a power of two of parts with a quarter to spare, so that the emptiest parts need not be used."""
+    """Choose a power of two of parts, a quarter more than needed: for spares, and to leave the emptiest unused."""
     return (differences + differences // 4 + 1).bit_length()

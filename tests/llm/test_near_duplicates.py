@@ -1,5 +1,6 @@
 """The metric join gives the links and components of a comparison of all pairs."""
 
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -12,6 +13,7 @@ from nightrate.llm import jobs
 from nightrate.llm.components import connected_components
 from nightrate.llm.metric_join import MetricJoin
 from nightrate.llm.near_duplicates import near_duplicate_components, without_near_duplicates
+from nightrate.llm.neighbourhoods import neighbourhoods
 from nightrate.llm.shingles import Shingling
 from nightrate.session import small_frame
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
@@ -85,19 +87,29 @@ def test_a_crowd_of_twins_is_joined_as_a_few_sets(spark, monkeypatch):
     assert n_joined[0] <= 4
 
 
+def test_a_common_line_does_not_tie_unrelated_pairs_together(spark):
+    random = Random(1)
+    line = prose(random, 25)
+    originals = [line + prose(random, 150) for _ in range(1_000)]
+    docs = documents(spark, [" ".join(words) for original in originals for words in (original, original[:-1])])
+    signed = docs.select(docs.doc_id.alias("node"), Shingling(5, 80).sketch()["signatures"].alias("signatures"))
+    assert dict(neighbourhoods(signed).collect()) == {node: node - node % 2 for node in range(2_000)}
+
+
 def test_the_sample(spark, sample, sample_texts):
     found = by_id(jobs.jaccard_components(spark, sample.folder))
     assert [tuple(row)[1:] for row in found] == all_pairs([shingles_of(text, 3) for text in sample_texts], 90)
 
 
 @given(st.integers(1, 3_000), st.sampled_from([50, 80, 90, 100]), st.floats(0, 1), st.integers(0, 99))
-def test_sets_at_the_threshold_share_a_signature(n_shared, percent, split, seed):
+def test_sets_at_the_threshold_share_a_signature_and_all_spare_ones(n_shared, percent, split, seed):
     n_different = n_shared * (100 - percent) // percent
     hashes = np.random.default_rng(seed).integers(0, 2**64, n_shared + n_different, np.uint64)
     n_own = round(split * n_different)
     sets = np.sort(hashes[: n_own + n_shared]), np.sort(hashes[n_own:])
     one, other = map(Shingling(3, percent).signatures, sets)
-    assert set(one) & set(other)
+    shared_by_n_parts = Counter(2 ** (int(signature) % 32) for signature in set(one) & set(other))
+    assert any(n_shared > n_parts // 8 for n_parts, n_shared in shared_by_n_parts.items())
 
 
 def test_one_row_of_a_group_stays_whatever_the_ids(spark, without_broadcasts):
