@@ -18,6 +18,8 @@ log = logging.getLogger(__name__)
 
 NEEDED_COLUMNS = ("listing_id", *MODEL_COLUMNS)
 
+_UNUSABLE = ("malformed", "missing_column", "ambiguous_column")
+
 
 def check_files(files: DataFrame, needed: Sequence[str] = NEEDED_COLUMNS, id_column: str = "listing_id") -> DataFrame:
     """Inspect files, and add `status` and `missing_columns`. In their headers, `id_column` stands for `listing_id`.
@@ -68,11 +70,15 @@ def header_names(inspected: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_files(checked: DataFrame, folder: str) -> None:
-    """Write the report on these files as the table `quarantine`, and warn of how many there are."""
+def quarantine_files(checked: DataFrame, folder: str, statuses: Sequence[str] = _UNUSABLE) -> None:
+    """Log how much has arrived, and write the report on the files with these statuses as the table `quarantine`."""
     table = OutputTable(checked.sparkSession, f"{folder}/quarantine")
-    for status, n_files in table.replace(file_report(checked).hint("rebalance")).groupBy("status").count().collect():
-        log.warning("Skipped %d file(s) with status %r; they are listed in %s.", n_files, status, table.path)
+    table.replace(file_report(checked.where(F.col("status").isin(*statuses))))
+    counts = checked.groupBy("status").agg(F.count("*"), F.zeroifnull(F.sum("n_records"))).collect()
+    log.info("Read %d raw records from %d files.", sum(row[2] for row in counts), sum(row[1] for row in counts))
+    for status, n_files, _ in counts:
+        if status in statuses:
+            log.warning("Skipped %d file(s) with status %r; they are listed in %s.", n_files, status, table.path)
 
 
 def admit_files(
@@ -80,9 +86,7 @@ def admit_files(
 ) -> DataFrame:
     """Return the files as `check_files` does, having logged their size and quarantined the unusable ones."""
     checked = check_files(files, needed, id_column)
-    n_files, n_records = checked.agg(F.count("*"), F.zeroifnull(F.sum("n_records"))).first()
-    log.info("Read %d raw records from %d files.", n_records, n_files)
-    quarantine_files(checked.where("status <> 'ok'"), folder)
+    quarantine_files(checked, folder)
     return checked
 
 

@@ -40,7 +40,7 @@ def read_listing_files(
     table `quarantine`.
     """
     checked = check_files(downloaded_files(spark, data_dir, paths))
-    quarantine_files(checked.where("status = 'malformed'"), work_folder(spark, output_dir))
+    quarantine_files(checked, work_folder(spark, output_dir), ["malformed"])
     return read_records(checked)
 
 
