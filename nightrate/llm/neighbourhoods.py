@@ -45,10 +45,10 @@ def _salted_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         nodes, rows = np.unique(batch["node"].to_numpy(), return_index=True)
         lists = batch["signatures"].take(rows)
-        signatures = lists.flatten().to_numpy()
-        order = np.argsort(signatures, kind="stable")
-        signatures, holders = signatures[order], nodes[lists.value_parent_indices().to_numpy()[order]]
+        signatures, holders = lists.flatten().to_numpy(), nodes[lists.value_parent_indices().to_numpy()]
+        order = np.argsort(signatures)
         among_first_two = np.ones(len(order), bool)
-        among_first_two[2:] = signatures[2:] != signatures[:-2]
+        among_first_two[order[2:]] = signatures[order[2:]] != signatures[order[:-2]]
         salts = pa.array(holders, mask=among_first_two)
+        # Rows stay in the order of their holders, which the shuffle can then compress.
         yield pa.record_batch({"signature": signatures, "node": holders, "salt": salts})
