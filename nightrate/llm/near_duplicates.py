@@ -14,7 +14,10 @@ from nightrate.llm.frames import lookup, matching_keys, measured, row_key, unuse
 from nightrate.llm.metric_join import MetricJoin
 from nightrate.llm.neighbourhoods import neighbourhoods
 from nightrate.llm.shingles import Shingling
-from nightrate.session import checkpointed
+from nightrate.session import checkpointed, default_settings
+
+# Every step ends in the shared folder, so its shuffle files need not wait for a garbage collection.
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, join: MetricJoin = MetricJoin(80)) -> DataFrame:
@@ -51,20 +54,31 @@ def _classified(docs: DataFrame, shingle_words: int, join: MetricJoin) -> DataFr
     shingling = Shingling(shingle_words, join.percent)
     texts = docs.select(row_key().alias("key"), "text")
     sketches = texts.select("key", shingling.sketch().alias("sketch")).select("key", "sketch.*")
-    # The checkpoint fixes the row numbers before anything depends on them.
-    sketches = checkpointed(sketches.withColumn("row_no", F.monotonically_increasing_id()))
+    with default_settings(docs.sparkSession, _PROMPT_CLEANUP):
+        # The checkpoint fixes the row numbers before anything depends on them.
+        sketches = checkpointed(sketches.withColumn("row_no", F.monotonically_increasing_id()))
+        sets = _distinct_sets(sketches)
+        members = _placed_texts(texts, sketches, sets).withColumn("shingles", shingling.shingles()).drop("text")
+        linked = lookup(_linked_sets(sets, checkpointed(join.links(members))))
+    return sketches.join(linked, "digest", "left").select(
+        "key", "n_shingles", F.coalesce("first", "key").alias("first"), F.zeroifnull("n_links").alias("n_links")
+    )
+
+
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """Return by `digest` a `set_id`, the least `key` and the `n_copies` of each set that is not empty."""
     copies = sketches.where("n_shingles > 0").groupBy("digest")
-    sets = checkpointed(
+    return checkpointed(
         copies.agg(F.min("row_no").alias("set_id"), F.min("key").alias("key"), F.count("*").alias("n_copies"))
     )
+
+
+def _placed_texts(texts: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
+    """Return the `region` and one `text` of each set that lies in a neighbourhood."""
     node = F.xxhash64("digest").alias("node")
     regions = measured(neighbourhoods(sketches.select(node, "signatures")))
     placed = sets.select(node, "key", "set_id", "n_copies").join(regions, "node").drop("node")
-    members = texts.join(lookup(placed), "key").dropDuplicates(["set_id"]).withColumn("shingles", shingling.shingles())
-    links = checkpointed(join.links(members.drop("key", "text")))
-    return sketches.join(lookup(_linked_sets(sets, links)), "digest", "left").select(
-        "key", "n_shingles", F.coalesce("first", "key").alias("first"), F.zeroifnull("n_links").alias("n_links")
-    )
+    return texts.join(lookup(placed), "key").drop("key").dropDuplicates(["set_id"])
 
 
 def _linked_sets(sets: DataFrame, links: DataFrame) -> DataFrame:
