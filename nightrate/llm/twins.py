@@ -5,6 +5,10 @@ such shingles, as pages that differ in a serial number are, therefore have the s
 stands for all. A set with too many such shingles, as a page that shares only its template, has no partner at all.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +21,8 @@ class Twins:
 
     def __init__(self, sets: DataFrame, percent: int):
         self.percent = percent
-        holders = sets.select("set_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-        unshared = holders.agg(F.count("*").alias("n"), F.min("set_id").alias("set_id")).where("n = 1")
+        counts = sets.select("set_id", "shingles").mapInArrow(_count_holders, "shingle bigint, set_id bigint, n bigint")
+        unshared = counts.groupBy("shingle").agg(F.sum("n").alias("n"), F.min("set_id").alias("set_id")).where("n = 1")
         own = F.coalesce("own", F.array())
         cores = (
             sets.join(unshared.groupBy("set_id").agg(F.collect_list("shingle").alias("own")), "set_id", "left")
@@ -43,3 +47,11 @@ class Twins:
         n_links = F.expr("if(set_id = root, 0, nvl(n_outward, 0)) + if(alike, n_in_class - n_copies, 0)")
         of_twins = self.members.join(classes, "digest").select("set_id", "root", n_links.alias("n_links"))
         return links.unionByName(of_twins.where("n_links > 0"))
+
+
+def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give one row per distinct shingle of a batch, with one of its holders. In a crowd, most shingles are common."""
+    for batch in batches:
+        shingles, first, n = np.unique(batch["shingles"].flatten().to_numpy(), return_index=True, return_counts=True)
+        holders = batch["set_id"].take(batch["shingles"].value_parent_indices().take(first))
+        yield pa.record_batch({"shingle": shingles, "set_id": holders, "n": n})
