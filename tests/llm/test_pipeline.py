@@ -46,9 +46,9 @@ def empty_corpus(spark, tmp_path_factory):
 def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path):
     random = Random(1)
     clean = [" ".join(prose(random, 100, 300)) for _ in range(30)]
-    passage = " ".join(prose(random, 15, 300))
+    passage, leaky, private = (" ".join(prose(random, n_words, 300)) for n_words in (15, 80, 80))
     # The address is made up for the test.
-    planted = [clean[0], clean[1] + " more", f"{clean[2][:300]} {passage}", clean[3][:300] + " pat@example.org"]
+    planted = [clean[0], clean[1] + " more", f"{leaky} {passage}", f"{private} pat@example.org"]
     texts = clean + planted + [" | ".join(prose(random, 400, 300)), "too short", "", None]
     rows = [(number, text, None, None, None, 1, 2, 3) for number, text in enumerate(texts)]
     labels = [(number, 1, None) for number in range(20)] + [(None, None, None)]
@@ -62,7 +62,7 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path):
         *3 * [[33]],
     ]
     assert all(stage.dtypes == spark.read.parquet(f"{folder}/documents.parquet").dtypes for stage in stages[:-1])
-    assert [row.text for row in final] == [*clean, clean[3][:300] + " [EMAIL]"]
+    assert [row.text for row in final] == [*clean, f"{private} [EMAIL]"]
     assert all(row.n_chars == len(row.text) and row.round_trips and row[5:8] == (1, 2, 3) for row in final)
 
 
