@@ -18,6 +18,9 @@ def get_session(name: str = "nightrate", log_level: str = "WARN", web_ui: bool =
     """Return the running session, or start one under this name. Cluster settings come from spark-submit."""
     spark = SparkSession.builder.appName(name).config("spark.ui.enabled", web_ui).getOrCreate()
     spark.sparkContext.setLogLevel(log_level)
+    # Downloads are read by position on purpose, and Spark would warn of every header.
+    log4j = spark._jvm.org.apache.logging.log4j
+    log4j.core.config.Configurator.setLevel("org.apache.spark.sql.catalyst.csv.CSVHeaderChecker", log4j.Level.ERROR)
     return spark
 
 
