@@ -12,6 +12,10 @@ from nightrate.session import checkpointed, work_folder
 BROADCAST_SETTING = "spark.nightrate.llm.broadcastBytes"
 _BROADCAST_BYTES = 16 << 20
 
+# A sieve has this many of Spark's bitmaps of 4 kB, which is 16 MB at most.
+_SIEVE_PAGES = 1 << 12
+_PAGE_BITS = 1 << 15
+
 
 def whole_text() -> Column:
     """Return the column `text`, with '' for null."""
@@ -57,9 +61,12 @@ def measured(stored: DataFrame) -> DataFrame:
     They are broadcast up to the session's `spark.nightrate.llm.broadcastBytes` (16 MB), so the large side stays where
     it is. Beyond that both sides are shuffled afresh, which lets adaptive execution split the partitions of hot keys.
     """
+    return stored.hint("broadcast" if _fits_broadcast(stored) else "merge")
+
+
+def _fits_broadcast(stored: DataFrame) -> bool:
     limit = int(stored.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
-    n_bytes = stored.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").first()[0]
-    return stored.hint("broadcast" if n_bytes <= limit else "merge")
+    return stored.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").first()[0] <= limit
 
 
 def lookup(rows: DataFrame) -> DataFrame:
@@ -67,10 +74,38 @@ def lookup(rows: DataFrame) -> DataFrame:
     return measured(checkpointed(rows))
 
 
+def join_texts(docs: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join documents with a table by a column of the same name and type in both, and move as few texts as possible.
+
+    A small table is broadcast. A larger one sets a bit for each of its keys in a sieve of fixed size, and only the
+    documents whose bit is set are shuffled; the others cannot have a partner. With more keys than the sieve has bits,
+    all documents are shuffled. `how` is 'inner', 'left', 'semi' or 'anti', and all three ways give the same rows.
+    """
+    stored = checkpointed(table)
+    if _fits_broadcast(stored):
+        return docs.join(F.broadcast(stored), on, how)
+    if stored.count() > _SIEVE_PAGES * _PAGE_BITS:
+        return docs.join(stored.hint("merge"), on, how)
+    caught, others = _sieved(docs, stored, on)
+    return caught.join(stored.hint("merge"), on, how).union(others.join(stored.limit(0), on, how))
+
+
+def _sieved(docs: DataFrame, stored: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """Part documents into those whose key has the bit of a stored key, and the others."""
+    page_no, bitmap = unused_name(docs, "page_no"), unused_name(docs, "bitmap")
+    page = F.pmod(F.shiftright(F.xxhash64(on), 32), _SIEVE_PAGES)
+    bit = F.pmod(F.xxhash64(on), _PAGE_BITS).cast("int")
+    pages = stored.groupBy(page.alias(page_no)).agg(F.bitmap_construct_agg(bit).alias(bitmap))
+    paged = docs.join(F.broadcast(checkpointed(pages)), page == F.col(page_no), "left")
+    byte = F.conv(F.hex(F.substring(bitmap, F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
+    is_set = F.getbit(byte, bit % 8).eqNullSafe(1)
+    return paged.where(is_set).drop(page_no, bitmap), paged.where(~is_set).drop(page_no, bitmap)
+
+
 def matching_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Keep ('semi') or remove ('anti') the documents whose `row_key` is in the column `key` of `keys`."""
     name = unused_name(docs, "key")
-    return docs.join(lookup(keys.select(F.col("key").alias(name))), row_key() == F.col(name), how)
+    return join_texts(docs.withColumn(name, row_key()), keys.select(F.col("key").alias(name)), name, how).drop(name)
 
 
 def json_literal(value: object, schema: str) -> Column:

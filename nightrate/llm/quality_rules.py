@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.llm.arrays import let, total
-from nightrate.llm.frames import computed_once, json_literal, lookup, unpacked, unused_name, whole_text
+from nightrate.llm.frames import computed_once, join_texts, json_literal, unpacked, unused_name, whole_text
 
 # In Java, `\s` is the space and the characters 9 to 13.
 _WORD = r"\S+"
@@ -75,8 +75,8 @@ def ngram_log_ratios(
     count and the count that the corpus predicts for it both get `smoothing` added, so thin evidence gives a ratio
     near 0. Without any trusted text all ratios are 0, and only the base rules reject.
     """
-    trusted = lookup(trusted_ids.select("doc_id", F.lit(True).alias("trusted")).distinct())
-    texts = docs.select("doc_id", "text").join(trusted, "doc_id", "left")
+    ids = trusted_ids.select(F.col("doc_id").try_cast(docs.schema["doc_id"].dataType)).distinct()
+    texts = join_texts(docs.select("doc_id", "text"), ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
     tokens = texts.select("trusted", _tokens().alias("token"))
     with_next = tokens.withColumn("following", F.slice("token", 2, F.size("token")))
     pairs = with_next.select("trusted", F.inline(F.arrays_zip("token", "following")))
