@@ -5,8 +5,9 @@ it can be within `radius` of a member of another cell only if that cell's pivot
 than its own, so it is copied, as a guest, into just those of the earlier cells. Two guests are never compared, and
 thus every pair is examined once at most. Cells that are still large are cut again.
 
-A set enters a cell as its difference from the pivot. That preserves all distances, and shrinks a near copy to a few
-hashes. A cell that pivots cannot halve is a dense cloud of near copies; it is compared in tiles of bounded size.
+A set enters a cell as its difference from the cell's centre, the shingles that most sets around the pivot have. That
+preserves all distances, and shrinks a near copy to a few hashes. A cell that pivots cannot halve is a dense cloud of
+near copies. Its core is linked without any comparison, and only the sets of its rim are compared, in bounded tiles.
 """
 
 from dataclasses import dataclass
@@ -18,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightrate.llm.cores import core_links, with_cores
 from nightrate.llm.frames import measured, written
 from nightrate.llm.twins import Twins
 from nightrate.llm.words import hash_lists, offsets_of
@@ -50,11 +52,12 @@ class MetricJoin:
     leaf_sets: int = 128
     block_sets: int = 1024
 
-    def links(self, sets: DataFrame) -> DataFrame:
+    def links(self, sets: DataFrame, counted: bool = True) -> DataFrame:
         """Join the sets (`set_id`, `n_copies`, `shingles`) within each `region`, without ever listing the pairs.
 
         A linked `set_id` gets one row or more. Their `n_links` add up to the copies of all its partners, and the
-        edges from sets to their `root`s connect exactly what the links connect.
+        edges from sets to their `root`s connect exactly what the links connect. Unless they are `counted`, fewer pairs
+        are compared, and `n_links` only tells by being positive that there are some.
         """
         sized = _with_sizes(checkpointed(sets.withColumn("region", F.col("region").cast("string"))))
         crowded = F.col("n_members") > self.leaf_sets
@@ -62,7 +65,10 @@ class MetricJoin:
         others = sized.where(~crowded).select("region", "set_id", "n_copies", "shingles", F.lit(0).alias("n_own"))
         members = others.unionByName(twins.representatives())
         described = members.withColumns({"size": F.size("shingles"), "guest_at": F.lit(0).cast("bigint")})
-        return twins.with_their_links(checkpointed(self._join_tiles(self._leaf_cells(_with_sizes(described)))))
+        cells = self._leaf_cells(_with_sizes(described))
+        clouds = with_cores(cells.where(crowded), self.percent, counted)
+        compared = self._join_tiles(clouds.unionByName(cells.where(~crowded), allowMissingColumns=True))
+        return twins.with_their_links(checkpointed(compared.union(core_links(clouds))))
 
     def _leaf_cells(self, regions: DataFrame, level: int = 0) -> DataFrame:
         cells = _with_sizes(checkpointed(self._cut(regions, level)))
@@ -78,7 +84,7 @@ class MetricJoin:
 
         draw = F.xxhash64("set_id", F.lit(level))
         n_pivots = F.least(F.floor(F.sqrt("n_members")), F.lit(self.max_pivots))
-        members = members.withColumn("n_chunks", _parts(_CHUNK_SETS))
+        members = members.withColumn("n_chunks", _parts(F.col("n_members"), F.col("volume"), _CHUNK_SETS))
         drawn = members.groupBy("region", F.pmod(draw, n_pivots)).agg(F.min_by(F.struct("*"), draw).alias("pivot"))
         pivots = drawn.select("pivot.*").withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)))
         chunks = members.withColumn("chunk", F.pmod(F.xxhash64("set_id"), "n_chunks"))
@@ -90,32 +96,41 @@ class MetricJoin:
     def _place(self, level: int, chunk: pa.Table) -> pa.Table:
         """Give each member of a chunk a row in its home cell, and one in each earlier cell whose window it is in."""
         window = 2 * (100 - self.percent) / 100 + 1e-9
-        pivots = _spread_out(chunk.filter(pc.field("is_pivot")).sort_by("set_id"), window)
+        pivots, centres = _spread_out(chunk.filter(pc.field("is_pivot")).sort_by("set_id"), window)
         members = chunk.filter(~pc.field("is_pivot"))
         distances = np.column_stack([_distances(members, pivots), np.full(len(members), _OUTER_DISTANCE)])
         homes = distances.argmin(axis=1)
         in_window = distances <= distances.min(axis=1, keepdims=True) + window
         rows, cells = np.nonzero(in_window & (np.arange(len(pivots) + 1) <= homes[:, None]))
 
-        own, centres = _sets(members), [*_sets(pivots), np.empty(0, np.int64)]
+        own, centres = _sets(members), [*centres, np.empty(0, np.int64)]
         differences = [np.setxor1d(own[row], centres[cell], assume_unique=True) for row, cell in zip(rows, cells)]
         guest_at = members["guest_at"].to_numpy()[rows] | (cells != homes[rows]).astype(np.int64) << level
         kept = {name: members[name].take(rows) for name in ("region", "n_members", *_SET_COLUMNS)}
         return pa.table(kept | {"guest_at": guest_at, "shingles": hash_lists(differences), "cell": cells})
 
     def _join_tiles(self, cells: DataFrame) -> DataFrame:
-        """Deal each cell into blocks that fit a task, or more to keep all tasks busy. Two blocks make a tile."""
+        """Deal the rim and the core of each cell into blocks. A block of the rim makes a tile with every block."""
 
         def join(tile: pa.Table) -> pa.Table:
             return _join_tile(self.percent, tile)
 
-        to_fill_slots = F.lit(isqrt(2 * _TILES_PER_SLOT * task_slots(cells.sparkSession)))
-        n_blocks = F.greatest(_parts(self.block_sets), F.least(_parts(_CHUNK_SETS), to_fill_slots))
-        dealt = cells.where("n_members > 1").select(
+        def n_blocks(n_sets: Column, volume: Column) -> Column:
+            to_fill_slots = F.lit(isqrt(2 * _TILES_PER_SLOT * task_slots(cells.sparkSession)))
+            to_fit_a_task = _parts(n_sets, volume, self.block_sets)
+            return F.greatest(to_fit_a_task, F.least(_parts(n_sets, volume, _CHUNK_SETS), to_fill_slots))
+
+        n_core, core_volume = F.zeroifnull("n_core"), F.zeroifnull("core_volume")
+        rim_blocks = n_blocks(F.col("n_members") - n_core, F.col("volume") - core_volume)
+        core_blocks = n_blocks(n_core, core_volume)
+        in_core, draw = F.col("in_core"), F.xxhash64("set_id")
+        block = F.when(in_core, rim_blocks + F.pmod(draw, core_blocks)).otherwise(F.pmod(draw, rim_blocks))
+        n_partners = F.when(in_core, rim_blocks).otherwise(rim_blocks + core_blocks)
+        dealt = cells.where(F.col("n_members") > F.greatest(n_core, F.lit(1))).select(
             "region",
             *_MEMBER_COLUMNS,
-            F.pmod(F.xxhash64("set_id"), n_blocks).alias("block"),
-            F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("partner"),
+            block.alias("block"),
+            F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner"),
         )
         tiles = dealt.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         return tiles.groupBy("region", "low", "high").applyInArrow(join, "set_id bigint, root bigint, n_links bigint")
@@ -126,21 +141,31 @@ def _with_sizes(members: DataFrame) -> DataFrame:
     return members.join(measured(written(sizes)), "region")
 
 
-def _parts(sets_per_part: int) -> Column:
-    """Count the parts that a region needs for each to be bounded in sets and in shingles."""
-    return F.greatest(F.ceil(F.col("n_members") / sets_per_part), F.ceil(F.col("volume") / _BLOCK_SHINGLES))
+def _parts(n_sets: Column, volume: Column, sets_per_part: int) -> Column:
+    """Count the parts that some sets need for each to be bounded in sets and in shingles."""
+    return F.greatest(F.ceil(n_sets / sets_per_part), F.ceil(volume / _BLOCK_SHINGLES))
 
 
-def _spread_out(pivots: pa.Table, window: float) -> pa.Table:
-    """Order pivots from the most central, and drop those so near an earlier one that they could part nothing."""
-    if len(pivots) == 1:
-        return pivots
-    distances = _distances(pivots, pivots)
+def _spread_out(drawn: pa.Table, window: float) -> tuple[pa.Table, list[np.ndarray]]:
+    """Return the pivots, from the most central, and the centres of their cells.
+
+    A drawn set so near a pivot that it could part nothing is no pivot itself, but has a vote on that pivot's centre.
+    """
+    sets = _sets(drawn)
+    if len(drawn) == 1:
+        return drawn, sets
+    distances = _distances(drawn, drawn)
+    near = (distances <= window) | np.eye(len(drawn), dtype=bool)
     kept = []
     for pivot in np.argsort(distances.sum(axis=1), kind="stable"):
-        if (distances[pivot, kept] > window).all():
+        if not near[pivot, kept].any():
             kept.append(pivot)
-    return pivots.take(kept)
+    return drawn.take(kept), [_majority([sets[voter] for voter in np.flatnonzero(near[pivot])]) for pivot in kept]
+
+
+def _majority(sets: list[np.ndarray]) -> np.ndarray:
+    shingles, n_holders = np.unique(np.concatenate(sets), return_counts=True)
+    return shingles[2 * n_holders > len(sets)]
 
 
 def _join_tile(percent: int, tile: pa.Table) -> pa.Table:
@@ -163,8 +188,12 @@ def _join_tile(percent: int, tile: pa.Table) -> pa.Table:
 
 
 def _sets(rows: pa.Table) -> list[np.ndarray]:
-    lengths = pc.list_value_length(rows["shingles"]).to_numpy()
-    return np.split(pc.list_flatten(rows["shingles"]).to_numpy(), np.cumsum(lengths)[:-1])
+    hashes, lengths = _end_to_end(rows)
+    return np.split(hashes, np.cumsum(lengths))[:-1]
+
+
+def _end_to_end(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return pc.list_flatten(rows["shingles"]).to_numpy(), pc.list_value_length(rows["shingles"]).to_numpy()
 
 
 def _distances(left: pa.Table, right: pa.Table) -> np.ndarray:
@@ -173,10 +202,8 @@ def _distances(left: pa.Table, right: pa.Table) -> np.ndarray:
 
 
 def _intersections_and_unions(left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Compare the original sets of two tables, given their sizes and their differences from a common pivot."""
-    indexed = _sets(right)
-    lengths = np.array([len(shingles) for shingles in indexed])
-    hashes = np.concatenate(indexed)
+    """Compare the original sets of two tables, given their sizes and their differences from a common centre."""
+    hashes, lengths = _end_to_end(right)
     order = np.argsort(hashes)
     hashes, holders = hashes[order], np.repeat(np.arange(len(right)), lengths)[order]
 

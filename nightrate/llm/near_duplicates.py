@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.llm.components import connected_components
-from nightrate.llm.frames import lookup, matching_keys, measured, row_key, unused_name
+from nightrate.llm.frames import join_texts, lookup, matching_keys, measured, row_key, unused_name
 from nightrate.llm.metric_join import MetricJoin
 from nightrate.llm.neighbourhoods import neighbourhoods
 from nightrate.llm.shingles import Shingling
@@ -31,14 +31,14 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, join: Met
     rows link with each other, and rows that share only an id do not. A null id names a component only if that has no
     other id. An empty table gives no rows, and other input columns are left out.
     """
-    return _classified(docs, shingle_words, join).select(
+    return _classified(docs, shingle_words, join, counted=True).select(
         "key.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links"
     )
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, join: MetricJoin = MetricJoin(80)) -> DataFrame:
     """Keep, with all its columns, one row of each of the `near_duplicate_components`: one with the least id."""
-    linked = _classified(docs, shingle_words, join).where("n_links > 0")
+    linked = _classified(docs, shingle_words, join, counted=False).where("n_links > 0")
     surplus = checkpointed(linked.groupBy("key", "first").count().where("key <> first OR count > 1"))
     kept = matching_keys(docs, surplus, "anti")
     repeated = surplus.where("key = first")
@@ -49,8 +49,8 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, join: Metri
     return kept.union(once)
 
 
-def _classified(docs: DataFrame, shingle_words: int, join: MetricJoin) -> DataFrame:
-    """Return per row its `key`, `n_shingles`, `n_links` and the `first` key of its component."""
+def _classified(docs: DataFrame, shingle_words: int, join: MetricJoin, counted: bool) -> DataFrame:
+    """Return per row its `key`, `n_shingles`, the `first` key of its component, and `n_links`, exact if `counted`."""
     shingling = Shingling(shingle_words, join.percent)
     texts = docs.select(row_key().alias("key"), "text")
     sketches = texts.select("key", shingling.sketch().alias("sketch")).select("key", "sketch.*")
@@ -59,7 +59,7 @@ def _classified(docs: DataFrame, shingle_words: int, join: MetricJoin) -> DataFr
         sketches = checkpointed(sketches.withColumn("row_no", F.monotonically_increasing_id()))
         sets = _distinct_sets(sketches)
         members = _placed_texts(texts, sketches, sets).withColumn("shingles", shingling.shingles()).drop("text")
-        linked = lookup(_linked_sets(sets, checkpointed(join.links(members))))
+        linked = lookup(_linked_sets(sets, checkpointed(join.links(members, counted))))
     return sketches.join(linked, "digest", "left").select(
         "key", "n_shingles", F.coalesce("first", "key").alias("first"), F.zeroifnull("n_links").alias("n_links")
     )
@@ -78,7 +78,7 @@ def _placed_texts(texts: DataFrame, sketches: DataFrame, sets: DataFrame) -> Dat
     node = F.xxhash64("digest").alias("node")
     regions = measured(neighbourhoods(sketches.select(node, "signatures")))
     placed = sets.select(node, "key", "set_id", "n_copies").join(regions, "node").drop("node")
-    return texts.join(lookup(placed), "key").drop("key").dropDuplicates(["set_id"])
+    return join_texts(texts, placed, "key").drop("key").dropDuplicates(["set_id"])
 
 
 def _linked_sets(sets: DataFrame, links: DataFrame) -> DataFrame:

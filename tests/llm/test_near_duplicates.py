@@ -87,6 +87,49 @@ def test_a_crowd_of_twins_is_joined_as_a_few_sets(spark, monkeypatch):
     assert n_joined[0] <= 4
 
 
+@pytest.fixture
+def rim_sizes(monkeypatch):
+    """Record for each join how many sets lie outside the cores, and how many inside."""
+    sizes, join = [], MetricJoin._join_tiles
+
+    def recording(self, rows):
+        sizes.append(tuple(rows.selectExpr("count_if(in_core IS NOT TRUE)", "count_if(in_core)").first()))
+        return join(self, rows)
+
+    monkeypatch.setattr(MetricJoin, "_join_tiles", recording)
+    return sizes
+
+
+def test_lightly_edited_copies_are_linked_without_comparing_them(spark, rim_sizes):
+    random = Random(1)
+    original = prose(random, 500)
+    texts = [" ".join(edited(random, original, 3)) for _ in range(5_000)]
+    found = near_duplicate_components(documents(spark, texts))
+    assert {tuple(row)[2:] for row in found.collect()} == {(0, 4_999)}
+    [(n_rim, n_core)] = rim_sizes
+    assert n_rim == 0 and n_core > 4_000
+
+
+def test_a_cloud_that_reaches_past_the_threshold_loses_no_link(spark, rim_sizes, without_broadcasts):
+    random = Random(2)
+    original = prose(random, 300)
+    copies = [edited(random, original, random.randint(0, 18)) for _ in range(500)]
+    texts = [" ".join(words) for words in copies + [edited(random, words, 4) for words in copies[:150]]]
+    expected = all_pairs([shingles_of(text, 5) for text in texts], 80)
+    docs, join = documents(spark, texts), MetricJoin(80, block_sets=40)
+    assert [tuple(row)[1:] for row in by_id(near_duplicate_components(docs, 5, join))] == expected
+    assert [row.doc_id for row in by_id(without_near_duplicates(docs, 5, join))] == sorted({row[1] for row in expected})
+    (counted_rim, counted_core), (grouped_rim, grouped_core) = rim_sizes
+    assert 0 < grouped_rim < counted_rim and 0 < counted_core < grouped_core
+
+
+def test_blocks_that_get_no_set_do_no_harm(spark):
+    rows = [(0, number, 1, [*range(100), -number - 1]) for number in range(12)]
+    frame = small_frame(spark, rows, "region int, set_id bigint, n_copies bigint, shingles array<bigint>")
+    n_links = MetricJoin(90, block_sets=1).links(frame).groupBy("set_id").sum("n_links")
+    assert dict(n_links.collect()) == dict.fromkeys(range(12), 11)
+
+
 def test_a_common_line_does_not_tie_unrelated_pairs_together(spark):
     random = Random(1)
     line = prose(random, 25)
