@@ -27,3 +27,12 @@ def test_the_sieve_catches_hardly_more_than_the_partners(spark):
     caught, others = frames._sieved(docs, table, "id")
     assert others.where("id % 10 = 0").count() == 0
     assert 100_000 <= caught.count() < 102_000
+
+
+@pytest.mark.parametrize(("how", "n_scans"), [("inner", 1), ("semi", 1), ("left", 2), ("anti", 2)])
+def test_only_caught_texts_are_shuffled(spark, sample, without_broadcasts, how, n_scans):
+    docs = spark.read.parquet(f"{sample.folder}/documents.parquet")
+    joined = frames.join_texts(docs, spark.range(50).toDF("doc_id"), "doc_id", how)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (n_scans, 2)
+    assert plan.index("Exchange hashpartitioning") < plan.index("getbit") < plan.index("FileScan")

@@ -56,6 +56,12 @@ def test_repeated_trusted_ids_count_once(spark, without_broadcasts):
     assert ngram_log_ratios(docs, once) == ngram_log_ratios(docs, twice)
 
 
+def test_trusted_ids_of_a_narrower_type_are_found(spark, without_broadcasts):
+    docs, trusted = documents(spark, ["a b c", "| | |"]), documents(spark, [""], [0])
+    ratios = ngram_log_ratios(docs, trusted.selectExpr("int(doc_id) AS doc_id"))
+    assert any(ratios) and ratios == ngram_log_ratios(docs, trusted)
+
+
 def test_a_tie_with_the_limits_is_kept_and_other_columns_stay(spark):
     docs = documents(spark, ["a b c", "a b c", "a b"], [None, None, 1]).selectExpr("*", "7 AS measures", "8 AS kept")
     kept = without_poor_quality(docs, [-0.25], Limits(min_words=3))
