@@ -2,7 +2,8 @@
 
 Of the k-grams in each window of words, the one with the least hash is a fingerprint. Equal windows choose the same
 k-gram, so every shared window is certain to give a fingerprint on both sides. Fingerprints are joined, and each hit is
-extended over the words around it; it stands if it then spans a whole window.
+extended over the words around it, in every way that makes a whole window. An extension stands if an item has the same.
+They are matched by hash, so a stock phrase costs a document the same few rows however many items have it.
 
 A bitmap of fixed size stops nearly all of the corpus's fingerprints before the join. The texts are read once and
 never shuffled, and the benchmark may have any size: a fuller bitmap only lets more rows through to the join.
@@ -56,16 +57,13 @@ def _overlap(docs: DataFrame, benchmark: DataFrame, window: int, min_percent: in
     scanned = docs.select(row_key().alias("key"), per_text(winnower, _WINNOWED).alias("found"))
     scanned = checkpointed(scanned.select("key", "found.*"))
 
-    joined = scanned.select("key", F.inline("fingerprints")).join(items, ["fingerprint", "window"])
-    extended = joined.withColumns(
-        {
-            "start": F.col("start") - _common_prefix("before", "item_before"),
-            "end": F.col("end") + _common_prefix("after", "item_after"),
-        }
-    )
+    known = lookup(items.select("fingerprint", "window").distinct())
+    joined = scanned.select("key", F.inline("fingerprints")).join(known, ["fingerprint", "window"])
+    passages = _extended(items).groupBy("passage").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     covered = F.transform(F.collect_set(F.struct("start", "end")), lambda hit: F.sequence(hit["start"], hit["end"] - 1))
     hits = (
-        extended.where(F.col("end") - F.col("start") >= F.col("window"))
+        _extended(joined)
+        .join(lookup(passages), "passage")
         .groupBy("key")
         .agg(
             F.size(F.array_distinct(F.flatten(covered))).alias("n_hit"),
@@ -84,13 +82,22 @@ def _overlap(docs: DataFrame, benchmark: DataFrame, window: int, min_percent: in
 
 
 def _item_fingerprints(benchmark: DataFrame, window: int) -> DataFrame:
-    """List each fingerprint once per context, so items that share a passage do not multiply its hits."""
     found = per_text(_Winnower(range(1, window + 1), window), _WINNOWED)
     items = benchmark.select(F.col("item_id").cast("string"), found.alias("found"))
-    contexts = items.select("item_id", F.inline("found.fingerprints")).groupBy(
-        "fingerprint", "window", F.col("before").alias("item_before"), F.col("after").alias("item_after")
+    return checkpointed(items.select("item_id", F.inline("found.fingerprints")))
+
+
+def _extended(fingerprints: DataFrame) -> DataFrame:
+    """Give each k-gram a row for every window around it: its `start`, its `end`, and its words hashed as `passage`."""
+    n_missing, n_before = F.col("window") - (F.col("end") - F.col("start")), F.col("n_before")
+    before, after = F.slice("before", 1, n_before), F.slice("after", 1, n_missing - n_before)
+    return fingerprints.withColumn("n_before", F.explode(F.sequence(F.lit(0), n_missing))).withColumns(
+        {
+            "start": F.col("start") - n_before,
+            "end": F.col("end") + n_missing - n_before,
+            "passage": F.xxhash64("window", n_before, before, "fingerprint", after),
+        }
     )
-    return lookup(contexts.agg(F.collect_set("item_id").alias("item_ids")))
 
 
 def _bitmap(items: DataFrame) -> np.ndarray:
@@ -102,10 +109,6 @@ def _bitmap(items: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _common_prefix(own: str, other: str) -> Column:
-    return F.array_position(F.array_append(F.zip_with(own, other, lambda a, b: a == b), False), False) - 1
-
-
 @dataclass(frozen=True)
 class _Winnower:
     """Fingerprints items, each under the one window length that fits it; or, given a bitmap, documents under all."""

@@ -51,6 +51,15 @@ def test_random_passages(spark, vocabulary, window):
     assert [tuple(row)[1:] for row in found] == list(overlaps(texts, enumerate(items), window))
 
 
+def test_a_stock_phrase_does_not_pair_every_document_with_every_item(spark):
+    phrase, n_rows = "which of the following statements about the passage above is most likely", 20_000
+    items = benchmark(spark, [f"question{number} {phrase} answer{number}" for number in range(n_rows)])
+    endings = [f"answer{number}" if number % 100 == 0 else "unknown" for number in range(n_rows)]
+    found = benchmark_overlap(documents(spark, [f"so {phrase} {ending}" for ending in endings]), items)
+    expected = [(number, 14, 13, [str(number)], True) for number in range(0, n_rows, 100)]
+    assert list(map(tuple, by_id(found.where("n_hit > 0")))) == expected
+
+
 def test_the_sample(spark, sample, sample_texts):
     items = [(row["item_id"], row["text"]) for row in pq.read_table(sample.path / "benchmark.parquet").to_pylist()]
     expected = [
