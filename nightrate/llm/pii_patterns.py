@@ -121,8 +121,6 @@ KINDS = [generator.kind for generator in GENERATORS]
 _OTHER_CUE = "order|invoice|serial|sku|isbn|version|build|tracking|part|ticket|total|published|available"
 _UNIT = r"(?i)^ ?(?:usd|eur|bytes|kg|km|ms|units|views)\b"
 
-_EMAIL_SIGN = r"@|[\[(]at[\])]|dot[\]) ]"
-
 
 def base_spans(text: Column) -> Column:
     """Return the matches of the base patterns."""
@@ -144,8 +142,9 @@ def candidates(text: Column) -> Column:
 
         return F.transform(spans.find(text, Pattern(generator.kind, generator.regex)), describe)
 
-    email, *numeric = map(of_generator, GENERATORS)
-    return F.concat(_only_if(text.rlike(_EMAIL_SIGN), email), _only_if(text.rlike("[0-9]"), *numeric))
+    # A spelled-out email address needs no '@', and an IPv6 address no digit, so all texts are searched for these.
+    email, ip, *numeric = map(of_generator, GENERATORS)
+    return F.concat(email, ip, _only_if(text.rlike("[0-9]"), *numeric))
 
 
 def _only_if(possible: Column, *searches: Column) -> Column:

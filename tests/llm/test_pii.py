@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from nightrate.llm import spans
 from nightrate.llm.pii import calibrated_threshold, find_personal_data, fit_span_model, redact_personal_data
 from nightrate.llm.pii_examples import made_up_examples
-from nightrate.llm.pii_patterns import BASE_PATTERNS
+from nightrate.llm.pii_patterns import BASE_PATTERNS, GENERATORS, candidates
 from tests.llm.support import ODD_TEXTS, by_id, documents
 
 
@@ -78,6 +78,23 @@ def test_context_decides_on_ambiguous_numbers(spark, span_model):
     assert redacted(spark, span_model, list(cases)) == list(cases.values())
 
 
+def test_every_match_of_a_generator_is_a_candidate(spark):
+    texts = ["write to kim at example.com", "login from dead:beef::cafe"]
+    texts += [row.text for row in made_up_examples(spark, 600, seed=7).collect()]
+    matches = [F.regexp_count("text", F.lit(generator.regex)).alias(generator.kind) for generator in GENERATORS]
+    kinds = candidates(F.col("text"))["span"]["kind"].alias("kinds")
+    rows = by_id(documents(spark, texts).select("doc_id", kinds, *matches))
+    assert [row.kinds for row in rows[:2]] == [["email"], ["ip"]]
+    for row in rows:
+        assert row.kinds == [generator.kind for generator in GENERATORS for _ in range(row[generator.kind])]
+
+
+def test_a_spelled_out_address_is_redacted_whatever_else_the_text_holds(spark, span_model):
+    endings = ["", " and meet @ noon", " on the dot today"]
+    texts = [f"write to kim at example.com{ending}" for ending in endings]
+    assert redacted(spark, span_model, texts) == [f"write to [EMAIL]{ending}" for ending in endings]
+
+
 def test_redaction_keeps_everything_between_spans(spark, span_model):
     cases = {
         "😀 a@example.org\ufeff é 10.0.0.1": "😀 [EMAIL]\ufeff é [IP]",
