@@ -3,11 +3,12 @@
 Each host's tree grows one path segment at a time. Numbers and ids become wildcards at once. A branch keeps its name
 only if its labels set it apart from its siblings; all others merge into `*`, and so do their subtrees. A template is
 blocked if its smoothed share of bad URLs is high. The tree is built from counts per path shape, so a host with a
-third of all URLs weighs no more than its distinct shapes.
+third of all URLs weighs no more than its distinct shapes. It grows as deep as there are enough labels.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -20,6 +21,8 @@ from nightrate.session import checkpointed
 # Eight or more hexadecimal digits with a decimal one among them, as in hashes and UUIDs.
 _ID = r"(?<![0-9A-Za-z])(?=[A-Fa-f]*+[0-9])[0-9A-Fa-f]{8,}+(?:-[0-9A-Fa-f]{4,}+)*+(?![0-9A-Za-z])"
 
+_NODE = ["host", "template"]
+
 
 class Rule(NamedTuple):
     """'allow' or 'block' the URLs of a host and its subdomains whose path starts with `path`."""
@@ -35,7 +38,7 @@ class TreeSettings:
 
     A branch needs `min_labels` labelled URLs, and a share of bad ones that is `min_gap` and `min_z` standard errors
     from its siblings'. A template's purity counts `smoothing` more URLs at its host's share, which is smoothed alike
-    towards the share of all URLs; it is blocked from `block_purity`. Paths are told apart down to `max_depth` segments.
+    towards the share of all URLs; it is blocked from `block_purity`.
     """
 
     min_labels: int = 5
@@ -43,7 +46,6 @@ class TreeSettings:
     min_z: float = 2.5
     smoothing: float = 5.0
     block_purity: float = 0.6
-    max_depth: int = 8
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), settings: TreeSettings = TreeSettings()) -> DataFrame:
@@ -58,7 +60,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), settings: TreeSetti
     """
     host, path = split_url(F.col("url"))
     urls = checkpointed(pages.select("page_id", host.alias("host"), path.alias("path"), "bad"))
-    urls = urls.withColumn("shape", _shape(F.col("path"), settings.max_depth))
+    urls = urls.withColumn("shape", _shape(F.col("path")))
     templates = _with_purity(_grow_trees(urls, settings), settings.smoothing)
     rule = _longest_rule(rules)
     learned = F.when(F.col("purity") >= settings.block_purity, "block").otherwise("allow")
@@ -89,9 +91,10 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return F.get(F.filter(json_literal(ordered, "array<struct<verdict string, host string, path string>>"), fits), 0)
 
 
-def _shape(path: Column, max_depth: int) -> Column:
+def _shape(path: Column) -> Column:
     general = F.regexp_replace(F.regexp_replace(path, _ID, "{id}"), "[0-9]+", "{n}")
-    return F.slice(F.split(general, "/"), 2, max_depth)
+    segments = F.split(general, "/")
+    return F.slice(segments, 2, F.size(segments))
 
 
 def _label_sums(rows: DataFrame, keys: Sequence[str], prefix: str = "n") -> DataFrame:
@@ -99,20 +102,52 @@ def _label_sums(rows: DataFrame, keys: Sequence[str], prefix: str = "n") -> Data
 
 
 def _grow_trees(urls: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Return the label counts and the `template` of each host's path shapes."""
+    """Return the label counts and the `template` of each host's path shapes.
+
+    `rest` has the segments that a template does not cover yet. A shape leaves the loop once it has none.
+    """
     counts = urls.groupBy("host", "shape").agg(F.count("bad").alias("n_labelled"), F.count_if("bad").alias("n_bad"))
-    shapes = checkpointed(counts.withColumn("template", F.lit("")))
-    node, branch = ["host", "template"], ["host", "template", "segment"]
-    for level in range(shapes.agg(F.max(F.size("shape"))).first()[0] or 0):
-        shapes = shapes.withColumn("segment", F.get("shape", level))
-        deeper = shapes.where(F.col("segment").isNotNull())
-        supported = checkpointed(_label_sums(deeper, branch).where(F.col("n_labelled") >= settings.min_labels))
-        compared = supported.join(lookup(_label_sums(deeper, node, "node")), node)
-        named = compared.where(_stands_apart(settings)).select(*branch, F.col("segment").alias("name"))
-        step = F.when(F.col("segment").isNotNull(), F.coalesce("name", F.lit("*")))
-        grown = shapes.join(lookup(named), branch, "left").withColumn("template", F.concat_ws("/", "template", step))
-        shapes = written(grown.drop("segment", "name"))
-    return shapes
+    shapes, finished = checkpointed(counts.withColumns({"template": F.lit(""), "rest": F.col("shape")})), []
+    while not (growing := shapes.where(F.size("rest") > 0)).isEmpty():
+        finished.append(shapes.where(F.size("rest") == 0))
+        at_forks = written(_along_trunks(growing, settings.min_labels))
+        shapes = written(_past_forks(at_forks, settings))
+    return reduce(DataFrame.unionByName, finished, shapes).drop("rest")
+
+
+def _along_trunks(shapes: DataFrame, min_labels: int) -> DataFrame:
+    """Take in one step all segments that need no comparison, so a long path does not cost a pass for each.
+
+    Those that all labelled URLs below a node share keep their names. Below a node with too few labels all are `*`.
+    """
+    ends = [F.min("rest").alias("first"), F.max("rest").alias("last")]
+    nodes = shapes.where("n_labelled > 0").groupBy(*_NODE).agg(F.sum("n_labelled").alias("n_labelled"), *ends)
+    trunk = _shared_start("first", "last").alias("trunk")
+    trunks = nodes.where(F.col("n_labelled") >= min_labels).select(*_NODE, trunk)
+    wildcards = F.array_repeat(F.lit("*"), F.size("rest"))
+    names = F.when(F.isnull("trunk"), wildcards).otherwise(_shared_start("rest", "trunk"))
+    return _extended(shapes.join(lookup(trunks), _NODE, "left"), names).drop("trunk")
+
+
+def _past_forks(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Take one segment: by its name if its branch stands apart, and else as `*`."""
+    shapes, branch = shapes.withColumn("segment", F.get("rest", 0)), [*_NODE, "segment"]
+    deeper = shapes.where(F.col("segment").isNotNull())
+    supported = checkpointed(_label_sums(deeper, branch).where(F.col("n_labelled") >= settings.min_labels))
+    compared = supported.join(lookup(_label_sums(deeper, _NODE, "node")), _NODE)
+    named = compared.where(_stands_apart(settings)).select(*branch, F.col("segment").alias("name"))
+    step = F.when(F.col("segment").isNotNull(), F.coalesce("name", F.lit("*")))
+    return _extended(shapes.join(lookup(named), branch, "left"), F.array(step)).drop("segment", "name")
+
+
+def _extended(shapes: DataFrame, names: Column) -> DataFrame:
+    rest = F.slice("rest", F.size(names) + 1, F.size("rest"))
+    return shapes.withColumns({"template": F.concat_ws("/", "template", names), "rest": rest})
+
+
+def _shared_start(one: str, other: str) -> Column:
+    alike = F.zip_with(one, other, lambda left, right: left.eqNullSafe(right))
+    return F.slice(one, 1, (F.array_position(F.array_append(alike, False), False) - 1).cast("int"))
 
 
 def _stands_apart(settings: TreeSettings) -> Column:

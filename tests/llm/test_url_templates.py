@@ -62,3 +62,26 @@ def test_thin_evidence_is_smoothed_and_repeated_rows_stay(spark):
     host_share = (2 + 5 * 0.1) / 7
     assert [row.purity for row in found if row.host == "a.net"] == 2 * [pytest.approx((2 + 5 * host_share) / 7)]
     assert [row.verdict for row in found] == 20 * ["allow"]
+
+
+@pytest.mark.parametrize("depth", [8, 2_000])
+def test_urls_are_told_apart_at_any_depth(spark, depth):
+    folder = "/x" * depth
+    labelled = 20 * [(f"http://a.net{folder}/print", True), (f"http://a.net{folder}/text", False)]
+    found = by_id(judge_urls(pages(spark, labelled)))[:2]
+    assert [(row.verdict, row.template) for row in found] == [("block", f"{folder}/print"), ("allow", f"{folder}/text")]
+
+
+def test_the_tree_ends_where_the_labels_do(spark):
+    folder = "/a/b/c/d/e/f/g/h/i"
+    labelled = 20 * [(f"{folder}/print", True), (f"{folder}/text", False)] + [("/a/b", False)]
+    cases = {
+        (f"{folder}/print", None): f"{folder}/print",
+        (f"{folder}/text" + "/y" * 3_000, False): f"{folder}/text" + "/*" * 3_000,
+        ("/a/b/c/d/other/f/g", None): "/a/b/c/d/*/*/*",
+        ("/a/b/c/d/e", None): "/a/b/c/d/e",
+        ("", None): "",
+    }
+    found = by_id(judge_urls(pages(spark, [(f"http://a.net{path}", bad) for path, bad in [*cases, *labelled]])))
+    assert len(found) == len(cases) + len(labelled)
+    assert [row.template for row in found[: len(cases)]] == list(cases.values())
