@@ -7,7 +7,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from nightrate.session import default_settings, few_listing_tasks, task_slots
 from nightrate.sources.outputs import OutputTable
@@ -23,8 +23,8 @@ _STATE_SETTINGS = {
 }
 
 
-class StreamJob(ABC):
-    """A streaming job whose progress and tables lie in one folder. Started on that folder again, it resumes."""
+class ResumableStream(ABC):
+    """A streaming job whose progress and output lie in one folder. Started on that folder again, it resumes."""
 
     output_mode = "append"
 
@@ -33,12 +33,12 @@ class StreamJob(ABC):
         self.folder = folder
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """Return the stream whose micro-batches `write_batch` receives."""
+        """Return the stream that goes to the sink."""
         return stream
 
     @abstractmethod
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store a micro-batch. After a stop the last one may come again, and must then change nothing."""
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Tell the writer where the rows go."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -47,9 +47,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process the stream at an interval such as '1 minute', or else process what has arrived and stop."""
         writer = (
-            self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.write_batch)
+            self.sink(self.transform(stream).writeStream)
+            .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
@@ -64,6 +63,17 @@ class StreamJob(ABC):
             self.start(stream).awaitTermination()
         return self.result()
 
+
+class StreamJob(ResumableStream):
+    """A job that Spark's file sink cannot serve, because it revises rows or writes several tables from one batch."""
+
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.foreachBatch(self.write_batch)
+
+    @abstractmethod
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a micro-batch. After a stop the last one may come again, and must then change nothing."""
+
     def table(self, name: str, schema: str | None = None) -> OutputTable:
         """Return one of the tables in this job's folder."""
         return OutputTable(self.spark, f"{self.folder}/{name}", schema)

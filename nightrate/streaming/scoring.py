@@ -1,28 +1,37 @@
 """Price listings as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from nightrate.models.scoring import score
 from nightrate.models.store import load_model
 from nightrate.operators.cleaning import type_cells
-from nightrate.streaming.job import StreamJob, first_deliveries
+from nightrate.sources.outputs import OutputTable
+from nightrate.streaming.job import ResumableStream, first_deliveries
 
+_SCORES = "event_id bigint, listing_id bigint, label double, prediction double"
 
-class FeedScorer(StreamJob):
-    """Takes the listing feed, and appends each event once to `scores`, priced by the model in `model_folder`."""
+
+class FeedScorer(ResumableStream):
+    """Takes the listing feed, and appends each event once to `scores`, priced by the model in `model_folder`.
+
+    `scores` is written by Spark's Parquet file sink, so `spark.read.parquet` sees just its finished batches.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, model_folder: str):
         super().__init__(spark, folder)
+        self.scores = f"{folder}/scores"
+        if OutputTable(spark, self.scores).exists():
+            raise FileExistsError(f"{self.scores} is an output table, which a file sink would hide. Use a new folder.")
         self.model = load_model(spark, model_folder)
-        self.scores = self.table("scores", "event_id bigint, listing_id bigint, label double, prediction double")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         scored = score(self.model, type_cells(stream))
         return first_deliveries(scored.select("event_id", "listing_id", "label", "prediction"))
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.scores.append(batch, batch_id)
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.format("parquet").option("path", self.scores)
 
     def result(self) -> DataFrame:
         """Return every event's own price and its predicted one; either may be null."""
-        return self.scores.read()
+        return self.spark.read.schema(_SCORES).parquet(self.scores)

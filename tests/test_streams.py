@@ -73,6 +73,22 @@ def test_the_saved_model_outlasts_new_listings(spark, tmp_path):
     assert_same_rows(scores.select("event_id", "prediction"), [(1, 80.0), (2, 80.0)])
 
 
+def test_scores_read_as_plain_parquet_and_once_after_a_replay(spark, tmp_path):
+    tables, output = Tables.create(tmp_path, listings=[listing(i) for i in range(20)]), tmp_path / "out"
+    tables.add("listing_feed", [listing(1, event_id=1)])
+    streams.stream_score_feed(spark, tables.folder, output_dir=str(output))
+    forget_commit(output, 0)
+    tables.add("listing_feed", [listing(1, event_id=1), listing(1, event_id=2)])
+    streams.stream_score_feed(spark, tables.folder, output_dir=str(output))
+    assert_same_rows(spark.read.parquet(f"{output}/scores").select("event_id"), [(1,), (2,)])
+
+
+def test_scores_in_an_output_table_are_not_hidden(spark, tmp_path, empty):
+    OutputTable(spark, f"{tmp_path}/scores").append(spark.range(1), 0)
+    with pytest.raises(FileExistsError, match="output table"):
+        streams.stream_score_feed(spark, empty.folder, output_dir=str(tmp_path))
+
+
 def test_a_running_loader_takes_up_a_file_with_an_old_date(spark, tmp_path):
     watched = tmp_path / "watched"
     watched.mkdir()
