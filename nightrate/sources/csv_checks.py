@@ -12,6 +12,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched
 from typing import BinaryIO
 
 import numpy as np
@@ -38,6 +39,9 @@ _OPENING_QUOTE = re.compile(rb'"(?<![^,\n]")')
 _QUOTED_CELL = re.compile(_OPENING_QUOTE.pattern + rb'[^"]*+(?:""[^"]*+)*+"')
 _BLOCK_BYTES = 1 << 20
 
+# A header takes far more memory than a path, so findings go back in smaller batches than the paths come in.
+_FILES_PER_BATCH = 128
+
 
 class MalformedFile(ValueError):
     """A file is not a table: it has no header, ends inside quotes or has a record longer than its header."""
@@ -54,7 +58,8 @@ def inspect_files(files: DataFrame) -> DataFrame:
     def inspect_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inspector = _Inspector()
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([file | inspector(file["path"]) for file in batch.to_pylist()], schema)
+            for group in batched(batch.to_pylist(), _FILES_PER_BATCH):
+                yield pa.RecordBatch.from_pylist([file | inspector(file["path"]) for file in group], schema)
 
     return checkpointed(dealt_by_size(files).mapInArrow(inspect_task, from_arrow_schema(schema)))
 

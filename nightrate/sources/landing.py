@@ -1,18 +1,26 @@
 """Land downloaded texts in a folder as the gzip CSV files that the source serves."""
 
-import gzip
 import uuid
+import zlib
 from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nightrate.session import checkpointed
+from nightrate.session import checkpointed, default_settings
 from nightrate.sources.storage import arrow_location, make_folder
 
+_PIECE_BYTES = 1 << 20
+
+# A Python worker holds a batch several times over, and Spark's own batches have 64 MB.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
+
 
 def land_files(downloads: DataFrame, folder: str) -> DataFrame:
     """Write each `csv_text` byte for byte to `<folder>/<file_id>.csv.gz`, and return its `path` and `length` instead.
@@ -20,24 +28,65 @@ def land_files(downloads: DataFrame, folder: str) -> DataFrame:
     Executors write the files; a null text makes an empty one. A file takes its name only when it is complete
     and is never written again, so a retried task or a watching stream sees neither halves nor doubles. The
     paths follow from the ids, so reading the files back needs no listing of the folder, however many there are.
+    Texts reach Python in pieces, so its memory depends neither on their number nor on the size of the largest.
     """
-    uri = make_folder(downloads.sparkSession, folder)
-    texts = downloads.withColumn("csv_text", F.coalesce("csv_text", F.lit("")).cast("binary"))
+    spark = downloads.sparkSession
+    uri = make_folder(spark, folder)
+    pieces = downloads.select("*", F.inline(_pieces(F.coalesce("csv_text", F.lit(""))))).drop("csv_text")
     schema = StructType(list(downloads.drop("csv_text").schema)).add("length", "long")
-    written = checkpointed(texts.mapInArrow(partial(_write_files, uri), schema))
+    with default_settings(spark, _SMALL_BATCHES):
+        written = checkpointed(pieces.mapInArrow(partial(_write_files, uri), schema))
     return written.withColumn("path", F.concat(F.lit(f"{uri}/"), "file_id", F.lit(".csv.gz")))
 
 
+def _pieces(text: Column) -> Column:
+    """Cut the bytes of a text into an array of `piece` and `is_last_piece`. An empty text has one, empty piece."""
+
+    def cut(content: Column) -> Column:
+        def piece_at(start: Column) -> Column:
+            is_last = F.length(content) - start < _PIECE_BYTES
+            return F.struct(F.substring(content, start, _PIECE_BYTES).alias("piece"), is_last.alias("is_last_piece"))
+
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.length(content), F.lit(1)), F.lit(_PIECE_BYTES)), piece_at)
+
+    # As the argument of a function the bytes are copied once. As a column they would be copied for every piece.
+    return F.flatten(F.transform(F.array(text.cast("binary")), cut))
+
+
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Yield a row for each finished file. Its pieces follow each other in order, since nothing shuffles them."""
     files, folder = arrow_location(uri)
+    draft = None
     for batch in batches:
-        targets = [f"{folder}/{file_id}.csv.gz" for file_id in batch["file_id"].to_pylist()]
-        for target, content in zip(files.get_file_info(targets), batch["csv_text"]):
-            if target.is_file:
-                continue
-            hidden = f"{folder}/.{uuid.uuid4().hex}"
-            with files.open_output_stream(hidden) as stream:
-                stream.write(gzip.compress(content.as_py(), compresslevel=1, mtime=0))
-            files.move(hidden, target.path)
-        lengths = pa.array([target.size for target in files.get_file_info(targets)], pa.int64())
-        yield batch.drop_columns("csv_text").append_column("length", lengths)
+        lengths, last = [], batch["is_last_piece"]
+        for file_id, piece, is_last in zip(batch["file_id"].to_pylist(), batch["piece"], last.to_pylist()):
+            draft = draft or _Draft(files, folder, f"{file_id}.csv.gz")
+            draft.append(piece.as_py())
+            if is_last:
+                lengths.append(draft.finish())
+                draft = None
+        finished = batch.drop_columns(["piece", "is_last_piece"]).filter(last)
+        yield finished.append_column("length", pa.array(lengths, pa.int64()))
+
+
+class _Draft:
+    """A gzip file that grows under a hidden name. If a file has its final name already, nothing is written."""
+
+    def __init__(self, files: fs.FileSystem, folder: str, name: str):
+        self.files = files
+        self.target = f"{folder}/{name}"
+        self.hidden = f"{folder}/.{uuid.uuid4().hex}"
+        self.stream = None if files.get_file_info(self.target).is_file else files.open_output_stream(self.hidden)
+        self.compressor = zlib.compressobj(level=1, wbits=_GZIP_FORMAT)
+
+    def append(self, piece: bytes) -> None:
+        if self.stream:
+            self.stream.write(self.compressor.compress(piece))
+
+    def finish(self) -> int:
+        """Give the file its name, and return its length."""
+        if self.stream:
+            with self.stream:
+                self.stream.write(self.compressor.flush())
+            self.files.move(self.hidden, self.target)
+        return self.files.get_file_info(self.target).size

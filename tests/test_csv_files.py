@@ -147,6 +147,54 @@ def test_landing_keeps_every_byte_and_may_be_repeated(spark, tmp_path):
     assert_same_rows(landed, list_files(spark, str(tmp_path)).select(*landed.columns))
 
 
+@pytest.fixture
+def little_python_memory(spark, monkeypatch):
+    """Fail any `mapInArrow` task that receives or returns a batch of more than 6 MB."""
+    frame = type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+
+    def small(batch):
+        if batch.nbytes > 6 << 20:
+            raise MemoryError(f"Python held a batch of {batch.nbytes} bytes.")
+        return batch
+
+    def map_small_batches(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: map(small, function(map(small, batches))), schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", map_small_batches)
+
+
+def test_inspection_needs_little_memory_for_many_wide_headers(spark, tmp_path, little_python_memory):
+    header = [f"a_rather_long_name_for_column_{i}" for i in range(100)]
+    path = write(tmp_path / "wide.csv", ",".join(header) + "\n1\n")
+    n_files = 1000 * task_slots(spark)
+    inspected = inspect_files(spark.range(n_files).crossJoin(list_files(spark, path)))
+    assert sorted(row.id for row in inspected.select("id").collect()) == list(range(n_files))
+    assert inspected.select("header.raw_name", "n_records").distinct().collect() == [(header, 1)]
+
+
+@pytest.mark.parametrize("repeats", [[2_000_000], [20_000] * 100], ids=["one large text", "many small texts"])
+def test_landing_needs_little_memory(spark, tmp_path, little_python_memory, repeats):
+    texts = {file_id: f"{file_id}\n" + "é,€😀\n" * n for file_id, n in enumerate(repeats)}
+    downloads = small_frame(spark, texts.items(), "file_id bigint, csv_text string").coalesce(1)
+    settings = spark.conf.getAll
+    assert land_files(downloads, str(tmp_path)).count() == len(texts)
+    assert all(gzip.decompress((tmp_path / f"{i}.csv.gz").read_bytes()).decode() == text for i, text in texts.items())
+    assert spark.conf.getAll == settings
+
+
+def test_landing_keeps_large_texts_apart_and_passes_over_one_that_has_landed(spark, tmp_path):
+    sizes = [(1 << 20) - 1, 1 << 20, 0, (1 << 20) + 1, 9 << 20, 1, 9 << 20]
+    texts = {file_id: Random(file_id).randbytes(size).hex()[:size] for file_id, size in enumerate(sizes)}
+    downloads = small_frame(spark, texts.items(), "file_id bigint, csv_text string").coalesce(1)
+    texts[4] = "landed before"
+    write(tmp_path / "4.csv.gz", texts[4])
+    landed = land_files(downloads, str(tmp_path))
+    assert {file.name for file in tmp_path.iterdir()} == {f"{file_id}.csv.gz" for file_id in texts}
+    assert all(gzip.decompress((tmp_path / f"{i}.csv.gz").read_bytes()).decode() == text for i, text in texts.items())
+    assert_same_rows(landed, list_files(spark, str(tmp_path)).select(*landed.columns))
+
+
 def test_a_rerun_replaces_the_prepared_rows_and_the_quarantine(spark, tmp_path, made_up, caplog):
     for _ in range(2):
         prepare_listing_files(spark, made_up.folder, output_dir=str(tmp_path))
